@@ -1,0 +1,15 @@
+WITH batches AS (
+    SELECT time_bucket(INTERVAL 10 SECOND, log_ts) + INTERVAL 10 SECOND AS triggered_at, count(*) AS messages
+    FROM activity_changes
+    GROUP BY triggered_at
+),
+marked AS (
+    SELECT *, row_number() OVER in_order - 1 AS batch,
+           coalesce(triggered_at > lag(triggered_at) OVER in_order + INTERVAL 60 SECOND, true) AS opens
+    FROM batches
+    WINDOW in_order AS (ORDER BY triggered_at)
+)
+SELECT refresh_no, max(triggered_at) + INTERVAL 60 SECOND AS fired_at, min(batch) AS first_batch,
+       max(batch) AS last_batch, sum(messages)::BIGINT AS messages, min(triggered_at) AS stale_since
+FROM (SELECT *, count(*) FILTER (opens) OVER (ORDER BY batch) AS refresh_no FROM marked)
+GROUP BY refresh_no

@@ -1,0 +1,82 @@
+"""Tables in which a write supersedes some earlier rows, at a cost that depends on the write alone."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stridelake.operators.picking import last_per_key
+from stridelake.schemas import Schema, ddl
+from stridelake.sinks.tables import LOAD, Table
+
+_REVISION = "revision"
+
+
+class KeyedTable:
+    """A table with one current row per key.
+
+    An upsert is appended, and readers take the last row of each key: by ``order`` if one is given,
+    then by the time of writing. Once ``max_loads`` upserts have piled up they are folded into one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        max_loads: int = 200,
+    ):
+        self._table = Table(spark, path, {**schema, _REVISION: "bigint"})
+        self._columns = list(schema)
+        self._keys = list(keys)
+        self._order = [*order, _REVISION]
+        self._max_loads = max_loads
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def has_load(self, load: str) -> bool:
+        return self._table.has_load(load)
+
+    def read(self) -> DataFrame:
+        return self._current(self._table.read()).drop(_REVISION)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``. Other rows are dropped before any are compared."""
+        probe = wanted.select(*(F.col(key).alias(f"_{key}") for key in self._keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
+        return self._current(self._table.read().join(probe, same_key, "left_semi")).drop(_REVISION)
+
+    def upsert(self, rows: DataFrame, load: str | None = None) -> None:
+        """Write ``rows``, which hold each key at most once. A named load is only ever applied once."""
+        if len(self._table.loads()) >= self._max_loads:
+            self._table.replace(self._current(self._table.read()))
+        revision = (self._table.version() << 32) + len(self._table.loads())
+        self._table.append(rows.select(*self._columns, F.lit(revision).cast("bigint").alias(_REVISION)), load)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows if len(self._table.loads()) <= 1 else last_per_key(rows, self._keys, self._order)
+
+
+class PartitionedTable:
+    """A table split by one column, in which a write replaces just the partitions that it holds."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, column: str):
+        self._table = Table(spark, path, schema)
+        self._schema = schema
+        self._column = column
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        self._table.append(rows, f"{len(self._table.loads()):08d}", [self._column])
+
+    def read(self) -> DataFrame:
+        latest = {}
+        for load in self._table.loads():
+            folder = self._table.location() / f"{LOAD}={load}"
+            latest |= {name: f"{folder}/{name}" for name in folder.names(f"{self._column}=")}
+        if not latest:
+            return self._table.read()
+        reader = self._table.spark.read.schema(ddl(self._schema)).option("basePath", str(self._table.location()))
+        return reader.parquet(*latest.values()).select(*self._schema)
