@@ -31,6 +31,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def set_modified(self, epoch_seconds: int) -> None:
         self._files.setTimes(self._path, epoch_seconds * 1000, -1)
 

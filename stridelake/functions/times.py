@@ -37,6 +37,11 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return quotient(as_column(end) - as_column(start), F.expr(_MICROSECOND))
 
 
+def micros_spent(start: ColumnOrName = "start_date", end: ColumnOrName = "end_date") -> Column:
+    """The duration of an activity where it is positive, else null."""
+    return F.when(as_column(end) > as_column(start), micros_between(start, end))
+
+
 def epoch_micros(moment: ColumnOrName) -> Column:
     return micros_between(wall_clock(_EPOCH), moment)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import if_positive
-from stridelake.functions.times import MICROS_PER_MINUTE, micros_between
+from stridelake.functions.times import MICROS_PER_MINUTE, micros_spent
 
 # Pseudo-counts: of each sport in every bin of a trait, and of an average colleague's activities in an
 # employee's own history.
@@ -21,10 +21,9 @@ _BINS = 64
 
 def _traits() -> list[Column]:
     def size_bin(value: Column) -> Column:
-        return F.least(F.zeroifnull(F.ceil(3 * F.log2(1 + if_positive(value)))), F.lit(_BINS - 1)).cast("int")
+        return F.least(F.zeroifnull(F.ceil(3 * F.log2(1 + value))), F.lit(_BINS - 1)).cast("int")
 
-    minutes = micros_between("start_date", "end_date") / MICROS_PER_MINUTE
-    return [F.hour("start_date"), size_bin(minutes), size_bin(F.col("distance"))]
+    return [F.hour("start_date"), size_bin(micros_spent() / MICROS_PER_MINUTE), size_bin(if_positive("distance"))]
 
 
 def predict_sports(training: DataFrame, targets: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.lookups import without_known
 from stridelake.operators.ordering import rank_within
+from stridelake.scratch import materialize
 
 
 def distinct_labels(
@@ -29,7 +30,7 @@ def distinct_labels(
 
 def build_dimensions(labels: DataFrame) -> DataFrame:
     """Give distinct labels an ``id`` from 1 within their dimension, in order of first appearance."""
-    return rank_within(labels, ["dimension"], ["first_row_no"], "id")
+    return rank_within(materialize(labels), ["dimension"], ["first_row_no"], "id")
 
 
 def new_labels(labels: DataFrame, stored: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# Cutting finer than this would turn a small batch on a large cluster into thousands of files.
+_PIECES_PER_SPLIT = 8
+
 
 def with_document(rows: DataFrame, text: ColumnOrName, data_type: str) -> DataFrame:
     """Parse UTF-8 JSON into ``document``, and say in ``well_typed`` whether every value fitted.
@@ -33,5 +36,5 @@ def with_document(rows: DataFrame, text: ColumnOrName, data_type: str) -> DataFr
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a scan that has too few splits to keep the cores busy with costly parsing."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, splits * _PIECES_PER_SPLIT)) if 0 < 2 * splits <= cores else scan

@@ -1,5 +1,6 @@
 """Merging time intervals into blocks, and events into bursts."""
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,21 +8,33 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import floor_quotient
 from stridelake.functions.times import MICROS_PER_SECOND, duration, epoch_micros
-from stridelake.operators.ordering import SplitWindow, greatest_before
+from stridelake.operators.ordering import SplitWindow, greatest_before, next_row
 
 
 def with_block_start(
-    rows: DataFrame, keys: Sequence[str], start: str, end: str, tiebreak: Sequence[str] = (), touching: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    tiebreak: Sequence[str] = (),
+    touching: bool = False,
+    keep_lone: bool = True,
 ) -> DataFrame:
     """Add ``block_start``: the start of the earliest interval that each one is connected to.
 
     Intervals of one key are connected if they overlap, directly or through others; with ``touching``,
     also if one starts exactly when another ends. No pairs are formed: an interval opens a block when
     it starts after all earlier ones have ended. ``tiebreak`` lets equal starts spread over tasks.
+    Without ``keep_lone``, intervals that are connected to no other are left out.
     """
+    starts_within = operator.le if touching else operator.lt
+    continues = starts_within(F.col(start), F.col("_reach"))
     window = SplitWindow(rows, keys, [start, *tiebreak])
-    reached = window.evaluate(window.rows, _reach=greatest_before(end))
-    continues = F.col(start) <= F.col("_reach") if touching else F.col(start) < F.col("_reach")
+    if keep_lone:
+        reached = window.evaluate(window.rows, _reach=greatest_before(end))
+    else:
+        reached = window.evaluate(window.rows, _reach=greatest_before(end), _next=next_row(start))
+        reached = reached.where(continues | starts_within(F.col("_next")[start], F.col(end)))
     opening = F.when(continues, None).otherwise(F.col(start))
     opened = window.evaluate(reached, _opened=greatest_before(opening))
     return opened.select(*rows.columns, F.coalesce(opening, "_opened").alias("block_start"))

@@ -29,6 +29,18 @@ def without_known(rows: DataFrame, known: DataFrame, columns: Sequence[str]) ->
     return rows.join(probe, F.struct(*columns) == F.col("_known"), "left_anti")
 
 
+def stored_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str], span: str) -> DataFrame:
+    """The distinct ``keys`` of a materialized batch that a much larger table holds too.
+
+    A batch that is anti-joined with these, rather than with the table, is spared two costs. The table is
+    not shuffled as long as the batch's keys fit a broadcast, and a hot key in it, which Spark could not
+    split on that side of an anti-join, is reduced to one row. Files outside the batch's range of the
+    key column ``span`` are skipped.
+    """
+    nearby = table.where(within_span(batch, span)).select(*keys).distinct()
+    return nearby.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def within_span(batch: DataFrame, column: str) -> Column:
     """A filter that passes every value of an integer or timestamp column that ``batch`` holds.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import quotient
 from stridelake.operators.ordering import SplitWindow, total_before
+from stridelake.scratch import materialize
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -15,9 +16,10 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     Spark's own exact percentile gathers a group's values in one aggregation buffer. Here equal values
     are counted, and a running total over the counts finds the middle. Keys must not be null.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    present = rows.where(F.col(value).isNotNull())
+    counts = materialize(present.groupBy(*keys, value).agg(F.count("*").alias("_rows")))
+    middles = counts.groupBy(*keys).agg(quotient(F.sum("_rows") + 1, 2).alias("_middle"))
     window = SplitWindow(counts, keys, [value])
-    middles = window.rows.groupBy(*keys).agg(quotient(F.sum("_rows") + 1, 2).alias("_middle"))
     return (
         window.evaluate(window.rows, _below=total_before("_rows"))
         .join(middles, list(keys))

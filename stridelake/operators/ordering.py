@@ -1,8 +1,8 @@
-"""Numbering and ordered windows that never put a whole table, or a whole group, into one task.
+"""Numbering and ordered windows that never put a whole table, or a large group, into one task.
 
-The rows are range-partitioned on their order, which cuts even a single hot group into blocks of
-about equal size. Each block is then worked on alone, and what it needs to know about the other
-blocks comes from a summary with one or two rows per block.
+Such rows are range-partitioned on their order, which cuts even a single hot group into blocks of
+about equal size. Each block is then worked on alone, and what it needs to know about the others
+comes from a summary with one row per block and group.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from stridelake.functions import ColumnOrName, as_column
 from stridelake.scratch import materialize
 
+# The session setting for the number of rows above which a window's group is cut into blocks.
+LARGE_GROUP_ROWS = "spark.stridelake.largeGroupRows"
+_DEFAULT_LARGE_GROUP_ROWS = "50000"
+
 _BLOCK, _INDEX, _GROUP = "_block", "_index", "_group"
+_UNCUT = -1
 
 # monotonically_increasing_id() keeps the row's index within its partition in these bits.
 _INDEX_MASK = (1 << 33) - 1
@@ -111,39 +116,50 @@ def total_before(value: ColumnOrName) -> Frame:
 class SplitWindow:
     """``Window.partitionBy(keys).orderBy(order)`` for groups of any size.
 
-    ``rows`` is the input with two bookkeeping columns. It may be filtered and extended between calls
-    of :meth:`evaluate`, which then all share one sort.
+    The groups are counted first, and only the large ones are cut into blocks; without any, this is a plain
+    window. The input is thus read more than once, and should be materialized if it is costly to compute.
+
+    ``rows`` is the input with two bookkeeping columns. It may be filtered and extended between calls of
+    :meth:`evaluate`, which then all share one shuffle.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]):
-        self._keys = list(keys)
-        self.rows = _sorted_blocks(rows, [*keys, *order])
+        self._group = F.struct(*keys)
+        self._in_block = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
+        uncut = {_BLOCK: F.lit(_UNCUT), _INDEX: F.lit(0)}
+        large = _large_groups(rows, keys) if keys else None
+        self._is_cut = not keys or large is not None
+        if not keys:
+            self.rows = _sorted_blocks(rows, order)
+        elif large is None:
+            self.rows = rows.withColumns(uncut)
+        else:
+            is_large = self._group == F.col(_GROUP)
+            blocks = _sorted_blocks(rows.join(F.broadcast(large), is_large, "left_semi"), [*keys, *order])
+            self.rows = blocks.unionByName(rows.join(F.broadcast(large), is_large, "left_anti").withColumns(uncut))
 
     def evaluate(self, rows: DataFrame, **frames: Frame) -> DataFrame:
         """Add one column per frame to ``rows``, which must derive from ``self.rows``."""
-        in_block = Window.partitionBy(_BLOCK, *self._keys).orderBy(_INDEX)
-        inside = rows.withColumns({name: frame.scan(frame.value, in_block) for name, frame in frames.items()})
-        if len(self.rows.inputFiles()) <= 1:
+        inside = rows.withColumns({name: frame.scan(frame.value, self._in_block) for name, frame in frames.items()})
+        if not self._is_cut:
             return inside
-        outside = F.broadcast(self._from_other_blocks(rows, frames))
         combined = {name: frame.combine(F.col(name), F.col("_outside")[name]) for name, frame in frames.items()}
-        joined = self._with_group(inside).join(outside, [_GROUP, _BLOCK], "left")
-        return joined.withColumns(combined).select(inside.columns)
-
-    def _with_group(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_GROUP, F.struct(*self._keys))
+        return (
+            inside.withColumn(_GROUP, self._group)
+            .join(F.broadcast(self._from_other_blocks(rows, frames)), [_GROUP, _BLOCK], "left")
+            .withColumns(combined)
+            .select(inside.columns)
+        )
 
     def _from_other_blocks(self, rows: DataFrame, frames: dict[str, Frame]) -> DataFrame:
-        """What the other blocks contribute to each block.
+        """What the other blocks contribute to each group in each block.
 
-        Only a group that closes a block can go on in another one. Both tables that are broadcast
-        therefore hold at most two rows per block, whatever the size of the data.
+        Neither the large groups nor the blocks outnumber the shuffle partitions, and a block holds a
+        contiguous range of groups. That makes at most two rows per partition, whatever the data.
         """
-        closing = self._with_group(self.rows).groupBy(_BLOCK).agg(F.max_by(_GROUP, _INDEX).alias(_GROUP))
         summaries = (
-            self._with_group(rows)
-            .join(F.broadcast(closing.select(_GROUP)), _GROUP, "left_semi")
-            .groupBy(_GROUP, _BLOCK)
+            rows.where(F.col(_BLOCK) != _UNCUT)
+            .groupBy(self._group.alias(_GROUP), _BLOCK)
             .agg(*(frame.summarise(frame.value).alias(name) for name, frame in frames.items()))
         )
         across = Window.partitionBy(_GROUP).orderBy(_BLOCK)
@@ -151,6 +167,20 @@ class SplitWindow:
         return summaries.select(_GROUP, _BLOCK, F.struct(*scanned).alias("_outside"))
 
 
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The largest groups above the limit, no more of them than there are shuffle partitions.
+
+    Any group after those holds at most an average partition's share of the rows, and needs no cutting.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(LARGE_GROUP_ROWS, _DEFAULT_LARGE_GROUP_ROWS))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit)
+    largest = sizes.orderBy(F.desc("_size")).limit(partitions).select(F.struct(*keys).alias(_GROUP))
+    found = largest.toArrow()
+    return spark.createDataFrame(found, largest.schema) if found.num_rows else None
+
+
 def over_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **frames: Frame) -> DataFrame:
     """Add one column per frame, evaluated over each group of ``keys`` in ``order``."""
     window = SplitWindow(rows, keys, order)

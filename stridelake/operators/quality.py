@@ -1,6 +1,6 @@
 """Expectations on rows, all-or-nothing validation of groups, and table constraints."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions import ColumnOrName, as_column
 from stridelake.functions.flags import names_that_hold
+from stridelake.operators.lookups import within_span
 
 
 def expect_in_set(column: ColumnOrName, values: Iterable[int | str]) -> Column:
@@ -16,9 +17,9 @@ def expect_in_set(column: ColumnOrName, values: Iterable[int | str]) -> Column:
     return F.coalesce(as_column(column).isin(*values), F.lit(True))
 
 
-def expect_type(text: ColumnOrName, parse: Callable[[ColumnOrName], Column]) -> Column:
-    """True if ``parse`` can read the text. Null passes."""
-    return as_column(text).isNull() | parse(text).isNotNull()
+def expect_type(text: ColumnOrName, typed: ColumnOrName) -> Column:
+    """True if the text could be read, ``typed`` being what a parser made of it. Null passes."""
+    return as_column(text).isNull() | as_column(typed).isNotNull()
 
 
 def validate_groups(rows: DataFrame, key: str, faults: Iterable[str]) -> tuple[DataFrame, DataFrame]:
@@ -53,39 +54,43 @@ class Constraints:
 
 def dangling(rows: DataFrame, column: str, parent: DataFrame, key: str = "id") -> DataFrame:
     """The rows whose non-null ``column`` is no ``key`` of ``parent``."""
-    return rows.where(F.col(column).isNotNull()).join(parent.select(F.col(key).alias(column)), column, "left_anti")
+    keys = parent.select(F.col(key).alias("_key"))
+    return rows.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_key"), "left_anti")
 
 
 def constraint_violations(
-    rows: DataFrame, constraints: Constraints, existing: DataFrame, parents: Mapping[str, DataFrame]
+    rows: DataFrame, constraints: Constraints, parents: Mapping[str, DataFrame], existing: DataFrame | None = None
 ) -> DataFrame:
-    """What would go wrong if ``rows`` were appended to ``existing``.
+    """The constraints that ``rows`` break, on their own or once appended to ``existing``.
 
     One row per ``rule``, ``column_name`` and offending ``value``, with the ``row_count`` concerned.
     """
-
-    def counted(column: str) -> DataFrame:
-        present = rows.where(F.col(column).isNotNull())
-        return present.groupBy(F.col(column).cast("bigint").alias("value")).agg(F.count("*").alias("row_count"))
-
-    def report(rule: str, column: str, values: DataFrame) -> DataFrame:
-        return values.select(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), "value", "row_count")
-
-    key = constraints.primary_key
-    required = [key, *constraints.not_null]
-    nulls = (
-        rows.agg(*(F.count_if(F.col(column).isNull()).alias(column) for column in required))
-        .unpivot([], required, "column_name", "row_count")
-        .where(F.col("row_count") > 0)
-        .withColumns({"rule": F.lit("null_value"), "value": F.lit(None).cast("bigint")})
+    key, references = constraints.primary_key, constraints.foreign_keys
+    column, value = F.col("column_name"), F.col("value")
+
+    def keys_of(table: DataFrame, table_key: str, checked: str) -> DataFrame:
+        return table.select(F.lit(checked).alias("column_name"), F.col(table_key).cast("bigint").alias("value"))
+
+    # All checks share one pass and one join. Of a merely required column, only its nullness matters.
+    values = {name: F.when(F.col(name).isNotNull(), 0) for name in constraints.not_null}
+    values |= {name: F.col(name).cast("bigint") for name in (key, *references)}
+    counts = (
+        rows.withColumns(values)
+        .unpivot([], list(values), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+    )
+    known = reduce(
+        DataFrame.union,
+        (keys_of(parents[parent], parent_key, name) for name, (parent, parent_key) in references.items()),
+        keys_of(rows.limit(0) if existing is None else existing.where(within_span(rows, key)), key, key),
+    )
+    rules = {
+        "null_value": column.isin(key, *constraints.not_null) & value.isNull(),
+        "repeated_key": (column == key) & value.isNotNull() & (F.col("row_count") > 1),
+        "stored_key": (column == key) & F.col("known"),
+        "unknown_parent": column.isin(*references) & value.isNotNull() & F.col("known").isNull(),
+    }
+    return counts.join(known.withColumn("known", F.lit(True)), ["column_name", "value"], "left").select(
+        F.explode(names_that_hold(rules)).alias("rule"), "column_name", "value", "row_count"
     )
-    findings = [
-        report("repeated_key", key, counted(key).where(F.col("row_count") > 1)),
-        report("stored_key", key, counted(key).join(existing.select(F.col(key).alias("value")), "value", "left_semi")),
-        nulls,
-        *(
-            report("unknown_parent", column, dangling(counted(column), "value", parents[parent], parent_key))
-            for column, (parent, parent_key) in constraints.foreign_keys.items()
-        ),
-    ]
-    return reduce(DataFrame.unionByName, findings)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.flags import names_that_hold
 from stridelake.functions.numbers import if_positive, is_finite
-from stridelake.functions.times import micros_between, wall_clock
+from stridelake.functions.times import micros_spent, wall_clock
 from stridelake.operators.components import linked_groups
 from stridelake.operators.intervals import with_block_start
 from stridelake.operators.medians import lower_medians
@@ -33,11 +33,13 @@ def deduplicate(activities: DataFrame, store: Store) -> DataFrame:
         .agg(F.min("id").alias("replaced_by"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    marked = activities.join(repeated, NATURAL_KEY, "left")
-    is_copy = F.col("id") != F.col("replaced_by")
-    store.table("removed_activities").append_missing(marked.where(is_copy).select(*ACTIVITIES, "replaced_by"), ["id"])
-    kept = marked.where(F.col("replaced_by").isNull() | ~is_copy)
-    return store.table("clean_activities").replace(kept.select(*ACTIVITIES, "copies").fillna({"copies": 1}))
+    # One write takes both kinds of row, in separate folders, so the wide rows are joined only once.
+    fate = F.when(F.col("id") != F.col("replaced_by"), "removed").otherwise("kept")
+    marked = activities.join(repeated, NATURAL_KEY, "left").fillna({"copies": 1}).withColumn("fate", fate)
+    written = store.table("deduplicated_activities").replace(marked, partition_by=["fate"])
+    removed = written.where(F.col("fate") == "removed").select(*ACTIVITIES, "replaced_by")
+    store.table("removed_activities").append_missing(removed, ["id"])
+    return written.where(F.col("fate") == "kept").select(*ACTIVITIES, "copies")
 
 
 def overlap_blocks(activities: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def overlap_blocks(activities: DataFrame) -> DataFrame:
     lasting = activities.where(F.col("id_employee").isNotNull() & (F.col("end_date") > F.col("start_date")))
     intervals = lasting.select("id", "id_employee", "id_sport", "start_date", "end_date")
     return (
-        with_block_start(intervals, ["id_employee"], "start_date", "end_date", tiebreak=["id"])
+        with_block_start(intervals, ["id_employee"], "start_date", "end_date", tiebreak=["id"], keep_lone=False)
         .groupBy("id_employee", "block_start")
         .agg(
             F.max("end_date").alias("block_end"),
@@ -53,16 +55,12 @@ def overlap_blocks(activities: DataFrame) -> DataFrame:
             F.min("id").alias("first_id"),
             F.count_distinct("id_sport").alias("sport_count"),
         )
-        .where(F.col("activity_count") > 1)
     )
 
 
 def implausible_activities(activities: DataFrame, as_of: datetime, factor: int = 10) -> DataFrame:
     """One row per activity and ``finding``; 'too_long' and 'too_far' mean ``factor`` times the sport's median."""
-    measures = {
-        "too_long": if_positive(micros_between("start_date", "end_date")).cast("double"),
-        "too_far": if_positive("distance"),
-    }
+    measures = {"too_long": micros_spent().cast("double"), "too_far": if_positive("distance")}
     values = activities.where(F.col("id_sport").isNotNull()).withColumns(measures)
     limits = (
         lower_medians(values.unpivot("id_sport", list(measures), "finding", "value"), ["id_sport", "finding"], "value")

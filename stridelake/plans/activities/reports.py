@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.french import weekly_message
 from stridelake.functions.numbers import if_positive, quotient, total
-from stridelake.functions.times import MICROS_PER_HOUR, day_of, micros_between, month_of, week_of
+from stridelake.functions.times import MICROS_PER_HOUR, day_of, micros_spent, month_of, week_of
 from stridelake.operators.lookups import with_label
 from stridelake.operators.ordering import union_in_order
 from stridelake.operators.picking import top_per_key
@@ -19,10 +19,6 @@ from stridelake.plans.benefits.snapshot import in_trailing_year
 from stridelake.plans.hr.labels import NO_SPORT
 
 
-def _micros_spent() -> Column:
-    return if_positive(micros_between("start_date", "end_date"))
-
-
 def _active_periods(activities: DataFrame, period: Column) -> DataFrame:
     return activities.where(F.col("id_employee").isNotNull()).select("id_employee", period).distinct()
 
@@ -33,7 +29,7 @@ def monthly_summary(activities: DataFrame, sports: DataFrame) -> DataFrame:
         F.count("*").alias("activity_count"),
         F.count_distinct("id_employee").alias("employee_count"),
         (total(if_positive("distance")) / 1000).alias("km"),
-        total(_micros_spent() / MICROS_PER_HOUR).alias("hours"),
+        total(micros_spent() / MICROS_PER_HOUR).alias("hours"),
     )
     return with_label(summary, sports, "id_sport", "sport").select(
         "start_month", "id_sport", "sport", "activity_count", "employee_count", "km", "hours"
@@ -135,7 +131,7 @@ def declared_and_practised(employees: DataFrame, activities: DataFrame) -> DataF
 def weekly_digests(activities: DataFrame, employees: DataFrame) -> DataFrame:
     """One French summary per named employee and active week, to replace a post for every activity."""
     # Summed as decimals, the durations neither overflow nor round to just under a whole hour.
-    hours = quotient(total(_micros_spent().cast("decimal(19, 0)")), MICROS_PER_HOUR)
+    hours = quotient(total(micros_spent().cast("decimal(19, 0)")), MICROS_PER_HOUR)
     return (
         activities.groupBy("id_employee", week_of("start_date").alias("week_start"))
         .agg(F.count("*").alias("activity_count"), hours.alias("hours"))

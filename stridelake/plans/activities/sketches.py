@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import if_positive
-from stridelake.functions.times import MICROS_PER_MINUTE, micros_between, month_of
+from stridelake.functions.times import MICROS_PER_MINUTE, micros_spent, month_of
 
 # 2**14 registers count distinct values with a standard error under 1%.
 _HLL_PRECISION = 14
@@ -42,7 +42,7 @@ def quantiles(activities: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 7
     """Percentiles of each sport's positive durations, in 'minutes', and distances, in 'metres'."""
     measured = activities.select(
         "id_sport",
-        (if_positive(micros_between("start_date", "end_date")) / MICROS_PER_MINUTE).alias("minutes"),
+        (micros_spent() / MICROS_PER_MINUTE).alias("minutes"),
         if_positive("distance").alias("metres"),
     )
     estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)

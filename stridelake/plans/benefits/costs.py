@@ -15,6 +15,7 @@ from stridelake.functions.numbers import total
 from stridelake.operators.lookups import with_label
 from stridelake.operators.ordering import rank_within
 from stridelake.policy import Policy
+from stridelake.scratch import materialize
 
 
 def cost_rollup(assessed: DataFrame, business_units: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def rank_anomalies(commuters: DataFrame, policy: Policy) -> DataFrame:
         "bonus",
     )
     # Compared in whole metres, equal excesses over different limits tie as they should.
-    return rank_within(flagged, ["id_bu"], [F.rint(F.col("excess_km") * 1000).desc(), "id_employee"], "unit_rank")
+    worst_first = [F.rint(F.col("excess_km") * 1000).desc(), "id_employee"]
+    return rank_within(materialize(flagged), ["id_bu"], worst_first, "unit_rank")
 
 
 def distance_bands(commuters: DataFrame, policy: Policy, width_km: int = 5) -> DataFrame:

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.benefits import extra_days
-from stridelake.functions.times import year_cutoff
-from stridelake.plans.benefits.snapshot import assess_commutes, benefits_table, changed_benefits, compute_benefits
+from stridelake.plans.benefits.snapshot import (
+    assess_commutes,
+    benefits_table,
+    changed_benefits,
+    compute_benefits,
+    in_trailing_year,
+)
 from stridelake.plans.feed.ingest import ingest_activities
 from stridelake.plans.hr.upsert import upsert_employees
 from stridelake.policy import Policy
@@ -36,9 +41,11 @@ def run_daily_cycle(
     benefits = benefits_table(store).replace(compute_benefits(employees, means, activities, distances, policy, as_of))
 
     is_new = F.col(LOAD) == load
-    counts = activities.groupBy("id_employee").agg(
-        F.count_if(is_new).alias("added"),
-        F.count_if(~is_new & (F.col("start_date") >= year_cutoff(as_of))).alias("counted_before"),
+    counts = (
+        activities.where(is_new)
+        .union(in_trailing_year(activities.where(~is_new), as_of))
+        .groupBy("id_employee")
+        .agg(F.count_if(is_new).alias("added"), F.count_if(~is_new).alias("counted_before"))
     )
     return benefits.join(counts, "id_employee", "left").select(
         *benefits.columns,

@@ -27,6 +27,12 @@ def activities_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.merge_changes(_log(spark, data_dir), Dataset(spark, data_dir).working_store("activities"))
 
 
+def merged_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys, parents and required dates that the activities would lack after a merge of the log."""
+    data = Dataset(spark, data_dir)
+    return state.broken_constraints(data["activities"], _log(spark, data_dir), data["employees"], data["sports"])
+
+
 def activities_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the log knew about activities at the start of this year."""
     return state.state_as_of(_log(spark, data_dir), datetime(AS_OF.year, 1, 1))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from stridelake.functions.flags import differs, first_that_holds
 from stridelake.functions.times import wall_clock
 from stridelake.operators.picking import last_per_key
+from stridelake.operators.quality import constraint_violations
 from stridelake.schemas import ACTIVITIES, ACTIVITY_VALUES, CHANGE_LOG
 from stridelake.scratch import materialize
-from stridelake.sinks.store import Store
+from stridelake.sinks.store import CONSTRAINTS, Store
 from stridelake.sinks.tables import Table
 from stridelake.sources.change_log import POSITION, typed_changes
 
@@ -70,6 +71,12 @@ def merge_changes(log: DataFrame, store: Store) -> DataFrame:
     return activities.replace(apply_mutations(activities.read(), deciding))
 
 
+def broken_constraints(activities: DataFrame, log: DataFrame, employees: DataFrame, sports: DataFrame) -> DataFrame:
+    """The constraints of the activity table that would be broken once the log is merged into it."""
+    merged = apply_mutations(activities, materialize(deciding_mutations(typed_changes(log))))
+    return constraint_violations(merged, CONSTRAINTS["activities"], {"employees": employees, "sports": sports})
+
+
 def state_as_of(log: DataFrame, moment: datetime) -> DataFrame:
     """The live activities according to the messages that had arrived by ``moment``, with their ``changes``."""
     known = mutations(typed_changes(log.where(F.col("log_ts") <= wall_clock(moment))))

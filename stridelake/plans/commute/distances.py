@@ -1,6 +1,6 @@
 """Keeping the stored map answers complete, and attaching them to employees."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.policy import Office
@@ -21,13 +21,13 @@ def stored_lookups(store: Store) -> KeyedTable:
 
 def stored_routes(store: Store, office: Office) -> KeyedTable:
     """The routes from one office. A move of the office starts a new table."""
-    return KeyedTable(store.spark, store.path(f"routes/from_{office.lat}_{office.lng}"), _ROUTES, POINT)
+    return KeyedTable(store.spark, store.path(f"routes_from_{office.lat}_{office.lng}"), _ROUTES, POINT)
 
 
 def residents_by_address(employees: DataFrame, office_address: str) -> DataFrame:
     """Every distinct home address and the office's, with its number of ``residents``."""
     homes = employees.where(F.col("address").isNotNull()).select("address", F.lit(1).alias("resident"))
-    office = employees.sparkSession.range(1, numPartitions=1).select(F.lit(office_address), F.lit(0))
+    office = _one_address(employees.sparkSession, office_address).withColumn("resident", F.lit(0))
     return homes.union(office).groupBy("address").agg(F.sum("resident").alias("residents"))
 
 
@@ -48,21 +48,26 @@ def update_routes(
     return table.read()
 
 
+def locate_office(address: str, geocoder: Service, store: Store) -> Office:
+    """Find the office by its address, asking the service only if the store does not know it."""
+    lookups = update_lookups(_one_address(store.spark, address), geocoder, store)
+    located = home_points(lookups).where(F.col("address") == address).first()
+    if located is None:
+        raise LookupError(f"the map service did not locate the office, {address!r}")
+    return Office(*located)
+
+
 def update_distances(
     employees: DataFrame,
-    office_address: str,
+    office: Office,
     geocoder: Service,
     router: Service,
     store: Store,
     pause_seconds: float = PAUSE_SECONDS,
 ) -> DataFrame:
-    """Make the map calls that are still owed for the office and these employees; return the distances."""
-    lookups = update_lookups(residents_by_address(employees, office_address), geocoder, store)
-    located = home_points(lookups).where(F.col("address") == office_address).first()
-    if located is None:
-        raise LookupError(f"the map service did not locate the office, {office_address!r}")
-    points = home_points(lookups).join(employees, "address", "left_semi")
-    return address_distances(lookups, update_routes(points, Office(*located), router, store, pause_seconds))
+    """Make the map calls that are still owed for these employees, and return :func:`address_distances`."""
+    lookups = update_lookups(employees.select("address").distinct(), geocoder, store)
+    return address_distances(lookups, update_routes(home_points(lookups), office, router, store, pause_seconds))
 
 
 def home_points(lookups: DataFrame) -> DataFrame:
@@ -80,5 +85,9 @@ def with_commute_distance(employees: DataFrame, distances: DataFrame) -> DataFra
     return employees.join(distances, "address", "left")
 
 
+def _one_address(spark: SparkSession, address: str) -> DataFrame:
+    return spark.sql("SELECT :address AS address", {"address": address})
+
+
 def _settled(table: KeyedTable) -> DataFrame:
     return table.read().where(~F.col("outcome").isin(*UNSETTLED))

@@ -34,6 +34,14 @@ def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.join(routes, ["lat", "lng"]).select("lat", "lng", "residents", "outcome", "km")
 
 
+def commute_distance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every home and then its route, store both, and give each employee's point and distance."""
+    data = Dataset(spark, data_dir)
+    geocoder, router = maps.recorded_geocoder(data["geocode_replies"]), maps.recorded_router(data["route_replies"])
+    known = distances.update_distances(data["employees"], OFFICE, geocoder, router, data.working_store(), 0)
+    return distances.with_commute_distance(data["employees"], known).select("id_employee", "lat", "lng", "km")
+
+
 def route_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose measured route cannot be squared with the straight line to their home."""
     data = Dataset(spark, data_dir)

@@ -1,13 +1,18 @@
 """The daily load of the activity feed."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from stridelake.operators.ordering import assign_ids
+from stridelake.plans.feed.landing import as_responses, land_answers
 from stridelake.plans.feed.novelty import FEED_ORDER, Mode, only_new_activities
 from stridelake.plans.feed.validation import valid_elements
 from stridelake.policy import DEFAULT_POLICY, Policy
 from stridelake.schemas import ACTIVITIES
 from stridelake.sinks.store import Store
+from stridelake.sources.services import Service
 
 
 def ingest_activities(
@@ -32,3 +37,17 @@ def ingest_activities(
     elements = valid_elements(responses, employees, sports, store, policy, load)
     new = assign_ids(only_new_activities(elements, existing, mode), FEED_ORDER, existing)
     return activities.append(new.select(*ACTIVITIES, *FEED_ORDER), load)
+
+
+def fetch_and_ingest(
+    employees: DataFrame,
+    sports: DataFrame,
+    run_days: Sequence[date],
+    service: Service,
+    store: Store,
+    mode: Mode = "first_row",
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The whole run: ask the service about every employee, land the answers, and ingest them."""
+    responses = as_responses(land_answers(employees, run_days, service, store))
+    return ingest_activities(responses, employees, sports, store, mode, policy)

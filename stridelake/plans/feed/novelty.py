@@ -1,11 +1,12 @@
 """Telling new activities from known ones. An activity is known by its employee and start time."""
 
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.flags import differs
+from stridelake.operators.lookups import stored_keys
 from stridelake.operators.picking import first_per_key
 from stridelake.operators.precedence import overruled
 from stridelake.scratch import materialize
@@ -33,21 +34,22 @@ def only_new_activities(elements: DataFrame, existing: DataFrame, mode: Mode = "
     With ``"row"``, each element is stored unless it is known. With ``"first_row"``, the first element
     decides for its whole response: if it is known none is stored, and otherwise all are.
     """
+    if mode not in get_args(Mode):
+        raise ValueError(f"mode is 'first_row' or 'row', not {mode!r}")
+    known = stored_keys(existing, elements, NATURAL_KEY, span="start_date")
     if mode == "row":
-        return first_per_key(elements, NATURAL_KEY, FEED_ORDER).join(existing, NATURAL_KEY, "left_anti")
-    if mode == "first_row":
-        return elements.join(_responses_with_new_first_row(elements, existing), "request_id", "left_semi")
-    raise ValueError(f"mode is 'first_row' or 'row', not {mode!r}")
+        return first_per_key(elements, NATURAL_KEY, FEED_ORDER).join(known, NATURAL_KEY, "left_anti")
+    return elements.join(_responses_with_new_first_row(elements, known), "request_id", "left_semi")
 
 
-def _responses_with_new_first_row(elements: DataFrame, existing: DataFrame) -> DataFrame:
+def _responses_with_new_first_row(elements: DataFrame, known: DataFrame) -> DataFrame:
     # Of the responses that open with one activity only the earliest has a chance: whether it is stored
     # or skipped, that activity is known afterwards.
     candidates = materialize(
         first_per_response(elements)
         .groupBy(*NATURAL_KEY)
         .agg(F.min("request_id").alias("item"))
-        .join(existing, NATURAL_KEY, "left_anti")
+        .join(known, NATURAL_KEY, "left_anti")
     )
     # A candidate yields to an earlier one that holds its first activity further down, provided that one
     # is stored itself. Candidates open with distinct activities, so an element meets at most one.
@@ -61,6 +63,16 @@ def _responses_with_new_first_row(elements: DataFrame, existing: DataFrame) -> D
     return candidates.join(overruled(claims), "item", "left_anti").select(F.col("item").alias("request_id"))
 
 
+def first_row_errors(elements: DataFrame, existing: DataFrame) -> DataFrame:
+    """The elements that judging by the first row gets wrong: a new one is 'lost', a known one 'doubled'."""
+    stored = materialize(only_new_activities(elements, existing, "first_row").select(*FEED_ORDER, *NATURAL_KEY))
+    new = materialize(only_new_activities(elements, existing, "row").select(stored.columns))
+    rightly_stored = first_per_key(stored, NATURAL_KEY, FEED_ORDER).join(new, NATURAL_KEY, "left_semi")
+    lost = new.join(rightly_stored, NATURAL_KEY, "left_anti").withColumn("error", F.lit("lost"))
+    doubled = stored.join(rightly_stored, FEED_ORDER, "left_anti").withColumn("error", F.lit("doubled"))
+    return doubled.unionByName(lost)
+
+
 def conflicts(elements: DataFrame, existing: DataFrame) -> DataFrame:
     """The elements that disagree with their stored activity (of several, the least id), and in what."""
     sent = elements.dropna(subset=NATURAL_KEY)

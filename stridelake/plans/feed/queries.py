@@ -1,5 +1,7 @@
 """The feed jobs on a folder of exported tables, with recorded responses standing in for the service."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,16 @@ from stridelake.sources.dataset import Dataset
 from stridelake.sources.feed import read_elements, recorded_feed
 
 
+def _run_days(data: Dataset) -> list[date]:
+    """The days on which the service was asked. The calendar, not the traffic, bounds their number."""
+    return sorted(day for (day,) in data["feed_responses"].select(day_of("fetched_at")).distinct().collect())
+
+
 def feed_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask about every employee on each recorded day, retry failures once, and land the raw answers."""
     data = Dataset(spark, data_dir)
-    run_days = data["feed_responses"].agg(F.collect_set(day_of("fetched_at"))).first()[0]
     service = recorded_feed(data["feed_responses"])
-    return landing.land_answers(data["employees"], sorted(run_days), service, data.working_store())
+    return landing.land_answers(data["employees"], _run_days(data), service, data.working_store())
 
 
 def feed_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +55,22 @@ def activity_ingest_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(Dataset(spark, data_dir), "row")
 
 
+def daily_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch, land, validate and append the feed of every recorded day, and return the rows stored."""
+    data = Dataset(spark, data_dir)
+    service, store = recorded_feed(data["feed_responses"]), data.working_store("activities")
+    stored = ingest.fetch_and_ingest(data["employees"], data["sports"], _run_days(data), service, store)
+    return stored.drop(*novelty.FEED_ORDER)
+
+
+def first_row_ingest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activities that the daily load loses or doubles by judging each response by its first row."""
+    data = Dataset(spark, data_dir)
+    responses, store = data.for_parsing("feed_responses"), data.working_store()
+    elements = validation.valid_elements(responses, data["employees"], data["sports"], store, DEFAULT_POLICY)
+    return novelty.first_row_errors(elements, data["activities"])
+
+
 def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections that the load passes over: feed elements that disagree with their stored activity."""
     data = Dataset(spark, data_dir)

@@ -9,9 +9,24 @@ from stridelake.operators.lookups import with_presence
 from stridelake.operators.ordering import union_in_order
 
 
-def with_row_count(rows: DataFrame, sheet: DataFrame, name: str) -> DataFrame:
-    """Add how many rows of ``sheet`` have the same non-null ``id_employee``; null if none."""
-    return rows.join(sheet.groupBy("id_employee").agg(F.count("*").alias(name)), "id_employee", "left")
+def id_census(hr_sheet: DataFrame, sport_sheet: DataFrame, employees: DataFrame) -> DataFrame:
+    """For every non-null id, its ``hr_rows``, ``hr_files`` and ``sport_rows``, and whether it is ``stored``."""
+    mentions = union_in_order(
+        hr_sheet.select("id_employee", "source_file"),
+        sport_sheet.select("id_employee"),
+        employees.select("id_employee"),
+    )
+    in_hr, in_sport, in_table = (F.col("part_no") == part for part in range(3))
+    return (
+        mentions.where(F.col("id_employee").isNotNull())
+        .groupBy("id_employee")
+        .agg(
+            F.count_if(in_hr).alias("hr_rows"),
+            F.count_distinct("source_file").alias("hr_files"),
+            F.count_if(in_sport).alias("sport_rows"),
+            F.bool_or(in_table).alias("stored"),
+        )
+    )
 
 
 def key_faults() -> dict[str, Column]:
@@ -28,8 +43,7 @@ def append_violations(
 ) -> DataFrame:
     """One row per row of an export and ``rule`` that it would break if it were appended as it is."""
     rows = with_presence(typed_sheet, "bu", business_units.select("name").distinct(), "name", "known_unit")
-    rows = with_row_count(with_row_count(rows, typed_sheet, "hr_rows"), sport_sheet, "sport_rows")
-    rows = with_presence(rows, "id_employee", employees, "id_employee", "stored")
+    rows = rows.join(id_census(typed_sheet, sport_sheet, employees), "id_employee", "left")
     rules = {
         **key_faults(),
         "stored_key": F.col("stored"),
@@ -41,23 +55,8 @@ def append_violations(
 
 def reconcile_sheets(hr_sheet: DataFrame, sport_sheet: DataFrame, employees: DataFrame) -> DataFrame:
     """Every id that is not both stored and listed exactly once in each sheet."""
-    mentions = union_in_order(
-        hr_sheet.select("id_employee", "source_file"),
-        sport_sheet.select("id_employee"),
-        employees.select("id_employee"),
-    )
-    in_hr, in_sport, in_table = (F.col("part_no") == part for part in range(3))
-    return (
-        mentions.where(F.col("id_employee").isNotNull())
-        .groupBy("id_employee")
-        .agg(
-            F.count_if(in_hr).alias("hr_rows"),
-            F.count_distinct("source_file").alias("hr_files"),
-            F.count_if(in_sport).alias("sport_rows"),
-            F.bool_or(in_table).alias("stored"),
-        )
-        .where(~(F.col("stored") & (F.col("hr_rows") == 1) & (F.col("sport_rows") == 1)))
-    )
+    in_order = F.col("stored") & (F.col("hr_rows") == 1) & (F.col("sport_rows") == 1)
+    return id_census(hr_sheet, sport_sheet, employees).where(~in_order)
 
 
 def identity_clusters(employees: DataFrame) -> DataFrame:

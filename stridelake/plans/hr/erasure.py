@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.ordering import union_in_order
-from stridelake.plans.hr.audits import with_row_count
 from stridelake.plans.lake.activity_log import LAKE_TABLE
 from stridelake.session import run_together
 from stridelake.sinks.store import Store
@@ -32,8 +31,8 @@ def erase_leavers(hr_sheet: DataFrame, store: Store) -> DataFrame:
     listed = hr_sheet.select("id_employee").distinct()
     leavers = employees.read().select("id_employee").join(listed, "id_employee", "left_anti")
 
-    counted = with_row_count(leavers, activities.read(), "activities_removed")
-    receipts.append_missing(with_row_count(counted, lake.read(), "lake_rows_removed").fillna(0), ["id_employee"])
+    counted = _with_row_count(leavers, activities.read(), "activities_removed")
+    receipts.append_missing(_with_row_count(counted, lake.read(), "lake_rows_removed"), ["id_employee"])
     issued = receipts.read().join(leavers, "id_employee", "left_semi")
 
     def erase_from(table: Table) -> DataFrame:
@@ -45,4 +44,9 @@ def erase_leavers(hr_sheet: DataFrame, store: Store) -> DataFrame:
     if issued.isEmpty():
         return issued.withColumn("rows_left", F.lit(0).cast("bigint"))
     remaining = union_in_order(*run_together(store.spark, erase_from, [activities, lake]), erase_from(employees))
-    return with_row_count(issued, remaining, "rows_left").fillna(0)
+    return _with_row_count(issued, remaining, "rows_left")
+
+
+def _with_row_count(people: DataFrame, table: DataFrame, name: str) -> DataFrame:
+    counts = table.groupBy("id_employee").agg(F.count("*").alias(name))
+    return people.join(counts, "id_employee", "left").fillna({name: 0})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.flags import differs, names_that_hold
-from stridelake.plans.hr.audits import key_faults, with_row_count
+from stridelake.plans.hr.audits import key_faults
 from stridelake.plans.hr.labels import attach_declared_sport, declared_sports, encode_labels, extend_label_tables
 from stridelake.plans.hr.schedule import append_schedule, practising_employees
 from stridelake.plans.hr.sheets import scan_workbooks, split_workbook_rows
@@ -61,15 +61,17 @@ def bootstrap(
 def _judged_candidates(typed_sheet: DataFrame, sport_sheet: DataFrame, store: Store) -> DataFrame:
     """Sheet rows with the columns of an employee, the ``reasons`` against them, and ``stored``.
 
-    Repeated keys are counted rather than joined to one another, which would square their number.
+    Repeated keys are counted rather than joined to one another, which would square their number. All that
+    is known about an id is gathered first, so the rows of a hot id meet a single join, which Spark can split.
     """
-    encoded = encode_labels(typed_sheet, store, ["business_units", "movement_means", "contract_types"])
+    listed = typed_sheet.groupBy("id_employee").agg(F.count("*").alias("hr_rows"))
     stored = store.read("employees").select("id_employee", F.struct(*EMPLOYEES).alias("stored_row"))
-    rows = attach_declared_sport(with_row_count(encoded, typed_sheet, "hr_rows"), declared_sports(sport_sheet, store))
+    per_id = attach_declared_sport(listed, declared_sports(sport_sheet, store)).join(stored, "id_employee", "left")
     is_stored = F.col("stored_row").isNotNull()
     broken = {**key_faults(), "stored_key": is_stored & differs("stored_row", F.struct(*EMPLOYEES))}
     return (
-        rows.join(stored, "id_employee", "left")
+        encode_labels(typed_sheet, store, ["business_units", "movement_means", "contract_types"])
+        .join(per_id, "id_employee", "left")
         .withColumns({"reasons": F.concat(names_that_hold(broken), "faults"), "stored": is_stored})
         .drop("stored_row", "faults")
     )

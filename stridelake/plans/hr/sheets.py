@@ -21,8 +21,9 @@ _DATES = ("birth_date", "hire_date")
 
 def type_hr_sheet(hr_sheet: DataFrame) -> DataFrame:
     """Read the date texts of an export. Its faults are 'bad_birth_date' and 'bad_hire_date'."""
-    faults = names_that_hold({f"bad_{column}": ~expect_type(column, parse_date) for column in _DATES})
-    return hr_sheet.withColumns({"faults": faults, **{column: parse_date(column) for column in _DATES}})
+    dated = hr_sheet.withColumns({"texts": F.struct(*_DATES), **{column: parse_date(column) for column in _DATES}})
+    faults = {f"bad_{column}": ~expect_type(f"texts.{column}", column) for column in _DATES}
+    return dated.withColumn("faults", names_that_hold(faults)).drop("texts")
 
 
 def scan_workbooks(workbooks: DataFrame, store: Store) -> DataFrame:
@@ -54,5 +55,5 @@ def append_supplement(hr_sheet: DataFrame, workbook_rows: DataFrame) -> DataFram
     )
     order = ["part_no", "row_no", "source_file", "sheet_row"]
     rows = number_rows(union_in_order(export, supplement), order, "position")
-    units = build_dimensions(distinct_labels(rows, {"business_units": "bu"}, order="position"))
+    units = materialize(build_dimensions(distinct_labels(rows, {"business_units": "bu"}, order="position")))
     return encode_dimension(rows, units, "bu", "id_bu").select("position", "origin", *shared, "id_bu")

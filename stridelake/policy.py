@@ -41,6 +41,9 @@ class Office:
 
 DEFAULT_POLICY = Policy()
 
+# The zone of the company's wall clock.
+ZONE = "Europe/Paris"
+
 # The benefits are refreshed once the change stream has been quiet for this long.
 IDLE_SECONDS = 60
 

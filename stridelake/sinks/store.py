@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.folders import Folder
 from stridelake.operators.quality import Constraints, constraint_violations
 from stridelake.schemas import LABEL_TABLES, OPERATIONAL_TABLES, Schema
 from stridelake.session import run_together
@@ -43,6 +44,9 @@ class Store:
         """The usual place for the checkpoint of a streaming job that writes to this store."""
         return self.path(f"_checkpoints/{job}")
 
+    def table_names(self) -> list[str]:
+        return [name for name in Folder(self.spark, self.root).names() if not name.startswith("_")]
+
     def table(self, name: str, schema: Schema | None = None) -> Table:
         return Table(self.spark, self.path(name), schema or OPERATIONAL_TABLES.get(name))
 
@@ -63,7 +67,7 @@ def append_rows(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """
     constraints = CONSTRAINTS[name]
     parents = {parent: store.read(parent) for parent, _ in constraints.foreign_keys.values()}
-    violations = constraint_violations(rows, constraints, store.read(name), parents)
+    violations = constraint_violations(rows, constraints, parents, store.read(name))
     if not violations.isEmpty():
         findings = violations.withColumn("table_name", F.lit(name))
         store.table("constraint_violations").append_missing(findings, findings.columns)

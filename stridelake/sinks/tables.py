@@ -19,6 +19,7 @@ from stridelake.operators.lookups import without_known
 from stridelake.schemas import Schema, ddl
 
 LOAD = "load"
+_BASE_LOAD = "base"
 _VERSION = "version="
 _VIEWS = "_views"
 
@@ -57,6 +58,12 @@ class Table:
         """The current rows. A table with a declared schema is empty until it is written."""
         return self.read_with_loads().drop(LOAD)
 
+    def read_existing(self) -> DataFrame:
+        """The current rows of a table that must have been written."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self.folder}")
+        return self.read()
+
     def read_with_loads(self) -> DataFrame:
         """The current rows, with the name of the ``load`` that brought each."""
         if self.schema is None:
@@ -66,7 +73,9 @@ class Table:
     def create(self) -> None:
         """Write the table with its declared columns and no rows, unless it exists."""
         if not self.exists():
-            self.replace(self.read())
+            with WorkFolder(self.folder, "_staging") as staging:
+                _stage_columns(self.read(), staging / "rows", _BASE_LOAD, ())
+                (staging / "rows").move_to(self.location())
 
     def append(self, rows: DataFrame, load: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows``, all or none, and return them as stored. A named load is only ever added once."""
@@ -86,7 +95,7 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows``, which may derive from this table, its whole content, and return them as stored."""
-        self._write_version(rows, "base", partition_by)
+        self._write_version(rows, _BASE_LOAD, partition_by)
         for name in (self.folder / _VIEWS).names():
             self._point_view(name)
         return self._scan(self.location(), rows.schema)
@@ -121,20 +130,26 @@ class Table:
 
     def _write_version(self, rows: DataFrame, load: str, partition_by: Sequence[str]) -> None:
         with WorkFolder(self.folder, "_staging") as staging:
-            staged = staging / "rows"
-            if not _stage(rows, staged, load, partition_by):
-                # An empty file keeps the columns of an empty table known to every reader.
-                nowhere = "".join(f"/{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
-                rows.drop(*partition_by).limit(0).write.parquet(f"{staged}/{LOAD}={load}{nowhere}")
-            staged.move_to(self._version_folder(self.version() + 1))
+            if not _stage_rows(rows, staging / "rows", load, partition_by):
+                _stage_columns(rows, staging / "rows", load, partition_by)
+            (staging / "rows").move_to(self._version_folder(self.version() + 1))
 
     def _write_load(self, rows: DataFrame, load: str, partition_by: Sequence[str], target: Folder) -> None:
         with WorkFolder(self.folder, "_staging") as staging:
-            if _stage(rows, staging / "rows", load, partition_by):
-                (staging / f"rows/{LOAD}={load}").move_to(target)
+            if not _stage_rows(rows, staging / "rows", load, partition_by):
+                if self.schema is not None or set(rows.columns) <= set(self.read().columns):
+                    return
+                _stage_columns(rows, staging / "rows", load, partition_by)
+            (staging / f"rows/{LOAD}={load}").move_to(target)
 
 
-def _stage(rows: DataFrame, folder: Folder, load: str, partition_by: Sequence[str]) -> bool:
+def _stage_rows(rows: DataFrame, folder: Folder, load: str, partition_by: Sequence[str]) -> bool:
     """Write ``rows`` to ``<folder>/load=<load>`` and tell whether there were any."""
     rows.withColumn(LOAD, F.lit(load)).write.partitionBy(LOAD, *partition_by).parquet(str(folder))
     return (folder / f"{LOAD}={load}").exists()
+
+
+def _stage_columns(rows: DataFrame, folder: Folder, load: str, partition_by: Sequence[str]) -> None:
+    """Write a file without rows, which makes the columns known to every reader."""
+    null_partition = "".join(f"/{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
+    rows.drop(*partition_by).limit(0).write.parquet(f"{folder}/{LOAD}={load}{null_partition}")

@@ -11,6 +11,7 @@ from stridelake.functions.times import day_of
 from stridelake.operators.documents import with_document
 from stridelake.operators.picking import top_per_key
 from stridelake.operators.quality import expect_type
+from stridelake.schemas import ACTIVITY_VALUES
 from stridelake.sources.services import Request, Service, call_each
 
 HTTP_OK = 200
@@ -78,19 +79,18 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
         "reading",
         F.posexplode_outer(F.when(F.col("reading") == "read", F.col("document"))).alias("pos", "element"),
     )
-    start, end, comment = (F.col("element")[name].cast("string") for name in _TEXT_FIELDS)
-    return elements.withColumns(
-        {
-            "id_employee": F.col("element.id_employee"),
-            "id_sport": F.col("element.id_sport"),
-            "distance": F.col("element.distance"),
-            "start_date": parse_timestamp(start),
-            "end_date": parse_timestamp(end),
-            "comment": comment,
-            "bad_date": ~(expect_type(start, parse_timestamp) & expect_type(end, parse_timestamp)),
-            "missing_date": F.col("pos").isNotNull() & (start.isNull() | end.isNull()),
-        }
-    ).drop("element")
+    texts = elements.select("*", "element.*").withColumns(
+        {f"{name}_text": F.col(name).cast("string") for name in _TEXT_FIELDS}
+    )
+    typed = texts.withColumns({name: parse_timestamp(f"{name}_text") for name in ("start_date", "end_date")})
+    dates_read = expect_type("start_date_text", "start_date") & expect_type("end_date_text", "end_date")
+    dates_given = F.col("start_date_text").isNotNull() & F.col("end_date_text").isNotNull()
+    return typed.withColumn("comment", F.col("comment_text")).select(
+        *elements.drop("element").columns,
+        *ACTIVITY_VALUES,
+        (~dates_read).alias("bad_date"),
+        (F.col("pos").isNotNull() & ~dates_given).alias("missing_date"),
+    )
 
 
 def read_elements(responses: DataFrame) -> DataFrame:

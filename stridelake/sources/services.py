@@ -4,9 +4,10 @@ A call is repeated whenever its task is, so results should be written to a table
 """
 
 import time
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, islice, starmap
 from typing import Any
 
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark.sql.types import StructType
 Request = dict[str, Any]
 Client = Callable[..., Any]
 
-_ROWS_PER_OUTPUT_BATCH = 2000
+# The last reply to a request, or the exception in its place, and the number of attempts that it took.
+_Outcome = tuple[Any, int]
 
 
 @dataclass(frozen=True)
@@ -51,13 +53,13 @@ def call_each(
     ``attempts`` and, given its type, ``reply``. A failure affects only its own row.
     """
 
-    def converse(client: Client, rows: Iterable[Request]) -> Iterator[Request]:
+    def converse(client: Client, rows: Iterable[Request]) -> Iterator[_Outcome]:
         for request in rows:
             for attempt in range(1, max_attempts + 1):
                 reply = _call(client, {**request, "attempt": attempt})
                 if not isinstance(reply, Exception) and accept(reply):
                     break
-            yield _answered(request, reply, attempt)
+            yield reply, attempt
 
     return _map_requests(requests, service, reply_type, converse)
 
@@ -71,7 +73,7 @@ def call_in_chunks(
     raises fails its own rows only. Adds the same columns as :func:`call_each`.
     """
 
-    def converse(client: Client, rows: Iterable[Request]) -> Iterator[Request]:
+    def converse(client: Client, rows: Iterable[Request]) -> Iterator[_Outcome]:
         for number, chunk in enumerate(batched(rows, size)):
             if number and pause_seconds:
                 time.sleep(pause_seconds)
@@ -79,7 +81,7 @@ def call_in_chunks(
             failed = isinstance(answer, Exception)
             replies = iter(() if failed else answer or ())
             missing = answer if failed else LookupError("the answer is shorter than the request")
-            yield from (_answered(request, next(replies, missing), 1) for request in chunk)
+            yield from ((next(replies, missing), 1) for _ in chunk)
 
     return _map_requests(requests, service, reply_type, converse)
 
@@ -91,34 +93,39 @@ def _call(client: Client, argument: Request | list[Request]) -> Any:
         return error
 
 
-def _answered(request: Request, reply: Any, attempts: int) -> Request:
-    failed = isinstance(reply, Exception)
-    return {
-        **request,
-        "reply": None if failed else reply,
-        "error": f"{type(reply).__name__}: {reply}" if failed else None,
-        "timed_out": isinstance(reply, TimeoutError),
-        "attempts": attempts,
-    }
+def _describe(reply: Any, attempts: int) -> dict[str, Any]:
+    if not isinstance(reply, Exception):
+        return {"reply": reply, "timed_out": False, "attempts": attempts}
+    error = f"{type(reply).__name__}: {reply}"
+    return {"error": error, "timed_out": isinstance(reply, TimeoutError), "attempts": attempts}
 
 
 def _map_requests(
     requests: DataFrame,
     service: Service,
     reply_type: str | None,
-    converse: Callable[[Client, Iterable[Request]], Iterator[Request]],
+    converse: Callable[[Client, Iterable[Request]], Iterator[_Outcome]],
 ) -> DataFrame:
     reply = f", reply {reply_type}" if reply_type else ""
     added = StructType.fromDDL(f"error string, timed_out boolean, attempts int{reply}")
-    schema = StructType([*requests.schema, *added])
-    arrow_schema, connect = to_arrow_schema(schema), service.connect
+    arrow_added, kept, connect = to_arrow_schema(added), requests.columns, service.connect
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for answered in batched(converse(connect(), rows), _ROWS_PER_OUTPUT_BATCH):
-            yield pa.RecordBatch.from_pylist(answered, arrow_schema)
+        waiting: deque[pa.RecordBatch] = deque()
+
+        def rows() -> Iterator[Request]:
+            for batch in filter(len, batches):
+                waiting.append(batch)
+                yield from batch.to_pylist()
+
+        # A chunk may straddle two batches, so the outcomes come as one stream and are dealt out again.
+        outcomes = starmap(_describe, converse(connect(), rows()))
+        for first in outcomes:
+            batch = waiting.popleft()
+            answers = pa.RecordBatch.from_pylist([first, *islice(outcomes, len(batch) - 1)], arrow_added)
+            yield pa.record_batch([*batch.select(kept).columns, *answers.columns], [*kept, *arrow_added.names])
 
     prepared = service.context(requests) if service.context else requests
     if service.connections:
         prepared = prepared.repartition(service.connections)
-    return prepared.mapInArrow(run, schema)
+    return prepared.mapInArrow(run, StructType([*requests.schema, *added]))

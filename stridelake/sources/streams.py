@@ -19,21 +19,27 @@ def read_file_stream(spark: SparkSession, path: str, schema: Schema) -> DataFram
         # The file source takes only folders and patterns.
         parent, _, name = path.rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(path)
 
 
 def replay_in_order(recorded: DataFrame, order: Sequence[str], batches: int = 2) -> DataFrame:
     """Stream a recorded table so that no row comes in an earlier micro-batch than a row before it.
 
     An export has lost the order in which its rows arrived, and some streaming jobs depend on it.
-    The rows are written to files that each cover one range of ``order``.
+    The rows are written to files that each cover one range of ``order``, and come in about
+    ``batches`` micro-batches, or in more if these would be too large.
     """
     spark = recorded.sparkSession
     folder = Folder(spark, scratch_path(spark, "replay")) / "rows"
-    files_per_batch = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / batches)
-    recorded.repartitionByRange(files_per_batch * batches, *order).write.parquet(str(folder))
+    ranges = batches * math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / batches)
+    recorded.repartitionByRange(ranges, *order).write.parquet(str(folder))
     # The file source takes files by age, whereas their names follow the ranges.
-    for second, name in enumerate(folder.names("part-"), start=1):
+    names = folder.names("part-")
+    for second, name in enumerate(names, start=1):
         (folder / name).set_modified(second)
+    files_per_batch = math.ceil(len(names) / max(batches, folder.size() / _batch_bytes(spark)))
     return spark.readStream.schema(recorded.schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ import posixpath
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import batched
 from typing import Any
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -49,9 +49,20 @@ def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files under ``<path>/<kind>/``, at any depth, as a table of workbooks."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     root = str(Folder(spark, path).absolute())
-    kind, name = (F.get(F.split(F.substr("path", F.lit(len(root) + 2)), "/", 2), part) for part in (0, 1))
-    return files.where(name.isNotNull()).select(
-        _unescaped(name).alias("source_file"), _unescaped(kind).alias("kind"), F.col("content").alias("file_bytes")
+    contents = files.select(F.substr("path", F.lit(len(root) + 2)).alias("place"), "content")
+    # The scan passes over empty files, but a failed upload should be reported. Its listing names them too.
+    root_path = unquote(urlsplit(quote(root, safe="/:@")).path)
+    places = [unquote(urlsplit(uri).path)[len(root_path) + 1 :] for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"place": pa.array(places, pa.string())}))
+    kind, name = (F.get(F.split("place", "/", 2), part) for part in (0, 1))
+    return (
+        listed.join(contents, "place", "full")
+        .where(name.isNotNull())
+        .select(
+            _unescaped(name).alias("source_file"),
+            _unescaped(kind).alias("kind"),
+            F.coalesce("content", F.lit(b"")).alias("file_bytes"),
+        )
     )
 
 

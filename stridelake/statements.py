@@ -14,6 +14,10 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    return name in _files()
+
+
 def statement(name: str) -> str:
     """The text of ``<name>.sql``, with each ``{{other}}`` replaced by that statement as a subquery."""
     text = _files()[name].read_text(encoding="utf-8")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.operators.lookups import within_span
+from stridelake.operators.lookups import stored_keys
 from stridelake.operators.picking import top_per_key
 from stridelake.plans.benefits.snapshot import count_trailing_year, in_trailing_year
 from stridelake.plans.changes.monitoring import first_inserts
@@ -49,7 +49,7 @@ def stream_alerts(
 
     def handle(batch: DataFrame, load: str) -> None:
         inserts = materialize(first_inserts(batch))
-        known = seen.read().union(activities.select("id")).where(within_span(inserts, "id"))
+        known = stored_keys(seen.read().union(activities.select("id")), inserts, ["id"], span="id")
         new = materialize(inserts.join(known, "id", "left_anti"))
         # Each write reads only tables that are written after it, so a replay finds them unchanged.
         if not progress.has_load(load):

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.functions.flags import first_that_holds
 from stridelake.functions.french import activity_message
-from stridelake.functions.times import from_epoch_micros, whole_hours
+from stridelake.functions.times import day_of, from_epoch_micros, whole_hours
 from stridelake.operators.lookups import with_label, within_span
+from stridelake.policy import ZONE
 from stridelake.scratch import materialize
 from stridelake.sinks.chat import send_messages
 from stridelake.sinks.store import Store
@@ -22,7 +23,6 @@ from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stream
 logger = logging.getLogger(__name__)
 
 CHANNEL = "activities"
-ZONE = "Europe/Paris"
 
 _DELIVERIES = {
     "log_partition": "bigint",
@@ -55,15 +55,23 @@ def compose_posts(log: DataFrame, employees: DataFrame, sports: DataFrame, zone:
     Updates, snapshot reads and repeats are announced like inserts. The start is read as UTC and its
     date is shown in ``zone``.
     """
-    images = decode_changes(log).select(*POSITION, "log_ts", F.col("after").isNull().alias("no_image"), "after.*")
-    start, hours = from_epoch_micros("start_date", zone), whole_hours("start_date", "end_date")
+    images = decode_changes(log).select(
+        *POSITION,
+        "log_ts",
+        "after.id",
+        "after.id_employee",
+        "after.id_sport",
+        F.col("after").isNull().alias("no_image"),
+        day_of(from_epoch_micros("after.start_date", zone)).alias("day"),
+        whole_hours("after.start_date", "after.end_date").alias("hours"),
+    )
     rejects = {
         "no_image": F.col("no_image"),
-        "no_date": start.isNull() | hours.isNull(),
+        "no_date": F.col("day").isNull() | F.col("hours").isNull(),
         "no_employee": F.col("first_name").isNull() | F.col("last_name").isNull(),
         "no_sport": F.col("sport").isNull(),
     }
-    message = F.when(F.col("reject").isNull(), activity_message("first_name", "last_name", hours, "sport", start))
+    message = F.when(F.col("reject").isNull(), activity_message("first_name", "last_name", "hours", "sport", "day"))
     return (
         with_names(images, employees, sports)
         .withColumn("reject", first_that_holds(rejects))

@@ -3,7 +3,8 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -11,16 +12,23 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stridelake.schemas import Schema, ddl
+from stridelake.operators.ordering import LARGE_GROUP_ROWS
+from stridelake.schemas import LABELS, Schema, ddl
+from stridelake.sinks.tables import Table
 from stridelake.sources.dataset import INPUT_TABLES
+from stridelake.sources.services import Client, Service
 from stridelake.statements import statement
 
 Record = Mapping[str, Any]
 
+# Makes a few rows behave like many: they stay spread over tasks, and small groups are cut into blocks.
+FINE_GRAINED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", LARGE_GROUP_ROWS: "3"}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
@@ -48,6 +56,53 @@ def write_dataset(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def records_of(data_dir: str, table: str) -> list[Record]:
+    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+
+
+def labels(spark: SparkSession, names: Mapping[int, str | None]) -> DataFrame:
+    return frame(spark, LABELS, ({"id": key, "name": name} for key, name in names.items()))
+
+
+@contextmanager
+def failing_writes(table_name: str) -> Iterator[None]:
+    """Stop the job in the block at its first write to a table, and expect it to fail for that reason."""
+
+    def guarded(write: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        def attempt(table: Table, *arguments: Any, **options: Any) -> DataFrame:
+            if str(table.folder).endswith(f"/{table_name}"):
+                raise OSError("stopped on purpose")
+            return write(table, *arguments, **options)
+
+        return attempt
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Table, "append", guarded(Table.append))
+        patch.setattr(Table, "replace", guarded(Table.replace))
+        yield
+
+
+class CallLog:
+    """A file in which the clients of made-up services note their calls, whichever task they run in."""
+
+    def __init__(self, path: Path):
+        self._path = path
+        path.touch()
+
+    def service(self, client: Client) -> Service:
+        path = self._path
+
+        def noting_client(request: Any) -> Any:
+            with path.open("a") as lines:
+                lines.write(json.dumps(request, default=str) + "\n")
+            return client(request)
+
+        return Service(lambda: noting_client)
+
+    def read(self) -> list[Any]:
+        return [json.loads(line) for line in self._path.read_text().splitlines()]
+
+
 def change(op: str | None, after: Record | None = None, ts_ms: int | None = None, before: int | None = None) -> bytes:
     """The value of a change message."""
     payload = {"before": None if before is None else {"id": before}, "after": after, "op": op, "ts_ms": ts_ms}
@@ -93,10 +148,10 @@ def stated_result(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, statement(name))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must agree, in any order; floats to nine digits."""
-    found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     ours, theirs = _counted_rows(found), _counted_rows(expected)
     extra, missing = (sorted(surplus.elements(), key=_exact_values_first) for surplus in (ours - theirs, theirs - ours))
     assert len(extra) == len(missing), f"unexpected {extra[:3]}, missing {missing[:3]}"
