@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import if_positive
 from stridelake.functions.times import MICROS_PER_MINUTE, micros_spent
+from stridelake.operators.lookups import join_skewed
 
 # Pseudo-counts: of each sport in every bin of a trait, and of an average colleague's activities in an
 # employee's own history.
@@ -53,7 +54,7 @@ def predict_sports(training: DataFrame, targets: DataFrame) -> DataFrame:
         return F.struct(sum(evidence, F.log(prior)).alias("score"), sport["id"].alias("id"))
 
     best = F.array_max(F.transform(_profiles(counts), scored))["id"]
-    prepared = targets.withColumn("bins", F.array(*_traits())).join(histories, "id_employee", "left")
+    prepared = join_skewed(targets.withColumn("bins", F.array(*_traits())), histories, ["id_employee"], "left")
     return prepared.select(*targets.columns, best.alias("predicted_sport"))
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.operators.lookups import join_skewed
 from stridelake.scratch import materialize
 
 # A task contracts this many Arrow batches at a time, which bounds its memory.
@@ -53,7 +54,8 @@ def _contract(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's children over to the least of its own parents."""
     above = edges.groupBy("node").agg(F.min("parent").alias("grandparent")).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").select("node", F.coalesce("grandparent", "parent").alias("parent"))
+    linked = join_skewed(edges, above, ["parent"], "left")
+    return linked.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -82,11 +84,11 @@ def linked_groups(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFr
     """
     hubs = rows.groupBy(*shared).agg(F.min(member).alias("parent"), F.max(member).alias("_greatest"))
     edges = (
-        rows.join(hubs.where(F.col("parent") != F.col("_greatest")), list(shared))
+        join_skewed(rows, hubs.where(F.col("parent") != F.col("_greatest")), shared)
         .select(F.col(member).alias("node"), "parent")
         .where(F.col("node") != F.col("parent"))
     )
     stars = connected_components(edges)
     sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("group_size"))
-    members = stars.join(sizes, "parent").unionByName(sizes.withColumn("node", F.col("parent")))
+    members = join_skewed(stars, sizes, ["parent"]).unionByName(sizes.withColumn("node", F.col("parent")))
     return members.select(F.col("node").alias(member), F.col("parent").alias("group_id"), "group_size")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.times import wall_clock
+from stridelake.scratch import materialize
 
 
 def with_label(rows: DataFrame, labels: DataFrame, id_column: str, name: str, how: str = "left") -> DataFrame:
@@ -23,6 +24,15 @@ def with_presence(rows: DataFrame, column: str, parent: DataFrame, key: str, nam
     return rows.join(keys, column, "left").withColumn(name, F.col(name).isNotNull())
 
 
+def join_skewed(rows: DataFrame, computed: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may crowd on one key with a computed table that has one row per key.
+
+    Spark splits the partition of a hot key only if both sides come straight from a shuffle, which an
+    aggregate or join on the same key does not. Written down first, it does, and its true size is known too.
+    """
+    return rows.join(materialize(computed), list(keys), how)
+
+
 def without_known(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that equal no row of ``known`` in ``columns``, where null equals null."""
     probe = known.select(F.struct(*columns).alias("_known"))

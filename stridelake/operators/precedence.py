@@ -26,7 +26,7 @@ def overruled(claims: DataFrame) -> DataFrame:
     """
     claims = materialize(claims)
     # A rival that has none of its own stands. That settles nearly everything, without leaving the JVM.
-    settled = verdicts = _with_standing(claims).where("rival_stands").select("item").distinct()
+    settled = verdicts = materialize(_with_standing(claims).where("rival_stands").select("item").distinct())
     # Overruled items leave with all their claims. Each pass follows the chains that remain as far as
     # one task sees them, and always settles the earliest item that is left.
     while not (remaining := _without(claims, settled)).isEmpty():

@@ -1,6 +1,6 @@
 """Expectations on rows, all-or-nothing validation of groups, and table constraints."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -22,6 +22,18 @@ def expect_type(text: ColumnOrName, typed: ColumnOrName) -> Column:
     return as_column(text).isNull() | as_column(typed).isNotNull()
 
 
+def coerce_types(rows: DataFrame, parsers: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Parse text columns in place. A text that fails gives null, and is kept in the map ``unread``."""
+    typed = rows.withColumns({"unread": F.struct(*parsers), **{name: parse(name) for name, parse in parsers.items()}})
+    texts = {name: F.col("unread")[name] for name in parsers}
+    nothing = F.create_map().cast("map<string, string>")
+    failures = (
+        F.when(expect_type(text, name), nothing).otherwise(F.create_map(F.lit(name), text))
+        for name, text in texts.items()
+    )
+    return typed.withColumn("unread", F.map_concat(*failures))
+
+
 def validate_groups(rows: DataFrame, key: str, faults: Iterable[str]) -> tuple[DataFrame, DataFrame]:
     """Refuse every group of ``key`` in which some row has one of the boolean ``faults`` columns set.
 

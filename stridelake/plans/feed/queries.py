@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stridelake.functions.times import day_of
 from stridelake.plans.feed import ingest, landing, novelty, validation

@@ -91,4 +91,4 @@ def valid_elements(
         quarantine_table(store).append_missing(invalid, _RESPONSE_KEY)
     else:
         quarantine_table(store).append(invalid, load)
-    return elements
+    return materialize(elements)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.flags import names_that_hold
 from stridelake.operators.components import linked_groups
-from stridelake.operators.lookups import with_presence
+from stridelake.operators.lookups import join_skewed, with_presence
 from stridelake.operators.ordering import union_in_order
+from stridelake.plans.hr.sheets import broken_rules
 
 
 def id_census(hr_sheet: DataFrame, sport_sheet: DataFrame, employees: DataFrame) -> DataFrame:
@@ -43,14 +43,13 @@ def append_violations(
 ) -> DataFrame:
     """One row per row of an export and ``rule`` that it would break if it were appended as it is."""
     rows = with_presence(typed_sheet, "bu", business_units.select("name").distinct(), "name", "known_unit")
-    rows = rows.join(id_census(typed_sheet, sport_sheet, employees), "id_employee", "left")
+    rows = join_skewed(rows, id_census(typed_sheet, sport_sheet, employees).drop("hr_files"), ["id_employee"], "left")
     rules = {
         **key_faults(),
         "stored_key": F.col("stored"),
         "unknown_unit": F.col("bu").isNotNull() & ~F.col("known_unit"),
     }
-    broken = F.explode(F.concat(names_that_hold(rules), "faults")).alias("rule")
-    return rows.select("row_no", broken, "source_file", "id_employee")
+    return rows.select("row_no", F.explode(broken_rules(rules)).alias("rule"), "source_file", "id_employee")
 
 
 def reconcile_sheets(hr_sheet: DataFrame, sport_sheet: DataFrame, employees: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.ordering import union_in_order
 from stridelake.plans.lake.activity_log import LAKE_TABLE
+from stridelake.scratch import materialize
 from stridelake.session import run_together
 from stridelake.sinks.store import Store
 from stridelake.sinks.tables import Table
@@ -24,7 +25,7 @@ def erase_leavers(hr_sheet: DataFrame, store: Store) -> DataFrame:
     the same leavers and keeps their counts.
 
     The versions that the rewrites supersede still hold the rows until the storage expires them; their
-    folders are logged.
+    folders are logged. Derived tables are not touched: the benefits lose a leaver at their next refresh.
     """
     employees, activities, lake = (store.table(name) for name in ("employees", "activities", LAKE_TABLE))
     receipts = store.table("erasure_receipts", _RECEIPTS)
@@ -33,7 +34,7 @@ def erase_leavers(hr_sheet: DataFrame, store: Store) -> DataFrame:
 
     counted = _with_row_count(leavers, activities.read(), "activities_removed")
     receipts.append_missing(_with_row_count(counted, lake.read(), "lake_rows_removed"), ["id_employee"])
-    issued = receipts.read().join(leavers, "id_employee", "left_semi")
+    issued = materialize(receipts.read().join(leavers, "id_employee", "left_semi"))
 
     def erase_from(table: Table) -> DataFrame:
         rows = table.read()

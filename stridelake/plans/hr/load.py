@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.flags import differs, names_that_hold
+from stridelake.functions.flags import differs
+from stridelake.operators.lookups import join_skewed
 from stridelake.plans.hr.audits import key_faults
 from stridelake.plans.hr.labels import attach_declared_sport, declared_sports, encode_labels, extend_label_tables
 from stridelake.plans.hr.schedule import append_schedule, practising_employees
-from stridelake.plans.hr.sheets import scan_workbooks, split_workbook_rows
+from stridelake.plans.hr.sheets import broken_rules, scan_workbooks, split_workbook_rows
 from stridelake.policy import DEFAULT_POLICY, Policy
 from stridelake.schemas import EMPLOYEES, HR_SHEET, LABEL_TABLES
 from stridelake.scratch import materialize
@@ -19,8 +20,8 @@ from stridelake.sinks.store import Store, append_rows, ensure_tables
 def load_hr(typed_sheet: DataFrame, sport_sheet: DataFrame, store: Store) -> DataFrame:
     """Store the labels and the employees of the sheets, and return the stored employee table.
 
-    Each source file goes in whole or not at all. It is refused if one of its rows has a fault, or a key
-    that is null, repeated in either sheet, or stored with other values. Its rows are then kept in
+    Each source file goes in whole or not at all. It is refused if one of its rows has an unread text, or a
+    key that is null, repeated in either sheet, or stored with other values. Its rows are then kept in
     ``refused_hr_rows`` with their ``reasons``. Rows that are already stored as they are get skipped,
     so a second run changes nothing.
     """
@@ -29,10 +30,10 @@ def load_hr(typed_sheet: DataFrame, sport_sheet: DataFrame, store: Store) -> Dat
     candidates = materialize(_judged_candidates(typed_sheet, sport_sheet, store))
 
     has_reasons = F.array_size("reasons") > 0
-    refused_files = candidates.where(has_reasons).select("source_file").distinct()
+    refused_files = materialize(candidates.where(has_reasons).select("source_file").distinct())
     reasons = F.when(has_reasons, F.col("reasons")).otherwise(F.lit(["file_refused"])).alias("reasons")
-    refused = candidates.join(refused_files, "source_file", "left_semi").select(*HR_SHEET, reasons)
-    store.table("refused_hr_rows").append_missing(refused, refused.columns)
+    refused = candidates.join(refused_files, "source_file", "left_semi").select(*HR_SHEET, "unread", reasons)
+    store.table("refused_hr_rows").append_missing(refused, [*HR_SHEET, "reasons"])
 
     append_rows(store, "employees", candidates.where(~F.col("stored")).join(refused_files, "source_file", "left_anti"))
     return store.read("employees")
@@ -69,9 +70,9 @@ def _judged_candidates(typed_sheet: DataFrame, sport_sheet: DataFrame, store: St
     per_id = attach_declared_sport(listed, declared_sports(sport_sheet, store)).join(stored, "id_employee", "left")
     is_stored = F.col("stored_row").isNotNull()
     broken = {**key_faults(), "stored_key": is_stored & differs("stored_row", F.struct(*EMPLOYEES))}
+    encoded = encode_labels(typed_sheet, store, ["business_units", "movement_means", "contract_types"])
     return (
-        encode_labels(typed_sheet, store, ["business_units", "movement_means", "contract_types"])
-        .join(per_id, "id_employee", "left")
-        .withColumns({"reasons": F.concat(names_that_hold(broken), "faults"), "stored": is_stored})
-        .drop("stored_row", "faults")
+        join_skewed(encoded, per_id, ["id_employee"], "left")
+        .withColumns({"reasons": broken_rules(broken), "stored": is_stored})
+        .drop("stored_row")
     )

@@ -33,7 +33,7 @@ def hr_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all readable spreadsheets, typed and under canonical names."""
     data = Dataset(spark, data_dir)
-    return sheets.scan_workbooks(data.for_parsing("workbooks"), data.working_store())
+    return sheets.scan_workbooks(data.for_parsing("workbooks"), data.working_store()).drop("unread")
 
 
 def hr_sheet_union(spark: SparkSession, data_dir: str) -> DataFrame:

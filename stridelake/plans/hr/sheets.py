@@ -1,29 +1,33 @@
 """The flat HR and sport sheets, made ready for the load.
 
-A *typed* HR sheet has real dates, and lists in ``faults`` what could not be read in each row.
+A *typed* HR sheet has real dates, and keeps the texts that could not be read in ``unread``, by column.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.flags import names_that_hold
 from stridelake.functions.parsing import parse_date
 from stridelake.operators.dimensions import build_dimensions, distinct_labels, encode_dimension
 from stridelake.operators.ordering import number_rows, union_in_order
-from stridelake.operators.quality import expect_type
+from stridelake.operators.quality import coerce_types
 from stridelake.schemas import HR_SHEET, SPORT_SHEET
 from stridelake.scratch import materialize
 from stridelake.sinks.store import Store
 from stridelake.sources.workbooks import sheet_rows, unreadable_files, unzip_workbooks
 
-_DATES = ("birth_date", "hire_date")
-
 
 def type_hr_sheet(hr_sheet: DataFrame) -> DataFrame:
-    """Read the date texts of an export. Its faults are 'bad_birth_date' and 'bad_hire_date'."""
-    dated = hr_sheet.withColumns({"texts": F.struct(*_DATES), **{column: parse_date(column) for column in _DATES}})
-    faults = {f"bad_{column}": ~expect_type(f"texts.{column}", column) for column in _DATES}
-    return dated.withColumn("faults", names_that_hold(faults)).drop("texts")
+    """Read the date texts of an export."""
+    return coerce_types(hr_sheet, {"birth_date": parse_date, "hire_date": parse_date})
+
+
+def broken_rules(rules: Mapping[str, Column]) -> Column:
+    """The ``rules`` that a typed row breaks, followed by 'bad_<column>' for each of its unread texts."""
+    unread = F.transform(F.map_keys("unread"), lambda column: F.concat(F.lit("bad_"), column))
+    return F.concat(names_that_hold(rules), unread)
 
 
 def scan_workbooks(workbooks: DataFrame, store: Store) -> DataFrame:
@@ -36,9 +40,8 @@ def scan_workbooks(workbooks: DataFrame, store: Store) -> DataFrame:
 def split_workbook_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Workbook rows as a typed HR sheet and a sport sheet, read in the order of the files' names."""
     numbered = number_rows(rows, ["source_file", "sheet_row"], "row_no")
-    faults = names_that_hold({"bad_cells": F.col("bad_cells") > 0}).alias("faults")
     return (
-        numbered.where(F.col("kind") == "hr").select(*HR_SHEET, faults),
+        numbered.where(F.col("kind") == "hr").select(*HR_SHEET, "unread"),
         numbered.where(F.col("kind") == "sport").select(*SPORT_SHEET),
     )
 

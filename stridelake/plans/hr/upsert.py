@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.flags import differs, first_that_holds, names_that_hold
+from stridelake.functions.flags import differs, first_that_holds
 from stridelake.operators.picking import last_per_key
 from stridelake.plans.hr.labels import attach_declared_sport, declared_sports, encode_labels, extend_label_tables
-from stridelake.plans.hr.sheets import type_hr_sheet
+from stridelake.plans.hr.sheets import broken_rules, type_hr_sheet
 from stridelake.schemas import EMPLOYEES, HR_SHEET
 from stridelake.scratch import materialize
 from stridelake.sinks.store import Store
@@ -24,10 +24,8 @@ def upsert_employees(hr_sheet: DataFrame, sport_sheet: DataFrame, store: Store)
     """
     extend_label_tables(hr_sheet, sport_sheet, store, MERGED_LABEL_TABLES)
 
-    reasons = F.concat(names_that_hold({"null_key": F.col("id_employee").isNull()}), "faults")
-    rows = type_hr_sheet(hr_sheet.withColumn("as_exported", F.struct(*HR_SHEET))).withColumn("reasons", reasons)
-    ignored = rows.where(F.array_size("reasons") > 0).select("as_exported.*", "reasons")
-    store.table("ignored_hr_rows").append_missing(ignored, ignored.columns)
+    rows = type_hr_sheet(hr_sheet).withColumn("reasons", broken_rules({"null_key": F.col("id_employee").isNull()}))
+    store.table("ignored_hr_rows").append_missing(rows.where(F.array_size("reasons") > 0), [*HR_SHEET, "reasons"])
 
     winners = last_per_key(rows.where(F.array_size("reasons") == 0).select(*HR_SHEET), ["id_employee"], ["row_no"])
     encoded = encode_labels(winners, store, ["business_units", "movement_means"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.times import day_of, from_epoch_micros
 from stridelake.operators.lookups import with_label
-from stridelake.schemas import LAKE_ACTIVITIES, Schema
+from stridelake.schemas import Schema
 from stridelake.sinks.store import Store
 from stridelake.sinks.tables import Table
 from stridelake.sources.change_log import IMAGE, after_image, decode_changes, keep_live_changes
@@ -44,7 +44,7 @@ def append_changes(
 
 
 def monthly_table(store: Store) -> Table:
-    return store.table("lake_activities_by_month", {**LAKE_ACTIVITIES, "start_month": "string"})
+    return store.table("lake_activities_by_month")
 
 
 def compact(store: Store) -> DataFrame:

@@ -12,7 +12,6 @@ from stridelake.plans.lake import activity_log, dashboards, database_copy
 from stridelake.sources.change_log import ARRIVAL_ORDER
 from stridelake.sources.database import embedded_database
 from stridelake.sources.dataset import Dataset
-from stridelake.sources.streams import replay_in_order
 from stridelake.streaming.lake import stream_to_lake
 from stridelake.streaming.runner import UNTIL_DRAINED
 
@@ -54,7 +53,7 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake's activity log by month, without empty or repeated rows."""
     data = Dataset(spark, data_dir)
     store = data.working_store()
-    log = replay_in_order(data["activity_changes"], ARRIVAL_ORDER, batches=4)
+    log = data.replay("activity_changes", ARRIVAL_ORDER, batches=4)
     stream_to_lake(log, lambda: data["sports"], store, store.checkpoint("lake"), UNTIL_DRAINED).awaitTermination()
     return activity_log.compact(store)
 

@@ -11,11 +11,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split the partition of a hot join key even when an aggregation on that key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep streaming state off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job has more stages than the default cache of generated classes holds, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

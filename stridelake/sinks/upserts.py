@@ -1,6 +1,6 @@
 """Tables in which a write supersedes some earlier rows, at a cost that depends on the write alone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,23 +41,28 @@ class KeyedTable:
         return self._table.has_load(load)
 
     def read(self) -> DataFrame:
-        return self._current(self._table.read()).drop(_REVISION)
+        return self._current().drop(_REVISION)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``. Other rows are dropped before any are compared."""
+        """The current rows of the distinct keys in ``wanted``. Others are dropped before any are compared."""
         probe = wanted.select(*(F.col(key).alias(f"_{key}") for key in self._keys))
         same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
-        return self._current(self._table.read().join(probe, same_key, "left_semi")).drop(_REVISION)
+        return self._current(lambda rows: rows.join(probe, same_key, "left_semi")).drop(_REVISION)
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
         """Write ``rows``, which hold each key at most once. A named load is only ever applied once."""
         if len(self._table.loads()) >= self._max_loads:
-            self._table.replace(self._current(self._table.read()))
+            self._table.replace(self._current())
         revision = (self._table.version() << 32) + len(self._table.loads())
         self._table.append(rows.select(*self._columns, F.lit(revision).cast("bigint").alias(_REVISION)), load)
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return rows if len(self._table.loads()) <= 1 else last_per_key(rows, self._keys, self._order)
+    def _current(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        version = self._table.version()
+        rows = narrow(self._table.read())
+        # A single load holds no key twice. The version shows that no writer folded several meanwhile.
+        if len(self._table.loads()) <= 1 and self._table.version() == version:
+            return rows
+        return last_per_key(rows, self._keys, self._order)
 
 
 class PartitionedTable:

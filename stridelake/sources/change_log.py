@@ -72,8 +72,13 @@ def after_image(changes: DataFrame) -> DataFrame:
     return changes.select("after.*")
 
 
-def typed_changes(log: DataFrame) -> DataFrame:
-    """Decode the log and spread each after image over the columns of the activity table."""
-    changes = decode_changes(log).withColumn("has_after", F.col("after").isNotNull())
+def with_typed_image(changes: DataFrame) -> DataFrame:
+    """Spread the after image of decoded messages over the columns of the activity table."""
     dates = {name: from_epoch_micros(name) for name in ("start_date", "end_date")}
-    return changes.select("*", "after.*").drop("after").withColumns(dates)
+    spread_out = changes.select("*", F.col("after").isNotNull().alias("has_after"), "after.*")
+    return spread_out.drop("after").withColumns(dates)
+
+
+def typed_changes(log: DataFrame) -> DataFrame:
+    """Decode the log into flat, typed rows."""
+    return with_typed_image(decode_changes(log))

@@ -1,5 +1,6 @@
 """A folder with one Parquet export per input table."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from stridelake.policy import Office
 from stridelake.scratch import scratch_path
 from stridelake.session import run_together
 from stridelake.sinks.store import Store
-from stridelake.sources.streams import read_file_stream
+from stridelake.sources.streams import read_file_stream, replay_in_order
 
 # The moment and the office that the ready-made queries report on. The jobs take both as arguments.
 AS_OF = datetime(2025, 1, 24)
@@ -50,6 +51,10 @@ class Dataset:
         """A table as a stream of its files, in no particular order of rows."""
         return read_file_stream(self.spark, self._path(name), INPUT_TABLES[name])
 
+    def replay(self, name: str, order: Sequence[str], batches: int = 2) -> DataFrame:
+        """A table as a stream of at least ``batches`` micro-batches that follow ``order``."""
+        return replay_in_order(self.spark, self._path(name), INPUT_TABLES[name], order, batches)
+
     def working_store(self, *copies: str) -> Store:
         """A new store in the shared scratch folder that starts with copies of some tables.
 

@@ -11,6 +11,7 @@ from stridelake.scratch import scratch_path
 
 # A backlog is worked off in micro-batches of about this many bytes per core.
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+_MIN_FILE_BYTES = 256 * 1024
 
 
 def read_file_stream(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -22,23 +23,23 @@ def read_file_stream(spark: SparkSession, path: str, schema: Schema) -> DataFram
     return spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(path)
 
 
-def replay_in_order(recorded: DataFrame, order: Sequence[str], batches: int = 2) -> DataFrame:
+def replay_in_order(spark: SparkSession, path: str, schema: Schema, order: Sequence[str], batches: int) -> DataFrame:
     """Stream a recorded table so that no row comes in an earlier micro-batch than a row before it.
 
-    An export has lost the order in which its rows arrived, and some streaming jobs depend on it.
-    The rows are written to files that each cover one range of ``order``, and come in about
-    ``batches`` micro-batches, or in more if these would be too large.
+    An export has lost the order in which its rows arrived, and some streaming jobs depend on it. The rows
+    are written to files that each cover one range of ``order``. They come in ``batches`` micro-batches, or
+    in more if these would be too large.
     """
-    spark = recorded.sparkSession
+    size = Folder(spark, path).size()
+    batches = max(batches, math.ceil(size / _batch_bytes(spark)))
+    files_per_batch = min(size // batches // _MIN_FILE_BYTES + 1, spark.sparkContext.defaultParallelism)
     folder = Folder(spark, scratch_path(spark, "replay")) / "rows"
-    ranges = batches * math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / batches)
-    recorded.repartitionByRange(ranges, *order).write.parquet(str(folder))
+    recorded = spark.read.schema(ddl(schema)).parquet(path)
+    recorded.repartitionByRange(batches * files_per_batch, *order).write.parquet(str(folder))
     # The file source takes files by age, whereas their names follow the ranges.
-    names = folder.names("part-")
-    for second, name in enumerate(names, start=1):
-        (folder / name).set_modified(second)
-    files_per_batch = math.ceil(len(names) / max(batches, folder.size() / _batch_bytes(spark)))
-    return spark.readStream.schema(recorded.schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    for name in folder.names("part-"):
+        (folder / name).set_modified(int(name.split("-")[1]) + 1)
+    return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
 def _batch_bytes(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ as ``<kind>/<source_file>``. Tasks unzip them; headers and types are resolved by
 
 import posixpath
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from itertools import batched
 from typing import Any
 from urllib.parse import quote, unquote, urlsplit
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from stridelake.folders import Folder
 from stridelake.functions.parsing import parse_cell_date, parse_integer
+from stridelake.operators.quality import coerce_types
 from stridelake.schemas import HR_SHEET, SPORT_SHEET, Schema
 from stridelake.sources.xlsx import read_first_tab
 
@@ -99,9 +101,17 @@ def unreadable_files(unzipped: DataFrame) -> DataFrame:
 
 
 def sheet_rows(unzipped: DataFrame, headers: Mapping[str, str] = HEADERS, schema: Schema = SHEET_COLUMNS) -> DataFrame:
-    """The rows of the readable files, with canonical names and types."""
+    """The rows of the readable files, with canonical names and types.
+
+    A date or integer cell that cannot be read gives null; ``unread`` has its text, and ``bad_cells`` counts it.
+    """
     rows = unzipped.where(F.col("error").isNull()).select("source_file", "sheet_row", "kind", "cells")
-    return coerce_types(rename_headers(rows, headers), schema)
+    parsers = {
+        column: parse_cell_date if data_type == "date" else partial(parse_integer, data_type=data_type)
+        for column, data_type in schema.items()
+        if data_type != "string"
+    }
+    return coerce_types(rename_headers(rows, headers), parsers).withColumn("bad_cells", F.size("unread"))
 
 
 def rename_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -109,17 +119,6 @@ def rename_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({column: F.col("cells")[header] for header, column in headers.items()}).drop("cells")
 
 
-def coerce_types(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Type the date and integer columns. A cell that cannot be read gives null and counts in ``bad_cells``."""
-    typed = {
-        column: parse_cell_date(column) if data_type == "date" else parse_integer(column, data_type)
-        for column, data_type in schema.items()
-        if data_type != "string"
-    }
-    filled = sum((F.col(column).isNotNull().cast("int") for column in typed), F.lit(0))
-    return rows.withColumns({**typed, "bad_cells": filled}).withColumn("bad_cells", F.col("bad_cells") - filled)
-
-
 def _rows_of(file: dict[str, Any]) -> list[dict[str, Any]]:
     origin = {"source_file": file["source_file"], "kind": file["kind"]}
     try:

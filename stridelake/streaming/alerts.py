@@ -57,7 +57,7 @@ def stream_alerts(
             standing = materialize(
                 counting.groupBy("id_employee")
                 .count()
-                .join(progress.lookup(new), "id_employee", "left")
+                .join(progress.lookup(counting.select("id_employee").distinct()), "id_employee", "left")
                 .fillna(0, ["stored_count", "activity_count"])
             )
             alert_table(store).append(_crossings(counting, standing, employees(), policy), load)

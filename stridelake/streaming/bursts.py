@@ -7,17 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from stridelake.folders import Folder
 from stridelake.functions.times import from_instant, to_instant
 from stridelake.policy import IDLE_SECONDS
-from stridelake.session import session_settings
 from stridelake.sinks.store import Store
 from stridelake.sources.change_log import decode_changes
-from stridelake.streaming.runner import CONTINUOUSLY, Trigger, append_stream
+from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stateful_stream
 
 _TABLE = "employee_bursts"
 _BURSTS = "id_employee bigint, burst_start timestamp_ntz, idle_at timestamp_ntz, changes bigint"
 
-# Merge sessions before the shuffle, so that a busy account sends its bursts and not its messages.
-_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 def stream_employee_bursts(
     log: DataFrame,
@@ -39,8 +35,7 @@ def stream_employee_bursts(
         .groupBy("id_employee", F.session_window("arrived", f"{idle_seconds} seconds"))
         .count()
     )
-    with session_settings(log.sparkSession, _MERGE_EARLY):
-        return append_stream(_as_bursts(sessions), store.path(_TABLE), checkpoint, trigger)
+    return start_stateful_stream(_as_bursts(sessions), store.path(_TABLE), checkpoint, trigger)
 
 
 def finished_bursts(store: Store) -> DataFrame:

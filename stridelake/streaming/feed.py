@@ -1,10 +1,11 @@
 """The activity feed as a stream: storing it as it lands, and timing its way into the change log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.functions.times import MICROS_PER_SECOND, to_instant
+from stridelake.functions.numbers import floor_quotient
+from stridelake.functions.times import MICROS_PER_SECOND, epoch_micros, to_instant
 from stridelake.plans.feed.ingest import ingest_activities
 from stridelake.plans.feed.novelty import FEED_ORDER, NATURAL_KEY
 from stridelake.policy import DEFAULT_POLICY, Policy
@@ -13,7 +14,7 @@ from stridelake.sinks.store import Store
 from stridelake.sources.change_log import POSITION, typed_changes
 from stridelake.sources.feed import read_elements
 from stridelake.sources.waiting import Loader
-from stridelake.streaming.runner import CONTINUOUSLY, Trigger, append_stream, start_stream
+from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stateful_stream, start_stream
 
 _LATENCY_TABLE = "feed_latencies"
 _LATENCIES = "request_id bigint, pos int, log_partition bigint, log_offset bigint, id bigint, latency_s double"
@@ -55,22 +56,29 @@ def stream_latencies(
     Each stream must come in order of time, give or take ``lateness``, but either may run far ahead of the
     other: state is dropped only once both have moved on.
     """
+
+    # The join key includes the period of arrival, so that the copies of one activity spread over tasks and
+    # only meet when they are close in time. An element can match in its own period and the next.
+    def period(moment: str) -> Column:
+        return floor_quotient(epoch_micros(moment), within_seconds * MICROS_PER_SECOND)
+
     fetched = (
         read_elements(responses)
-        .select(*FEED_ORDER, *NATURAL_KEY, to_instant("fetched_at").alias("fetched"))
+        .withColumn("period", F.explode(F.array(period("fetched_at"), period("fetched_at") + 1)))
+        .select(*FEED_ORDER, *NATURAL_KEY, "period", to_instant("fetched_at").alias("fetched"))
         .withWatermark("fetched", lateness)
     )
     logged = (
         typed_changes(log)
         .where(F.col("op") == "c")
-        .select(*POSITION, "id", *NATURAL_KEY, to_instant("log_ts").alias("logged"))
+        .select(*POSITION, "id", *NATURAL_KEY, period("log_ts").alias("period"), to_instant("log_ts").alias("logged"))
         .withWatermark("logged", lateness)
     )
     in_time = F.expr(f"logged >= fetched AND logged <= fetched + INTERVAL {within_seconds:d} SECONDS")
-    matches = fetched.join(logged, [*(fetched[key] == logged[key] for key in NATURAL_KEY), in_time])
+    matches = fetched.join(logged, [*(fetched[key] == logged[key] for key in (*NATURAL_KEY, "period")), in_time])
     latency = (F.unix_micros("logged") - F.unix_micros("fetched")) / MICROS_PER_SECOND
     rows = matches.select(*FEED_ORDER, *POSITION, "id", latency.alias("latency_s"))
-    return append_stream(rows, store.path(_LATENCY_TABLE), checkpoint, trigger)
+    return start_stateful_stream(rows, store.path(_LATENCY_TABLE), checkpoint, trigger)
 
 
 def measured_latencies(store: Store) -> DataFrame:

@@ -7,11 +7,11 @@ from stridelake.plans.benefits.snapshot import benefits_table, compute_benefits
 from stridelake.plans.commute.queries import recorded_distances
 from stridelake.plans.lake.activity_log import LAKE_TABLE
 from stridelake.policy import DEFAULT_POLICY
+from stridelake.schemas import LAKE_ACTIVITIES
 from stridelake.sinks.chat import dry_run_sender
 from stridelake.sources.change_log import ARRIVAL_ORDER, POSITION
 from stridelake.sources.dataset import AS_OF, Dataset
 from stridelake.sources.services import Service
-from stridelake.sources.streams import replay_in_order
 from stridelake.streaming import alerts, bursts, dedup, feed, lake, mirror, notifications, refresh
 from stridelake.streaming.runner import UNTIL_DRAINED
 
@@ -24,7 +24,7 @@ def changes_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store, log = data.working_store(), data.stream("activity_changes")
     lake.stream_to_lake(log, lambda: data["sports"], store, store.checkpoint("lake"), UNTIL_DRAINED).awaitTermination()
-    return store.read(LAKE_TABLE)
+    return store.read(LAKE_TABLE, LAKE_ACTIVITIES)
 
 
 def benefits_refresh_on_idle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.working_store()
     alerts.stream_alerts(
-        replay_in_order(data["activity_changes"], ARRIVAL_ORDER),
+        data.replay("activity_changes", ARRIVAL_ORDER),
         data["activities"],
         lambda: data["employees"],
         DEFAULT_POLICY,
@@ -127,7 +127,7 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_employee_idle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's bursts of changes, with the moment at which each had been quiet for a minute."""
     data = Dataset(spark, data_dir)
-    store, log = data.working_store(), replay_in_order(data["activity_changes"], ARRIVAL_ORDER)
+    store, log = data.working_store(), data.replay("activity_changes", ARRIVAL_ORDER)
     bursts.stream_employee_bursts(log, store, store.checkpoint("bursts"), UNTIL_DRAINED).awaitTermination()
     return bursts.all_bursts(store, store.checkpoint("bursts"))
 
@@ -135,7 +135,7 @@ def stream_employee_idle(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed batch by batch in the order of its requests, and return the rows stored."""
     data = Dataset(spark, data_dir)
-    store, responses = data.working_store("activities"), replay_in_order(data["feed_responses"], ["request_id"])
+    store, responses = data.working_store("activities"), data.replay("feed_responses", ["request_id"])
     feed.stream_ingest(
         responses, lambda: data["employees"], lambda: data["sports"], store, store.checkpoint("feed"), UNTIL_DRAINED
     ).awaitTermination()
@@ -146,7 +146,7 @@ def stream_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each fetched activity took to appear in the change log, by a join of the two streams."""
     data = Dataset(spark, data_dir)
     store = data.working_store()
-    responses = replay_in_order(data["feed_responses"], ["fetched_at", "request_id"])
-    log = replay_in_order(data["activity_changes"], ARRIVAL_ORDER)
+    responses = data.replay("feed_responses", ["fetched_at", "request_id"])
+    log = data.replay("activity_changes", ARRIVAL_ORDER)
     feed.stream_latencies(responses, log, store, store.checkpoint("latency"), UNTIL_DRAINED).awaitTermination()
     return feed.measured_latencies(store)

@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from stridelake.functions.times import wall_clock
 from stridelake.plans.benefits.snapshot import benefits_table
 from stridelake.plans.changes.state import apply_mutations, deciding_mutations
-from stridelake.plans.lake.activity_log import append_changes
+from stridelake.plans.lake.activity_log import LAKE_TABLE, enrich_activities
 from stridelake.policy import IDLE_SECONDS
-from stridelake.scratch import scratch_scope
+from stridelake.scratch import materialize, scratch_scope
 from stridelake.sinks.store import Store
 from stridelake.sinks.tables import Table
-from stridelake.sources.change_log import typed_changes
+from stridelake.sources.change_log import after_image, decode_changes, with_typed_image
 from stridelake.sources.waiting import Loader
 from stridelake.streaming.lake import prepare_lake
 from stridelake.streaming.mirror import mirror_table
@@ -101,8 +101,9 @@ def run_application(
 
     def handle(batch: DataFrame, load: str) -> None:
         with timer.postponed_by(batch_id_of(load)):
-            append_changes(batch, sports(), store, load)
-            mirror.upsert(deciding_mutations(typed_changes(batch)), load)
+            changes = materialize(decode_changes(batch).drop("msg_key", "msg_value"))
+            store.table(LAKE_TABLE).append(enrich_activities(after_image(changes), sports()), load)
+            mirror.upsert(deciding_mutations(with_typed_image(changes)), load)
 
     def refresh(batches: list[int]) -> None:
         covered = (F.lit(pick(batches, default=None)).cast("bigint") for pick in (min, max))

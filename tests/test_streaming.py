@@ -102,9 +102,10 @@ def run_roughly(inbox, records, start, checkpoint, stops=()):
         start().awaitTermination()
 
 
-def test_replay_keeps_the_order_between_batches(spark, checkpoint):
-    batches = []
-    stream = replay_in_order(spark.range(1000).repartition(5), ["id"], batches=4)
+def test_replay_keeps_the_order_between_batches(spark, checkpoint, tmp_path):
+    batches, recording = [], str(tmp_path / "recording")
+    spark.range(1000).repartition(5).write.parquet(recording)
+    stream = replay_in_order(spark, recording, {"id": "bigint"}, ["id"], batches=4)
     query = start_stream(stream, lambda batch, _: batches.append(values(batch, "id")), checkpoint, UNTIL_DRAINED)
     query.awaitTermination()
     assert len(batches) == 4 and sum(batches, []) == list(range(1000))

@@ -59,7 +59,8 @@ def test_damaged_files_are_listed_and_a_second_load_changes_nothing(spark, awkwa
     load.load_workbooks(files, store)
     assert files_under(store.root) == before
     assert values(store.read("unreadable_workbooks"), "source_file") == ["cut.xlsx", "void.xlsx"]
-    assert ("🏃.xlsx", ["bad_cells"]) in rows(store.read("refused_hr_rows"), "source_file", "reasons")
+    refused = store.read("refused_hr_rows").where("source_file = '🏃.xlsx'")
+    assert rows(refused, "reasons", "unread") == [(["bad_income"], {"income": str(2**31)})]
 
 
 def test_any_file_name_survives_the_folder_and_stays_inside_it(spark, awkward_dir, tmp_path):
