@@ -3,7 +3,7 @@
 import inspect
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
@@ -33,8 +33,12 @@ from stridelake.sources.waiting import Loader
 from stridelake.sources.workbooks import read_workbook_folder
 from stridelake.streaming import lake, notifications, refresh, runner
 
+logger = logging.getLogger(__name__)
+
 OptionGroup = Callable[[ArgumentParser], None]
 
+_NEED_NO_TABLES = {"import", "bootstrap", "lake", "application", "notify", "compact", "superseded"}
+
 
 class Run:
     """The options of a command, turned into what the jobs take."""
@@ -45,7 +49,11 @@ class Run:
 
     @property
     def store(self) -> Store:
-        return Store(self.spark, self.options.store)
+        """The store. Unless the command sets it up or waits for that, a mistyped folder is an error."""
+        store = Store(self.spark, self.options.store)
+        if self.options.command not in _NEED_NO_TABLES and not store.table("employees").exists():
+            raise SystemExit(f"{store.root} holds no staff table; check --store, or run bootstrap or import first")
+        return store
 
     @property
     def data(self) -> Dataset:
@@ -95,9 +103,12 @@ class Run:
 
 
 def _service(name: str) -> Service:
-    service = pkgutil.resolve_name(name)
+    try:
+        service = pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise ArgumentTypeError(f"cannot load {name}: {error}") from error
     if not isinstance(service, Service):
-        raise TypeError(f"{name} is not a Service")
+        raise ArgumentTypeError(f"{name} is not a Service")
     return service
 
 
@@ -322,6 +333,8 @@ def _compact(run: Run) -> None:
 @_command("publish", _store_options, _option("--database", required=True))
 def _publish(run: Run) -> None:
     """Name the lake's activity log and the benefits in the SQL catalog."""
+    if run.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning("this session's catalog ends with the process; configure a shared metastore to keep the names")
     dashboards.publish_lake(run.store, run.options.database)
 
 

@@ -1,19 +1,23 @@
 """Posting messages to a chat channel."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.sources.services import Request, Service, call_each
 
 
-def send_messages(posts: DataFrame, sender: Service, channel: str, username: str | None = None) -> DataFrame:
+def send_messages(
+    posts: DataFrame, key: Sequence[str], sender: Service, channel: str, username: str | None = None
+) -> DataFrame:
     """Hand each row to the sender once, and add its ``outcome`` ('sent' or 'refused') and ``error``.
 
-    The client gets the row, with its ``message``, ``channel`` and ``username``, and raises to refuse it.
+    The client gets the row's ``key`` columns, ``message``, ``channel`` and ``username``, and raises to refuse.
     A task that is lost posts again, so a client that must not should deduplicate on the row's key.
     """
     addressed = posts.withColumns({"channel": F.lit(channel), "username": F.lit(username).cast("string")})
-    answers = call_each(addressed, sender, reply_type=None)
+    answers = call_each(addressed, sender, reply_type=None, withheld=posts.drop(*key, "message").columns)
     outcome = F.when(F.col("error").isNull(), "sent").otherwise("refused")
     return answers.select(*posts.columns, "channel", outcome.alias("outcome"), "error")
 

@@ -6,6 +6,7 @@ Readers take the latest version, which is plain Parquet. This asks for one write
 file system that renames folders atomically.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -18,6 +19,8 @@ from stridelake.folders import Folder, WorkFolder
 from stridelake.operators.lookups import without_known
 from stridelake.schemas import Schema, ddl
 
+logger = logging.getLogger(__name__)
+
 LOAD = "load"
 _BASE_LOAD = "base"
 _VERSION = "version="
@@ -80,8 +83,8 @@ class Table:
     def append(self, rows: DataFrame, load: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows``, all or none, and return them as stored. A named load is only ever added once."""
         load = load or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w.-]+", load, re.ASCII):
-            raise ValueError(f"a load is named with letters, digits, '.', '_' and '-', not {load!r}")
+        if load == _BASE_LOAD or not re.fullmatch(r"[\w.-]+", load, re.ASCII):
+            raise ValueError(f"the load name {load!r} is reserved, or has more than letters, digits, '.', '_' and '-'")
         target = self.location() / f"{LOAD}={load}"
         if not self.exists():
             self._write_version(rows, load, partition_by)
@@ -97,7 +100,10 @@ class Table:
         """Make ``rows``, which may derive from this table, its whole content, and return them as stored."""
         self._write_version(rows, _BASE_LOAD, partition_by)
         for name in (self.folder / _VIEWS).names():
-            self._point_view(name)
+            if self.spark.catalog.tableExists(name):
+                self._point_view(name)
+            else:
+                logger.warning("%s was published as %s, which this session's catalog does not hold", self.folder, name)
         return self._scan(self.location(), rows.schema)
 
     def publish(self, name: str) -> None:

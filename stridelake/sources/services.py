@@ -5,7 +5,7 @@ A call is repeated whenever its task is, so results should be written to a table
 
 import time
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, islice, starmap
 from typing import Any
@@ -46,11 +46,12 @@ def call_each(
     reply_type: str | None,
     max_attempts: int = 1,
     accept: Callable[[Any], bool] = lambda reply: True,
+    withheld: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``client(request)`` for each row, and again while it fails or its reply is not accepted.
 
-    Requests carry the number of their ``attempt``. Adds the columns ``error``, ``timed_out``,
-    ``attempts`` and, given its type, ``reply``. A failure affects only its own row.
+    Requests carry the number of their ``attempt``, and all columns but the ``withheld`` ones. Adds ``error``,
+    ``timed_out``, ``attempts`` and, given its type, ``reply``. A failure affects only its own row.
     """
 
     def converse(client: Client, rows: Iterable[Request]) -> Iterator[_Outcome]:
@@ -61,7 +62,7 @@ def call_each(
                     break
             yield reply, attempt
 
-    return _map_requests(requests, service, reply_type, converse)
+    return _map_requests(requests, service, reply_type, converse, withheld)
 
 
 def call_in_chunks(
@@ -105,6 +106,7 @@ def _map_requests(
     service: Service,
     reply_type: str | None,
     converse: Callable[[Client, Iterable[Request]], Iterator[_Outcome]],
+    withheld: Sequence[str] = (),
 ) -> DataFrame:
     reply = f", reply {reply_type}" if reply_type else ""
     added = StructType.fromDDL(f"error string, timed_out boolean, attempts int{reply}")
@@ -116,7 +118,7 @@ def _map_requests(
         def rows() -> Iterator[Request]:
             for batch in filter(len, batches):
                 waiting.append(batch)
-                yield from batch.to_pylist()
+                yield from batch.drop_columns(withheld).to_pylist()
 
         # A chunk may straddle two batches, so the outcomes come as one stream and are dealt out again.
         outcomes = starmap(_describe, converse(connect(), rows()))

@@ -101,7 +101,7 @@ def notify(
     def handle(batch: DataFrame, load: str) -> None:
         recorded = deliveries.read().where(within_span(batch, "log_ts"))
         posts = materialize(compose_posts(batch, employees(), sports()).join(recorded, list(POSITION), "left_anti"))
-        attempted = send_messages(posts.where(F.col("reject").isNull()), sender, channel, username)
+        attempted = send_messages(posts.where(F.col("reject").isNull()), POSITION, sender, channel, username)
         rejected = posts.where(F.col("reject").isNotNull()).withColumn("outcome", F.col("reject"))
         outcomes = deliveries.append(attempted.unionByName(rejected, True).select(*_DELIVERIES), load)
         if refusals := outcomes.where(F.col("outcome") == "refused").count():

@@ -1,6 +1,7 @@
 """Running a function on every micro-batch of a stream."""
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -38,16 +39,17 @@ def start_stream(
     ``load`` names the batch: it is the same when the batch is replayed, and differs between checkpoints,
     whose batch ids all start at 0. Writing under that name makes a handler idempotent.
     """
+    stream_id: Future[str] = Future()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope():
-            handle(spread(batch), f"{stream_id}-{batch_id:010d}")
+        if not batch.isEmpty():
+            with scratch_scope():
+                handle(spread(batch), f"{stream_id.result()}-{batch_id:010d}")
 
     writer = stream.writeStream.foreachBatch(on_batch)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    stream_id.set_result(query.id)
+    return query
 
 
 def batch_id_of(load: str) -> int:

@@ -70,6 +70,9 @@ def test_lake_from_a_named_source(awkward_dir, store):
     assert_same_rows(store.read(LAKE_TABLE), stated_result(awkward_dir, "changes_to_lake"))
 
 
-def test_missing_source_is_explained(store):
+def test_mistakes_are_explained_and_write_nothing(awkward_dir, store):
     with pytest.raises(SystemExit, match="--data"):
-        main(["ingest", "--store", store.root])
+        main(["bootstrap", "--store", store.root])
+    with pytest.raises(SystemExit, match="--store"):
+        main(["benefits", "--store", store.root, "--data", awkward_dir])
+    assert store.table_names() == []

@@ -86,6 +86,13 @@ def test_published_name_follows_appends_and_replacements(spark, store, database)
     assert rows(spark.table(name)) == [(1, 2)]
 
 
+def test_replacement_goes_ahead_when_the_catalog_has_lost_the_name(spark, store):
+    store.table("numbers").append(spark.range(1))
+    publish_tables(store, ["numbers"], "passing")
+    spark.sql("DROP DATABASE passing CASCADE")
+    assert values(store.table("numbers").replace(spark.range(2)), "id") == [0, 1]
+
+
 def test_keyed_table_keeps_the_latest_row_through_folding(spark, store):
     table = KeyedTable(spark, store.path("pairs"), PAIRS, ["key"], max_loads=2)
     expected = {}
