@@ -45,10 +45,13 @@ def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _contract(edges: DataFrame) -> DataFrame:
     """Replace the edges that meet in a task by stars, before and after bringing each node's together.
 
-    The first contraction leaves a node one edge per chunk, so a hot node cannot flood the shuffle.
+    The first contraction leaves a node one edge per chunk, so a hot node cannot flood the shuffle. Its input
+    is sorted so that a task which is run again forms the same chunks; a mix of old and new output could
+    lose links.
     """
     schema = "node bigint, parent bigint"
-    return edges.mapInArrow(_contract_batches, schema).repartition("node").mapInArrow(_contract_batches, schema)
+    stars = edges.sortWithinPartitions("node", "parent").mapInArrow(_contract_batches, schema)
+    return stars.repartition("node").mapInArrow(_contract_batches, schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins that look rows up in another table.
 
-None carries a broadcast hint: Spark broadcasts a side whose measured size is under its threshold,
-and otherwise shuffles and splits the partitions of hot keys.
+Unless a size is checked here, the choice of join is left to Spark, which broadcasts a side whose size is
+under its threshold, and otherwise shuffles and splits the partitions of hot keys.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from stridelake.functions.times import wall_clock
 from stridelake.scratch import materialize
 
+# The session setting for the number of rows up to which the keys of a batch are broadcast.
+BROADCAST_KEYS = "spark.stridelake.broadcastKeys"
+_DEFAULT_BROADCAST_KEYS = "1000000"
+
 
 def with_label(rows: DataFrame, labels: DataFrame, id_column: str, name: str, how: str = "left") -> DataFrame:
     """Add, as ``name``, the name that a label table gives to ``id_column``."""
@@ -39,28 +43,38 @@ def without_known(rows: DataFrame, known: DataFrame, columns: Sequence[str]) ->
     return rows.join(probe, F.struct(*columns) == F.col("_known"), "left_anti")
 
 
+def narrow_to_batch(table: DataFrame, batch: DataFrame, keys: Sequence[str], span: str) -> DataFrame:
+    """Drop, without a shuffle, rows of a large table whose ``keys`` a materialized batch does not hold.
+
+    Files outside the batch's range of the key column ``span`` are skipped. If the batch is small enough,
+    its keys, which must be of fixed width, are also broadcast to filter the rest. So the result holds every
+    matching row, but may hold others too.
+    """
+    size, inside = _size_and_span(batch, span)
+    if size > int(batch.sparkSession.conf.get(BROADCAST_KEYS, _DEFAULT_BROADCAST_KEYS)):
+        return table.where(inside)
+    return table.where(inside).join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+
+
 def stored_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str], span: str) -> DataFrame:
-    """The distinct ``keys`` of a materialized batch that a much larger table holds too.
+    """The distinct keys of :func:`narrow_to_batch`, for anti-joining the batch with.
 
-    A batch that is anti-joined with these, rather than with the table, is spared two costs. The table is
-    not shuffled as long as the batch's keys fit a broadcast, and a hot key in it, which Spark could not
-    split on that side of an anti-join, is reduced to one row. Files outside the batch's range of the
-    key column ``span`` are skipped.
+    Spark cannot split a hot key on that side of an anti-join, so it is reduced to one row beforehand.
     """
-    nearby = table.where(within_span(batch, span)).select(*keys).distinct()
-    return nearby.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return narrow_to_batch(table.select(*keys), batch, keys, span).distinct()
 
 
 def within_span(batch: DataFrame, column: str) -> Column:
     """A filter that passes every value of an integer or timestamp column that ``batch`` holds.
 
-    Put on a large stored table before joining it with a small batch, it lets the scan skip the files
-    whose statistics lie outside the span of the batch.
+    Put on a large stored table, it lets the scan skip the files whose statistics lie outside that span.
     """
+    return _size_and_span(batch, column)[1]
+
+
+def _size_and_span(batch: DataFrame, column: str) -> tuple[int, Column]:
     value = F.col(column)
-    least, greatest, nulls = batch.agg(F.min(value), F.max(value), F.count_if(value.isNull())).first()
-    if least is None:
-        return value.isNull() if nulls else F.lit(False)
+    size, present, least, greatest = batch.agg(F.count("*"), F.count(value), F.min(value), F.max(value)).first()
     literal = F.lit if isinstance(least, int) else wall_clock
-    inside = value.between(literal(least), literal(greatest))
-    return inside | value.isNull() if nulls else inside
+    inside = value.between(literal(least), literal(greatest)) if present else F.lit(False)
+    return size, (inside | value.isNull() if present < size else inside)

@@ -8,6 +8,6 @@ WITH marked AS (
 )
 SELECT id_employee, min(start_date) AS block_start, max(end_date) AS block_end, count(*) AS activity_count,
        min(id) AS first_id, count(DISTINCT id_sport) AS sport_count
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY id_employee ORDER BY start_date, id) AS block FROM marked)
+FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY id_employee ORDER BY start_date, id) AS block FROM marked)
 GROUP BY id_employee, block
 HAVING count(*) > 1

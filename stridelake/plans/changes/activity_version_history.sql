@@ -6,7 +6,7 @@ remaining AS (
     QUALIFY deleted OR content IS DISTINCT FROM lag(content) OVER (PARTITION BY id ORDER BY step)
 )
 SELECT id,
-       (count(*) FILTER (NOT deleted) OVER history)::INT AS version,
+       (sum((NOT deleted)::INT) OVER history)::INT AS version,
        id_employee, id_sport, distance, start_date, end_date, comment,
        ts_ms AS valid_from_ms,
        lead(ts_ms) OVER history AS valid_to_ms,

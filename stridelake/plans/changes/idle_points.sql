@@ -3,5 +3,5 @@ WITH marked AS (
     FROM activity_changes
 )
 SELECT min(log_ts) AS burst_start, max(log_ts) + INTERVAL 60 SECOND AS idle_at, count(*) AS messages
-FROM (SELECT log_ts, count(*) FILTER (opens) OVER (ORDER BY log_ts) AS burst FROM marked)
+FROM (SELECT log_ts, sum(opens::INT) OVER (ORDER BY log_ts) AS burst FROM marked)
 GROUP BY burst

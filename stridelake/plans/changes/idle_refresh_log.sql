@@ -11,5 +11,5 @@ marked AS (
 )
 SELECT refresh_no, max(triggered_at) + INTERVAL 60 SECOND AS fired_at, min(batch) AS first_batch,
        max(batch) AS last_batch, sum(messages)::BIGINT AS messages, min(triggered_at) AS stale_since
-FROM (SELECT *, count(*) FILTER (opens) OVER (ORDER BY batch) AS refresh_no FROM marked)
+FROM (SELECT *, (sum(opens::INT) OVER (ORDER BY batch))::BIGINT AS refresh_no FROM marked)
 GROUP BY refresh_no

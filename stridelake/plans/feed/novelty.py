@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.flags import differs
-from stridelake.operators.lookups import join_skewed, stored_keys, within_span
+from stridelake.operators.lookups import join_skewed, narrow_to_batch, stored_keys
 from stridelake.operators.picking import first_per_key
 from stridelake.operators.precedence import overruled
 from stridelake.scratch import materialize
@@ -76,10 +76,9 @@ def first_row_errors(elements: DataFrame, existing: DataFrame) -> DataFrame:
 def conflicts(elements: DataFrame, existing: DataFrame) -> DataFrame:
     """The elements that disagree with their stored activity (of several, the least id), and in what."""
     sent = elements.dropna(subset=NATURAL_KEY)
-    # Spark moves the semi-join below the grouping whenever the feed's keys fit a broadcast.
     stored = (
-        first_per_key(existing.where(within_span(sent, "start_date")), NATURAL_KEY, ["id"])
-        .join(sent.select(*NATURAL_KEY).distinct(), NATURAL_KEY, "left_semi")
+        first_per_key(narrow_to_batch(existing, sent, NATURAL_KEY, span="start_date"), NATURAL_KEY, ["id"])
+        .join(sent.select(*NATURAL_KEY).distinct(), NATURAL_KEY)
         .select(*NATURAL_KEY, "id", F.struct(*_COMPARED.values()).alias("stored"))
     )
     flags = (differs(column, F.col("stored")[column]).alias(flag) for flag, column in _COMPARED.items())

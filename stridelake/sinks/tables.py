@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from stridelake.folders import Folder, WorkFolder
 from stridelake.operators.lookups import without_known
@@ -131,8 +131,7 @@ class Table:
     def _scan(self, folder: Folder, schema: StructType) -> DataFrame:
         if folder.exists():
             return self.spark.read.schema(schema).parquet(str(folder)).select(schema.names)
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-        return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.range(0).select(F.inline(F.array().cast(ArrayType(schema.toNullable())))).limit(0)
 
     def _write_version(self, rows: DataFrame, load: str, partition_by: Sequence[str]) -> None:
         with WorkFolder(self.folder, "_staging") as staging:

@@ -16,6 +16,8 @@ from stridelake.sources.feed import read_elements
 from stridelake.sources.waiting import Loader
 from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stateful_stream, start_stream
 
+_WINDOWS_PER_PERIOD = 6
+
 _LATENCY_TABLE = "feed_latencies"
 _LATENCIES = "request_id bigint, pos int, log_partition bigint, log_offset bigint, id bigint, latency_s double"
 
@@ -58,13 +60,14 @@ def stream_latencies(
     """
 
     # The join key includes the period of arrival, so that the copies of one activity spread over tasks and
-    # only meet when they are close in time. An element can match in its own period and the next.
-    def period(moment: str) -> Column:
-        return floor_quotient(epoch_micros(moment), within_seconds * MICROS_PER_SECOND)
+    # only meet when they are close in time. An element near the end of a period enters the next one too.
+    def period(moment: str, seconds_later: int = 0) -> Column:
+        seconds = floor_quotient(epoch_micros(moment), MICROS_PER_SECOND) + seconds_later
+        return floor_quotient(seconds, _WINDOWS_PER_PERIOD * within_seconds)
 
     fetched = (
         read_elements(responses)
-        .withColumn("period", F.explode(F.array(period("fetched_at"), period("fetched_at") + 1)))
+        .withColumn("period", F.explode(F.sequence(period("fetched_at"), period("fetched_at", within_seconds))))
         .select(*FEED_ORDER, *NATURAL_KEY, "period", to_instant("fetched_at").alias("fetched"))
         .withWatermark("fetched", lateness)
     )

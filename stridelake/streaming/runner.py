@@ -26,6 +26,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merge sessions before the shuffle, so that a busy account sends its bursts and not its messages.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -6,5 +6,5 @@ WITH marked AS (
     WHERE id_employee IS NOT NULL
 )
 SELECT id_employee, min(log_ts) AS burst_start, max(log_ts) + INTERVAL 60 SECOND AS idle_at, count(*) AS changes
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY id_employee ORDER BY log_ts) AS burst FROM marked)
+FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY id_employee ORDER BY log_ts) AS burst FROM marked)
 GROUP BY id_employee, burst

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stridelake.operators.lookups import BROADCAST_KEYS
 from stridelake.operators.ordering import LARGE_GROUP_ROWS
 from stridelake.schemas import LABELS, Schema, ddl
 from stridelake.sinks.tables import Table
@@ -26,8 +27,9 @@ from stridelake.statements import statement
 
 Record = Mapping[str, Any]
 
-# Makes a few rows behave like many: they stay spread over tasks, and small groups are cut into blocks.
-FINE_GRAINED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", LARGE_GROUP_ROWS: "3"}
+# Makes a few rows behave like many: they stay spread over tasks, small groups are cut into blocks, and
+# small batches are not broadcast.
+FINE_GRAINED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", LARGE_GROUP_ROWS: "3", BROADCAST_KEYS: "3"}
 
 
 def at(text: str) -> datetime:
