@@ -30,8 +30,8 @@ def _traits() -> list[Column]:
 def predict_sports(training: DataFrame, targets: DataFrame) -> DataFrame:
     """Add ``predicted_sport`` to ``targets``, by naive Bayes on activities that have an ``id_sport``.
 
-    The prior is the employee's own mix of sports, which stays in a table and is joined. The likelihoods
-    are a fixed number of bins per sport, and become literals.
+    The prior is the employee's own mix of sports, one count per sport, which stays in a table and is joined.
+    The likelihoods are a fixed number of bins per sport, and become literals.
     """
     binned = training.select("id_sport", F.posexplode(F.array(*_traits())).alias("trait", "bin"))
     counts: dict[int, Counter[tuple[int, int]]] = defaultdict(Counter)

@@ -63,33 +63,31 @@ def eligibility_periods(activities: DataFrame, policy: Policy, first_day: date,
     No employee is paired with every day: each activity raises a running count on the day after it and
     lowers it a year later, and the periods are where that count crosses the threshold.
     """
-    start, day, after_range = F.col("start_date"), F.col("day"), last_day + timedelta(days=1)
+    start, day = F.col("start_date"), day_of("start_date")
     in_reach = (start >= add_years(midnight(first_day), -1)) & (start < midnight(last_day))
-    per_day = activities.where(F.col("id_employee").isNotNull() & in_reach).groupBy(
-        "id_employee", day_of(start).alias("day")
-    )
     enters = F.greatest(F.date_add(day, 1), F.lit(first_day))
     # The two ways of going a year and a day ahead part only around 29 February, where the later is right.
     expires = F.greatest(F.add_months(F.date_add(day, 1), 12), F.date_add(F.add_months(day, 12), 1))
-    steps = F.stack(F.lit(2), enters, F.col("count"), F.least(expires, F.lit(after_range)), -F.col("count"))
+    leaves = F.least(expires, F.lit(last_day + timedelta(days=1)))
+    steps = (
+        activities.where(F.col("id_employee").isNotNull() & in_reach)
+        .select("id_employee", enters.alias("enters"), leaves.alias("leaves"))
+        .unpivot("id_employee", ["enters", "leaves"], "event", "day")
+        .groupBy("id_employee", "day")
+        .agg(F.sum(F.when(F.col("event") == "enters", 1).otherwise(-1)).alias("step"))
+    )
 
     by_day = Window.partitionBy("id_employee").orderBy("day")
-    level = F.sum("step").over(by_day)
-    level_before = level - F.sum("step").over(by_day.rangeBetween(Window.currentRow, Window.currentRow))
-    crossings = (
-        per_day.count()
-        .select("id_employee", steps.alias("day", "step"))
-        .withColumns({"eligible": level >= policy.min_activities, "was": level_before >= policy.min_activities})
-        .where(F.col("eligible") != F.col("was"))
-        .select("id_employee", "day", "eligible")
-        .distinct()
-    )
+    is_eligible = F.col("level") >= policy.min_activities
+    was_eligible = F.col("level") - F.col("step") >= policy.min_activities
     return (
-        crossings.withColumn("next_day", F.lead("day").over(by_day))
-        .where("eligible")
+        steps.withColumn("level", F.sum("step").over(by_day))
+        .where(is_eligible != was_eligible)
+        .withColumn("next_day", F.lead("day").over(by_day))
+        .where(is_eligible)
         .select(
             "id_employee",
-            day.alias("first_day"),
+            F.col("day").alias("first_day"),
             F.date_sub("next_day", 1).alias("last_day"),
             F.date_diff("next_day", "day").alias("days"),
         )

@@ -47,11 +47,11 @@ def reassignments(log: DataFrame, as_of: datetime) -> DataFrame:
     def counts(start: str) -> Column:
         return F.when(F.col(start) >= year_cutoff(as_of), 1).otherwise(0)
 
-    watched = ("deleted", "id_employee", "start_date")
-    edits = materialize(mutations(typed_changes(log)).select("id", *watched, *CHANGE_ORDER))
+    watched = ("id_employee", "start_date")
+    edits = materialize(mutations(typed_changes(log, watched)))
     moved = differs("old.id_employee", "id_employee") | differs("old.start_date", "start_date")
     return (
-        over_groups(edits, ["id"], CHANGE_ORDER, old=previous_row(*watched))
+        over_groups(edits, ["id"], CHANGE_ORDER, old=previous_row("deleted", *watched))
         .where(~F.col("deleted") & ~F.col("old.deleted") & moved)
         .select(
             *POSITION,

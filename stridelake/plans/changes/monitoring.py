@@ -8,7 +8,7 @@ from stridelake.functions.times import MICROS_PER_SECOND, day_of, epoch_micros,
 from stridelake.operators.intervals import idle_points
 from stridelake.operators.ordering import over_groups, total_before
 from stridelake.operators.picking import first_per_key
-from stridelake.sources.change_log import ARRIVAL_ORDER, decode_changes, typed_changes
+from stridelake.sources.change_log import ARRIVAL_ORDER, typed_changes
 
 _OFFSETS_PER_STRETCH = 1 << 16
 
@@ -56,7 +56,7 @@ def daily_health(log: DataFrame) -> DataFrame:
     digest = F.when(kind == "change", F.unhex(F.sha2("msg_value", 256)))
     delay = F.try_subtract(floor_quotient(epoch_micros("log_ts"), 1000), F.col("ts_ms"))
     values = (
-        decode_changes(log)
+        typed_changes(log, values=())
         .groupBy(digest.alias("digest"), day_of("log_ts").alias("log_day"), "kind", "op")
         .agg(F.count("*").alias("copies"), F.max(delay).alias("delay"))
         .withColumn("first_day", F.min("log_day").over(Window.partitionBy("digest")))
@@ -75,7 +75,7 @@ def daily_health(log: DataFrame) -> DataFrame:
 
 def first_inserts(log: DataFrame) -> DataFrame:
     """For each id, the employee and start of its first insert to arrive, with that message's position."""
-    inserts = typed_changes(log).where((F.col("op") == "c") & F.col("id").isNotNull())
+    inserts = typed_changes(log, ("id_employee", "start_date")).where((F.col("op") == "c") & F.col("id").isNotNull())
     return first_per_key(inserts.select("id", "id_employee", "start_date", *ARRIVAL_ORDER), ["id"], ARRIVAL_ORDER)
 
 

@@ -21,8 +21,6 @@ from stridelake.sources.change_log import POSITION, typed_changes
 
 CHANGE_ORDER = ("ts_ms", "log_offset", "log_partition")
 
-MUTATIONS = {**ACTIVITIES, "deleted": "boolean", **dict.fromkeys(CHANGE_ORDER, "bigint")}
-
 
 def dead_letter_table(store: Store) -> Table:
     """The malformed messages, as they came."""
@@ -47,7 +45,7 @@ def mutations(changes: DataFrame) -> DataFrame:
     upsert = F.col("id").isNotNull()
     return changes.where(upsert | ((F.col("op") == "d") & F.col("before_id").isNotNull())).select(
         F.coalesce("id", "before_id").alias("id"),
-        *(F.when(upsert, F.col(column)).alias(column) for column in ACTIVITY_VALUES),
+        *(F.when(upsert, F.col(name)).alias(name) for name in ACTIVITY_VALUES if name in changes.columns),
         (~upsert).alias("deleted"),
         *CHANGE_ORDER,
     )

@@ -4,7 +4,7 @@ A message value is UTF-8 JSON whose ``payload`` holds ``op`` (c, r, u or d), ``t
 of the row, ``before`` and ``after``, with dates in epoch microseconds.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.flags import first_that_holds
 from stridelake.functions.times import from_epoch_micros, from_instant
 from stridelake.operators.documents import with_document
-from stridelake.schemas import ACTIVITIES, CHANGE_LOG, Schema, ddl
+from stridelake.schemas import ACTIVITIES, ACTIVITY_VALUES, CHANGE_LOG, Schema, ddl
 from stridelake.sources.streams import read_file_stream
 
 IMAGE = {**ACTIVITIES, "start_date": "bigint", "end_date": "bigint"}
@@ -74,11 +74,11 @@ def after_image(changes: DataFrame) -> DataFrame:
 
 def with_typed_image(changes: DataFrame) -> DataFrame:
     """Spread the after image of decoded messages over the columns of the activity table."""
-    dates = {name: from_epoch_micros(name) for name in ("start_date", "end_date")}
-    spread_out = changes.select("*", F.col("after").isNotNull().alias("has_after"), "after.*")
-    return spread_out.drop("after").withColumns(dates)
+    flat = changes.select("*", F.col("after").isNotNull().alias("has_after"), "after.*").drop("after")
+    dates = (name for name in ("start_date", "end_date") if name in flat.columns)
+    return flat.withColumns({name: from_epoch_micros(name) for name in dates})
 
 
-def typed_changes(log: DataFrame) -> DataFrame:
-    """Decode the log into flat, typed rows."""
-    return with_typed_image(decode_changes(log))
+def typed_changes(log: DataFrame, values: Sequence[str] = ACTIVITY_VALUES) -> DataFrame:
+    """Decode the log into flat, typed rows. Of each image, only ``id`` and ``values`` are parsed."""
+    return with_typed_image(decode_changes(log, {name: IMAGE[name] for name in ("id", *values)}))

@@ -46,6 +46,10 @@ SHEET_COLUMNS = {column: _CELL_TYPES[column] for column in HEADERS.values()}
 _RAW_ROWS = "source_file string, kind string, sheet_row int, cells map<string, string>, error string"
 _ROWS_PER_BATCH = 10_000
 
+# A name that is too long for a file system goes on in a subfolder, behind this mark.
+_SEGMENT_LENGTH = 200
+_CONTINUED = "%/%"
+
 
 def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files under ``<path>/<kind>/``, at any depth, as a table of workbooks."""
@@ -56,7 +60,8 @@ def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
     root_path = unquote(urlsplit(quote(root, safe="/:@")).path)
     places = [unquote(urlsplit(uri).path)[len(root_path) + 1 :] for uri in files.inputFiles()]
     listed = spark.createDataFrame(pa.table({"place": pa.array(places, pa.string())}))
-    kind, name = (F.get(F.split("place", "/", 2), part) for part in (0, 1))
+    parts = F.split(F.replace("place", F.lit(_CONTINUED)), "/", 2)
+    kind, name = F.get(parts, 0), F.get(parts, 1)
     return (
         listed.join(contents, "place", "full")
         .where(name.isNotNull())
@@ -135,9 +140,11 @@ def _rows_of(file: dict[str, Any]) -> list[dict[str, Any]]:
 
 
 def _escaped(name: str) -> str:
-    """A name as one harmless path segment that Spark does not take for a hidden file."""
-    segment = quote(name, safe="")
-    return f"%{ord(segment[0]):02X}{segment[1:]}" if segment.startswith(("_", ".")) else segment
+    """Any name as a relative path that stays in its folder and that Spark does not take for hidden."""
+    text = quote(name, safe="")
+    if text.startswith(("_", ".")):
+        text = f"%{ord(text[0]):02X}{text[1:]}"
+    return _CONTINUED.join(map("".join, batched(text, _SEGMENT_LENGTH))) or _CONTINUED
 
 
 def _unescaped(name: Column) -> Column:

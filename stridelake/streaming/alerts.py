@@ -51,7 +51,7 @@ def stream_alerts(
         inserts = materialize(first_inserts(batch))
         known = stored_keys(seen.read().union(activities.select("id")), inserts, ["id"], span="id")
         new = materialize(inserts.join(known, "id", "left_anti"))
-        # Each write reads only tables that are written after it, so a replay finds them unchanged.
+        # Alerts are written first, then counts, then ids, so a replay resumes with its inputs unchanged.
         if not progress.has_load(load):
             counting = in_trailing_year(new, as_of)
             standing = materialize(

@@ -4,7 +4,7 @@ Totals are corrected, not recomputed: each batch takes back what the touched act
 so far and adds what they contribute now. None of these jobs depends on the order of arrival.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,23 +16,25 @@ from stridelake.functions.numbers import if_positive, total
 from stridelake.functions.times import day_of
 from stridelake.operators.picking import last_per_key
 from stridelake.plans.benefits.snapshot import count_trailing_year, in_trailing_year, with_activity_count
-from stridelake.plans.changes.state import CHANGE_ORDER, MUTATIONS, deciding_mutations
+from stridelake.plans.changes.state import CHANGE_ORDER, deciding_mutations
 from stridelake.policy import Policy
-from stridelake.schemas import ACTIVITIES
+from stridelake.schemas import ACTIVITIES, ACTIVITY_VALUES
 from stridelake.scratch import materialize
 from stridelake.sinks.store import Store
 from stridelake.sinks.upserts import KeyedTable
 from stridelake.sources.change_log import typed_changes
-from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stream
+from stridelake.streaming.runner import CONTINUOUSLY, Handler, Trigger, start_stream
 
 _COUNTS = {"id_employee": "bigint", "activity_count": "bigint"}
 _TOTALS = {"start_day": "date", "id_sport": "bigint", "scale": "bigint", "activity_count": "bigint", "metres": "double"}
 _TOTALS_KEY = ["start_day", "id_sport", "scale"]
 
 
-def mirror_table(store: Store, name: str = "activity_mirror") -> KeyedTable:
+def mirror_table(store: Store, name: str = "activity_mirror", values: Sequence[str] = ACTIVITY_VALUES) -> KeyedTable:
     """The deciding mutation of every id. Deletes stay in it, so that a late upsert cannot revive them."""
-    return KeyedTable(store.spark, store.path(name), MUTATIONS, ["id"], CHANGE_ORDER)
+    schema = {column: ACTIVITIES[column] for column in ("id", *values)}
+    schema |= {"deleted": "boolean", **dict.fromkeys(CHANGE_ORDER, "bigint")}
+    return KeyedTable(store.spark, store.path(name), schema, ["id"], CHANGE_ORDER)
 
 
 def stream_mirror(log: DataFrame, store: Store, checkpoint: str, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
@@ -61,7 +63,8 @@ def stream_activity_counts(
         steps = in_trailing_year(corrections, as_of).select("id_employee", F.col("sign").alias("activity_count"))
         counts.upsert(_added_to(counts, steps, ["id_employee"]), load)
 
-    return _stream_corrections(log, activities, mirror_table(store, "counted_activities"), correct, checkpoint, trigger)
+    handle = _correcting(store, "counted_activities", ("id_employee", "start_date"), correct, initial=activities)
+    return start_stream(log, handle, checkpoint, trigger)
 
 
 def current_extra_days(employees: DataFrame, store: Store, policy: Policy) -> DataFrame:
@@ -90,7 +93,8 @@ def stream_sport_totals(
         summed = _added_to(totals, steps, _TOTALS_KEY)
         totals.upsert(summed.withColumn("metres", F.when(F.col("activity_count") > 0, F.col("metres"))), load)
 
-    return _stream_corrections(log, None, mirror_table(store, "totalled_activities"), correct, checkpoint, trigger)
+    handle = _correcting(store, "totalled_activities", ("id_sport", "distance", "start_date"), correct)
+    return start_stream(log, handle, checkpoint, trigger)
 
 
 def current_sport_totals(store: Store) -> DataFrame:
@@ -119,21 +123,20 @@ def _added_to(table: KeyedTable, steps: DataFrame, keys: Sequence[str]) -> DataF
     return net.unionByName(table.lookup(net)).groupBy(*keys).agg(*sums)
 
 
-def _stream_corrections(
-    log: DataFrame,
-    initial: DataFrame | None,
-    mirror: KeyedTable,
-    correct: Callable[[DataFrame, str], None],
-    checkpoint: str,
-    trigger: Trigger,
-) -> StreamingQuery:
-    """Hand ``correct`` the activity rows that each batch adds (``sign`` 1) and removes (``sign`` -1)."""
+def _correcting(
+    store: Store, mirror_name: str, values: Sequence[str], correct: Handler, initial: DataFrame | None = None
+) -> Handler:
+    """A handler that tells ``correct`` which ``values`` a batch adds (``sign`` 1) and takes back (``sign`` -1).
+
+    What an activity contributed so far is in the mirror or, until its first change, in ``initial``.
+    """
+    mirror = mirror_table(store, mirror_name, values)
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(*ACTIVITIES, F.lit(sign).alias("sign"))
+        return rows.select(*values, F.lit(sign).alias("sign"))
 
     def handle(batch: DataFrame, load: str) -> None:
-        incoming = materialize(deciding_mutations(typed_changes(batch)))
+        incoming = materialize(deciding_mutations(typed_changes(batch, values)))
         before = materialize(mirror.lookup(incoming))
         after = last_per_key(incoming.unionByName(before), ["id"], CHANGE_ORDER)
         corrections = signed(after.where(~F.col("deleted")), 1).union(signed(before.where(~F.col("deleted")), -1))
@@ -144,4 +147,4 @@ def _stream_corrections(
         correct(corrections, load)
         mirror.upsert(incoming, load)
 
-    return start_stream(log, handle, checkpoint, trigger)
+    return handle

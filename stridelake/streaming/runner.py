@@ -12,6 +12,9 @@ from stridelake.policy import TRIGGER_SECONDS
 from stridelake.scratch import scratch_scope
 from stridelake.session import session_settings
 
+# Takes a micro-batch and the name of its load.
+Handler = Callable[[DataFrame, str], None]
+
 # The arguments of DataStreamWriter.trigger.
 Trigger = Mapping[str, Any]
 
@@ -34,7 +37,7 @@ _STATE_SETTINGS = {
 
 
 def start_stream(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, trigger: Trigger = CONTINUOUSLY
+    stream: DataFrame, handle: Handler, checkpoint: str, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
     """Call ``handle(batch, load)`` for every non-empty micro-batch of a stream without state.
 

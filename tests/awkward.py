@@ -20,7 +20,7 @@ ADDRESSES = [None, "", "1 rue A", "1 RUE A ", OFFICE.address, *(f"{number} rue B
 UNITS = [None, "", "Études", "Études", " études ", "Etudes", "Achats"]
 MODES = [None, "Bus", "bus", "À pied", "Vélo", "Vélo ", "Kayak"]
 SPORTS = [None, "", "Padel", "padel", "Course", "Judo"]
-DATE_TEXTS = [None, "1990-02-28", "2/29/2000", "12/1/1985", "01/05/1999"]
+DATE_TEXTS = [None, "1990-02-28", "2/29/2000", "12/1/1985", "01/05/1999", "0001-01-01"]
 BAD_DATE_TEXTS = ["", "1990-2-28", "2/29/2001", "1990-02-28 ", "1990-02-28\n", "13/1/1985", "1/1/99", "hier"]
 DISTANCES = [None, 0.0, -1.0, 0.1, 0.2, 950.0, 1000.0, 1000.0, 10000.0, 10000.5, 1e300]
 COMMENTS = [None, "", " ", "null", 'a "b"\\\n', "🏃", "x" * 40_000]
@@ -46,7 +46,7 @@ EDGE_TIMES = [
     )
 ]
 
-BROKEN_VALUES = [
+ODD_VALUES = [
     None,
     b"",
     b"null",
@@ -66,7 +66,7 @@ BROKEN_VALUES = [
     b'{"payload":{"op":"c","after":{"id":9223372036854775808,"id_employee":{"a":1},"comment":"kept"}}}',
 ]
 
-BROKEN_BODIES = [
+ODD_BODIES = [
     None,
     "",
     "null",
@@ -84,6 +84,7 @@ BROKEN_BODIES = [
     '[{"distance":"NaN"}]',
     '[{"start_date":20250101}]',
     '[{"comment":true}]',
+    '[{"id_employee":1,"start_date":"0001-01-01 00:00:00","end_date":"9999-12-31 23:59:59"}]',
     '[{"id_employee":1,"start_date":"2025-02-30 10:00:00","end_date":null,"more":[1]}]',
     '[{"id_employee":1,"start_date":"2025-01-01T10:00:00","end_date":"2025-01-01 24:00:00"}]',
 ]
@@ -123,7 +124,7 @@ def _person(random: Random) -> dict:
 
 
 def _employees(random: Random) -> list[Record]:
-    return [
+    records = [
         {
             **_person(random),
             "id_employee": key,
@@ -136,6 +137,11 @@ def _employees(random: Random) -> list[Record]:
         }
         for key in STAFF_IDS
     ]
+    # One person under four ids, each record tied to the next only, and a namesake who is tied to none.
+    chain = [("Roy", "5 rue B"), (" ROY", "1 rue A"), ("Petit", "1 RUE A "), ("petit ", None), ("", None)]
+    for record, (last_name, address) in zip(records[::-3], chain, strict=False):
+        record.update(first_name="Zoé", birth_date=date(1990, 2, 28), last_name=last_name, address=address)
+    return records
 
 
 def _activities(random: Random) -> list[Record]:
@@ -168,7 +174,7 @@ def _changes(random: Random, activities: list[Record]) -> list[Record]:
         kinds = [
             change(random.choice("cccru"), image, stamp),
             change("d", None, stamp, before=key),
-            random.choice(BROKEN_VALUES),
+            random.choice(ODD_VALUES),
             random.choice(records)["msg_value"] if records else None,
         ]
         partition = random.choice(list(offsets))
@@ -195,13 +201,13 @@ def _feed_responses(random: Random, activities: list[Record]) -> list[Record]:
             "comment": random.choice(COMMENTS[:-1]),
         }
 
-    bodies = [*BROKEN_BODIES, *(json.dumps([element() for _ in range(random.randrange(5))]) for _ in range(300))]
+    bodies = [*ODD_BODIES, *(json.dumps([element() for _ in range(random.randrange(5))]) for _ in range(300))]
     return [
         {
             "request_id": key,
             "id_employee": random.choice([99, *STAFF_IDS[:4]]),
             "fetched_at": at("2024-12-14 23:00") + timedelta(minutes=random.randrange(9000)),
-            "http_status": 200 if index < len(BROKEN_BODIES) else random.choice([200] * 6 + [None, 500]),
+            "http_status": 200 if index < len(ODD_BODIES) else random.choice([200] * 6 + [None, 500]),
             "body": body,
         }
         for index, (key, body) in enumerate(zip(random.sample(range(-9, 9000), len(bodies)), bodies, strict=True))
@@ -251,6 +257,8 @@ def _workbooks(random: Random) -> list[Record]:
         "null id.xlsx": [[*HR_HEADERS, "Note"], hr_row(8), [None] * 11 + ["only a note"]],
         "twice.xlsx": [HR_HEADERS, hr_row(9), hr_row(10)],
         "blank.xlsx": [],
+        "走_." * 90: [HR_HEADERS, hr_row(11)],
+        "": [HR_HEADERS, hr_row(12)],
     }
     files = [(name, "hr", workbook(table, inline=random.random() < 0.5)) for name, table in tables.items()]
     files += [

@@ -67,7 +67,8 @@ def test_any_file_name_survives_the_folder_and_stays_inside_it(spark, awkward_di
     files, inbox = Dataset(spark, awkward_dir)["workbooks"], tmp_path / "in box"
     write_workbook_folder(files, str(inbox))
     assert rows(read_workbook_folder(spark, str(inbox))) == rows(files)
-    assert all(path.parent.parent == inbox for path in files_under(str(tmp_path)))
+    places = {path.relative_to(tmp_path).parts[:2] for path in files_under(str(tmp_path))}
+    assert places == {(inbox.name, kind) for kind in values(files, "kind")}
 
 
 def test_folder_filled_by_hand(spark, tmp_path):
