@@ -5,6 +5,7 @@ stands, and *stands* otherwise. As a rival may be overruled in turn, verdicts ca
 another through chains of any length.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
@@ -18,7 +19,7 @@ from stridelake.scratch import materialize
 _ROWS_PER_OUTPUT_BATCH = 10_000
 
 
-def overruled(claims: DataFrame) -> DataFrame:
+def overruled(claims: DataFrame, claims_per_task: int = 1_000_000) -> DataFrame:
     """The overruled ``item`` ids, given claims ``(cluster, item, rival)`` in which ``rival < item``.
 
     Each item has one ``cluster``. It is only a hint that keeps related items in one task: any values
@@ -28,10 +29,11 @@ def overruled(claims: DataFrame) -> DataFrame:
     # A rival that has none of its own stands. That settles nearly everything, without leaving the JVM.
     settled = verdicts = materialize(_with_standing(claims).where("rival_stands").select("item").distinct())
     # Overruled items leave with all their claims. Each pass follows the chains that remain as far as
-    # one task sees them, and always settles the earliest item that is left.
-    while not (remaining := _without(claims, settled)).isEmpty():
-        claims = materialize(remaining)
-        in_turn = _with_standing(claims).repartitionByRange("cluster", "item").sortWithinPartitions("item")
+    # one task sees them, and always settles the earliest item that is left. Tasks are filled up, not
+    # spread thin, because a chain needs another pass whenever it leaves one.
+    while left := (remaining := _without(claims, settled)).count():
+        claims, tasks = materialize(remaining), math.ceil(left / claims_per_task)
+        in_turn = _with_standing(claims).repartitionByRange(tasks, "cluster", "item").sortWithinPartitions("item")
         settled = materialize(in_turn.select("item", "rival", "rival_stands").mapInArrow(_sweep, "item bigint"))
         verdicts = verdicts.union(settled)
     return verdicts

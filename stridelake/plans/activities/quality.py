@@ -13,10 +13,8 @@ from stridelake.operators.components import linked_groups
 from stridelake.operators.intervals import with_block_start
 from stridelake.operators.medians import lower_medians
 from stridelake.operators.quality import dangling
-from stridelake.plans.feed.novelty import NATURAL_KEY
-from stridelake.plans.hr.labels import NO_SPORT
 from stridelake.plans.hr.schedule import is_scheduled_slot
-from stridelake.schemas import ACTIVITIES
+from stridelake.schemas import ACTIVITIES, NATURAL_KEY, NO_SPORT
 from stridelake.scratch import materialize
 from stridelake.sinks.store import Store
 

@@ -16,7 +16,7 @@ from stridelake.operators.lookups import with_label
 from stridelake.operators.ordering import union_in_order
 from stridelake.operators.picking import top_per_key
 from stridelake.plans.benefits.snapshot import in_trailing_year
-from stridelake.plans.hr.labels import NO_SPORT
+from stridelake.schemas import NO_SPORT
 
 
 def _active_periods(activities: DataFrame, period: Column) -> DataFrame:

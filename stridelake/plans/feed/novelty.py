@@ -9,9 +9,9 @@ from stridelake.functions.flags import differs
 from stridelake.operators.lookups import join_skewed, narrow_to_batch, stored_keys
 from stridelake.operators.picking import first_per_key
 from stridelake.operators.precedence import overruled
+from stridelake.schemas import NATURAL_KEY
 from stridelake.scratch import materialize
 
-NATURAL_KEY = ["id_employee", "start_date"]
 FEED_ORDER = ["request_id", "pos"]
 
 Mode = Literal["first_row", "row"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.dimensions import distinct_labels, encode_dimension, new_labels
-from stridelake.schemas import LABEL_TABLES
+from stridelake.schemas import LABEL_TABLES, NO_SPORT
 from stridelake.scratch import materialize
 from stridelake.session import run_together
 from stridelake.sinks.store import Store, append_rows
@@ -32,9 +32,6 @@ ID_COLUMNS = {
     "sports": "id_sport",
 }
 
-# The id_sport of someone who declares no sport. Null means that they did not answer.
-NO_SPORT = 0
-
 
 def sheet_labels(hr_sheet: DataFrame, sport_sheet: DataFrame, tables: Collection[str] = LABEL_TABLES) -> DataFrame:
     """The distinct labels of ``tables`` in the sheets. Null is a label too, except among the sports."""

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from stridelake.functions.times import SUNDAY, at_time, day_of, month_of, nearest_sunday
 from stridelake.operators.ordering import assign_ids
 from stridelake.operators.quality import dangling
-from stridelake.plans.feed.novelty import NATURAL_KEY
-from stridelake.plans.hr.labels import NO_SPORT
 from stridelake.policy import DEFAULT_POLICY, Policy
+from stridelake.schemas import NATURAL_KEY, NO_SPORT
 from stridelake.sinks.store import Store, append_rows
 
 # The days of the month around which sessions are scheduled, their hours, and their comment.

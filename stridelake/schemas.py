@@ -21,6 +21,9 @@ EMPLOYEES = {
     "id_sport": "bigint",
 }
 
+# The id_sport of an employee who declares no sport. Null means that they did not answer.
+NO_SPORT = 0
+
 ACTIVITIES = {
     "id": "bigint",
     "id_employee": "bigint",
@@ -32,6 +35,9 @@ ACTIVITIES = {
 }
 ACTIVITY_VALUES = tuple(name for name in ACTIVITIES if name != "id")
 
+# What makes two records the same activity. The table itself does not enforce it.
+NATURAL_KEY = ["id_employee", "start_date"]
+
 # In the lake, dates stay epoch microseconds and ``name`` is the name of the sport.
 LAKE_ACTIVITIES = {
     "id": "bigint",

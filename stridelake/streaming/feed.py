@@ -1,25 +1,26 @@
 """The activity feed as a stream: storing it as it lands, and timing its way into the change log."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.functions.numbers import floor_quotient
-from stridelake.functions.times import MICROS_PER_SECOND, epoch_micros, to_instant
+from stridelake.functions.times import MICROS_PER_SECOND, epoch_micros
+from stridelake.operators.lookups import within_span
 from stridelake.plans.feed.ingest import ingest_activities
-from stridelake.plans.feed.novelty import FEED_ORDER, NATURAL_KEY
+from stridelake.plans.feed.novelty import FEED_ORDER
 from stridelake.policy import DEFAULT_POLICY, Policy
-from stridelake.schemas import ACTIVITIES
+from stridelake.schemas import ACTIVITIES, NATURAL_KEY
 from stridelake.sinks.store import Store
-from stridelake.sources.change_log import POSITION, typed_changes
+from stridelake.sinks.tables import LOAD, Table
+from stridelake.sources.change_log import typed_changes
 from stridelake.sources.feed import read_elements
 from stridelake.sources.waiting import Loader
-from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stateful_stream, start_stream
+from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stream
 
-_WINDOWS_PER_PERIOD = 6
-
-_LATENCY_TABLE = "feed_latencies"
-_LATENCIES = "request_id bigint, pos int, log_partition bigint, log_offset bigint, id bigint, latency_s double"
+_ORIGINS = {"request_id": "bigint", "pos": "int", "log_partition": "bigint", "log_offset": "bigint", "id": "bigint"}
+_MEETING_POINT = {"id_employee": "bigint", "start_date": "timestamp_ntz", "period": "bigint"}
+_SIGHTINGS = {**_MEETING_POINT, **_ORIGINS, "seen_micros": "bigint"}
 
 
 def stream_ingest(
@@ -44,6 +45,10 @@ def ingested_activities(store: Store) -> DataFrame:
     return store.read("activities", {**ACTIVITIES, "request_id": "bigint"}).where(F.col("request_id").isNotNull())
 
 
+def latency_table(store: Store) -> Table:
+    return store.table("feed_latencies", {**_ORIGINS, "latency_s": "double"})
+
+
 def stream_latencies(
     responses: DataFrame,
     log: DataFrame,
@@ -51,38 +56,41 @@ def stream_latencies(
     checkpoint: str,
     trigger: Trigger = CONTINUOUSLY,
     within_seconds: int = 3600,
-    lateness: str = "1 minute",
 ) -> StreamingQuery:
     """Append a row for each feed element and insert of the same activity at most ``within_seconds`` later.
 
-    Each stream must come in order of time, give or take ``lateness``, but either may run far ahead of the
-    other: state is dropped only once both have moved on.
+    What either stream has shown so far is kept in ``feed_sightings``, and each batch is joined with the part
+    of it that is close in time. Unlike the state of a stream-stream join, that table lets Spark split the
+    copies of one activity over tasks, and needs no watermark: the streams may come in any order.
     """
-
-    # The join key includes the period of arrival, so that the copies of one activity spread over tasks and
-    # only meet when they are close in time. An element near the end of a period enters the next one too.
-    def period(moment: str, seconds_later: int = 0) -> Column:
-        seconds = floor_quotient(epoch_micros(moment), MICROS_PER_SECOND) + seconds_later
-        return floor_quotient(seconds, _WINDOWS_PER_PERIOD * within_seconds)
-
-    fetched = (
-        read_elements(responses)
-        .withColumn("period", F.explode(F.sequence(period("fetched_at"), period("fetched_at", within_seconds))))
-        .select(*FEED_ORDER, *NATURAL_KEY, "period", to_instant("fetched_at").alias("fetched"))
-        .withWatermark("fetched", lateness)
+    window = within_seconds * MICROS_PER_SECOND
+    sightings = store.table("feed_sightings", _SIGHTINGS)
+
+    # Time is cut into periods as long as the window, so an element can match in its own and the next.
+    period = floor_quotient("seen_micros", window)
+    fetched = read_elements(responses).withColumn("seen_micros", epoch_micros("fetched_at"))
+    logged = typed_changes(log, NATURAL_KEY).where(F.col("op") == "c").withColumn("seen_micros", epoch_micros("log_ts"))
+    both = fetched.withColumn("period", F.explode(F.array(period, period + 1))).unionByName(
+        logged.withColumn("period", period), allowMissingColumns=True
     )
-    logged = (
-        typed_changes(log)
-        .where(F.col("op") == "c")
-        .select(*POSITION, "id", *NATURAL_KEY, period("log_ts").alias("period"), to_instant("log_ts").alias("logged"))
-        .withWatermark("logged", lateness)
-    )
-    in_time = F.expr(f"logged >= fetched AND logged <= fetched + INTERVAL {within_seconds:d} SECONDS")
-    matches = fetched.join(logged, [*(fetched[key] == logged[key] for key in (*NATURAL_KEY, "period")), in_time])
-    latency = (F.unix_micros("logged") - F.unix_micros("fetched")) / MICROS_PER_SECOND
-    rows = matches.select(*FEED_ORDER, *POSITION, "id", latency.alias("latency_s"))
-    return start_stateful_stream(rows, store.path(_LATENCY_TABLE), checkpoint, trigger)
-
 
-def measured_latencies(store: Store) -> DataFrame:
-    return store.spark.read.schema(_LATENCIES).parquet(store.path(_LATENCY_TABLE))
+    def handle(batch: DataFrame, load: str) -> None:
+        is_element = F.col("request_id").isNotNull()
+        new, stored = sightings.append(batch, load), sightings.read_with_loads()
+        new_elements, new_inserts = new.where(is_element), new.where(~is_element)
+        all_inserts = stored.where(~is_element & within_span(new_elements, "period"))
+        old_elements = stored.where(is_element & (F.col(LOAD) != load) & within_span(new_inserts, "period"))
+        matches = _matches(new_elements, all_inserts, window).union(_matches(old_elements, new_inserts, window))
+        latency_table(store).append(matches, load)
+
+    return start_stream(both.select(*_SIGHTINGS), handle, checkpoint, trigger)
+
+
+def _matches(elements: DataFrame, inserts: DataFrame, window_micros: int) -> DataFrame:
+    delay = F.col("seen_micros") - F.col("fetched_micros")
+    return (
+        elements.select(*_MEETING_POINT, *FEED_ORDER, F.col("seen_micros").alias("fetched_micros"))
+        .join(inserts.drop(*FEED_ORDER), list(_MEETING_POINT))
+        .where(delay.between(0, window_micros))
+        .select(*_ORIGINS, (delay / MICROS_PER_SECOND).alias("latency_s"))
+    )

@@ -145,8 +145,6 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each fetched activity took to appear in the change log, by a join of the two streams."""
     data = Dataset(spark, data_dir)
-    store = data.working_store()
-    responses = data.replay("feed_responses", ["fetched_at", "request_id"])
-    log = data.replay("activity_changes", ARRIVAL_ORDER)
+    store, responses, log = data.working_store(), data.stream("feed_responses"), data.stream("activity_changes")
     feed.stream_latencies(responses, log, store, store.checkpoint("latency"), UNTIL_DRAINED).awaitTermination()
-    return feed.measured_latencies(store)
+    return feed.latency_table(store).read()

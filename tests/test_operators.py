@@ -133,7 +133,8 @@ def test_overruled_items_are_those_of_taking_turns_one_by_one(spark, claims):
     for _, item, rival in sorted(claims, key=lambda claim: claim[1]):
         if rival not in expected:
             expected.add(item)
-    assert values(overruled(integers(spark, "cluster item rival", claims)), "item") == sorted(expected)
+    found = overruled(integers(spark, "cluster item rival", claims), claims_per_task=len(claims) // 4)
+    assert values(found, "item") == sorted(expected)
 
 
 @few_examples

@@ -255,6 +255,18 @@ def test_feed_ingest(spark, data, tmp_path, checkpoint):
     assert_same_rows(feed.ingested_activities(store), stated_result(data.folder, "stream_feed_ingest"))
 
 
+def test_latencies(spark, data, shuffled_log, inbox, store, checkpoint, tmp_path):
+    responses = Inbox(spark, tmp_path / "responses", FEED_RESPONSES)
+    waiting = batched(records_of(data.folder, "feed_responses"), 120)
+
+    def start():
+        responses.drop(next(waiting, ()))
+        return feed.stream_latencies(responses.stream, inbox.stream, store, checkpoint, UNTIL_DRAINED)
+
+    run_roughly(inbox, shuffled_log, start, checkpoint, ["feed_latencies"])
+    assert_same_rows(feed.latency_table(store).read(), stated_result(data.folder, "stream_feed_latency"))
+
+
 @pytest.mark.parametrize("leader", ["feed", "log"])
 def test_latencies_whichever_stream_runs_ahead(spark, inbox, store, checkpoint, tmp_path, leader):
     responses = Inbox(spark, tmp_path / "responses", FEED_RESPONSES)
@@ -268,7 +280,7 @@ def test_latencies_whichever_stream_runs_ahead(spark, inbox, store, checkpoint,
     for target, records in drops if leader == "feed" else reversed(drops):
         target.drop(records)
         feed.stream_latencies(responses.stream, inbox.stream, store, checkpoint, UNTIL_DRAINED).awaitTermination()
-    assert rows(feed.measured_latencies(store), "request_id", "latency_s") == [(0, 0.0), (0, 3600.0)]
+    assert rows(feed.latency_table(store).read(), "request_id", "latency_s") == [(0, 0.0), (0, 3600.0)]
 
 
 def test_idle_timer_fires_once_per_quiet_spell():
