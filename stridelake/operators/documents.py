@@ -22,14 +22,15 @@ def with_document(rows: DataFrame, text: ColumnOrName, data_type: str) -> DataFr
     does not fit its declared type is null.
     """
     # On its own, from_json accepts the start of a cut text, ignores what follows a value, and takes an
-    # object for an array. As a field with a marker behind it, the text gets none of that lenience.
+    # object for an array. As the only item of a list with a marker behind it, the text gets no such lenience.
     valid_text = F.try_validate_utf8(as_column(text).cast("string"))
-    wrapped = F.concat(F.lit('{"value":'), valid_text, F.lit(',"reached_end":true}'))
-    parsed = F.from_json(wrapped, f"value {data_type}, reached_end boolean, misfit string", _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"items":['), valid_text, F.lit('],"reached_end":true}'))
+    parsed = F.from_json(wrapped, f"items array<{data_type}>, reached_end boolean, misfit string", _STRICT_JSON)
+    complete = F.col("_parsed.reached_end") & (F.array_size("_parsed.items") == 1)
     # Behind a generator, later filters read the result instead of each parsing the text again.
     return rows.withColumn("_parsed", F.explode(F.array(parsed))).select(
         *rows.columns,
-        F.when(F.col("_parsed.reached_end"), F.col("_parsed.value")).alias("document"),
+        F.when(complete, F.get("_parsed.items", 0)).alias("document"),
         F.col("_parsed.misfit").isNull().alias("well_typed"),
     )
 

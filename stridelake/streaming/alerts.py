@@ -40,7 +40,7 @@ def stream_alerts(
     """Append an alert with the insert that brings an employee's count up to the threshold.
 
     Counts start from a fixed copy of ``activities`` and only rise: by the first insert of each id that the
-    copy lacks. The log must come in order of arrival.
+    copy lacks. The log must come in order of arrival, and ``as_of`` must stay the same for one store.
     """
     seen = store.table("alert_seen_ids", {"id": "bigint"})
     progress = KeyedTable(store.spark, store.path("alert_progress"), _PROGRESS, ["id_employee"])

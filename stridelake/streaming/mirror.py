@@ -54,7 +54,10 @@ def stream_activity_counts(
     checkpoint: str,
     trigger: Trigger = CONTINUOUSLY,
 ) -> StreamingQuery:
-    """Keep each employee's trailing-year count current, starting from a fixed copy of ``activities``."""
+    """Keep each employee's trailing-year count current, starting from a fixed copy of ``activities``.
+
+    The stored counts belong to that copy and to ``as_of``. To change either, start in a new store.
+    """
     counts = _count_table(store)
     if not counts.exists():
         counts.upsert(count_trailing_year(activities, as_of))

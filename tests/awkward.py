@@ -57,6 +57,8 @@ ODD_VALUES = [
     b'[{"payload":{"op":"c"}}]',
     b'{"payload":{"op":"c","after":{"id":1}}',
     b'{"payload":{"op":"c","after":{"id":1}}} x',
+    b'{"payload":{"op":"c"}},"more":1',
+    b'{"payload":{"op":"c"}},{"payload":{"op":"u"}}',
     b"{'payload':{'op':'c'}}",
     b'{"payload":{"op":"c","after":{"id":1,"comment":"\xff"}}}',
     b'{"payload":{"op":"c","after":{}}}',
@@ -78,6 +80,8 @@ ODD_BODIES = [
     "[1]",
     '[{"id_employee":1}',
     '[{"id_employee":1}] x',
+    '[{"id_employee":1}],"more":1',
+    '[{"id_employee":1}],[]',
     '[{"id_employee":"1"}]',
     '[{"id_employee":1.0}]',
     '[{"id_sport":9223372036854775808}]',
