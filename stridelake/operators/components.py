@@ -20,7 +20,7 @@ from stridelake.scratch import materialize
 _BATCHES_PER_CONTRACTION = 200
 
 
-def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For each of the indexes below ``size``, the least index that the edges connect it to."""
     least = np.arange(size)
     while len(left):
@@ -37,7 +37,7 @@ def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for group in batched(batches, _BATCHES_PER_CONTRACTION):
         edges = pa.Table.from_batches(group)
         nodes, ends = np.unique(np.concatenate([edges["node"], edges["parent"]]), return_inverse=True)
-        parents = nodes[_least_connected(*np.split(ends, 2), len(nodes))]
+        parents = nodes[least_connected(*np.split(ends, 2), len(nodes))]
         linked = parents != nodes
         yield pa.record_batch({"node": nodes[linked], "parent": parents[linked]})
 

@@ -1,13 +1,19 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.folders import Folder, WorkFolder
+from stridelake.session import session_settings
+
+# Spark otherwise keeps the shuffle files of a finished query until its plan happens to be garbage collected.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[WorkFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -54,7 +60,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, this cuts the lineage, survives the loss of executors, lets every reader prune
     columns, and gives the planner the true size of the result.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_path(spark, 'step')}/rows"
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
+
+
+def keeps_only_result[**P](
+    step: Callable[Concatenate[DataFrame, P], DataFrame],
+) -> Callable[Concatenate[DataFrame, P], DataFrame]:
+    """Materialize what a function returns, and release the scratch tables and shuffle files that led to it."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        folder = scratch_path(rows.sparkSession, "step")
+        with scratch_scope(), session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+            return _written(step(rows, *args, **kwargs), folder)
+
+    return run
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
