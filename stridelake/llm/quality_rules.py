@@ -33,14 +33,17 @@ _PRIOR_STRENGTH = (2.0, 1000.0)
 
 @dataclass(frozen=True)
 class Rules:
-    """A document fails below the one minimum or above any maximum. The first two are the base rules."""
+    """A document fails below ``min_words`` or above any maximum; the first two are the base rules.
+
+    A host is rejected if its documents pass less than ``min_relative_pass_rate`` times as often as a typical host's.
+    """
 
     min_words: int = 10
     max_repeat_word_percent: int = 20
     max_symbols_per_100_words: int = 25
     max_duplicate_line_percent: int = 50
     max_capital_percent: int = 40
-    max_host_failure_rate: float = 0.5
+    min_relative_pass_rate: float = 0.5
 
     def base_failed(self, counts: Column) -> Column:
         repetitive = 100 * counts["n_repeat_words"] > self.max_repeat_word_percent * counts["n_words"]
@@ -108,13 +111,14 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
 
 
 @keeps_only_result
-def host_verdicts(outcomes: DataFrame, max_failure_rate: float) -> DataFrame:
+def host_verdicts(outcomes: DataFrame, min_relative_pass_rate: float) -> DataFrame:
     """From ``host`` and ``failed`` per document to ``host``, ``host_failure_rate`` (shrunk) and ``host_rejected``."""
     totals = F.count("*").alias("documents"), F.count_if("failed").alias("failures")
     hosts = materialize(outcomes.where(F.col("host").isNotNull()).groupBy("host").agg(*totals))
     alpha, beta = fit_beta_prior(hosts)
     rate = F.round((F.col("failures") + alpha) / (F.col("documents") + alpha + beta), 9)
-    return hosts.select("host", rate.alias("host_failure_rate"), (rate > max_failure_rate).alias("host_rejected"))
+    rejected = 1 - rate < min_relative_pass_rate * beta / (alpha + beta)
+    return hosts.select("host", rate.alias("host_failure_rate"), rejected.alias("host_rejected"))
 
 
 def _outcomes(docs: DataFrame, rules: Rules) -> DataFrame:
@@ -136,7 +140,7 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """
     outcomes = materialize(_outcomes(docs, rules))
     rejected = F.coalesce("host_rejected", F.lit(False))
-    return outcomes.join(host_verdicts(outcomes, rules.max_host_failure_rate), "host", "left").select(
+    return outcomes.join(host_verdicts(outcomes, rules.min_relative_pass_rate), "host", "left").select(
         "doc_id",
         *_COUNTS[:5],
         "base_failed",
@@ -151,7 +155,7 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows that :func:`apply_quality_rules` keeps. Texts are measured twice, which spares shuffling them by id."""
-    verdicts = host_verdicts(_outcomes(docs, rules), rules.max_host_failure_rate)
+    verdicts = host_verdicts(_outcomes(docs, rules), rules.min_relative_pass_rate)
     rejected = materialize(verdicts.where("host_rejected").select("host"))
     passed = docs.where(~rules.failed(text_counts("text")))
     return passed.join(rejected, host_of(passed["source"]) == rejected["host"], "left_anti")
