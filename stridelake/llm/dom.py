@@ -96,21 +96,25 @@ class _Builder(HTMLParser):
         if tag in _VOID:
             return
         _, block, unread, link = self._open[-1]
-        values = {name: value or "" for name, value in attrs}
-        names = _STATE_NAMES.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role"))) if attrs else ""
+        # The attributes of the page as a whole describe its state, not a role.
+        values = {name: value or "" for name, value in attrs if tag not in ("html", "body")}
+        names = _STATE_NAMES.sub("", " ".join(values[name] for name in ("class", "id", "role") if name in values))
         words = {word.lower() for word in _NAME_WORDS.findall(names)}
         furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
         unread = unread or tag in _UNREAD or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         if tag in _BLOCKS:
-            page_header = (tag == "header" or "header" in words) and not self._open_tags["article"]
+            page_header = (tag == "header" or "header" in words) and not self._is_in("article", "main")
             is_article = tag == "article" or values.get("itemprop") == "articleBody"
             marked = 2 if is_article else int(tag == "main" or values.get("role") == "main")
             furniture = furniture or (page_header and words.isdisjoint(("article", "entry", "post")))
             self.nodes.append(Node(tag, block, self.nodes[block].depth + 1, furniture=furniture, marked=marked))
             block = len(self.nodes) - 1
-        self._open.append((tag, block, unread, link or tag == "a" or (furniture and tag not in _BLOCKS)))
+        self._open.append((tag, block, unread, link or "href" in values or (furniture and tag not in _BLOCKS)))
         self._open_tags[tag] += 1
 
+    def _is_in(self, *tags: str) -> bool:
+        return any(self._open_tags[tag] for tag in tags)
+
     def handle_endtag(self, tag: str) -> None:
         wanted = self._open_tags[tag] - 1
         while self._open_tags[tag] > wanted >= 0:
@@ -137,7 +141,7 @@ class Page:
     def __init__(self, html: str):
         builder = _Builder()
         # A browser reads a marked section as a comment, whereas the parser may refuse it.
-        builder.feed(html.removeprefix("﻿").replace("<![", "<!_["))
+        builder.feed(html.removeprefix("\ufeff").replace("<![", "<!_["))
         builder.close()
         builder.end_block()
         self.nodes = nodes = builder.nodes
@@ -176,7 +180,7 @@ class Page:
         for number, node in enumerate(self.nodes):
             if node.furniture and not inside[number]:
                 wraps = node.holds_title and blocks[number] > 2 and 2 * self._prose[number] > self._prose[0]
-                inside[number : number + node.size] = not (wraps or node.tag == "body")
+                inside[number : number + node.size] = not wraps
         return inside
 
     def marked_article(self, furniture: np.ndarray) -> int | None:

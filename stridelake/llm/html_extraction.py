@@ -115,7 +115,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel = PRIOR) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_chars`` and ``confidence``, the marginal of the least certain block.
 
     The text is the blocks that are more likely content than not, in page order between blank lines, with character
-    references decoded and white space collapsed. It is empty for a null or empty ``html``; a cut page gives what it has.
+    references decoded and white space collapsed. A null ``html`` gives no text, and a cut page what it has.
     """
     extracted = per_text(partial(_extract, model), "text string, n_chars bigint, confidence double", "html")
     return pages.select("page_id", "url", extracted.alias("extracted")).select("page_id", "url", "extracted.*")

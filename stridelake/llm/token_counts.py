@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from stridelake.llm.batches import per_text
+from stridelake.llm.tokenization import count_tokens
 from stridelake.operators.lookups import join_skewed
 
 _CUT = re.compile(r"(?<=\S)[ \t\r\n]")
@@ -64,11 +65,11 @@ class TokenCounter:
         """The characters and tokens of each segment. Segments grow up to twofold if that makes them fit ``slots``."""
         stretched = -(-len(text) // max(slots, 1))
         size = stretched if slots and self.segment_chars < stretched <= 2 * self.segment_chars else self.segment_chars
-        encode, chars, tokens, start = self.encoding.value.encode_ordinary, [], [], 0
+        encoding, chars, tokens, start = self.encoding.value, [], [], 0
         while start < len(text):
             end = cut.start() if (cut := _CUT.search(text, start + size)) else len(text)
             chars.append(end - start)
-            tokens.append(len(encode(text[start:end])))
+            tokens.append(count_tokens(encoding, text[start:end]))
             start = end
         return chars, tokens
 

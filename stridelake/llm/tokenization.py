@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from itertools import batched
 from pathlib import Path
@@ -15,7 +16,12 @@ from tokenizers import Tokenizer
 from stridelake.llm.arrays import bounds_of, expand
 
 # How the byte-level vocabularies of the GPT-2 family split a text into pre-tokens.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s+"""
+
+# The lookahead above overflows its stack on a million spaces in a row. A pre-token ends before the last of them, so
+# a long text is cut there, and each run is then matched at the end of a piece, which needs no lookahead.
+_BEFORE_LAST_SPACE = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
+_LONG_TEXT = 100_000
 
 _WORDS_PER_CALL = 256
 
@@ -32,6 +38,12 @@ def load_ranks(path: str) -> Encoding:
     return Encoding(Path(path).stem, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def count_tokens(encoding: Encoding, text: str) -> int:
+    if len(text) < _LONG_TEXT:
+        return len(encoding.encode_ordinary(text))
+    return sum(len(encoding.encode_ordinary(piece)) for piece in _BEFORE_LAST_SPACE.split(text))
+
+
 def encode_whole(tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[np.ndarray]:
     """The ids of each text, under any tokenizer."""
     for text in texts:

@@ -22,12 +22,12 @@ ODD_TEXTS = [
     "one",
     "One  TWO\tthree",
     "one two three four",
-    "ÉCOLE école İstanbul ß 漢字 😀 non breaking wide　space \x00 zero \x1f unit",
+    "ÉCOLE école İstanbul ß 漢字 😀 non\u00a0breaking wide\u3000space \x00 zero \x1f unit",
     "x" * 70_000,
     "x" * 69_999 + "y",
     "echo " * 400,
     "same line\nsame line\n\n \nsame line \r\nsame line",
-    "#*$%&|<> 12 34, it's <|endoftext|> é ́",
+    "#*$%&|<> 12 34, it's <|endoftext|> e\u0301 \u0301",
 ]
 
 

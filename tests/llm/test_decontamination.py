@@ -24,14 +24,15 @@ def plain_report(rows, items):
     widths = set(map(len, sources))
     for doc_id, text, *_ in rows:
         words = words_of(text)
-        found = [(at, window) for width in widths for at, window in enumerate(windows(words, width)) if window in sources]
+        found = [(at, own) for width in widths for at, own in enumerate(windows(words, width)) if own in sources]
         hit = {at + step for at, window in found for step in range(len(window))}
         yield doc_id, len(words), len(hit), sorted({item for _, window in found for item in sources[window]})
 
 
 def leaky_corpus():
     draw, long = random.Random(2), [prose(("item", number), 30) for number in range(6)]
-    items = [*enumerate(long), (10, long[0]), (3, long[3]), (11, "Two, three!"), (12, "echo " * 15), (13, "?"), (14, None)]
+    items = [*enumerate(long), (10, long[0]), (3, long[3]), (11, "Two, three!"), (12, "echo " * 15)]
+    items += [(13, "?"), (14, None)]
 
     def quote():
         start = draw.randrange(15)
@@ -48,7 +49,8 @@ def test_suffix_array_finds_every_occurrence_and_the_longest_match(text, pattern
     search = np.array(pattern), starts, len(pattern) - starts
     for start, low, high, length, place in zip(starts, *index.occurrences(*search), *index.longest_matches(*search)):
         suffix = tuple(pattern[start:])
-        assert sorted(index.suffixes[low:high]) == [n for n, own in enumerate(windows(text, len(suffix))) if own == suffix]
+        places = [at for at, own in enumerate(windows(text, len(suffix))) if own == suffix]
+        assert sorted(index.suffixes[low:high]) == places
         assert length == max(size for size in range(len(suffix) + 1) if suffix[:size] in windows(text, size))
         assert tuple(text[place : place + length]) == suffix[:length]
 

@@ -22,7 +22,8 @@ ODD_PAGES = [
         f"A &amp; Bé <p>\n\ninline link {LONG}",
     ),
     (
-        f"<ARTICLE><script>x='</p><p>no'</script><style>p{{}}</style><!-- <p>no --><P>{LONG}<p hidden>no<p>end</i></div>",
+        "<html class=nav-open><ARTICLE><script>x='</p><p>no'</script><style>p{}</style><!-- <p>no -->"
+        f"<a name=top><P>{LONG}<p hidden>no<p>end</i></div>",
         f"{LONG}\n\nend",
     ),
     (

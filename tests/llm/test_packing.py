@@ -58,7 +58,7 @@ def test_bins_match_a_search_over_all_pairs(lengths):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.sampled_from("aS's Σİ́ \x1c\x85\n\t\v1.<|>") | st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(st.sampled_from("aS's Σİ\u0301\u00a0\x1c\x85\n\t\v1.<|>") | st.characters(codec="utf-8")), min_size=1))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, texts):
     texts = [text.encode() for text in texts]
     assert list(map(list, encode_by_word(tokenizer, texts))) == list(map(list, encode_whole(tokenizer, texts)))

@@ -38,7 +38,8 @@ def test_a_host_is_rejected_for_many_failures_but_not_for_few(spark):
     docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate(texts)], clashing=True)
     report = apply_quality_rules(docs).collect()
     assert {row.host for row in report if row.host_rejected} == {"spam.example"}
-    assert Counter(row.host for row in report if row.kept and "good" not in str(row.host)) == {"tiny.example": 1, None: 3}
+    spared = Counter(row.host for row in report if row.kept and "good" not in str(row.host))
+    assert spared == {"tiny.example": 1, None: 3}
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert bag(kept) == bag(docs.where(docs.doc_id.isin([row.doc_id for row in report if row.kept])))

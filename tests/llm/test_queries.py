@@ -87,8 +87,11 @@ def test_language_model_scores(spark, sample_dir, rows):
 
 
 def test_benchmark_overlap(spark, sample_dir, rows):
+    def digest(items):
+        return hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
+
     expected = [
-        (doc_id, words, hit, len(items), hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest(), hit > 0)
+        (doc_id, words, hit, len(items), digest(items), hit > 0)
         for doc_id, words, hit, items in plain_report(rows, read(sample_dir, "benchmark"))
     ]
     assert bag(queries.benchmark_overlap(spark, sample_dir)) == bag(expected)

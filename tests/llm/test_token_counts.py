@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 from stridelake.llm.token_counts import TokenCounter, apply_edit_log, index_tokens
 from stridelake.llm.tokenization import load_ranks, tokenizer_path
@@ -10,7 +11,7 @@ from tests.llm.corpus import bag, documents, odd_rows, prose
 LOG = "doc_id bigint, edit_no int, start int, length int, replacement string"
 
 # Bits of text whose pre-tokens depend on their neighbours.
-FRAGMENTS = ["it", "'", "s", "'ll", " ", "  ", "\n", "\r\n", "\t", " ", "\x1c", "12", "!?", "é", "😀", "漢", "word"]
+FRAGMENTS = ["it", "'", "s", "'ll", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\x1c", "12", "!?", "é", "😀", "漢", "word"]
 
 
 @pytest.fixture(scope="module")
@@ -18,9 +19,11 @@ def encoding():
     return load_ranks(tokenizer_path("byte_bpe_50k.tiktoken"))
 
 
-def test_the_index_counts_odd_texts(spark, encoding):
-    index = index_tokens(documents(spark, odd_rows(), clashing=True), TokenCounter.of(spark, encoding))
-    expected = [(row[0], len(encoding.encode_ordinary(row[1] or ""))) for row in odd_rows()]
+def test_the_index_counts_odd_texts_as_another_tokenizer_library_does(spark, encoding):
+    rows, other = [*odd_rows(), (1, f"a{' ' * 1_100_000}b")], Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    other.encode_special_tokens = True
+    index = index_tokens(documents(spark, rows, clashing=True), TokenCounter.of(spark, encoding))
+    expected = [(row[0], len(other.encode(row[1] or "", add_special_tokens=False))) for row in rows]
     assert bag(index.select("doc_id", "n_tokens")) == bag(expected)
 
 
