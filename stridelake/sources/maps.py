@@ -43,7 +43,7 @@ def measure_routes(
     """Ask for the drive from the office to each distinct non-null point. Returns routes with their ``error``.
 
     The client takes a list of ``{"origin_lat", "origin_lng", "lat", "lng"}`` and returns a list of
-    ``{"status": ..., "distance_m": ...}``. The rate of requests is ``service.connections`` per pause.
+    ``{"status": ..., "distance_m": ...}``. One request leaves per pause, however many tasks there are.
     """
     requests = points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("lat", "lng").distinct()
     requests = requests.withColumns({"origin_lat": F.lit(office.lat), "origin_lng": F.lit(office.lng)})

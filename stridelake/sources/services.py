@@ -6,14 +6,15 @@ A call is repeated whenever its task is, so results should be written to a table
 import time
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, islice, starmap
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 Request = dict[str, Any]
 Client = Callable[..., Any]
@@ -51,15 +52,20 @@ def call_each(
     """Call ``client(request)`` for each row, and again while it fails or its reply is not accepted.
 
     Requests carry the number of their ``attempt``, and all columns but the ``withheld`` ones. Adds ``error``,
-    ``timed_out``, ``attempts`` and, given its type, ``reply``. A failure affects only its own row.
+    ``timed_out``, ``attempts`` and, given its type, ``reply``. A failure, or a reply of another type, affects only
+    its own row.
     """
+    fitted = _fitting(reply_type)
 
     def converse(client: Client, rows: Iterable[Request]) -> Iterator[_Outcome]:
         for request in rows:
             for attempt in range(1, max_attempts + 1):
-                reply = _call(client, {**request, "attempt": attempt})
-                if not isinstance(reply, Exception) and accept(reply):
-                    break
+                try:
+                    reply = fitted(client({**request, "attempt": attempt}))
+                    if accept(reply):
+                        break
+                except Exception as error:
+                    reply = error
             yield reply, attempt
 
     return _map_requests(requests, service, reply_type, converse, withheld)
@@ -68,28 +74,49 @@ def call_each(
 def call_in_chunks(
     requests: DataFrame, service: Service, reply_type: str, size: int, pause_seconds: float
 ) -> DataFrame:
-    """Call ``client(requests)`` with up to ``size`` rows at a time, pausing between a task's calls.
+    """Call ``client(requests)`` with up to ``size`` rows at a time, once per pause over all connections together.
 
-    The client returns one reply per request, by position, or an exception in its place. A call that
-    raises fails its own rows only. Adds the same columns as :func:`call_each`.
+    With a pause there is one connection unless the service asks for more. The client returns one reply per
+    request, by position, or an exception in its place. A call that raises fails its own rows only, and a reply
+    of the wrong type just its row. Adds the same columns as :func:`call_each`.
     """
+    if pause_seconds:
+        service = replace(service, connections=service.connections or 1)
+    fitted, connections = _fitting(reply_type), service.connections
 
     def converse(client: Client, rows: Iterable[Request]) -> Iterator[_Outcome]:
         for number, chunk in enumerate(batched(rows, size)):
-            if number and pause_seconds:
-                time.sleep(pause_seconds)
-            answer = _call(client, list(chunk))
+            if pause_seconds:
+                # The connections take turns: they start one pause apart, and each waits for a whole round.
+                time.sleep(pause_seconds * (connections if number else TaskContext.get().partitionId()))
+            answer = _guarded(lambda asked: list(client(asked) or ()), list(chunk))
             failed = isinstance(answer, Exception)
-            replies = iter(() if failed else answer or ())
+            replies = iter(() if failed else answer)
             missing = answer if failed else LookupError("the answer is shorter than the request")
-            yield from ((next(replies, missing), 1) for _ in chunk)
+            yield from ((_guarded(fitted, next(replies, missing)), 1) for _ in chunk)
 
     return _map_requests(requests, service, reply_type, converse)
 
 
-def _call(client: Client, argument: Request | list[Request]) -> Any:
+def _fitting(reply_type: str | None) -> Callable[[Any], Any]:
+    """A function that returns a reply if it has the declared type, and otherwise raises."""
+    arrow_type = reply_type and to_arrow_type(DataType.fromDDL(reply_type))
+
+    def fitted(reply: Any) -> Any:
+        if isinstance(reply, Exception):
+            raise reply
+        if reply_type:
+            pa.array([reply], arrow_type)
+            if isinstance(reply, dict) and not any(field.name in reply for field in arrow_type):
+                raise TypeError(f"the reply has none of the expected fields: {reply!r:.200}")
+        return reply
+
+    return fitted
+
+
+def _guarded(call: Callable[[Any], Any], argument: Any) -> Any:
     try:
-        return client(argument)
+        return call(argument)
     except Exception as error:
         return error
 

@@ -103,3 +103,36 @@ def test_feed_requests_are_retried_once_and_never_repeated(spark, store, calls):
         (3, 2, 503, False),
     ]
     assert len(calls.read()) == 7
+
+
+def test_a_reply_of_the_wrong_type_fails_only_its_row(spark, store):
+    places = {"good": [{"lat": 1.0, "lng": 2.0}], "text": [{"lat": "n/a"}], "quota": {"error": "quota"}}
+    lookups = maps.geocode(residents(spark, *places), Service(lambda: lambda request: places[request["address"]]))
+    assert dict(rows(lookups, "address", "outcome")) == {"good": "found", "text": "failed", "quota": "failed"}
+
+    elements = [{"status": "OK", "distance_m": 5}, {"status": "OK", "distance_m": "12 km"}, {"error": "quota"}]
+    points = spark.range(3).selectExpr("double(id) AS lat", "0D AS lng")
+    router = Service(lambda: lambda asked: [elements[int(point["lat"])] for point in asked])
+    routes = maps.measure_routes(points, OFFICE, router, pause_seconds=0)
+    assert rows(routes, "lat", "outcome") == [(0, "ok"), (1, "failed"), (2, "failed")]
+
+    answers = [{"http_status": 200, "body": "[]"}, {"error": "quota"}, {"http_status": 200, "body": 5}, "busy"]
+    feed = Service(lambda: lambda request: answers[request["id_employee"]])
+    landed = land_answers(residents(spark, *"abcd"), [date(2025, 1, 20)], feed, store)
+    assert rows(landed, "id_employee", "succeeded") == [(0, True), (1, False), (2, False), (3, False)]
+
+
+@pytest.mark.parametrize(("partitions", "connections"), [(1, None), (32, None), (32, 3)])
+def test_the_rate_of_route_requests_does_not_grow_with_the_tasks(spark, tmp_path, partitions, connections):
+    times = tmp_path / "times"
+
+    def route(points):
+        with times.open("a") as lines:
+            lines.write(f"{time.monotonic()}\n")
+
+    points = spark.range(15).selectExpr("double(id) AS lat", "0D AS lng")
+    spread = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    with session_settings(spark, spread):
+        maps.measure_routes(points, OFFICE, Service(lambda: route, connections), chunk=1, pause_seconds=0.1).collect()
+    moments = [float(line) for line in times.read_text().splitlines()]
+    assert len(moments) == 15 and max(moments) - min(moments) >= 1.2
