@@ -1,15 +1,12 @@
 """Inferring the sport of an activity from when, how long and how far, and from who did it."""
 
-import json
-import math
-from collections import Counter, defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import if_positive
 from stridelake.functions.times import MICROS_PER_MINUTE, micros_spent
 from stridelake.operators.lookups import join_skewed
+from stridelake.scratch import materialize
 
 # Pseudo-counts: of each sport in every bin of a trait, and of an average colleague's activities in an
 # employee's own history.
@@ -20,59 +17,50 @@ _HISTORY_SMOOTHING = 3.0
 _BINS = 64
 
 
-def _traits() -> list[Column]:
+def _bins() -> Column:
+    """An activity's bin for its hour, its duration and its distance, numbered through."""
+
     def size_bin(value: Column) -> Column:
         return F.least(F.zeroifnull(F.ceil(3 * F.log2(1 + value))), F.lit(_BINS - 1)).cast("int")
 
-    return [F.hour("start_date"), size_bin(micros_spent() / MICROS_PER_MINUTE), size_bin(if_positive("distance"))]
+    traits = F.hour("start_date"), size_bin(micros_spent() / MICROS_PER_MINUTE), size_bin(if_positive("distance"))
+    return F.array(*(number * _BINS + trait for number, trait in enumerate(traits)))
 
 
 def predict_sports(training: DataFrame, targets: DataFrame) -> DataFrame:
     """Add ``predicted_sport`` to ``targets``, by naive Bayes on activities that have an ``id_sport``.
 
-    The prior is the employee's own mix of sports, one count per sport, which stays in a table and is joined.
-    The likelihoods are a fixed number of bins per sport, and become literals.
+    The prior is the employee's own mix of sports. Priors and likelihoods stay in tables, and an activity is scored
+    only for its employee's sports and for the one that best fits its bins among those seen in any of them.
     """
-    binned = training.select("id_sport", F.posexplode(F.array(*_traits())).alias("trait", "bin"))
-    counts: dict[int, Counter[tuple[int, int]]] = defaultdict(Counter)
-    for sport, trait, size, rows in binned.groupBy("id_sport", "trait", "bin").count().collect():
-        counts[sport][trait, size] = rows
-    if not counts:
-        return targets.withColumn("predicted_sport", F.lit(None).cast("bigint"))
-
-    histories = (
-        training.where(F.col("id_employee").isNotNull())
-        .groupBy("id_employee", "id_sport")
-        .count()
-        .groupBy("id_employee")
-        .agg(F.map_from_entries(F.collect_list(F.struct("id_sport", "count"))).alias("history"))
+    binned = training.select(F.col("id_sport").alias("sport"), F.explode(_bins()).alias("bin"))
+    cells = materialize(binned.groupBy("sport", "bin").count())
+    sports = materialize(
+        cells.groupBy("sport").agg(
+            F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"),
+            F.sum(F.when(F.col("bin") < _BINS, F.col("count"))).alias("activities"),
+        )
     )
-
-    def scored(sport: Column) -> Column:
-        prior = F.zeroifnull(F.col("history")[sport["id"]]) + _HISTORY_SMOOTHING * sport["share"]
-        evidence = (sport["log_likelihoods"][trait][F.col("bins")[trait]] for trait in range(len(_traits())))
-        return F.struct(sum(evidence, F.log(prior)).alias("score"), sport["id"].alias("id"))
-
-    best = F.array_max(F.transform(_profiles(counts), scored))["id"]
-    prepared = join_skewed(targets.withColumn("bins", F.array(*_traits())), histories, ["id_employee"], "left")
-    return prepared.select(*targets.columns, best.alias("predicted_sport"))
-
-
-def _profiles(counts: dict[int, Counter[tuple[int, int]]]) -> Column:
-    """For each sport, its share of all activities and the log-likelihood of every bin of every trait."""
-    traits, everything = len(_traits()), sum(cells.total() for cells in counts.values())
-
-    def log_likelihoods(cells: Counter[tuple[int, int]], trait: int) -> list[float]:
-        rows = cells.total() / traits + _BINS * _TRAIT_SMOOTHING
-        return [math.log((cells[trait, size] + _TRAIT_SMOOTHING) / rows) for size in range(_BINS)]
-
-    profiles = [
-        {
-            "id": sport,
-            "share": cells.total() / everything,
-            "log_likelihoods": [log_likelihoods(cells, trait) for trait in range(traits)],
-        }
-        for sport, cells in counts.items()
-    ]
-    layout = "array<struct<id bigint, share double, log_likelihoods array<array<double>>>>"
-    return F.from_json(F.lit(json.dumps(profiles)), layout)
+    total, commonest = sports.agg(F.sum("activities"), F.max(F.struct("activities", "sport"))["sport"]).first()
+
+    def best_of(candidates: DataFrame, keys: list[str]) -> DataFrame:
+        def add_evidence(score: Column, own_bin: Column) -> Column:
+            seen = F.zeroifnull(F.col("counts")[own_bin]) + _TRAIT_SMOOTHING
+            return score + F.log(seen / (F.col("activities") + _BINS * _TRAIT_SMOOTHING))
+
+        prior = F.log(F.col("own") + _HISTORY_SMOOTHING * F.col("activities") / F.lit(total))
+        scored = F.struct(F.aggregate("bins", prior, add_evidence), "sport")
+        return candidates.join(sports, "sport").groupBy(*keys).agg(F.max(scored)["sport"].alias("sport"))
+
+    prepared = targets.withColumn("bins", _bins())
+    cases = materialize(prepared.select("id_employee", "bins").distinct())
+    plausible = cases.select("bins").distinct().withColumn("bin", F.explode("bins")).join(cells, "bin")
+    general = materialize(best_of(plausible.withColumn("own", F.lit(0)), ["bins"]))
+    histories = training.groupBy("id_employee", F.col("id_sport").alias("sport")).agg(F.count("*").alias("own"))
+    candidates = join_skewed(cases, histories, ["id_employee"]).unionByName(
+        cases.join(general, "bins").withColumn("own", F.lit(0))
+    )
+    case = F.struct("id_employee", "bins")
+    chosen = best_of(candidates.withColumn("case", case), ["case"])
+    predicted = join_skewed(prepared.withColumn("case", case), chosen, ["case"], "left")
+    return predicted.select(*targets.columns, F.coalesce("sport", F.lit(commonest)).alias("predicted_sport"))

@@ -7,6 +7,7 @@ another through chains of any length.
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -28,17 +29,27 @@ def overruled(claims: DataFrame, claims_per_task: int = 1_000_000) -> DataFrame:
     claims = materialize(claims)
     # A rival that has none of its own stands. That settles nearly everything, without leaving the JVM.
     settled = verdicts = materialize(_with_standing(claims).where("rival_stands").select("item").distinct())
-    # Overruled items leave with all their claims. Each pass follows the chains that remain as far as
-    # one task sees them, and always settles the earliest item that is left. Tasks are filled up, not
-    # spread thin, because a chain needs another pass whenever it leaves one.
-    while left := (remaining := _without(claims, settled)).count():
-        claims, tasks = materialize(remaining), math.ceil(left / claims_per_task)
-        in_turn = _with_standing(claims).repartitionByRange(tasks, "cluster", "item").sortWithinPartitions("item")
-        settled = materialize(in_turn.select("item", "rival", "rival_stands").mapInArrow(_sweep, "item bigint"))
+    # Overruled items leave with all their claims. Each pass follows the chains that remain as far as one task sees
+    # them, so one is enough unless a chain leaves its cluster or that is cut. The earliest item is always settled.
+    while not (remaining := _without(claims, settled)).isEmpty():
+        claims = materialize(remaining)
+        settled = materialize(sweep(claims, claims_per_task))
         verdicts = verdicts.union(settled)
     return verdicts
 
 
+def sweep(claims: DataFrame, claims_per_task: int) -> DataFrame:
+    """The items that one pass overrules. Clusters are spread over all tasks, and only oversized ones are cut."""
+    oversized = claims.groupBy("cluster").count().where(F.col("count") > claims_per_task)
+    whole, parts = _with_standing(claims), []
+    if excess := oversized.agg(F.sum("count")).first()[0]:
+        cut, whole = (whole.join(oversized, "cluster", how) for how in ("left_semi", "left_anti"))
+        parts.append(cut.repartitionByRange(math.ceil(excess / claims_per_task), "cluster", "item"))
+    parts.append(whole.repartition("cluster"))
+    in_turn = (part.sortWithinPartitions("item").select("item", "rival", "rival_stands") for part in parts)
+    return reduce(DataFrame.union, (part.mapInArrow(_sweep, "item bigint") for part in in_turn))
+
+
 def _with_standing(claims: DataFrame) -> DataFrame:
     contested = claims.select(F.col("item").alias("rival"), F.lit(True).alias("contested")).distinct()
     return claims.join(contested, "rival", "left").withColumn("rival_stands", F.col("contested").isNull())

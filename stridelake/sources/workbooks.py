@@ -56,23 +56,28 @@ def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     root = str(Folder(spark, path).absolute())
     contents = files.select(F.substr("path", F.lit(len(root) + 2)).alias("place"), "content")
-    # The scan passes over empty files, but a failed upload should be reported. Its listing names them too.
+    # The scan passes over empty files, but a failed upload should be reported. Spark's own listing names them too.
     root_path = unquote(urlsplit(quote(root, safe="/:@")).path)
-    places = [unquote(urlsplit(uri).path)[len(root_path) + 1 :] for uri in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"place": pa.array(places, pa.string())}))
+    listed = _listing(files).select(F.substr("path", F.lit(len(root_path) + 2)).alias("place"))
+    empty = listed.join(contents.select("place"), "place", "left_anti").withColumn("content", F.lit(b""))
     parts = F.split(F.replace("place", F.lit(_CONTINUED)), "/", 2)
     kind, name = F.get(parts, 0), F.get(parts, 1)
     return (
-        listed.join(contents, "place", "full")
+        contents.union(empty)
         .where(name.isNotNull())
-        .select(
-            _unescaped(name).alias("source_file"),
-            _unescaped(kind).alias("kind"),
-            F.coalesce("content", F.lit(b"")).alias("file_bytes"),
-        )
+        .select(_unescaped(name), _unescaped(kind), "content")
+        .toDF("source_file", "kind", "file_bytes")
     )
 
 
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file in a scan's index, without its scheme and host. The names stay in the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    names = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(names, spark).select(_unescaped(F.regexp_replace("value", "^[^/]*(//[^/]*)?", "")).alias("path"))
+
+
 def write_workbook_folder(workbooks: DataFrame, path: str) -> None:
     """Restore a table of workbooks to the files that :func:`read_workbook_folder` reads."""
     root_uri = quote(str(Folder(workbooks.sparkSession, path).create().absolute()), safe="/:@")

@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from stridelake.operators.precedence import sweep
 from stridelake.plans.activities import queries as activities
 from stridelake.plans.benefits import queries as benefits
 from stridelake.plans.changes import queries as changes
 from stridelake.session import session_settings
 from stridelake.sources.dataset import Dataset
 from stridelake.sources.feed import read_elements
+from stridelake.sources.workbooks import read_workbook_folder
+from tests.support import values
 
 
 @pytest.fixture
@@ -47,3 +50,16 @@ def test_responses_are_parsed_once(spark, sample_dir, plan_of):
 @pytest.mark.parametrize("query", [benefits.extra_days_expiry, activities.sport_leaderboards])
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, sample_dir)))
+
+
+def test_independent_claims_are_swept_by_several_tasks(spark, fine_grained):
+    claims = spark.range(400).selectExpr("id div 4 AS cluster", "id + id div 4 + 1 AS item", "id + id div 4 AS rival")
+    assert len(set(values(sweep(claims, 1_000_000).selectExpr("spark_partition_id() AS task"), "task"))) > 1
+
+
+def test_the_bytes_of_workbooks_are_not_shuffled(spark, tmp_path, plan_of):
+    (tmp_path / "hr").mkdir()
+    (tmp_path / "hr" / "staff.xlsx").write_bytes(b"made up")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = re.findall(r"Exchange\nInput .*", plan_of(read_workbook_folder(spark, str(tmp_path))))
+    assert shuffled and not any("content" in columns for columns in shuffled)
