@@ -1,7 +1,10 @@
 """Strict parsing of a column of JSON documents."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from stridelake.functions import ColumnOrName, as_column
 
@@ -14,23 +17,38 @@ _STRICT_JSON = {
 # Cutting finer than this would turn a small batch on a large cluster into thousands of files.
 _PIECES_PER_SPLIT = 8
 
+# A field name that no text can know, so none can close the list around it and open it again.
+_SECRET = f"k{secrets.token_hex(8)}"
+
+
+def _marked(data_type: DataType) -> tuple[DataType, str]:
+    """The type with room for the marker, and the JSON of a value of that type which is the marker."""
+    if isinstance(data_type, ArrayType):
+        element_type, marker = _marked(data_type.elementType)
+        return ArrayType(element_type), f"[{marker}]"
+    return data_type.add(_SECRET, "boolean"), f'{{"{_SECRET}":true}}'
+
 
 def with_document(rows: DataFrame, text: ColumnOrName, data_type: str) -> DataFrame:
     """Parse UTF-8 JSON into ``document``, and say in ``well_typed`` whether every value fitted.
 
     ``document`` is null unless the text is exactly one complete JSON value. Inside it, a value that
-    does not fit its declared type is null.
+    does not fit its declared type is null. The type is a struct or an array of structs; take their fields by
+    name, since they get one more.
     """
     # On its own, from_json accepts the start of a cut text, ignores what follows a value, and takes an
-    # object for an array. As the only item of a list with a marker behind it, the text gets no such lenience.
+    # object for an array. As the first item of a list whose second is a marker, the text gets no such lenience.
+    marked_type, marker = _marked(DataType.fromDDL(data_type))
     valid_text = F.try_validate_utf8(as_column(text).cast("string"))
-    wrapped = F.concat(F.lit('{"items":['), valid_text, F.lit('],"reached_end":true}'))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, reached_end boolean, misfit string", _STRICT_JSON)
-    complete = F.col("_parsed.reached_end") & (F.array_size("_parsed.items") == 1)
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), valid_text, F.lit(f",{marker}]}}"))
+    wrapper_type = StructType().add(_SECRET, ArrayType(marked_type)).add("misfit", "string")
+    parsed, items = F.from_json(wrapped, wrapper_type, _STRICT_JSON), F.col("_parsed")[_SECRET]
+    last = F.get(F.get(items, 1), 0) if isinstance(marked_type, ArrayType) else F.get(items, 1)
+    complete = (F.array_size(items) == 2) & last[_SECRET]
     # Behind a generator, later filters read the result instead of each parsing the text again.
     return rows.withColumn("_parsed", F.explode(F.array(parsed))).select(
         *rows.columns,
-        F.when(complete, F.get("_parsed.items", 0)).alias("document"),
+        F.when(complete, F.get(items, 0)).alias("document"),
         F.col("_parsed.misfit").isNull().alias("well_typed"),
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.flags import first_that_holds
+from stridelake.functions.numbers import is_finite
 from stridelake.functions.times import from_epoch_micros, from_instant
 from stridelake.operators.documents import with_document
 from stridelake.schemas import ACTIVITIES, ACTIVITY_VALUES, CHANGE_LOG, Schema, ddl
@@ -20,8 +21,8 @@ IMAGE = {**ACTIVITIES, "start_date": "bigint", "end_date": "bigint"}
 POSITION = ("log_partition", "log_offset")
 ARRIVAL_ORDER = ("log_ts", "log_partition", "log_offset")
 
-# Start at the oldest message, and carry on when the broker has dropped some.
-KAFKA_OPTIONS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
+# Start at the oldest message, work a backlog off in bounded batches, and carry on when the broker has dropped some.
+KAFKA_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000000", "failOnDataLoss": "false"}
 
 
 def read_change_stream(spark: SparkSession, source_format: str, options: Mapping[str, str]) -> DataFrame:
@@ -52,13 +53,17 @@ def decode_changes(log: DataFrame, image: Schema = IMAGE) -> DataFrame:
     """
     payload = f"struct<op string, ts_ms bigint, before struct<id bigint>, after struct<{ddl(image)}>>"
     kinds = {"tombstone": F.col("msg_value").isNull(), "change": F.col("document.payload").isNotNull()}
+    after = F.col("document.payload.after")
+    for name in (name for name, data_type in image.items() if data_type == "double"):
+        # The parser turns a number that is too large for a double into infinity.
+        after = after.withField(name, F.when(is_finite(after[name]), after[name]))
     return with_document(log, "msg_value", f"struct<payload {payload}>").select(
         *log.columns,
         first_that_holds(kinds, "malformed").alias("kind"),
         "document.payload.op",
         "document.payload.ts_ms",
         F.col("document.payload.before.id").alias("before_id"),
-        "document.payload.after",
+        after.alias("after"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.flags import first_that_holds
+from stridelake.functions.numbers import is_finite
 from stridelake.functions.parsing import parse_timestamp
 from stridelake.functions.times import day_of
 from stridelake.operators.documents import with_document
@@ -66,7 +67,8 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
 
     ``reading`` is 'failed' unless the status is 200, 'unreadable' unless the body is a complete array of
     objects with fields of the right JSON types, and else 'empty' or 'read'. A date text that is no real
-    moment gives null and sets ``bad_date``; a null or absent date sets ``missing_date``.
+    moment gives null and sets ``bad_date``; a null or absent date sets ``missing_date``. A distance that is too
+    large for a double is null.
     """
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
     parsed = with_document(responses, F.when(answered, F.col("body")), _BODY)
@@ -85,7 +87,8 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
     typed = texts.withColumns({name: parse_timestamp(f"{name}_text") for name in ("start_date", "end_date")})
     dates_read = expect_type("start_date_text", "start_date") & expect_type("end_date_text", "end_date")
     dates_given = F.col("start_date_text").isNotNull() & F.col("end_date_text").isNotNull()
-    return typed.withColumn("comment", F.col("comment_text")).select(
+    distance = F.when(is_finite(F.col("distance")), F.col("distance"))
+    return typed.withColumns({"comment": F.col("comment_text"), "distance": distance}).select(
         *elements.drop("element").columns,
         *ACTIVITY_VALUES,
         (~dates_read).alias("bad_date"),
