@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from stridelake.catalogue import ready_made_queries
 from stridelake.plans.benefits import cycles, snapshot
+from stridelake.plans.benefits.first_start import run_first_start
 from stridelake.plans.changes.state import merge_changes
 from stridelake.plans.commute.distances import locate_office, update_distances
 from stridelake.plans.commute.queries import recorded_distances
@@ -23,6 +24,7 @@ from stridelake.plans.lake import activity_log, dashboards, database_copy
 from stridelake.policy import IDLE_SECONDS, ZONE, Policy
 from stridelake.schemas import OPERATIONAL_TABLES
 from stridelake.session import build_session
+from stridelake.sinks.objects import FORMATS, ObjectStore
 from stridelake.sinks.store import Store
 from stridelake.sources.change_log import read_change_stream
 from stridelake.sources.database import Database
@@ -31,13 +33,13 @@ from stridelake.sources.maps import PAUSE_SECONDS
 from stridelake.sources.services import Service
 from stridelake.sources.waiting import Loader
 from stridelake.sources.workbooks import read_workbook_folder
-from stridelake.streaming import lake, notifications, refresh, runner
+from stridelake.streaming import ingested, lake, notifications, refresh, runner
 
 logger = logging.getLogger(__name__)
 
 OptionGroup = Callable[[ArgumentParser], None]
 
-_NEED_NO_TABLES = {"import", "bootstrap", "lake", "application", "notify", "compact", "superseded"}
+_NEED_NO_TABLES = {"import", "bootstrap", "first-start", "lake", "application", "notify", "compact", "superseded"}
 
 
 class Run:
@@ -55,6 +57,18 @@ class Run:
             raise SystemExit(f"{store.root} holds no staff table; check --store, or run bootstrap or import first")
         return store
 
+    @property
+    def lake_store(self) -> Store:
+        """Where the lake and the benefits are kept."""
+        if getattr(self.options, "object_store", None):
+            return ObjectStore(self.spark, self.options.object_store, self.options.format)
+        return self.store
+
+    @property
+    def database(self) -> Database | None:
+        url = getattr(self.options, "jdbc_url", None)
+        return Database(url, dict(self.options.jdbc_option)) if url else None
+
     @property
     def data(self) -> Dataset:
         if self.options.data is None:
@@ -70,6 +84,9 @@ class Run:
         return self.options.as_of or datetime.now(ZoneInfo(ZONE)).replace(tzinfo=None)
 
     def loader(self, table: str) -> Loader:
+        """Where a stream looks things up: in the database if one is given, else in the store."""
+        if self.database:
+            return database_copy.database_loader(self.spark, self.database, table)
         return self.store.table(table).read_existing
 
     def distances(self) -> DataFrame:
@@ -79,9 +96,15 @@ class Run:
             return recorded_distances(self.data)
         if not all(live):
             raise SystemExit("--office, --geocoder and --router go together")
-        office, employees = locate_office(options.office, options.geocoder, self.store), self.store.read("employees")
+        office, employees = locate_office(options.office, options.geocoder, self.store), self.loader("employees")()
         return update_distances(employees, office, options.geocoder, options.router, self.store, options.pause_seconds)
 
+    def sheets(self) -> tuple[DataFrame, DataFrame]:
+        if self.options.workbooks is None:
+            return sheets.type_hr_sheet(self.data["hr_sheet"]), self.data["sport_sheet"]
+        files = read_workbook_folder(self.spark, self.options.workbooks)
+        return sheets.split_workbook_rows(sheets.scan_workbooks(files, self.store))
+
     def responses(self) -> DataFrame:
         if self.options.feed is None:
             return self.data.for_parsing("feed_responses")
@@ -98,7 +121,7 @@ class Run:
         return checkpoint, runner.UNTIL_DRAINED if self.options.until_drained else runner.CONTINUOUSLY
 
     def benefits_of(self, activities: DataFrame) -> DataFrame:
-        employees, means = self.store.read("employees"), self.store.read("movement_means")
+        employees, means = self.loader("employees")(), self.loader("movement_means")()
         return snapshot.compute_benefits(employees, means, activities, self.distances(), self.policy, self.as_of)
 
 
@@ -141,7 +164,7 @@ def _map_options(parser: ArgumentParser) -> None:
     parser.add_argument("--office", help="the address of the office; without it, recorded calls in --data are used")
     parser.add_argument("--geocoder", type=_service, metavar="MODULE:SERVICE")
     parser.add_argument("--router", type=_service, metavar="MODULE:SERVICE")
-    parser.add_argument("--pause-seconds", type=float, default=PAUSE_SECONDS, help="between a task's route requests")
+    parser.add_argument("--pause-seconds", type=float, default=PAUSE_SECONDS, help="between two route requests")
 
 
 def _feed_options(parser: ArgumentParser) -> None:
@@ -151,10 +174,34 @@ def _feed_options(parser: ArgumentParser) -> None:
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--source", choices=["kafka", "parquet"], help="default: the change log in --data")
     parser.add_argument("--source-option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
+    _checkpoint_options(parser)
+
+
+def _checkpoint_options(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", help="default: a folder in the store")
     parser.add_argument("--until-drained", action="store_true", help="stop when the waiting messages are handled")
 
 
+def _database_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", help="read the operational tables from this database")
+    parser.add_argument("--jdbc-option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
+
+
+def _object_store_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--object-store", help="keep the lake and the benefits here, without renaming any folder")
+    parser.add_argument("--format", choices=FORMATS, default="parquet", help="of the files on the object store")
+
+
+def _chat_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--sender", type=_service, required=True, metavar="MODULE:SERVICE")
+    parser.add_argument("--channel", default=notifications.CHANNEL)
+    parser.add_argument("--username")
+
+
+def _sheet_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--workbooks", help="read the xlsx files under <folder>/hr and <folder>/sport, not --data")
+
+
 def _option(*flags: str, **settings: object) -> OptionGroup:
     return lambda parser: parser.add_argument(*flags, **settings)
 
@@ -189,35 +236,34 @@ def _query(run: Run) -> None:
     "import",
     _store_options,
     _data_options,
-    _option("--jdbc-url", help="read from this database instead of --data"),
-    _option("--jdbc-option", type=_pair, action="append", default=[], metavar="NAME=VALUE"),
+    _database_options,
     _option("--slices", type=int, default=8, help="connections per table"),
 )
 def _import(run: Run) -> None:
     """Replace the store's operational tables by those of an export or a database."""
     for name in OPERATIONAL_TABLES:
-        if run.options.jdbc_url:
-            database = Database(run.options.jdbc_url, dict(run.options.jdbc_option))
-            run.store.table(name).replace(database_copy.import_table(run.spark, database, name, run.options.slices))
+        if run.database:
+            run.store.table(name).replace(database_copy.import_table(run.spark, run.database, name, run.options.slices))
         elif name in INPUT_TABLES:
             run.store.table(name).replace(run.data[name])
 
 
-@_command(
-    "bootstrap",
-    _store_options,
-    _data_options,
-    _option("--workbooks", help="read the xlsx files under <folder>/hr and <folder>/sport instead of --data"),
-    _policy_options,
-)
+@_command("bootstrap", _store_options, _data_options, _sheet_options, _policy_options)
 def _bootstrap(run: Run) -> None:
     """Create the tables, load the staff, and schedule a year of activities."""
-    if run.options.workbooks:
-        files = read_workbook_folder(run.spark, run.options.workbooks)
-        hr_sheet, sport_sheet = sheets.split_workbook_rows(sheets.scan_workbooks(files, run.store))
-    else:
-        hr_sheet, sport_sheet = sheets.type_hr_sheet(run.data["hr_sheet"]), run.data["sport_sheet"]
-    load.bootstrap(hr_sheet, sport_sheet, run.store, run.as_of.date(), run.policy)
+    load.bootstrap(*run.sheets(), run.store, run.as_of.date(), run.policy)
+
+
+@_command(
+    "first-start", _store_options, _data_options, _sheet_options, _map_options, _option("--database"), _policy_options
+)
+def _first_start(run: Run) -> None:
+    """Bootstrap the store, fill the lake, measure the commutes, and publish the first benefits."""
+    options = run.options
+    if not (options.office and options.geocoder and options.router):
+        raise SystemExit("first-start needs --office, --geocoder and --router")
+    maps = locate_office(options.office, options.geocoder, run.store), options.geocoder, options.router
+    run_first_start(*run.sheets(), *maps, run.store, run.policy, run.as_of, options.database, options.pause_seconds)
 
 
 @_command("update-hr", _store_options, _data_options, _map_options, _policy_options)
@@ -253,10 +299,10 @@ def _ingest(run: Run) -> None:
     ingest.ingest_activities(run.responses(), employees, sports, run.store, run.options.mode, run.policy)
 
 
-@_command("benefits", _store_options, _data_options, _map_options, _policy_options)
+@_command("benefits", _store_options, _object_store_options, _data_options, _map_options, _policy_options)
 def _benefits(run: Run) -> None:
     """Replace the benefits table."""
-    snapshot.benefits_table(run.store).replace(run.benefits_of(run.store.read("activities")))
+    snapshot.benefits_table(run.lake_store).replace(run.benefits_of(run.store.read("activities")))
 
 
 @_command("daily", _store_options, _data_options, _feed_options, _map_options, _policy_options)
@@ -272,16 +318,17 @@ def _merge_changes(run: Run) -> None:
     merge_changes(run.data.for_parsing("activity_changes"), run.store)
 
 
-@_command("lake", _store_options, _data_options, _stream_options)
+@_command("lake", _store_options, _object_store_options, _database_options, _data_options, _stream_options)
 def _lake(run: Run) -> None:
     """Append the change stream to the lake."""
-    query = lake.stream_to_lake(run.change_stream(), run.loader("sports"), run.store, *run.checkpoint_and_trigger())
-    query.awaitTermination()
+    log, sports = run.change_stream(), run.loader("sports")
+    lake.stream_to_lake(log, sports, run.lake_store, *run.checkpoint_and_trigger()).awaitTermination()
 
 
 @_command(
     "application",
     _store_options,
+    _database_options,
     _data_options,
     _stream_options,
     _option("--idle-seconds", type=float, default=IDLE_SECONDS),
@@ -301,15 +348,7 @@ def _application(run: Run) -> None:
     )
 
 
-@_command(
-    "notify",
-    _store_options,
-    _data_options,
-    _stream_options,
-    _option("--sender", type=_service, required=True, metavar="MODULE:SERVICE"),
-    _option("--channel", default=notifications.CHANNEL),
-    _option("--username"),
-)
+@_command("notify", _store_options, _database_options, _data_options, _stream_options, _chat_options)
 def _notify(run: Run) -> None:
     """Post a congratulation for every activity in the change stream."""
     notifications.notify(
@@ -324,25 +363,33 @@ def _notify(run: Run) -> None:
     ).awaitTermination()
 
 
+@_command("follow", _store_options, _database_options, _checkpoint_options, _chat_options)
+def _follow(run: Run) -> None:
+    """Append every ingested activity to the lake, and post a congratulation for it."""
+    inputs = run.loader("employees"), run.loader("sports"), run.options.sender, run.store
+    query = ingested.follow_ingested(*inputs, *run.checkpoint_and_trigger(), run.options.channel, run.options.username)
+    query.awaitTermination()
+
+
 @_command("compact", _store_options)
 def _compact(run: Run) -> None:
-    """Rewrite the lake's activity log by month."""
+    """Fold the lake's small appends, and bring its copy by month up to date."""
     activity_log.compact(run.store)
 
 
-@_command("publish", _store_options, _option("--database", required=True))
+@_command("publish", _store_options, _object_store_options, _option("--database", required=True))
 def _publish(run: Run) -> None:
     """Name the lake's activity log and the benefits in the SQL catalog."""
     if run.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         logger.warning("this session's catalog ends with the process; configure a shared metastore to keep the names")
-    dashboards.publish_lake(run.store, run.options.database)
+    dashboards.publish_lake(run.lake_store, run.options.database)
 
 
 @_command("superseded", _store_options)
 def _superseded(run: Run) -> None:
     """List the folders of replaced table versions, which no job reads any more."""
     for name in run.store.table_names():
-        for folder in run.store.table(name).superseded():
+        for folder in run.store.open(name).superseded():
             print(folder)
 
 

@@ -1,8 +1,11 @@
 """Folders on whichever file system Spark is configured for."""
 
+import re
 import uuid
+from contextlib import closing
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -46,8 +49,30 @@ class Folder:
         """The sorted names of the entries that start with ``prefix``; none if the folder is missing."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in found if name.startswith(prefix))
+        return [name for name in self._tails(self._files.listStatus(self._path), 1) if name.startswith(prefix)]
+
+    def matching(self, *patterns: str) -> list[str]:
+        """The sorted paths below this folder that match any of some glob patterns, all of one depth."""
+        if not patterns:
+            return []
+        root = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", self._text)
+        glob = Folder(self._spark, f"{root}/{{{','.join(patterns)}}}")
+        return self._tails(self._files.globStatus(glob._path), patterns[0].count("/") + 1)
+
+    def _tails(self, statuses: JavaObject | None, depth: int) -> list[str]:
+        """The last ``depth`` parts of the paths in a listing, which leaves the JVM as one string."""
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
+        return sorted({"/".join(path.split("/")[-depth:]) for path in joined.split("\0") if path})
+
+    def read_text(self) -> str:
+        """The content of the small file at this location."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._files.create(self._path)) as stream:
+            stream.write(text.encode())
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a place that must still be free."""

@@ -53,11 +53,6 @@ def from_epoch_micros(micros: ColumnOrName, zone: str | None = None) -> Column:
     return moment if zone is None else F.convert_timezone(F.lit("UTC"), F.lit(zone), moment)
 
 
-def to_instant(utc_moment: ColumnOrName) -> Column:
-    """A UTC wall clock as the zoned timestamp that watermarks require."""
-    return F.timestamp_micros(epoch_micros(utc_moment))
-
-
 def from_instant(instant: ColumnOrName) -> Column:
     return from_epoch_micros(F.unix_micros(instant))
 

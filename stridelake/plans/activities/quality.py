@@ -31,13 +31,10 @@ def deduplicate(activities: DataFrame, store: Store) -> DataFrame:
         .agg(F.min("id").alias("replaced_by"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    # One write takes both kinds of row, in separate folders, so the wide rows are joined only once.
-    fate = F.when(F.col("id") != F.col("replaced_by"), "removed").otherwise("kept")
-    marked = activities.join(repeated, NATURAL_KEY, "left").fillna({"copies": 1}).withColumn("fate", fate)
-    written = store.table("deduplicated_activities").replace(marked, partition_by=["fate"])
-    removed = written.where(F.col("fate") == "removed").select(*ACTIVITIES, "replaced_by")
-    store.table("removed_activities").append_missing(removed, ["id"])
-    return written.where(F.col("fate") == "kept").select(*ACTIVITIES, "copies")
+    marked = materialize(activities.join(repeated, NATURAL_KEY, "left").fillna({"copies": 1}))
+    is_kept = F.coalesce(F.col("id") == F.col("replaced_by"), F.lit(True))
+    store.table("removed_activities").append_missing(marked.where(~is_kept).select(*ACTIVITIES, "replaced_by"), ["id"])
+    return store.table("deduplicated_activities").replace(marked.where(is_kept).select(*ACTIVITIES, "copies"))
 
 
 def overlap_blocks(activities: DataFrame) -> DataFrame:

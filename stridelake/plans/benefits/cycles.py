@@ -1,5 +1,6 @@
 """Jobs that take in new data and then republish the benefits."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,17 @@ from stridelake.plans.benefits.snapshot import (
     compute_benefits,
     in_trailing_year,
 )
-from stridelake.plans.feed.ingest import ingest_activities
+from stridelake.plans.feed.ingest import FEED_LOADS, ingest_activities
 from stridelake.plans.hr.upsert import upsert_employees
 from stridelake.policy import Policy
+from stridelake.sinks.base import LOAD
 from stridelake.sinks.store import Store
-from stridelake.sinks.tables import LOAD
+
+
+def _digest(rows: DataFrame) -> str:
+    """A name for the content of a table, whatever the order of its rows."""
+    total = rows.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
 
 
 def run_daily_cycle(
@@ -32,15 +39,15 @@ def run_daily_cycle(
 ) -> DataFrame:
     """Append the day's feed to the stored activities, then replace the benefits table.
 
-    Returns the new benefits with each employee's ``new_activities`` and ``previous_extra_days``. The
-    load is named after ``as_of``, so a rerun appends nothing and still reports the same figures.
+    Returns the new benefits with each employee's ``new_activities`` and ``previous_extra_days``. Those
+    rows count as new that any run on these very responses has stored, so a rerun reports the same figures.
     """
-    load = f"feed-{as_of:%Y%m%dT%H%M%S}"
-    ingest_activities(responses, employees, sports, store, policy=policy, load=load)
+    feed = _digest(responses)
+    ingest_activities(responses, employees, sports, store, policy=policy, load=f"{feed}-{uuid.uuid4().hex}")
     activities = store.table("activities").read_with_loads()
     benefits = benefits_table(store).replace(compute_benefits(employees, means, activities, distances, policy, as_of))
 
-    is_new = F.col(LOAD) == load
+    is_new = F.col(LOAD).startswith(f"{FEED_LOADS}{feed}-")
     counts = (
         activities.where(is_new)
         .union(in_trailing_year(activities.where(~is_new), as_of))

@@ -15,8 +15,8 @@ from stridelake.functions.times import add_years, day_of, midnight, wall_clock
 from stridelake.operators.picking import top_per_key
 from stridelake.plans.benefits.snapshot import count_trailing_year, in_trailing_year, with_activity_count
 from stridelake.policy import Policy
+from stridelake.sinks.ranged import Layout
 from stridelake.sinks.store import Store
-from stridelake.sinks.upserts import PartitionedTable
 
 _HISTORY = {"id_employee": "bigint", "as_of": "date", "activity_count": "bigint", "extra_days": "bigint"}
 
@@ -52,8 +52,8 @@ def backfill_history(
     employees: DataFrame, activities: DataFrame, policy: Policy, days: Sequence[date], store: Store
 ) -> DataFrame:
     """Write the history of ``days``, replacing those days only, and return the whole stored history."""
-    table = PartitionedTable(store.spark, store.path("extra_days_history"), _HISTORY, "as_of")
-    table.replace_partitions(history(employees, activities, policy, days))
+    table = store.ranged("extra_days_history", Layout(_HISTORY, "as_of", column="as_of"))
+    table.replace_ranges(history(employees, activities, policy, days), map(str, days))
     return table.read()
 
 

@@ -4,17 +4,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.plans.benefits import costs, cycles, leave, snapshot
+from stridelake.plans.benefits import costs, cycles, first_start, leave, snapshot
 from stridelake.plans.commute.queries import recorded_distances
+from stridelake.plans.hr.sheets import type_hr_sheet
 from stridelake.plans.hr.upsert import MERGED_LABEL_TABLES
-from stridelake.policy import DEFAULT_POLICY
-from stridelake.sources.dataset import AS_OF, Dataset
+from stridelake.plans.lake.dashboards import BENEFITS_WITH_PRACTICE
+from stridelake.policy import DEFAULT_POLICY, Policy
+from stridelake.sources import maps
+from stridelake.sources.dataset import AS_OF, OFFICE, Dataset
 
 
-def current_benefits(data: Dataset) -> DataFrame:
+def current_benefits(data: Dataset, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The rows of the benefits table, without storing them."""
     return snapshot.compute_benefits(
-        data["employees"], data["movement_means"], data["activities"], recorded_distances(data), DEFAULT_POLICY, AS_OF
+        data["employees"], data["movement_means"], data["activities"], recorded_distances(data), policy, AS_OF
     )
 
 
@@ -32,6 +35,23 @@ def benefits_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.benefits_table(data.working_store()).replace(current_benefits(data))
 
 
+def bootstrap_to_benefits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from the two sheets alone, and return the first published benefits with each employee's lake rows."""
+    data = Dataset(spark, data_dir)
+    names = first_start.run_first_start(
+        type_hr_sheet(data["hr_sheet"]),
+        data["sport_sheet"],
+        OFFICE,
+        maps.recorded_geocoder(data["geocode_replies"]),
+        maps.recorded_router(data["route_replies"]),
+        data.working_store(),
+        DEFAULT_POLICY,
+        AS_OF,
+        pause_seconds=0,
+    )
+    return spark.sql(BENEFITS_WITH_PRACTICE, names)
+
+
 def feed_to_benefits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed, republish the benefits, and show who gained extra days by it."""
     data = Dataset(spark, data_dir)

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import floor_quotient, total
-from stridelake.functions.times import MICROS_PER_SECOND, day_of, epoch_micros, from_epoch_micros, month_of
-from stridelake.operators.intervals import idle_points
-from stridelake.operators.ordering import over_groups, total_before
+from stridelake.functions.times import day_of, epoch_micros, month_of
 from stridelake.operators.picking import first_per_key
 from stridelake.sources.change_log import ARRIVAL_ORDER, typed_changes
 
@@ -92,28 +90,3 @@ def arrival_delays(log: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay_days"),
         )
     )
-
-
-def refresh_timeline(log: DataFrame, idle_seconds: int, trigger_seconds: int) -> DataFrame:
-    """When the idle timer fires for this log, and which micro-batches each refresh covers.
-
-    A stream that is triggered every ``trigger_seconds`` picks a message up at the first multiple of that
-    interval after its arrival, and numbers its non-empty batches from 0. The timer fires
-    ``idle_seconds`` after a batch that no other follows in that time.
-    """
-    interval = trigger_seconds * MICROS_PER_SECOND
-    batches = (
-        log.groupBy(floor_quotient(epoch_micros("log_ts"), interval).alias("tick"))
-        .count()
-        .withColumn("triggered_at", from_epoch_micros((F.col("tick") + 1) * interval))
-    )
-    spells = idle_points(batches, "triggered_at", idle_seconds, totals=["count"])
-    numbered = over_groups(spells, [], ["idle_at"], refreshes=total_before(F.lit(1)), batches=total_before("events"))
-    return numbered.select(
-        (F.col("refreshes") + 1).alias("refresh_no"),
-        F.col("idle_at").alias("fired_at"),
-        F.col("batches").alias("first_batch"),
-        (F.col("batches") + F.col("events") - 1).alias("last_batch"),
-        F.col("count").alias("messages"),
-        F.col("burst_start").alias("stale_since"),
-    )

@@ -15,16 +15,16 @@ from stridelake.operators.picking import last_per_key
 from stridelake.operators.quality import constraint_violations
 from stridelake.schemas import ACTIVITIES, ACTIVITY_VALUES, CHANGE_LOG
 from stridelake.scratch import materialize
+from stridelake.sinks.ranged import Layout, RangedTable, id_range
 from stridelake.sinks.store import CONSTRAINTS, Store
-from stridelake.sinks.tables import Table
 from stridelake.sources.change_log import POSITION, typed_changes
 
 CHANGE_ORDER = ("ts_ms", "log_offset", "log_partition")
 
 
-def dead_letter_table(store: Store) -> Table:
+def dead_letter_table(store: Store) -> RangedTable:
     """The malformed messages, as they came."""
-    return store.table("malformed_changes", CHANGE_LOG)
+    return store.ranged("malformed_changes", Layout(CHANGE_LOG, id_range("log_offset")))
 
 
 def set_malformed_aside(log: DataFrame, store: Store) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.policy import Office
+from stridelake.sinks.ranged import Layout, RangedTable
 from stridelake.sinks.store import Store
-from stridelake.sinks.upserts import KeyedTable
 from stridelake.sources.maps import PAUSE_SECONDS, UNSETTLED, geocode, measure_routes
 from stridelake.sources.services import Service
 
@@ -15,13 +15,13 @@ _LOOKUPS = {"address": "string", "outcome": "string", "lat": "double", "lng": "d
 _ROUTES = {"lat": "double", "lng": "double", "outcome": "string", "km": "double", "error": "string"}
 
 
-def stored_lookups(store: Store) -> KeyedTable:
-    return KeyedTable(store.spark, store.path("address_lookups"), _LOOKUPS, ["address"])
+def stored_lookups(store: Store) -> RangedTable:
+    return store.ranged("address_lookups", Layout(_LOOKUPS, keys=["address"]))
 
 
-def stored_routes(store: Store, office: Office) -> KeyedTable:
+def stored_routes(store: Store, office: Office) -> RangedTable:
     """The routes from one office. A move of the office starts a new table."""
-    return KeyedTable(store.spark, store.path(f"routes_from_{office.lat}_{office.lng}"), _ROUTES, POINT)
+    return store.ranged(f"routes_from_{office.lat}_{office.lng}", Layout(_ROUTES, keys=POINT))
 
 
 def residents_by_address(employees: DataFrame, office_address: str) -> DataFrame:
@@ -34,7 +34,7 @@ def residents_by_address(employees: DataFrame, office_address: str) -> DataFrame
 def update_lookups(addresses: DataFrame, service: Service, store: Store) -> DataFrame:
     """Look up the addresses that have no final answer in the store yet, and return all stored lookups."""
     table = stored_lookups(store)
-    table.upsert(geocode(addresses.join(_settled(table), "address", "left_anti"), service))
+    table.append(geocode(addresses.join(_settled(table), "address", "left_anti"), service))
     return table.read()
 
 
@@ -44,7 +44,7 @@ def update_routes(
     """Measure the points that have no final answer in the store yet, and return all stored routes."""
     table = stored_routes(store, office)
     pending = points.join(_settled(table), POINT, "left_anti")
-    table.upsert(measure_routes(pending, office, service, pause_seconds=pause_seconds))
+    table.append(measure_routes(pending, office, service, pause_seconds=pause_seconds))
     return table.read()
 
 
@@ -89,5 +89,5 @@ def _one_address(spark: SparkSession, address: str) -> DataFrame:
     return spark.sql("SELECT :address AS address", {"address": address})
 
 
-def _settled(table: KeyedTable) -> DataFrame:
+def _settled(table: RangedTable) -> DataFrame:
     return table.read().where(~F.col("outcome").isin(*UNSETTLED))

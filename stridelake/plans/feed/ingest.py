@@ -11,9 +11,13 @@ from stridelake.plans.feed.novelty import FEED_ORDER, Mode, only_new_activities
 from stridelake.plans.feed.validation import valid_elements
 from stridelake.policy import DEFAULT_POLICY, Policy
 from stridelake.schemas import ACTIVITIES
+from stridelake.sinks.base import load_name
 from stridelake.sinks.store import Store
 from stridelake.sources.services import Service
 
+# The names of the feed's appends start with this, which lets a stream follow them and no others.
+FEED_LOADS = "feed-"
+
 
 def ingest_activities(
     responses: DataFrame,
@@ -30,13 +34,14 @@ def ingest_activities(
     rows with the ``request_id`` and ``pos`` that they came from.
 
     The append is the last step and is atomic, and what it adds is known afterwards, so the job can be
-    repeated after a stop at any point. Repeated under the same ``load`` name, it returns the same rows.
+    repeated after a stop at any point. A ``load`` name must stand for exactly these responses, as that of a
+    micro-batch does; repeated under it, the job returns the same rows.
     """
     activities = store.table("activities")
     existing = activities.read()
-    elements = valid_elements(responses, employees, sports, store, policy, load)
+    elements = valid_elements(responses, employees, sports, store, policy)
     new = assign_ids(only_new_activities(elements, existing, mode), FEED_ORDER, existing)
-    return activities.append(new.select(*ACTIVITIES, *FEED_ORDER), load)
+    return activities.append(new.select(*ACTIVITIES, *FEED_ORDER), FEED_LOADS + load_name(load))
 
 
 def fetch_and_ingest(

@@ -12,8 +12,8 @@ from stridelake.operators.quality import expect_in_set, validate_groups
 from stridelake.policy import Policy
 from stridelake.schemas import ACTIVITY_VALUES, FEED_RESPONSES
 from stridelake.scratch import materialize
+from stridelake.sinks.ranged import Layout, RangedTable
 from stridelake.sinks.store import Store
-from stridelake.sinks.tables import Table
 from stridelake.sources.feed import unpack_responses
 
 RESPONSE_FAULTS = ("failed", "unreadable", "empty")
@@ -23,9 +23,10 @@ ELEMENT_FAULTS = ("sport_out_of_range", "bad_dates", "missing_dates", "unknown_e
 _RESPONSE_KEY = ("request_id", "fetched_at")
 
 
-def quarantine_table(store: Store) -> Table:
+def quarantine_table(store: Store) -> RangedTable:
     """The invalid responses as they came, with their ``failed_rules``."""
-    return store.table("quarantined_responses", {**FEED_RESPONSES, "failed_rules": "array<string>"})
+    columns = {**FEED_RESPONSES, "failed_rules": "array<string>"}
+    return store.ranged("quarantined_responses", Layout(columns, "date(fetched_at)"))
 
 
 def readable_elements(responses: DataFrame, store: Store) -> DataFrame:
@@ -81,14 +82,10 @@ def sort_responses(
 
 
 def valid_elements(
-    responses: DataFrame, employees: DataFrame, sports: DataFrame, store: Store, policy: Policy, load: str | None = None
+    responses: DataFrame, employees: DataFrame, sports: DataFrame, store: Store, policy: Policy
 ) -> DataFrame:
     """Quarantine the invalid responses, once, and return the elements of the valid ones."""
     flagged = materialize(flag_faults(responses, employees, sports, policy))
     elements, refused = validate_groups(flagged, "request_id", RESPONSE_FAULTS + ELEMENT_FAULTS)
-    invalid = responses.join(refused, "request_id")
-    if load is None:
-        quarantine_table(store).append_missing(invalid, _RESPONSE_KEY)
-    else:
-        quarantine_table(store).append(invalid, load)
+    quarantine_table(store).append_missing(responses.join(refused, "request_id"), _RESPONSE_KEY)
     return materialize(elements)

@@ -1,7 +1,5 @@
 """Removing the people who have left the company."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,44 +8,54 @@ from stridelake.plans.lake.activity_log import LAKE_TABLE
 from stridelake.schemas import LAKE_ACTIVITIES
 from stridelake.scratch import materialize
 from stridelake.session import run_together
+from stridelake.sinks.base import StoredTable
 from stridelake.sinks.store import Store
-from stridelake.sinks.tables import Table
-
-logger = logging.getLogger(__name__)
 
-_RECEIPTS = {"id_employee": "bigint", "activities_removed": "bigint", "lake_rows_removed": "bigint"}
+_RECEIPT_TABLE = "erasure_receipts"
+_RECEIPTS = {
+    "id_employee": "bigint",
+    "activities_removed": "bigint",
+    "lake_rows_removed": "bigint",
+    "folders_to_expire": "array<string>",
+}
 
 
 def erase_leavers(hr_sheet: DataFrame, store: Store) -> DataFrame:
-    """Remove every stored employee whom the export does not mention, with their activities and lake rows.
+    """Remove every stored employee whom the export does not mention from each table that has an ``id_employee``.
 
     Returns one receipt per leaver, with the ``rows_left`` that a final search found. Receipts are stored
     before anything is removed, and the staff table is rewritten last, so that a run after a stop finds
     the same leavers and keeps their counts.
 
-    The versions that the rewrites supersede still hold the rows until the storage expires them; their
-    folders are logged. Derived tables are not touched: the benefits lose a leaver at their next refresh.
+    No job deletes files, so superseded versions hold the rows until the storage expires them. The stored
+    receipts name these in ``folders_to_expire``.
     """
     store.table(LAKE_TABLE, LAKE_ACTIVITIES).create()
-    employees, activities, lake = (store.table(name) for name in ("employees", "activities", LAKE_TABLE))
-    receipts = store.table("erasure_receipts", _RECEIPTS)
+    receipts, tables = store.table(_RECEIPT_TABLE, _RECEIPTS), _tables_about_people(store)
     listed = hr_sheet.select("id_employee").distinct()
-    leavers = employees.read().select("id_employee").join(listed, "id_employee", "left_anti")
-
-    counted = _with_row_count(leavers, activities.read(), "activities_removed")
-    receipts.append_missing(_with_row_count(counted, lake.read(), "lake_rows_removed"), ["id_employee"])
-    issued = materialize(receipts.read().join(leavers, "id_employee", "left_semi"))
-
-    def erase_from(table: Table) -> DataFrame:
-        rows = table.read()
-        kept = table.replace(rows.join(issued, "id_employee", "left_anti").select(rows.columns))
-        logger.warning("erased rows stay in %s until these folders expire", ", ".join(table.superseded()))
-        return kept.select("id_employee")
-
-    if issued.isEmpty():
-        return issued.withColumn("rows_left", F.lit(0).cast("bigint"))
-    remaining = union_in_order(*run_together(store.spark, erase_from, [activities, lake]), erase_from(employees))
-    return _with_row_count(issued, remaining, "rows_left")
+    leavers = materialize(store.read("employees").select("id_employee").join(listed, "id_employee", "left_anti"))
+
+    def mentions() -> DataFrame:
+        owners = union_in_order(*(table.read().select("id_employee") for table in tables.values()))
+        return owners.join(leavers, "id_employee", "left_semi")
+
+    concerned = [list(tables)[number] for (number,) in sorted(mentions().select("part_no").distinct().collect())]
+    folders = [folder for table in tables.values() for folder in table.superseded()]
+    folders += [f"{store.path(name)}/{folder}" for name in concerned for folder in tables[name].current_folders()]
+    counted = _with_row_count(leavers, store.read("activities"), "activities_removed")
+    counted = _with_row_count(counted, store.read(LAKE_TABLE), "lake_rows_removed")
+    to_expire = F.array_remove(F.split(F.lit("\n".join(folders)), "\n"), "")
+    receipts.append_missing(counted.withColumn("folders_to_expire", to_expire), ["id_employee"])
+
+    for names in (set(concerned) - {"employees"}, set(concerned) & {"employees"}):
+        run_together(store.spark, lambda name: tables[name].remove(leavers), names)
+    issued = receipts.read().drop("folders_to_expire").join(leavers, "id_employee", "left_semi")
+    return _with_row_count(issued, mentions(), "rows_left")
+
+
+def _tables_about_people(store: Store) -> dict[str, StoredTable]:
+    tables = {name: store.open(name) for name in store.table_names() if name != _RECEIPT_TABLE}
+    return {name: table for name, table in tables.items() if table.exists() and "id_employee" in table.read().columns}
 
 
 def _with_row_count(people: DataFrame, table: DataFrame, name: str) -> DataFrame:

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from stridelake.operators.dimensions import distinct_labels, encode_dimension, new_labels
 from stridelake.schemas import LABEL_TABLES, NO_SPORT
 from stridelake.scratch import materialize
-from stridelake.session import run_together
-from stridelake.sinks.store import Store, append_rows
+from stridelake.sinks.store import Store, append_labels
 
 # For each label table, the sheet column that holds its labels and the employee column that holds its ids.
 LABEL_COLUMNS = {
@@ -46,7 +45,7 @@ def extend_label_tables(
     stacked = (store.read(table).select(F.lit(table).alias("dimension"), "id", "name") for table in tables)
     stored = reduce(DataFrame.union, stacked)
     added = materialize(new_labels(sheet_labels(hr_sheet, sport_sheet, tables), stored))
-    run_together(store.spark, lambda table: append_rows(store, table, added.where(F.col("dimension") == table)), tables)
+    append_labels(store, tables, added, stored)
     return stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 
 

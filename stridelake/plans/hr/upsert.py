@@ -30,9 +30,10 @@ def upsert_employees(hr_sheet: DataFrame, sport_sheet: DataFrame, store: Store)
     winners = last_per_key(rows.where(F.array_size("reasons") == 0).select(*HR_SHEET), ["id_employee"], ["row_no"])
     encoded = encode_labels(winners, store, ["business_units", "movement_means"])
     exported = attach_declared_sport(encoded, declared_sports(sport_sheet, store))
-    merged = materialize(merge_employees(store.read("employees"), exported))
+    employees = store.table("employees")
+    merged = materialize(merge_employees(employees.read(), exported))
     if not merged.where(F.col("action").isin("inserted", "updated")).isEmpty():
-        store.table("employees").replace(merged.drop("action"))
+        employees.replace(merged.drop("action"))
     return merged
 
 

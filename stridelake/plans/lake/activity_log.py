@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.times import day_of, from_epoch_micros
+from stridelake.functions.times import day_of, epoch_micros, from_epoch_micros
 from stridelake.operators.lookups import with_label
 from stridelake.schemas import Schema
+from stridelake.sinks.base import FOLDED_LOAD
+from stridelake.sinks.ranged import Layout, RangedTable
 from stridelake.sinks.store import Store
-from stridelake.sinks.tables import Table
 from stridelake.sources.change_log import IMAGE, after_image, decode_changes, keep_live_changes
 
 LAKE_TABLE = "lake_activities"
 
 
+def as_images(activities: DataFrame) -> DataFrame:
+    """Stored activities in the form that the change log gives them: with dates in epoch microseconds."""
+    return activities.withColumns({name: epoch_micros(name) for name in ("start_date", "end_date")})
+
+
 def enrich_activities(images: DataFrame, sports: DataFrame) -> DataFrame:
     """Swap ``id_sport`` for the sport's ``name``, which is null if the sport is unknown."""
     columns = ["name" if column == "id_sport" else column for column in images.columns]
@@ -43,18 +49,24 @@ def append_changes(
     store.table(LAKE_TABLE).append(lake_rows(log, sports, extra_fields, drop_empty), load)
 
 
-def monthly_table(store: Store) -> Table:
-    return store.table("lake_activities_by_month")
+def monthly_table(store: Store) -> RangedTable:
+    """The lake's rows without empty or repeated ones, split by ``start_month``, as of the last :func:`compact`."""
+    columns = {**dict(store.read(LAKE_TABLE).dtypes), "start_month": "string"}
+    return store.ranged("lake_activities_by_month", Layout(columns, "start_month", column="start_month"))
 
 
 def compact(store: Store) -> DataFrame:
-    """Rewrite the lake's small appends as a table split by ``start_month``, without empty or repeated rows.
+    """Merge what the lake has gained into :func:`monthly_table`, fold its small appends, and return the former.
 
-    The result is a table of its own, so the stream can go on appending to the log meanwhile. Rebalancing
-    gives a small month one file, and a large month as many as it needs.
+    Only the months that have new rows are rewritten. The lake keeps all its rows, repeats too, in fewer files, and
+    the stream can go on appending to it meanwhile. The fold comes last, so that a run after a stop misses nothing.
     """
-    month = F.substring(day_of(from_epoch_micros("start_date")).cast("string"), 1, len("yyyy-MM"))
-    appended = store.read(LAKE_TABLE)
-    has_value = F.greatest(*(F.col(column).isNotNull() for column in appended.columns))
-    rows = appended.where(has_value).distinct().withColumn("start_month", month)
-    return monthly_table(store).replace(rows.hint("rebalance", "start_month"), partition_by=["start_month"])
+    lake, monthly = store.table(LAKE_TABLE), monthly_table(store)
+    if gained := [load for load in lake.loads() if load != FOLDED_LOAD]:
+        month = F.substring(day_of(from_epoch_micros("start_date")).cast("string"), 1, len("yyyy-MM"))
+        appended = lake.read_loads(gained)
+        has_value = F.greatest(*(F.col(column).isNotNull() for column in appended.columns))
+        new = appended.where(has_value).withColumn("start_month", month)
+        monthly.replace_ranges(monthly.read_near(new).unionByName(new, allowMissingColumns=True).distinct())
+        lake.fold(gained)
+    return monthly.read()

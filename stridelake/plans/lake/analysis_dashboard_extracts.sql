@@ -18,7 +18,11 @@ practised AS (
            count(*)::DOUBLE AS logged_activities,
            coalesce(sum(distance / 1000) FILTER (distance > 0 AND isfinite(distance)), 0) AS km,
            coalesce(sum((end_date - start_date) / 3600e6) FILTER (end_date > start_date), 0) AS hours
-    FROM (SELECT *, strftime(make_timestamp(start_date), '%Y-%m-01') AS month FROM {{changes_to_lake}})
+    FROM (SELECT *, strftime(make_timestamp(start_date), '%Y-%m-01') AS month
+          FROM {{changes_to_lake}}
+          QUALIFY row_number() OVER (
+              PARTITION BY id ORDER BY start_date DESC, end_date DESC, distance DESC, name DESC
+          ) = 1)
     WHERE id IS NOT NULL
     GROUP BY GROUPING SETS ((), (name), (month))
     HAVING count(*) > 0

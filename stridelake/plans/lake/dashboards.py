@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import if_positive, total
 from stridelake.functions.times import MICROS_PER_HOUR, from_epoch_micros, month_of
+from stridelake.operators.picking import last_per_key
 from stridelake.plans.benefits.snapshot import BENEFITS_TABLE
 from stridelake.plans.lake.activity_log import LAKE_TABLE
 from stridelake.sinks.store import Store, publish_tables
@@ -21,6 +22,22 @@ SPORTS_BY_COMMUTE_MODE = """
     GROUP BY b.movement_means, a.name
 """
 
+BENEFITS_WITH_PRACTICE = """
+    SELECT b.*, coalesce(a.lake_rows, 0) AS lake_rows, a.sport
+    FROM IDENTIFIER(:benefits) b
+    LEFT JOIN (SELECT id_employee, count(*) AS lake_rows, min(name) AS sport FROM IDENTIFIER(:lake) GROUP BY 1) a
+           ON a.id_employee = b.id_employee
+"""
+
+ROWS_BY_EMPLOYEE = """
+    SELECT id_employee, count_if(in_lake) AS lake_rows, count_if(NOT in_lake) AS benefits_rows,
+           max(start_date) AS last_start, max(bonus) AS bonus, max(extra_days) AS extra_days
+    FROM (SELECT id_employee, true AS in_lake, start_date, NULL AS bonus, NULL AS extra_days FROM IDENTIFIER(:lake)
+          UNION ALL
+          SELECT id_employee, false, NULL, bonus, extra_days FROM IDENTIFIER(:benefits))
+    GROUP BY id_employee
+"""
+
 
 def publish_lake(store: Store, database: str | None = None) -> dict[str, str]:
     """Name the activity log and the benefits in SQL; returns the names under 'lake' and 'benefits'."""
@@ -36,8 +53,8 @@ def extracts(lake: DataFrame, benefits: DataFrame) -> DataFrame:
     """The figures of the scheme's dashboards, as rows ``(chart, category, measure, value)``.
 
     The charts 'benefits' and 'benefits_by_commute_mode' show who gets what, and at what cost. The charts
-    'activities', 'activities_by_sport' and 'activities_by_month' show practice as the lake logged it, so an
-    edited activity counts once per message.
+    'activities', 'activities_by_sport' and 'activities_by_month' count every logged activity once. The lake does
+    not say which version of an edited one is the latest, so that which starts and ends last stands for it.
     """
     granted = {
         "employees": F.lit(1),
@@ -52,7 +69,8 @@ def extracts(lake: DataFrame, benefits: DataFrame) -> DataFrame:
         "km": if_positive("distance") / 1000,
         "hours": if_positive(F.try_subtract("end_date", "start_date")) / MICROS_PER_HOUR,
     }
-    logged = lake.where(F.col("id").isNotNull()).withColumns(
+    versions = ["start_date", "end_date", "distance", "name"]
+    logged = last_per_key(lake.where(F.col("id").isNotNull()).select("id", *versions), ["id"], versions).withColumns(
         {"sport": F.col("name"), "month": month_of(from_epoch_micros("start_date")).cast("string")}
     )
     staff = benefits.withColumnRenamed("movement_means", "commute_mode")

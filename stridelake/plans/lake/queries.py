@@ -1,5 +1,6 @@
 """The lake jobs on a folder of exported tables."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from stridelake.functions.times import midnight
 from stridelake.plans.benefits.queries import current_benefits
 from stridelake.plans.benefits.snapshot import benefits_table
 from stridelake.plans.lake import activity_log, dashboards, database_copy
+from stridelake.policy import DEFAULT_POLICY
+from stridelake.scratch import scratch_path
+from stridelake.sinks.objects import ObjectStore
 from stridelake.sources.change_log import ARRIVAL_ORDER
 from stridelake.sources.database import embedded_database
 from stridelake.sources.dataset import Dataset
@@ -58,6 +62,18 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_log.compact(store)
 
 
+def object_store_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the lake and a replaced benefits table as ORC without renaming a folder, and count their rows by name."""
+    data = Dataset(spark, data_dir)
+    store = ObjectStore(spark, scratch_path(spark, "bucket"), "orc")
+    log = data.replay("activity_changes", ARRIVAL_ORDER, batches=3)
+    stream_to_lake(log, lambda: data["sports"], store, scratch_path(spark, "stream"), UNTIL_DRAINED).awaitTermination()
+    benefits_table(store).replace(current_benefits(data, replace(DEFAULT_POLICY, income_percent=3)))
+    names = dashboards.publish_lake(store)
+    benefits_table(store).replace(current_benefits(data))
+    return spark.sql(dashboards.ROWS_BY_EMPLOYEE, names)
+
+
 def database_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put activities and sports into an embedded database, and copy them back over several connections."""
     data = Dataset(spark, data_dir)

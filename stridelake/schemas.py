@@ -60,6 +60,8 @@ BENEFITS = {
     "extra_days": "bigint",
 }
 
+CHANGE_BATCHES = {"batch_id": "bigint", "processed_at": "timestamp_ntz"}
+
 CHANGE_LOG = {
     "log_partition": "bigint",
     "log_offset": "bigint",

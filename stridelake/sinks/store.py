@@ -2,13 +2,16 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.folders import Folder
+from stridelake.functions.flags import names_that_hold
 from stridelake.operators.quality import Constraints, constraint_violations
 from stridelake.schemas import LABEL_TABLES, OPERATIONAL_TABLES, Schema
 from stridelake.session import run_together
+from stridelake.sinks.base import StoredTable
+from stridelake.sinks.ranged import Layout, RangedTable
 from stridelake.sinks.tables import Table
 
 # The commute mode and the declared sport of an employee are deliberately not foreign keys.
@@ -50,8 +53,16 @@ class Store:
     def table(self, name: str, schema: Schema | None = None) -> Table:
         return Table(self.spark, self.path(name), schema or OPERATIONAL_TABLES.get(name))
 
+    def ranged(self, name: str, layout: Layout) -> RangedTable:
+        return RangedTable(self.spark, self.path(name), layout)
+
+    def open(self, name: str, schema: Schema | None = None) -> StoredTable:
+        """A table of whichever kind has been written under that name."""
+        return RangedTable.find(self.spark, self.path(name)) or self.table(name, schema)
+
     def read(self, name: str, schema: Schema | None = None) -> DataFrame:
-        return self.table(name, schema).read()
+        """The current rows of any table."""
+        return self.open(name, schema).read()
 
 
 def ensure_tables(store: Store, names: Iterable[str] = tuple(OPERATIONAL_TABLES)) -> None:
@@ -67,12 +78,35 @@ def append_rows(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """
     constraints = CONSTRAINTS[name]
     parents = {parent: store.read(parent) for parent, _ in constraints.foreign_keys.values()}
-    violations = constraint_violations(rows, constraints, parents, store.read(name))
+    _refuse(store, constraint_violations(rows, constraints, parents, store.read(name)), F.lit(name))
+    return store.table(name).append(rows.select(*OPERATIONAL_TABLES[name]))
+
+
+def append_labels(store: Store, names: Iterable[str], added: DataFrame, stored: DataFrame) -> None:
+    """:func:`append_rows` for several label tables after one audit. All rows are stacked under ``dimension``."""
+    ids = added.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    counted = ids.groupBy("dimension", F.col("id").alias("value")).agg(
+        F.count("is_new").alias("row_count"), F.count("*").alias("all_rows")
+    )
+    rules = {
+        "null_value": F.col("value").isNull(),
+        "repeated_key": F.col("row_count") > 1,
+        "stored_key": F.col("all_rows") > F.col("row_count"),
+    }
+    findings = {"rule": F.explode(names_that_hold(rules)), "column_name": F.lit("id")}
+    _refuse(store, counted.where(F.col("row_count") > 0).withColumns(findings), F.col("dimension"))
+
+    def append(name: str) -> None:
+        store.table(name).append(added.where(F.col("dimension") == name).select(*OPERATIONAL_TABLES[name]))
+
+    run_together(store.spark, append, names)
+
+
+def _refuse(store: Store, violations: DataFrame, table_name: Column) -> None:
     if not violations.isEmpty():
-        findings = violations.withColumn("table_name", F.lit(name))
+        findings = violations.select("rule", "column_name", "value", "row_count", table_name.alias("table_name"))
         store.table("constraint_violations").append_missing(findings, findings.columns)
-        raise ConstraintError(f"nothing was appended to {name}; see {store.path('constraint_violations')}")
-    return store.table(name).append(rows.select(*OPERATIONAL_TABLES[name]))
+        raise ConstraintError(f"nothing was appended; see {store.path('constraint_violations')}")
 
 
 def publish_tables(store: Store, names: Iterable[str], database: str | None = None) -> list[str]:
@@ -81,5 +115,5 @@ def publish_tables(store: Store, names: Iterable[str], database: str | None = No
         store.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     views = {name: name if database is None else f"{database}.{name}" for name in names}
     for name, view in views.items():
-        store.table(name).publish(view)
+        store.open(name).publish(view)
     return list(views.values())

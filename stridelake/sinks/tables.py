@@ -1,151 +1,198 @@
-"""Parquet folders that a failed or repeated write cannot damage.
+"""The plain table: Parquet folders that one rename commits.
 
-A table is laid out as ``<table>/version=<n>/load=<name>/``. Spark writes each result to a hidden
-folder, which one rename then turns into a new load (an append) or a new version (a replacement).
-Readers take the latest version, which is plain Parquet. This asks for one writer per table and for a
-file system that renames folders atomically.
+It is laid out as ``<table>/version=<n>/load=<name>/``. Spark writes each result to a hidden folder, which then
+becomes a new load (an append) or a new version (a replacement, or a fold of small loads into one). This asks for a
+file system that renames folders atomically. One job may append while another replaces or folds.
 """
 
-import logging
-import re
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from stridelake.folders import Folder, WorkFolder
-from stridelake.operators.lookups import without_known
 from stridelake.schemas import Schema, ddl
+from stridelake.sinks.base import BASE_LOAD, FOLDED_LOAD, LOAD, VERSION, StoredTable, load_name, no_rows
 
-logger = logging.getLogger(__name__)
 
-LOAD = "load"
-_BASE_LOAD = "base"
-_VERSION = "version="
-_VIEWS = "_views"
+class ConcurrentWriteError(RuntimeError):
+    """The table changed while its replacement was computed. Nothing was replaced, so the job can be run again."""
 
 
-class Table:
-    """A stored table. Without a declared schema, readers see the union of the columns of its loads."""
+class Table(StoredTable):
+    """Without a declared schema, readers see the union of the columns of the loads."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None):
-        self.spark = spark
-        self.folder = Folder(spark, path)
+        super().__init__(spark, path)
         self.schema = StructType.fromDDL(ddl(schema)) if schema else None
+        self._last_read: tuple[int, list[str]] | None = None
 
     def version(self) -> int:
         """The number of the current version; 0 before the first write."""
-        return max((int(name.removeprefix(_VERSION)) for name in self.folder.names(_VERSION)), default=0)
+        return max((int(name.removeprefix(VERSION)) for name in self.folder.names(VERSION)), default=0)
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def location(self) -> Folder:
-        """The Parquet folder that holds the current rows."""
-        return self._version_folder(max(self.version(), 1))
+        """The Parquet folder of the current version, which takes the appends."""
+        return self.folder / _version_name(max(self.version(), 1))
 
     def loads(self) -> list[str]:
-        return [name.removeprefix(f"{LOAD}=") for name in self.location().names(f"{LOAD}=")]
+        return _loads_in(self.location())
+
+    def pattern_of_loads(self, prefix: str) -> str:
+        """A path pattern under which a stream finds every load whose name starts with ``prefix``."""
+        return f"{self.folder}/{VERSION}*/{LOAD}={prefix}*"
+
+    def current_folders(self) -> list[str]:
+        # A fold takes in the appends of the version before it, and leaves that version's base or fold in use.
+        version = max(self.version(), 1)
+        folders = [_version_name(version)]
+        while self._holds(version, FOLDED_LOAD):
+            version -= 1
+            kept = (load for load in (BASE_LOAD, FOLDED_LOAD) if self._holds(version, load))
+            folders += [f"{_version_name(version)}/{LOAD}={load}" for load in kept]
+        return folders
 
     def superseded(self) -> list[str]:
-        """The folders of replaced versions. They are left to the retention rules of the storage."""
-        return [str(self.folder / name) for name in self.folder.names(_VERSION)[:-1]]
+        current, unused = set(self.current_folders()), []
+        for version in self.folder.names(VERSION)[:-1]:
+            loads = {f"{version}/{name}" for name in (self.folder / version).names(f"{LOAD}=")}
+            unused += sorted(loads - current) if loads & current else [version]
+        return [f"{self.folder}/{name}" for name in unused]
 
     def has_load(self, load: str) -> bool:
         """Whether a load of that name was appended to any version that is still kept."""
-        return any((self.folder / f"{name}/{LOAD}={load}").exists() for name in self.folder.names(_VERSION))
+        return bool(self._places_of(load))
 
     def read(self) -> DataFrame:
-        """The current rows. A table with a declared schema is empty until it is written."""
         return self.read_with_loads().drop(LOAD)
 
-    def read_existing(self) -> DataFrame:
-        """The current rows of a table that must have been written."""
-        if not self.exists():
-            raise FileNotFoundError(f"no table at {self.folder}")
-        return self.read()
-
     def read_with_loads(self) -> DataFrame:
-        """The current rows, with the name of the ``load`` that brought each."""
-        if self.schema is None:
-            return self.spark.read.option("mergeSchema", True).parquet(str(self.location()))
-        return self._scan(self.location(), StructType([*self.schema]).add(LOAD, "string"))
+        """The current rows, with the name of the ``load`` that holds each."""
+        self._last_read = self._state()
+        paths = [f"{self.folder}/{name}" for name in self.current_folders()]
+        schema = self.schema and StructType([*self.schema]).add(LOAD, "string")
+        if schema and not self._last_read[0]:
+            return no_rows(self.spark, schema)
+        if len(paths) == 1:
+            return self._scan(paths, schema)
+        return self._scan(paths, schema, basePath=str(self.folder)).drop("version")
+
+    def read_loads(self, loads: Sequence[str]) -> DataFrame:
+        """The rows of some loads of the current version, with all columns that they have, declared or not."""
+        location = self.location()
+        reader = self.spark.read.options(mergeSchema=True, basePath=str(location))
+        return reader.parquet(*(f"{location}/{LOAD}={load}" for load in loads)).drop(LOAD)
 
     def create(self) -> None:
         """Write the table with its declared columns and no rows, unless it exists."""
         if not self.exists():
             with WorkFolder(self.folder, "_staging") as staging:
-                _stage_columns(self.read(), staging / "rows", _BASE_LOAD, ())
+                _stage_columns(no_rows(self.spark, self.schema), staging / "rows", BASE_LOAD, ())
                 (staging / "rows").move_to(self.location())
 
     def append(self, rows: DataFrame, load: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows``, all or none, and return them as stored. A named load is only ever added once."""
-        load = load or uuid.uuid4().hex
-        if load == _BASE_LOAD or not re.fullmatch(r"[\w.-]+", load, re.ASCII):
-            raise ValueError(f"the load name {load!r} is reserved, or has more than letters, digits, '.', '_' and '-'")
-        target = self.location() / f"{LOAD}={load}"
-        if not self.exists():
-            self._write_version(rows, load, partition_by)
-        elif not self.has_load(load):
-            self._write_load(rows, load, partition_by, target)
-        return self._scan(target, rows.schema)
-
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the rows whose ``keys`` are not stored yet, and return them."""
-        return self.append(without_known(rows, self.read(), keys) if self.exists() else rows)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows``, which may derive from this table, its whole content, and return them as stored."""
-        self._write_version(rows, _BASE_LOAD, partition_by)
-        for name in (self.folder / _VIEWS).names():
-            if self.spark.catalog.tableExists(name):
-                self._point_view(name)
-            else:
-                logger.warning("%s was published as %s, which this session's catalog does not hold", self.folder, name)
-        return self._scan(self.location(), rows.schema)
+        load, self._last_read = load_name(load), None
+        if not self.has_load(load):
+            self._write_load(rows, load, partition_by)
+        places = self._places_of(load)
+        return self._scan(places, rows.schema) if places else no_rows(self.spark, rows.schema)
 
-    def publish(self, name: str) -> None:
-        """Name the table in SQL: as ``database.view`` in the catalog, or as a view of this session.
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, by default split by the same columns as before, and return them.
 
-        The view lists the folder at every query, so it shows later appends. The name is noted in the
-        table's folder, so that whoever replaces the table moves the view along.
+        Raises :class:`ConcurrentWriteError` if the table has changed since this object last read it, or else since
+        this call began.
         """
-        if not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
-            raise ValueError(f"not a plain view name: {name!r}")
-        self._point_view(name)
-        (self.folder / _VIEWS / name).create()
-
-    def _point_view(self, name: str) -> None:
-        kind = "VIEW" if "." in name else "TEMPORARY VIEW"
-        files = str(self.location().absolute()).replace("`", "``")
-        self.spark.sql(
-            f"CREATE OR REPLACE {kind} {name} AS "
-            f"SELECT * EXCEPT ({LOAD}) FROM parquet.`{files}` WITH (mergeSchema = true)"
-        )
-
-    def _version_folder(self, version: int) -> Folder:
-        return self.folder / f"{_VERSION}{version:08d}"
-
-    def _scan(self, folder: Folder, schema: StructType) -> DataFrame:
-        if folder.exists():
-            return self.spark.read.schema(schema).parquet(str(folder)).select(schema.names)
-        return self.spark.range(0).select(F.inline(F.array().cast(ArrayType(schema.toNullable())))).limit(0)
-
-    def _write_version(self, rows: DataFrame, load: str, partition_by: Sequence[str]) -> None:
+        state, self._last_read = self._last_read or self._state(), None
+        if partition_by is None:
+            partition_by = [column for column in self._partition_columns() if column in rows.columns]
         with WorkFolder(self.folder, "_staging") as staging:
-            if not _stage_rows(rows, staging / "rows", load, partition_by):
-                _stage_columns(rows, staging / "rows", load, partition_by)
-            (staging / "rows").move_to(self._version_folder(self.version() + 1))
+            if not _stage_rows(rows, staging / "rows", BASE_LOAD, partition_by):
+                _stage_columns(rows, staging / "rows", BASE_LOAD, partition_by)
+            if self._state() != state:
+                raise ConcurrentWriteError(f"another job has written to {self.folder}; run this one again")
+            self._commit_version(staging / "rows", *state)
+        return self._scan([str(self.location() / f"{LOAD}={BASE_LOAD}")], rows.schema)
+
+    def fold(self, loads: Sequence[str] | None = None) -> None:
+        """Rewrite the appends since the last fold, or just ``loads`` of them, as a few large files.
 
-    def _write_load(self, rows: DataFrame, load: str, partition_by: Sequence[str], target: Folder) -> None:
+        The rows stay the same, and what was replaced or folded before is not written again.
+        """
+        version, present = self._state()
+        appends = [load for load in (present if loads is None else loads) if load not in (BASE_LOAD, FOLDED_LOAD)]
+        if appends:
+            with WorkFolder(self.folder, "_staging") as staging:
+                columns = self._partition_columns()
+                rows = self.read_loads(appends).hint("rebalance", *columns)
+                if not _stage_rows(rows, staging / "rows", FOLDED_LOAD, columns):
+                    _stage_columns(rows, staging / "rows", FOLDED_LOAD, columns)
+                self._commit_version(staging / "rows", version, [BASE_LOAD, FOLDED_LOAD, *appends])
+            self._last_read = None
+
+    def _state(self) -> tuple[int, list[str]]:
+        version = self.version()
+        return version, _loads_in(self.folder / _version_name(version))
+
+    def _holds(self, version: int, load: str) -> bool:
+        return (self.folder / f"{_version_name(version)}/{LOAD}={load}").exists()
+
+    def _places_of(self, load: str) -> list[str]:
+        return [f"{self.folder}/{name}" for name in self.folder.matching(f"{VERSION}*/{LOAD}={load}")]
+
+    def _partition_columns(self) -> list[str]:
+        folder, columns = self.location(), []
+        while names := folder.matching("*=*"):
+            folder, columns = folder / names[0], [*columns, names[0].partition("=")[0]]
+        return columns[1:]
+
+    def _scan(self, paths: Sequence[str], schema: StructType | None, **options: str) -> DataFrame:
+        reader = self.spark.read.options(**options)
+        if schema is None:
+            return reader.option("mergeSchema", True).parquet(*paths)
+        return reader.schema(schema).parquet(*paths).select(schema.names)
+
+    def _write_load(self, rows: DataFrame, load: str, partition_by: Sequence[str]) -> None:
         with WorkFolder(self.folder, "_staging") as staging:
             if not _stage_rows(rows, staging / "rows", load, partition_by):
-                if self.schema is not None or set(rows.columns) <= set(self.read().columns):
+                if self.exists() and (self.schema or set(rows.columns) <= set(self.read().columns)):
                     return
                 _stage_columns(rows, staging / "rows", load, partition_by)
-            (staging / f"rows/{LOAD}={load}").move_to(target)
+            version, self._last_read = self.version(), None
+            if version:
+                (staging / f"rows/{LOAD}={load}").move_to(self.folder / f"{_version_name(version)}/{LOAD}={load}")
+                self._carry_over(version, [load])
+            else:
+                (staging / "rows").move_to(self.folder / _version_name(1))
+
+    def _commit_version(self, staged: Folder, version: int, taken_in: Sequence[str]) -> None:
+        staged.move_to(self.folder / _version_name(version + 1))
+        self._carry_over(version, sorted({*_loads_in(self.folder / _version_name(version))} - {*taken_in}))
+        self._move_views()
+
+    def _carry_over(self, version: int, loads: Sequence[str]) -> None:
+        """If ``version`` has just been superseded, move loads that its successor has not taken in to that one."""
+        if self.version() != version:
+            for name in (f"{LOAD}={load}" for load in loads if self._holds(version, load)):
+                (self.folder / f"{_version_name(version)}/{name}").move_to(self.location() / name)
+
+    def _query(self) -> str:
+        if len(self.current_folders()) == 1:
+            return f"SELECT * EXCEPT ({LOAD}) FROM parquet.{self._quoted_pattern()} WITH (mergeSchema = true)"
+        return f"SELECT * EXCEPT (version, {LOAD}) FROM {self._files_below_root()}"
+
+
+def _version_name(version: int) -> str:
+    return f"{VERSION}{version:08d}"
+
+
+def _loads_in(version: Folder) -> list[str]:
+    return [name.removeprefix(f"{LOAD}=") for name in version.names(f"{LOAD}=")]
 
 
 def _stage_rows(rows: DataFrame, folder: Folder, load: str, partition_by: Sequence[str]) -> bool:

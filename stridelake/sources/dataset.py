@@ -24,6 +24,7 @@ INPUT_TABLES = {
     "employees": schemas.EMPLOYEES,
     "activities": schemas.ACTIVITIES,
     "activity_changes": schemas.CHANGE_LOG,
+    "change_batches": schemas.CHANGE_BATCHES,
     "feed_responses": schemas.FEED_RESPONSES,
     "hr_sheet": schemas.HR_SHEET,
     "sport_sheet": schemas.SPORT_SHEET,

@@ -3,7 +3,8 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.folders import Folder
 from stridelake.schemas import Schema, ddl
@@ -42,5 +43,24 @@ def replay_in_order(spark: SparkSession, path: str, schema: Schema, order: Seque
     return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
+class PacedReplay:
+    """A recorded table as a ``stream`` that gets the rows of each numbered part only once it is released."""
+
+    def __init__(self, rows: DataFrame, part: Column):
+        spark = rows.sparkSession
+        self._folder = Folder(spark, scratch_path(spark, "replay"))
+        rows.withColumn("part", part).write.partitionBy("part").parquet(f"{self._folder}/waiting")
+        self._parts = {int(name.removeprefix("part=")) for name in (self._folder / "waiting").names("part=")}
+        self.stream = spark.readStream.schema(rows.schema).parquet(f"{self._folder}/released-*")
+
+    def release(self, part: int, query: StreamingQuery) -> None:
+        """Let a part in all at once, so that it makes one micro-batch, and wait until ``query`` has handled it."""
+        if part in self._parts:
+            (self._folder / f"waiting/part={part}").move_to(self._folder / f"released-{part}")
+            # The first wait may be ended by a look for new files that began before the part was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+
 def _batch_bytes(spark: SparkSession) -> int:
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

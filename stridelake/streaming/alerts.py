@@ -12,12 +12,12 @@ from stridelake.plans.benefits.snapshot import count_trailing_year, in_trailing_
 from stridelake.plans.changes.monitoring import first_inserts
 from stridelake.policy import Policy
 from stridelake.scratch import materialize
+from stridelake.sinks.ranged import Layout, id_range
 from stridelake.sinks.store import Store
 from stridelake.sinks.tables import Table
-from stridelake.sinks.upserts import KeyedTable
 from stridelake.sources.change_log import ARRIVAL_ORDER
 from stridelake.sources.waiting import Loader
-from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stream
+from stridelake.streaming.runner import CONTINUOUSLY, FIRST_LOAD, Trigger, start_stream
 
 _ALERTS = {"id_employee": "bigint", "stored_count": "bigint", "id": "bigint", "log_ts": "timestamp_ntz"}
 _PROGRESS = {"id_employee": "bigint", "stored_count": "bigint", "activity_count": "bigint"}
@@ -42,17 +42,18 @@ def stream_alerts(
     Counts start from a fixed copy of ``activities`` and only rise: by the first insert of each id that the
     copy lacks. The log must come in order of arrival, and ``as_of`` must stay the same for one store.
     """
-    seen = store.table("alert_seen_ids", {"id": "bigint"})
-    progress = KeyedTable(store.spark, store.path("alert_progress"), _PROGRESS, ["id_employee"])
-    if not progress.exists():
-        progress.upsert(count_trailing_year(activities, as_of).withColumn("stored_count", F.col("activity_count")))
+    seen = store.ranged("alert_seen_ids", Layout({"id": "bigint"}, id_range("id")))
+    progress = store.ranged("alert_progress", Layout(_PROGRESS, id_range("id_employee"), ["id_employee"]))
+    seen.append(activities, FIRST_LOAD)
+    stored_counts = count_trailing_year(activities, as_of).withColumn("stored_count", F.col("activity_count"))
+    progress.append(stored_counts, FIRST_LOAD)
 
     def handle(batch: DataFrame, load: str) -> None:
         inserts = materialize(first_inserts(batch))
-        known = stored_keys(seen.read().union(activities.select("id")), inserts, ["id"], span="id")
+        known = stored_keys(seen.read_near(inserts), inserts, ["id"], span="id")
         new = materialize(inserts.join(known, "id", "left_anti"))
         # Alerts are written first, then counts, then ids, so a replay resumes with its inputs unchanged.
-        if not progress.has_load(load):
+        if not progress.recover(load):
             counting = in_trailing_year(new, as_of)
             standing = materialize(
                 counting.groupBy("id_employee")
@@ -61,7 +62,7 @@ def stream_alerts(
                 .fillna(0, ["stored_count", "activity_count"])
             )
             alert_table(store).append(_crossings(counting, standing, employees(), policy), load)
-            progress.upsert(standing.withColumn("activity_count", F.col("activity_count") + F.col("count")), load)
+            progress.append(standing.withColumn("activity_count", F.col("activity_count") + F.col("count")), load)
         seen.append(new.select("id"), load)
 
     return start_stream(log, handle, checkpoint, trigger)

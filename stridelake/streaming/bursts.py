@@ -1,59 +1,63 @@
-"""Noticing when the changes of one employee have gone quiet."""
+"""Noticing when the changes of one employee have gone quiet.
+
+Each batch is reduced to its own bursts, and these are merged into the stored ones that they touch. There is no
+watermark: a message that comes late still lengthens its burst, or joins two.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.folders import Folder
-from stridelake.functions.times import from_instant, to_instant
+from stridelake.functions.times import duration, wall_clock
+from stridelake.operators.intervals import idle_points, with_block_start
 from stridelake.policy import IDLE_SECONDS
+from stridelake.scratch import materialize
+from stridelake.sinks.ranged import Layout, RangedTable
 from stridelake.sinks.store import Store
 from stridelake.sources.change_log import decode_changes
-from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stateful_stream
+from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stream
+
+_KEY = ["id_employee", "idle_at"]
+_BURSTS = {"id_employee": "bigint", "burst_start": "timestamp_ntz", "idle_at": "timestamp_ntz", "changes": "bigint"}
 
-_TABLE = "employee_bursts"
-_BURSTS = "id_employee bigint, burst_start timestamp_ntz, idle_at timestamp_ntz, changes bigint"
+
+def burst_table(store: Store) -> RangedTable:
+    """All bursts so far, open ones too, in ranges of the Sunday after their end."""
+    return store.ranged("employee_bursts", Layout(_BURSTS, "next_day(date(idle_at), 'Sun')", _KEY, live="changes > 0"))
 
 
 def stream_employee_bursts(
-    log: DataFrame,
-    store: Store,
-    checkpoint: str,
-    trigger: Trigger = CONTINUOUSLY,
-    idle_seconds: int = IDLE_SECONDS,
-    lateness: str = "1 minute",
+    log: DataFrame, store: Store, checkpoint: str, trigger: Trigger = CONTINUOUSLY, idle_seconds: int = IDLE_SECONDS
 ) -> StreamingQuery:
-    """Append each employee's bursts of changes as they finish. Open ones are kept in the checkpoint.
-
-    The log must come in order of ``log_ts``, give or take ``lateness``.
-    """
-    sessions = (
-        decode_changes(log, {"id_employee": "bigint"})
-        .select("after.id_employee", to_instant("log_ts").alias("arrived"))
-        .withWatermark("arrived", lateness)
-        .where(F.col("id_employee").isNotNull())
-        .groupBy("id_employee", F.session_window("arrived", f"{idle_seconds} seconds"))
-        .count()
+    """Keep :func:`burst_table` current. The log may come in any order."""
+    table = burst_table(store)
+
+    def handle(batch: DataFrame, load: str) -> None:
+        if table.recover(load):
+            return
+        changes = decode_changes(batch, {"id_employee": "bigint"}).select("after.id_employee", "log_ts").dropna()
+        new = materialize(idle_points(materialize(changes), "log_ts", idle_seconds, ["id_employee"]).toDF(*_BURSTS))
+        if (earliest := new.agg(F.min("burst_start")).first()[0]) is None:
+            return
+        recent = table.read_ranges(week for week in table.ranges() if week > earliest.date().isoformat())
+        touched = recent.where(F.col("idle_at") >= wall_clock(earliest)).join(new, "id_employee", "left_semi")
+        table.append(_merged(materialize(touched), new), load)
+
+    return start_stream(log, handle, checkpoint, trigger)
+
+
+def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The bursts that both make together, and a row without changes for each stored end that is none any more."""
+    blocks = with_block_start(stored.unionByName(new), ["id_employee"], "burst_start", "idle_at", touching=True)
+    merged = blocks.groupBy("id_employee", F.col("block_start").alias("burst_start")).agg(
+        F.max("idle_at").alias("idle_at"), F.sum("changes").alias("changes")
     )
-    return start_stateful_stream(_as_bursts(sessions), store.path(_TABLE), checkpoint, trigger)
-
+    ends = merged.unionByName(stored.select(*_KEY), allowMissingColumns=True).groupBy(*_KEY)
+    return ends.agg(F.max("burst_start").alias("burst_start"), F.zeroifnull(F.max("changes")).alias("changes"))
 
-def finished_bursts(store: Store) -> DataFrame:
-    return store.spark.read.schema(_BURSTS).parquet(store.path(_TABLE))
 
-
-def all_bursts(store: Store, checkpoint: str) -> DataFrame:
-    """The finished bursts of a stopped stream, and those that were still open when it stopped."""
-    if not (Folder(store.spark, checkpoint) / "state").exists():
-        return finished_bursts(store)
-    still_open = store.spark.read.format("statestore").load(checkpoint).select("value.*")
-    return finished_bursts(store).union(_as_bursts(still_open))
-
-
-def _as_bursts(sessions: DataFrame) -> DataFrame:
-    return sessions.select(
-        "id_employee",
-        from_instant("session_window.start").alias("burst_start"),
-        from_instant("session_window.end").alias("idle_at"),
-        F.col("count").alias("changes"),
-    )
+def finished_bursts(store: Store, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """The bursts that had gone quiet before the latest change arrived. It can be asked while the stream runs."""
+    bursts = burst_table(store).read()
+    latest_change = bursts.agg(F.max("idle_at") - duration(idle_seconds))
+    return bursts.where(F.col("idle_at") < latest_change.scalar())

@@ -6,15 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 from stridelake.operators.lookups import within_span, without_known
 from stridelake.plans.changes.state import set_malformed_aside
 from stridelake.schemas import ACTIVITIES
+from stridelake.sinks.ranged import Layout, RangedTable, id_range
 from stridelake.sinks.store import Store
-from stridelake.sinks.tables import Table
 from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stream
 
 _CHANGES = {"op": "string", "ts_ms": "bigint", "before_id": "bigint", **ACTIVITIES}
 
 
-def distinct_change_table(store: Store) -> Table:
-    return store.table("distinct_changes", _CHANGES)
+def distinct_change_table(store: Store) -> RangedTable:
+    return store.ranged("distinct_changes", Layout(_CHANGES, id_range("coalesce(id, before_id)")))
 
 
 def stream_distinct_changes(
@@ -23,13 +23,13 @@ def stream_distinct_changes(
     """Append the changes that were not seen before, and keep malformed messages as dead letters.
 
     A copy can come any time later, so no watermark could bound a state store. The output table is the
-    memory instead. Copies share their ``ts_ms``, which confines the lookup to the files of that period.
+    memory instead. Copies share their id and ``ts_ms``, which confines the lookup to a few of its files.
     """
     table = distinct_change_table(store)
 
     def handle(batch: DataFrame, load: str) -> None:
         changes = set_malformed_aside(batch, store).select(*_CHANGES)
-        seen = table.read().where(within_span(changes, "ts_ms"))
+        seen = table.read_near(changes).where(within_span(changes, "ts_ms"))
         table.append(without_known(changes.distinct(), seen, list(_CHANGES)), load)
 
     return start_stream(log, handle, checkpoint, trigger)

@@ -11,8 +11,10 @@ from stridelake.plans.feed.ingest import ingest_activities
 from stridelake.plans.feed.novelty import FEED_ORDER
 from stridelake.policy import DEFAULT_POLICY, Policy
 from stridelake.schemas import ACTIVITIES, NATURAL_KEY
+from stridelake.scratch import materialize
+from stridelake.sinks.ranged import Layout
 from stridelake.sinks.store import Store
-from stridelake.sinks.tables import LOAD, Table
+from stridelake.sinks.tables import Table
 from stridelake.sources.change_log import typed_changes
 from stridelake.sources.feed import read_elements
 from stridelake.sources.waiting import Loader
@@ -21,6 +23,10 @@ from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stream
 _ORIGINS = {"request_id": "bigint", "pos": "int", "log_partition": "bigint", "log_offset": "bigint", "id": "bigint"}
 _MEETING_POINT = {"id_employee": "bigint", "start_date": "timestamp_ntz", "period": "bigint"}
 _SIGHTINGS = {**_MEETING_POINT, **_ORIGINS, "seen_micros": "bigint"}
+_WEEK_SECONDS = 7 * 24 * 3600
+
+# The activity table's small appends are folded whenever it has gathered this many.
+_LOADS_PER_FOLD = 100
 
 
 def stream_ingest(
@@ -33,9 +39,12 @@ def stream_ingest(
     policy: Policy = DEFAULT_POLICY,
 ) -> StreamingQuery:
     """Validate each batch of responses and append its unknown activities to the stored table."""
+    activities = store.table("activities")
 
     def handle(batch: DataFrame, load: str) -> None:
         ingest_activities(batch, employees(), sports(), store, "row", policy, load)
+        if len(activities.loads()) >= _LOADS_PER_FOLD:
+            activities.fold()
 
     return start_stream(responses, handle, checkpoint, trigger)
 
@@ -64,7 +73,7 @@ def stream_latencies(
     copies of one activity over tasks, and needs no watermark: the streams may come in any order.
     """
     window = within_seconds * MICROS_PER_SECOND
-    sightings = store.table("feed_sightings", _SIGHTINGS)
+    sightings = store.ranged("feed_sightings", Layout(_SIGHTINGS, f"period * {within_seconds} div {_WEEK_SECONDS}"))
 
     # Time is cut into periods as long as the window, so an element can match in its own and the next.
     period = floor_quotient("seen_micros", window)
@@ -76,12 +85,14 @@ def stream_latencies(
 
     def handle(batch: DataFrame, load: str) -> None:
         is_element = F.col("request_id").isNotNull()
-        new, stored = sightings.append(batch, load), sightings.read_with_loads()
-        new_elements, new_inserts = new.where(is_element), new.where(~is_element)
-        all_inserts = stored.where(~is_element & within_span(new_elements, "period"))
-        old_elements = stored.where(is_element & (F.col(LOAD) != load) & within_span(new_inserts, "period"))
+        new = materialize(batch)
+        old, new_elements, new_inserts = sightings.read_near(new), new.where(is_element), new.where(~is_element)
+        all_inserts = old.where(~is_element & within_span(new_elements, "period")).union(new_inserts)
+        old_elements = old.where(is_element & within_span(new_inserts, "period"))
         matches = _matches(new_elements, all_inserts, window).union(_matches(old_elements, new_inserts, window))
+        # The sightings are stored last, so a batch that stops in between finds the same old ones again.
         latency_table(store).append(matches, load)
+        sightings.append(new, load)
 
     return start_stream(both.select(*_SIGHTINGS), handle, checkpoint, trigger)
 

@@ -20,28 +20,28 @@ from stridelake.plans.changes.state import CHANGE_ORDER, deciding_mutations
 from stridelake.policy import Policy
 from stridelake.schemas import ACTIVITIES, ACTIVITY_VALUES
 from stridelake.scratch import materialize
+from stridelake.sinks.ranged import Layout, RangedTable, id_range
 from stridelake.sinks.store import Store
-from stridelake.sinks.upserts import KeyedTable
 from stridelake.sources.change_log import typed_changes
-from stridelake.streaming.runner import CONTINUOUSLY, Handler, Trigger, start_stream
+from stridelake.streaming.runner import CONTINUOUSLY, FIRST_LOAD, Handler, Trigger, start_stream
 
 _COUNTS = {"id_employee": "bigint", "activity_count": "bigint"}
 _TOTALS = {"start_day": "date", "id_sport": "bigint", "scale": "bigint", "activity_count": "bigint", "metres": "double"}
 _TOTALS_KEY = ["start_day", "id_sport", "scale"]
 
 
-def mirror_table(store: Store, name: str = "activity_mirror", values: Sequence[str] = ACTIVITY_VALUES) -> KeyedTable:
+def mirror_table(store: Store, name: str = "activity_mirror", values: Sequence[str] = ACTIVITY_VALUES) -> RangedTable:
     """The deciding mutation of every id. Deletes stay in it, so that a late upsert cannot revive them."""
     schema = {column: ACTIVITIES[column] for column in ("id", *values)}
     schema |= {"deleted": "boolean", **dict.fromkeys(CHANGE_ORDER, "bigint")}
-    return KeyedTable(store.spark, store.path(name), schema, ["id"], CHANGE_ORDER)
+    return store.ranged(name, Layout(schema, id_range("id"), ["id"], CHANGE_ORDER))
 
 
 def stream_mirror(log: DataFrame, store: Store, checkpoint: str, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
     """Merge every batch into :func:`mirror_table`."""
 
     def handle(batch: DataFrame, load: str) -> None:
-        mirror_table(store).upsert(deciding_mutations(typed_changes(batch)), load)
+        mirror_table(store).append(deciding_mutations(typed_changes(batch)), load)
 
     return start_stream(log, handle, checkpoint, trigger)
 
@@ -58,16 +58,17 @@ def stream_activity_counts(
 
     The stored counts belong to that copy and to ``as_of``. To change either, start in a new store.
     """
-    counts = _count_table(store)
-    if not counts.exists():
-        counts.upsert(count_trailing_year(activities, as_of))
+    counts, mirror = _count_table(store), mirror_table(store, "counted_activities", ("id_employee", "start_date"))
+    counts.append(count_trailing_year(activities, as_of), FIRST_LOAD)
+    # What counts at the start enters the mirror as the oldest of mutations, so no batch reads the copy again.
+    oldest = {"deleted": F.lit(False), **dict.fromkeys(CHANGE_ORDER, F.lit(None).cast("bigint"))}
+    mirror.append(in_trailing_year(activities, as_of).withColumns(oldest), FIRST_LOAD)
 
     def correct(corrections: DataFrame, load: str) -> None:
         steps = in_trailing_year(corrections, as_of).select("id_employee", F.col("sign").alias("activity_count"))
-        counts.upsert(_added_to(counts, steps, ["id_employee"]), load)
+        counts.append(_added_to(counts, steps, ["id_employee"]), load)
 
-    handle = _correcting(store, "counted_activities", ("id_employee", "start_date"), correct, initial=activities)
-    return start_stream(log, handle, checkpoint, trigger)
+    return start_stream(log, _correcting(mirror, correct), checkpoint, trigger)
 
 
 def current_extra_days(employees: DataFrame, store: Store, policy: Policy) -> DataFrame:
@@ -94,10 +95,10 @@ def stream_sport_totals(
             (F.col("sign") * metres).alias("metres"),
         )
         summed = _added_to(totals, steps, _TOTALS_KEY)
-        totals.upsert(summed.withColumn("metres", F.when(F.col("activity_count") > 0, F.col("metres"))), load)
+        totals.append(summed.withColumn("metres", F.when(F.col("activity_count") > 0, F.col("metres"))), load)
 
-    handle = _correcting(store, "totalled_activities", ("id_sport", "distance", "start_date"), correct)
-    return start_stream(log, handle, checkpoint, trigger)
+    mirror = mirror_table(store, "totalled_activities", ("id_sport", "distance", "start_date"))
+    return start_stream(log, _correcting(mirror, correct), checkpoint, trigger)
 
 
 def current_sport_totals(store: Store) -> DataFrame:
@@ -111,29 +112,27 @@ def current_sport_totals(store: Store) -> DataFrame:
     )
 
 
-def _count_table(store: Store) -> KeyedTable:
-    return KeyedTable(store.spark, store.path("activity_counts"), _COUNTS, ["id_employee"])
+def _count_table(store: Store) -> RangedTable:
+    return store.ranged("activity_counts", Layout(_COUNTS, id_range("id_employee"), ["id_employee"]))
 
 
-def _total_table(store: Store) -> KeyedTable:
-    return KeyedTable(store.spark, store.path("daily_sport_totals"), _TOTALS, _TOTALS_KEY)
+def _total_table(store: Store) -> RangedTable:
+    return store.ranged("daily_sport_totals", Layout(_TOTALS, "year(start_day)", _TOTALS_KEY))
 
 
-def _added_to(table: KeyedTable, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _added_to(table: RangedTable, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows of the keys in ``steps``, with the steps added to their other columns."""
     sums = [F.sum(column).alias(column) for column in steps.columns if column not in keys]
     net = materialize(steps.groupBy(*keys).agg(*sums))
     return net.unionByName(table.lookup(net)).groupBy(*keys).agg(*sums)
 
 
-def _correcting(
-    store: Store, mirror_name: str, values: Sequence[str], correct: Handler, initial: DataFrame | None = None
-) -> Handler:
-    """A handler that tells ``correct`` which ``values`` a batch adds (``sign`` 1) and takes back (``sign`` -1).
+def _correcting(mirror: RangedTable, correct: Handler) -> Handler:
+    """A handler that tells ``correct`` which values a batch adds (``sign`` 1) and takes back (``sign`` -1).
 
-    What an activity contributed so far is in the mirror or, until its first change, in ``initial``.
+    What an activity contributed so far is in the mirror, of which only the batch's ranges of ids are opened.
     """
-    mirror = mirror_table(store, mirror_name, values)
+    values = [column for column in ACTIVITY_VALUES if column in mirror.layout.schema]
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(*values, F.lit(sign).alias("sign"))
@@ -143,11 +142,8 @@ def _correcting(
         before = materialize(mirror.lookup(incoming))
         after = last_per_key(incoming.unionByName(before), ["id"], CHANGE_ORDER)
         corrections = signed(after.where(~F.col("deleted")), 1).union(signed(before.where(~F.col("deleted")), -1))
-        if initial is not None:
-            overridden = initial.join(incoming, "id", "left_semi").join(before, "id", "left_anti")
-            corrections = corrections.union(signed(overridden, -1))
         # The mirror moves last: a batch that stops in between is replayed against the same mirror.
         correct(corrections, load)
-        mirror.upsert(incoming, load)
+        mirror.append(incoming, load)
 
     return handle

@@ -1,6 +1,9 @@
 """A French congratulation in a chat channel for every change that carries an activity."""
 
 import logging
+import math
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +12,25 @@ from pyspark.sql.streaming import StreamingQuery
 from stridelake.functions.flags import first_that_holds
 from stridelake.functions.french import activity_message
 from stridelake.functions.times import day_of, from_epoch_micros, whole_hours
-from stridelake.operators.lookups import with_label, within_span
 from stridelake.policy import ZONE
 from stridelake.scratch import materialize
 from stridelake.sinks.chat import send_messages
+from stridelake.sinks.ranged import Layout, RangedTable, id_range
 from stridelake.sinks.store import Store
-from stridelake.sinks.tables import Table
 from stridelake.sources.change_log import POSITION, decode_changes
 from stridelake.sources.services import Service
 from stridelake.sources.waiting import Loader, wait_for_table
+from stridelake.streaming.names import with_names
 from stridelake.streaming.runner import CONTINUOUSLY, Trigger, start_stream
 
 logger = logging.getLogger(__name__)
 
 CHANNEL = "activities"
 
-_DELIVERIES = {
-    "log_partition": "bigint",
-    "log_offset": "bigint",
-    "log_ts": "timestamp_ntz",
+# A backlog is posted and recorded in portions of about this many messages, so a failure repeats no more.
+POSTS_PER_COMMIT = 100_000
+
+OUTCOME = {
     "id": "bigint",
     "id_employee": "bigint",
     "id_sport": "bigint",
@@ -36,49 +39,56 @@ _DELIVERIES = {
     "message": "string",
     "error": "string",
 }
+_DELIVERIES = {"log_partition": "bigint", "log_offset": "bigint", "log_ts": "timestamp_ntz", **OUTCOME}
 
 
-def delivery_table(store: Store) -> Table:
+def delivery_table(store: Store) -> RangedTable:
     """One row per consumed message, whose ``outcome`` is 'sent', 'refused' or the reason for rejecting it."""
-    return store.table("deliveries", _DELIVERIES)
-
+    return store.ranged("deliveries", Layout(_DELIVERIES, id_range("log_offset")))
 
-def with_names(activities: DataFrame, employees: DataFrame, sports: DataFrame) -> DataFrame:
-    """Add ``first_name``, ``last_name`` and ``sport``, null where unknown."""
-    named = activities.join(employees.select("id_employee", "first_name", "last_name"), "id_employee", "left")
-    return with_label(named, sports, "id_sport", "sport")
 
+def compose_posts(images: DataFrame, employees: DataFrame, sports: DataFrame, zone: str | None = ZONE) -> DataFrame:
+    """Add to activities, dated in epoch microseconds, either their ``message`` or the reason to ``reject`` them.
 
-def compose_posts(log: DataFrame, employees: DataFrame, sports: DataFrame, zone: str | None = ZONE) -> DataFrame:
-    """One row per log message, with either its ``message`` or the reason to ``reject`` it.
-
-    Updates, snapshot reads and repeats are announced like inserts. The start is read as UTC and its
-    date is shown in ``zone``.
+    The start is read as UTC and its date is shown in ``zone``.
     """
-    images = decode_changes(log).select(
-        *POSITION,
-        "log_ts",
-        "after.id",
-        "after.id_employee",
-        "after.id_sport",
-        F.col("after").isNull().alias("no_image"),
-        day_of(from_epoch_micros("after.start_date", zone)).alias("day"),
-        whole_hours("after.start_date", "after.end_date").alias("hours"),
-    )
     rejects = {
-        "no_image": F.col("no_image"),
         "no_date": F.col("day").isNull() | F.col("hours").isNull(),
         "no_employee": F.col("first_name").isNull() | F.col("last_name").isNull(),
         "no_sport": F.col("sport").isNull(),
     }
+    times = {"day": day_of(from_epoch_micros("start_date", zone)), "hours": whole_hours("start_date", "end_date")}
     message = F.when(F.col("reject").isNull(), activity_message("first_name", "last_name", "hours", "sport", "day"))
     return (
-        with_names(images, employees, sports)
+        with_names(images.withColumns(times), employees, sports)
         .withColumn("reject", first_that_holds(rejects))
-        .select(*POSITION, "log_ts", "id", "id_employee", "id_sport", "reject", message.alias("message"))
+        .select(*images.drop("distance", "start_date", "end_date", "comment").columns, "reject", message.alias("message"))
     )
 
 
+def deliver(
+    posts: DataFrame,
+    key: Sequence[str],
+    deliveries: RangedTable,
+    load: str,
+    sender: Service,
+    channel: str,
+    username: str | None,
+) -> None:
+    """Send the composed posts whose ``key`` has no recorded outcome yet, and record theirs."""
+    done = next(number for number in count() if not deliveries.recover(f"{load}-{number}"))
+    posts = materialize(posts)
+    pending = posts.join(deliveries.read_near(posts), list(key), "left_anti")
+    portions = math.ceil(posts.count() / POSTS_PER_COMMIT)
+    for number in range(portions):
+        portion = pending.where(F.pmod(F.xxhash64(*key), F.lit(portions)) == number)
+        attempted = send_messages(portion.where(F.col("reject").isNull()), key, sender, channel, username)
+        rejected = portion.where(F.col("reject").isNotNull()).withColumn("outcome", F.col("reject"))
+        outcomes = deliveries.append(attempted.unionByName(rejected, True), f"{load}-{done + number}")
+        if not outcomes.where(F.col("outcome") == "refused").isEmpty():
+            logger.warning("the chat service refused some posts; see %s", deliveries.folder)
+
+
 def notify(
     log: DataFrame,
     employees: Loader,
@@ -92,19 +102,17 @@ def notify(
 ) -> StreamingQuery:
     """Post the congratulations and record the outcome of every message.
 
-    A refused post is not retried, and a recorded message is not handled again, even under a new checkpoint.
+    Updates, snapshot reads and repeats are announced like inserts. A refused post is not retried, and a recorded
+    message is not handled again, even under a new checkpoint.
     """
     wait_for_table(employees)
     wait_for_table(sports)
     deliveries = delivery_table(store)
 
     def handle(batch: DataFrame, load: str) -> None:
-        recorded = deliveries.read().where(within_span(batch, "log_ts"))
-        posts = materialize(compose_posts(batch, employees(), sports()).join(recorded, list(POSITION), "left_anti"))
-        attempted = send_messages(posts.where(F.col("reject").isNull()), POSITION, sender, channel, username)
-        rejected = posts.where(F.col("reject").isNotNull()).withColumn("outcome", F.col("reject"))
-        outcomes = deliveries.append(attempted.unionByName(rejected, True).select(*_DELIVERIES), load)
-        if refusals := outcomes.where(F.col("outcome") == "refused").count():
-            logger.warning("the chat service refused %d posts; see %s", refusals, deliveries.folder)
+        images = decode_changes(batch).select(*POSITION, "log_ts", "after.*", F.col("after").isNull().alias("no_image"))
+        reject = F.when(F.col("no_image"), "no_image").otherwise(F.col("reject"))
+        posts = compose_posts(images, employees(), sports()).withColumn("reject", reject).drop("no_image")
+        deliver(posts, POSITION, deliveries, load, sender, channel, username)
 
     return start_stream(log, handle, checkpoint, trigger)

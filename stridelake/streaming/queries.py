@@ -1,23 +1,35 @@
 """The streaming jobs, run to the end of a folder of exported tables. Each returns what its sink then holds."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.functions.times import midnight
 from stridelake.plans.benefits.snapshot import benefits_table, compute_benefits
 from stridelake.plans.commute.queries import recorded_distances
 from stridelake.plans.lake.activity_log import LAKE_TABLE
+from stridelake.plans.lake.database_copy import database_loader, export_table
 from stridelake.policy import DEFAULT_POLICY
 from stridelake.schemas import LAKE_ACTIVITIES
+from stridelake.scratch import materialize
 from stridelake.sinks.chat import dry_run_sender
 from stridelake.sources.change_log import ARRIVAL_ORDER, POSITION
+from stridelake.sources.database import embedded_database
 from stridelake.sources.dataset import AS_OF, Dataset
 from stridelake.sources.services import Service
-from stridelake.streaming import alerts, bursts, dedup, feed, lake, mirror, notifications, refresh
-from stridelake.streaming.runner import UNTIL_DRAINED
+from stridelake.sources.streams import PacedReplay
+from stridelake.sources.waiting import Loader
+from stridelake.streaming import alerts, bursts, dedup, feed, ingested, lake, mirror, names, notifications, refresh
+from stridelake.streaming.runner import UNTIL_DRAINED, WITHOUT_PAUSE
 
 # The longest post that the chat service of notification_outcomes takes.
 MAX_POST_LENGTH = 95
 
+# In stream_database_lookups, those hired from the first day on are entered in the database on the second.
+RECENT_HIRES_SINCE, RECENT_HIRES_ENTERED = date(2024, 1, 1), date(2024, 12, 15)
+
 
 def changes_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change log into the lake: one row per message, with the name of its sport."""
@@ -27,25 +39,56 @@ def changes_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(LAKE_TABLE, LAKE_ACTIVITIES)
 
 
+def _application_inputs(data: Dataset) -> tuple[Loader, Loader, Callable[[DataFrame], DataFrame]]:
+    def benefits_of(activities: DataFrame) -> DataFrame:
+        return compute_benefits(data["employees"], data["movement_means"], activities, distances, DEFAULT_POLICY, AS_OF)
+
+    distances = materialize(recorded_distances(data))
+    return lambda: data["sports"], lambda: data["activities"], benefits_of
+
+
 def benefits_refresh_on_idle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the lake application until the log ends, and return the benefits of its last refresh."""
     data = Dataset(spark, data_dir)
-    store = data.working_store()
+    store, log = data.working_store(), data.stream("activity_changes")
+    refresh.run_application(log, *_application_inputs(data), store, store.checkpoint("application"), UNTIL_DRAINED)
+    return benefits_table(store).read()
 
-    def benefits_of(activities: DataFrame) -> DataFrame:
-        distances = recorded_distances(data)
-        return compute_benefits(data["employees"], data["movement_means"], activities, distances, DEFAULT_POLICY, AS_OF)
 
-    refresh.run_application(
-        data.stream("activity_changes"),
-        lambda: data["sports"],
-        lambda: data["activities"],
-        benefits_of,
-        store,
-        store.checkpoint("application"),
-        UNTIL_DRAINED,
-    )
-    return benefits_table(store).read()
+def idle_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the lake application at the recorded times of its batches, and return its own log of refreshes."""
+    data = Dataset(spark, data_dir)
+    store, batch_times = data.working_store(), [batch.processed_at for batch in data["change_batches"].collect()]
+    refresh.replay_application(data["activity_changes"], batch_times, *_application_inputs(data), store)
+    return refresh.refresh_log_table(store).read()
+
+
+def feed_to_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed, stream what it stored to the lake and the chat, and return each lake row with its post."""
+    data = Dataset(spark, data_dir)
+    store, responses = data.working_store("activities"), data.for_parsing("feed_responses")
+    ingested.ingest_and_post(responses, lambda: data["employees"], lambda: data["sports"], dry_run_sender(), store)
+    deliveries = ingested.activity_delivery_table(store).read().select("id", "outcome", "message")
+    return store.read(LAKE_TABLE, LAKE_ACTIVITIES).join(deliveries, "id", "left")
+
+
+def stream_database_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each change from an embedded database, into which the recent hires are inserted while the stream runs."""
+    data = Dataset(spark, data_dir)
+    store, recent = data.working_store(), F.coalesce(F.col("hire_date") >= RECENT_HIRES_SINCE, F.lit(False))
+    replay = PacedReplay(data["activity_changes"], (F.col("log_ts") >= midnight(RECENT_HIRES_ENTERED)).cast("int"))
+    with embedded_database(spark) as database:
+        export_table(data["sports"], database, "sports")
+        export_table(data["employees"].where(~recent), database, "employees")
+        tables = (database_loader(spark, database, name) for name in ("employees", "sports"))
+        query = names.stream_named_changes(replay.stream, *tables, store, store.checkpoint("names"), WITHOUT_PAUSE)
+        try:
+            replay.release(0, query)
+            export_table(data["employees"].where(recent), database, "employees")
+            replay.release(1, query)
+        finally:
+            query.stop()
+    return names.named_change_table(store).read()
 
 
 def _deliveries(data: Dataset, sender: Service) -> DataFrame:
@@ -127,9 +170,9 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_employee_idle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's bursts of changes, with the moment at which each had been quiet for a minute."""
     data = Dataset(spark, data_dir)
-    store, log = data.working_store(), data.replay("activity_changes", ARRIVAL_ORDER)
+    store, log = data.working_store(), data.stream("activity_changes")
     bursts.stream_employee_bursts(log, store, store.checkpoint("bursts"), UNTIL_DRAINED).awaitTermination()
-    return bursts.all_bursts(store, store.checkpoint("bursts"))
+    return bursts.burst_table(store).read()
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The long-running application: feed the lake, and recompute the benefits whenever the stream is quiet."""
 
+import math
 import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -19,12 +20,19 @@ from stridelake.scratch import materialize, scratch_scope
 from stridelake.sinks.store import Store
 from stridelake.sinks.tables import Table
 from stridelake.sources.change_log import after_image, decode_changes, with_typed_image
+from stridelake.sources.streams import PacedReplay
 from stridelake.sources.waiting import Loader
 from stridelake.streaming.lake import prepare_lake
 from stridelake.streaming.mirror import mirror_table
-from stridelake.streaming.runner import CONTINUOUSLY, Trigger, batch_id_of, start_stream
-
-_REFRESH_LOG = {"fired_at": "timestamp_ntz", "first_batch": "bigint", "last_batch": "bigint"}
+from stridelake.streaming.runner import CONTINUOUSLY, WITHOUT_PAUSE, Trigger, batch_id_of, start_stream
+
+_REFRESH_LOG = {
+    "benefits_version": "bigint",
+    "fired_at": "timestamp_ntz",
+    "first_batch": "bigint",
+    "last_batch": "bigint",
+    "messages": "bigint",
+}
 _POLL_SECONDS = 0.25
 
 
@@ -40,24 +48,24 @@ class IdleTimer:
         self._clock = clock
         self._lock = threading.Lock()
         self._batches: list[int] = []
-        self._due_at: float | None = clock() + idle_seconds
+        self.due_at: float | None = clock() + idle_seconds
 
     @contextmanager
     def postponed_by(self, batch_id: int) -> Iterator[None]:
         """Hold the timer while a batch is written, and start it anew when that has succeeded."""
         with self._lock:
-            self._due_at = None
+            self.due_at = None
         yield
         with self._lock:
             self._batches.append(batch_id)
-            self._due_at = self._clock() + self._idle_seconds
+            self.due_at = self._clock() + self._idle_seconds
 
     def fire(self, early: bool = False) -> list[int] | None:
         """If the timer is due, or runs at all when ``early``, stop it and return the batches that it covers."""
         with self._lock:
-            if self._due_at is None or not (early or self._clock() >= self._due_at):
+            if self.due_at is None or not (early or self._clock() >= self.due_at):
                 return None
-            batches, self._batches, self._due_at = self._batches, [], None
+            batches, self._batches, self.due_at = self._batches, [], None
             return batches
 
 
@@ -77,10 +85,50 @@ def refresh_on_idle(query: StreamingQuery, timer: IdleTimer, refresh: Callable[[
 
 
 def refresh_log_table(store: Store) -> Table:
-    """When each refresh was fired, in UTC, and the batches that it covered; none after a silent start."""
+    """For each refresh, the version of the benefits that it wrote, when it was fired (UTC), and what it covered."""
     return store.table("refresh_log", _REFRESH_LOG)
 
 
+class Application:
+    """What is done for a batch and for a firing of the timer. ``clock`` gives epoch seconds.
+
+    ``benefits_of`` gets the current activities: the loaded table with all logged changes applied. Lake
+    rows are never counted, as they include every edit.
+    """
+
+    def __init__(
+        self,
+        sports: Loader,
+        activities: Loader,
+        benefits_of: Callable[[DataFrame], DataFrame],
+        store: Store,
+        idle_seconds: float,
+        clock: Callable[[], float],
+    ):
+        prepare_lake(sports, store)
+        self.timer = IdleTimer(idle_seconds, clock)
+        self._sports, self._activities, self._benefits_of = sports, activities, benefits_of
+        self._store, self._clock = store, clock
+        self._mirror = mirror_table(store, "benefit_activities")
+        self._messages: dict[int, int] = {}
+
+    def handle(self, batch: DataFrame, load: str) -> None:
+        with self.timer.postponed_by(batch_id_of(load)):
+            changes = materialize(decode_changes(batch).drop("msg_key", "msg_value"))
+            self._store.table(LAKE_TABLE).append(enrich_activities(after_image(changes), self._sports()), load)
+            self._mirror.append(deciding_mutations(with_typed_image(changes)), load)
+            self._messages[batch_id_of(load)] = changes.count()
+
+    def refresh(self, batches: list[int]) -> None:
+        fired_at, benefits = datetime.fromtimestamp(self._clock(), UTC), benefits_table(self._store)
+        with scratch_scope():
+            benefits.replace(self._benefits_of(apply_mutations(self._activities(), self._mirror.read())))
+        covered = min(batches, default=None), max(batches, default=None), sum(map(self._messages.pop, batches))
+        values = F.lit(benefits.version()), wall_clock(fired_at), *map(F.lit, covered)
+        columns = (value.cast(kind).alias(name) for value, (name, kind) in zip(values, _REFRESH_LOG.items()))
+        refresh_log_table(self._store).append(self._store.spark.range(1, numPartitions=1).select(*columns))
+
+
 def run_application(
     log: DataFrame,
     sports: Loader,
@@ -91,25 +139,38 @@ def run_application(
     trigger: Trigger = CONTINUOUSLY,
     idle_seconds: float = IDLE_SECONDS,
 ) -> None:
-    """Append the log to the lake, and replace the benefits table in every quiet spell, until the stream ends.
-
-    ``benefits_of`` gets the current activities: the loaded table with all logged changes applied. Lake
-    rows are never counted, as they include every edit.
-    """
-    prepare_lake(sports, store)
-    mirror, timer = mirror_table(store, "benefit_activities"), IdleTimer(idle_seconds)
+    """Append the log to the lake, and replace the benefits table in every quiet spell, until the stream ends."""
+    application = Application(sports, activities, benefits_of, store, idle_seconds, time.time)
+    refresh_on_idle(start_stream(log, application.handle, checkpoint, trigger), application.timer, application.refresh)
 
-    def handle(batch: DataFrame, load: str) -> None:
-        with timer.postponed_by(batch_id_of(load)):
-            changes = materialize(decode_changes(batch).drop("msg_key", "msg_value"))
-            store.table(LAKE_TABLE).append(enrich_activities(after_image(changes), sports()), load)
-            mirror.upsert(deciding_mutations(with_typed_image(changes)), load)
 
-    def refresh(batches: list[int]) -> None:
-        covered = (F.lit(pick(batches, default=None)).cast("bigint") for pick in (min, max))
-        entry = store.spark.range(1, numPartitions=1).select(wall_clock(datetime.now(UTC)), *covered)
-        with scratch_scope():
-            benefits_table(store).replace(benefits_of(apply_mutations(activities(), mirror.read())))
-        refresh_log_table(store).append(entry.toDF(*_REFRESH_LOG))
+def replay_application(
+    log: DataFrame,
+    batch_times: Sequence[datetime],
+    sports: Loader,
+    activities: Loader,
+    benefits_of: Callable[[DataFrame], DataFrame],
+    store: Store,
+    idle_seconds: float = IDLE_SECONDS,
+) -> None:
+    """Run the application over a recorded log in a new store, taking its micro-batches at the recorded times (UTC).
 
-    refresh_on_idle(start_stream(log, handle, checkpoint, trigger), timer, refresh)
+    Stream, timer, lake and refreshes are the live ones; only the clock leaps instead of waiting. A batch takes what has
+    arrived by its time, so the last of them bounds the run. One that comes just as the timer is due postpones it.
+    """
+    if not (moments := sorted(set(batch_times))):
+        return
+    earlier = F.filter(F.array(*map(wall_clock, moments)), lambda moment: moment < F.col("log_ts"))
+    replay, seconds = PacedReplay(log, F.size(earlier)), [moment.replace(tzinfo=UTC).timestamp() for moment in moments]
+    now = seconds[0]
+    application = Application(sports, activities, benefits_of, store, idle_seconds, lambda: now)
+    query = start_stream(replay.stream, application.handle, store.checkpoint("replay"), WITHOUT_PAUSE)
+    try:
+        for part, moment in enumerate([*seconds, math.inf]):
+            if application.timer.due_at is not None and application.timer.due_at < moment:
+                now = application.timer.due_at
+                application.refresh(application.timer.fire())
+            if (now := moment) < math.inf:
+                replay.release(part, query)
+    finally:
+        query.stop()

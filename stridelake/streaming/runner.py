@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from stridelake.operators.documents import spread
 from stridelake.policy import TRIGGER_SECONDS
 from stridelake.scratch import scratch_scope
-from stridelake.session import session_settings
 
 # Takes a micro-batch and the name of its load.
 Handler = Callable[[DataFrame, str], None]
@@ -19,21 +18,11 @@ Handler = Callable[[DataFrame, str], None]
 Trigger = Mapping[str, Any]
 
 CONTINUOUSLY: Trigger = {"processingTime": f"{TRIGGER_SECONDS} seconds"}
+WITHOUT_PAUSE: Trigger = {"processingTime": "0 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
-STATE_PARTITIONS = "spark.stridelake.statePartitions"
-
-_STATE_SETTINGS = {
-    # Keep the state off the heap, and upload only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of the state costs a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Merge sessions before the shuffle, so that a busy account sends its bursts and not its messages.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+# The name of the load that holds what a stream's table starts from, so that a restart does not write it again.
+FIRST_LOAD = "first"
 
 
 def start_stream(
@@ -59,17 +48,3 @@ def start_stream(
 
 def batch_id_of(load: str) -> int:
     return int(load.rpartition("-")[2])
-
-
-def start_stateful_stream(
-    stream: DataFrame, path: str, checkpoint: str, trigger: Trigger = CONTINUOUSLY
-) -> StreamingQuery:
-    """Append a stream with state to a Parquet folder, exactly once, through Spark's own file sink.
-
-    Every partition of the state is committed with every batch, so there is one per core, unless the
-    session sets ``spark.stridelake.statePartitions``. A checkpoint keeps the number that it began with.
-    """
-    spark = stream.sparkSession
-    partitions = spark.conf.get(STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
-    with session_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
-        return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).start(path, "parquet")

@@ -7,6 +7,7 @@ short lists, so that keys collide, rows tie and boundaries are hit.
 import json
 import math
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 from random import Random
 
 from stridelake.sources.dataset import OFFICE
@@ -104,7 +105,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[Record]]:
         "business_units": _labels({-2: "Achats", -1: "Achats", 3: "Études"}),
         "employees": _employees(random),
         "activities": activities,
-        "activity_changes": _changes(random, activities),
+        "activity_changes": (log := _changes(random, activities)),
+        "change_batches": _change_batches(log),
         "feed_responses": responses,
         "hr_sheet": _hr_sheet(random),
         "sport_sheet": _sport_sheet(random),
@@ -190,6 +192,15 @@ def _changes(random: Random, activities: list[Record]) -> list[Record]:
     return records
 
 
+def _change_batches(log: list[Record]) -> list[Record]:
+    """A silent start, two batches at once, one exactly a minute after another, and one just over a minute after."""
+    arrivals = sorted(message["log_ts"] for message in log)
+    pauses = {later - earlier: [earlier, later] for earlier, later in pairwise(arrivals)}
+    moments = [arrivals[0] - timedelta(minutes=5), arrivals[-1], arrivals[-1]]
+    moments += pauses[timedelta(seconds=60)] + pauses[timedelta(seconds=60.000001)]
+    return [{"batch_id": key, "processed_at": moment} for key, moment in enumerate(sorted(moments))]
+
+
 def _feed_responses(random: Random, activities: list[Record]) -> list[Record]:
     def element() -> Record:
         employee, start = random.choice(STAFF_IDS[:5]), at("2025-01-20") + timedelta(hours=random.randrange(30))

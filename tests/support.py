@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from stridelake.operators.lookups import BROADCAST_KEYS
 from stridelake.operators.ordering import LARGE_GROUP_ROWS
 from stridelake.schemas import LABELS, Schema, ddl
+from stridelake.sinks.ranged import RangedTable
 from stridelake.sinks.tables import Table
 from stridelake.sources.dataset import INPUT_TABLES
 from stridelake.sources.services import Client, Service
@@ -79,11 +80,19 @@ def failing_writes(table_name: str) -> Iterator[None]:
         return attempt
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Table, "append", guarded(Table.append))
-        patch.setattr(Table, "replace", guarded(Table.replace))
+        for kind in (Table, RangedTable):
+            patch.setattr(kind, "append", guarded(kind.append))
+            patch.setattr(kind, "replace", guarded(kind.replace))
         yield
 
 
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave the checkpoint as a crash just after the sink would, so that the last batch is replayed."""
+    last = max(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 class CallLog:
     """A file in which the clients of made-up services note their calls, whichever task they run in."""
 

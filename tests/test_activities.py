@@ -13,5 +13,6 @@ def test_deduplication_remembers_what_it_removed_through_a_second_pass(spark, st
     )
     cleaned = deduplicate(activities, store)
     assert rows(cleaned, "id", "copies") == [(0, 3), (2, 1), (3, 1), (4, 1)]
+    assert rows(store.read("deduplicated_activities")) == rows(cleaned)
     assert rows(deduplicate(cleaned.drop("copies"), store), "id", "copies") == [(0, 1), (2, 1), (3, 1), (4, 1)]
     assert rows(store.read("removed_activities"), "id", "replaced_by") == [(1, 0), (5, 0)]

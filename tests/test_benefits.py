@@ -86,3 +86,18 @@ def test_daily_cycle_that_stops_between_its_stages(spark, awkward_dir):
     stored = store.read("activities").count()
     assert_same_rows(run(), stated_result(awkward_dir, "feed_to_benefits"))
     assert store.read("activities").count() == stored > data["activities"].count()
+
+
+def test_daily_cycle_goes_by_the_responses_and_not_by_the_clock(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    store, responses = data.working_store("activities"), data["feed_responses"]
+    inputs = [data[name] for name in ("employees", "sports", "movement_means")]
+
+    def sizes_after(part, as_of):
+        cycles.run_daily_cycle(part, *inputs, recorded_distances(data), store, DEFAULT_POLICY, as_of)
+        return [store.read(name).count() for name in ("activities", "quarantined_responses")]
+
+    sizes_after(responses.orderBy("request_id").limit(50), AS_OF)
+    whole = sizes_after(responses, AS_OF)
+    assert whole[0] == data["activities"].count() + stated_result(awkward_dir, "activity_ingest").num_rows
+    assert sizes_after(responses, AS_OF.replace(minute=5)) == whole

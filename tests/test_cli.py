@@ -4,7 +4,11 @@ import pytest
 
 from stridelake.cli import main
 from stridelake.plans.lake.activity_log import LAKE_TABLE, monthly_table
+from stridelake.plans.lake.database_copy import export_table
 from stridelake.sinks.chat import dry_run_sender
+from stridelake.sinks.objects import ObjectStore
+from stridelake.sources.database import embedded_database
+from stridelake.sources.dataset import Dataset
 from stridelake.sources.services import Service
 from tests.spreadsheets import HR_HEADERS, SPORT_HEADERS, workbook
 from tests.support import assert_same_rows, rows, stated_result
@@ -26,7 +30,7 @@ def test_queries_are_listed_and_run(spark, awkward_dir, tmp_path, capsys):
 
 
 def test_from_spreadsheets_and_live_services_to_benefits(store, tmp_path):
-    walker = [1, "Roy", "Ana", "1/1/1970", "Achats", "1/1/2025", 30000, "CDI", 25, "1 rue A", "À pied"]
+    walker = [1, "Roy", "Ana", "6/14/1988", "Achats", "9/3/2018", 41200, "CDI", 27, "1 rue A", "À pied"]
     for kind, table in {"hr": [HR_HEADERS, walker], "sport": [SPORT_HEADERS, [1, "Judo"]]}.items():
         (tmp_path / "sheets" / kind).mkdir(parents=True)
         (tmp_path / "sheets" / kind / "staff.xlsx").write_bytes(workbook(table))
@@ -35,6 +39,10 @@ def test_from_spreadsheets_and_live_services_to_benefits(store, tmp_path):
     main(["bootstrap", *common, "--workbooks", str(tmp_path / "sheets")])
     main(["daily", *common, *services, "--office", "the office", "--walk-id", "1", "--min-activities", "25"])
     assert rows(store.read("benefits")) == [(1, "Roy", "Ana", "À pied", 20.0, 0.0, True, 5)]
+    main(["follow", "--store", store.root, "--until-drained", f"--sender={__name__}:SENDER"])
+    assert rows(store.read("activity_deliveries"), "id_employee", "outcome") == [(1, "no_sport")]
+    main(["first-start", *common, "--workbooks", str(tmp_path / "sheets"), *services[1:], "--office", "the office"])
+    assert rows(store.read(LAKE_TABLE), "id") == rows(store.read("activities"), "id")
 
 
 def test_from_an_export_through_every_job(spark, awkward_dir, store, capsys):
@@ -70,6 +78,15 @@ def test_lake_from_a_named_source(awkward_dir, store):
     assert_same_rows(store.read(LAKE_TABLE), stated_result(awkward_dir, "changes_to_lake"))
 
 
+def test_lake_on_an_object_store_with_lookups_in_a_database(spark, awkward_dir, store, tmp_path):
+    bucket = str(tmp_path / "bucket")
+    with embedded_database(spark) as database:
+        export_table(Dataset(spark, awkward_dir)["sports"], database, "sports")
+        places = [f"--store={store.root}", f"--object-store={bucket}", f"--jdbc-url={database.url}"]
+        main(["lake", *places, "--format=orc", f"--data={awkward_dir}", "--until-drained"])
+    assert_same_rows(ObjectStore(spark, bucket, "orc").read(LAKE_TABLE), stated_result(awkward_dir, "changes_to_lake"))
+
+
 def test_mistakes_are_explained_and_write_nothing(awkward_dir, store):
     with pytest.raises(SystemExit, match="--data"):
         main(["bootstrap", "--store", store.root])

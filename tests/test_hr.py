@@ -3,10 +3,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from stridelake.plans.changes.state import deciding_mutations
 from stridelake.plans.hr import erasure, load, schedule, sheets, upsert
-from stridelake.plans.lake.activity_log import LAKE_TABLE, append_changes
+from stridelake.plans.lake.activity_log import LAKE_TABLE, append_changes, compact
 from stridelake.schemas import HR_SHEET, SPORT_SHEET
+from stridelake.sinks.store import publish_tables
+from stridelake.sources.change_log import typed_changes
 from stridelake.sources.dataset import AS_OF, Dataset
+from stridelake.streaming.mirror import mirror_table
 from tests.support import assert_same_rows, failing_writes, files_under, frame, rows, stated_result, values
 
 
@@ -109,3 +113,20 @@ def test_erasure_keeps_its_counts_through_a_stop_and_spares_everyone_else(data):
     for name, before in owners.items():
         assert values(store.read(name), "id_employee") == [owner for owner in before if owner not in leavers]
     assert erasure.erase_leavers(data["hr_sheet"], store).isEmpty()
+
+
+def test_erasure_reaches_every_table_and_names_the_folders_that_must_expire(spark, data):
+    store, log = data.working_store("employees", "activities"), data["activity_changes"]
+    append_changes(log, data["sports"], store)
+    compact(store)
+    mirror_table(store).append(deciding_mutations(typed_changes(log)))
+    names = publish_tables(store, [LAKE_TABLE, "lake_activities_by_month", "activity_mirror"])
+    old_files = [path for name in names for path in spark.table(name).inputFiles()]
+    leavers = erasure.erase_leavers(data["hr_sheet"].limit(0), store)
+    assert sum(values(leavers, "lake_rows_removed")) > 0 and set(values(leavers, "rows_left")) == {0}
+    for name in names:
+        owners = values(store.read(name), "id_employee")
+        assert owners == values(spark.table(name), "id_employee")
+        assert set(owners).isdisjoint(values(data["employees"], "id_employee"))
+    to_expire = store.read("erasure_receipts").first().folders_to_expire
+    assert all(any(folder in path for folder in to_expire) for path in old_files)

@@ -4,10 +4,23 @@ import pytest
 
 from stridelake.plans.changes import state
 from stridelake.plans.lake import activity_log
-from stridelake.schemas import CHANGE_LOG
+from stridelake.schemas import CHANGE_LOG, FEED_RESPONSES
+from stridelake.sinks.store import publish_tables
 from stridelake.sources.change_log import decode_changes, from_kafka_records
 from stridelake.sources.dataset import Dataset
-from tests.support import assert_same_rows, at, change, files_under, frame, labels, messages, rows, stated_result
+from stridelake.sources.feed import unpack_responses
+from tests.support import (
+    assert_same_rows,
+    at,
+    change,
+    files_under,
+    frame,
+    labels,
+    messages,
+    micros,
+    rows,
+    stated_result,
+)
 
 IMAGE = {"id": 2**40, "id_employee": 7, "id_sport": 4, "distance": 1.5, "start_date": 1, "end_date": 2, "comment": "é"}
 
@@ -57,6 +70,33 @@ def test_compaction_leaves_one_file_per_month_and_is_repeatable(data, store):
     assert len(folders) == len(set(folders)) == compacted.select("start_month").distinct().count()
 
 
+def test_compaction_serves_the_published_lake_and_spares_untouched_months(spark, store):
+    def append(day):
+        log = frame(spark, CHANGE_LOG, messages([change("c", IMAGE | {"start_date": micros(day)}), None]))
+        activity_log.append_changes(log, labels(spark, {}), store)
+
+    for day in ("2024-11-01", "2024-11-01", "2024-12-01"):
+        append(day)
+    (name,) = publish_tables(store, [activity_log.LAKE_TABLE])
+    before = rows(spark.table(name))
+    november = {path for path in activity_log.compact(store).inputFiles() if "2024-11" in path}
+    assert rows(spark.table(name)) == before and len(spark.table(name).inputFiles()) == 1
+    append("2024-12-02")
+    compacted = activity_log.compact(store)
+    assert november < set(compacted.inputFiles()) and compacted.count() == 3 and spark.table(name).count() == 8
+
+
+def test_a_text_cannot_pass_for_complete_json_by_closing_what_is_around_it(spark):
+    # These damaged values are made up for the test.
+    escaping = b'{"payload":{"op":"d","before":{"id":1}}}],"x":[1'
+    log = frame(spark, CHANGE_LOG, messages([escaping, b'{"payload":{"after":{"id":1,"distance":1e999}}}']))
+    decoded = rows(decode_changes(log), "kind", "after.id", "after.distance")
+    assert decoded == [("change", 1, None), ("malformed", None, None)]
+    bodies = ['[{"id_employee":1}]],"x":[1', '[{"distance":1e999}]']
+    responses = frame(spark, FEED_RESPONSES, ({"http_status": 200, "body": body} for body in bodies))
+    assert rows(unpack_responses(responses), "reading", "distance") == [("read", None), ("unreadable", None)]
+
+
 def test_merging_the_log_twice(data):
     store = data.working_store("activities")
     for _ in range(2):

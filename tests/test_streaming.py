@@ -3,9 +3,8 @@
 import json
 import threading
 import time
-from itertools import batched
+from itertools import batched, count
 from operator import itemgetter
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +18,7 @@ from stridelake.sources.change_log import ARRIVAL_ORDER, POSITION
 from stridelake.sources.dataset import AS_OF, Dataset
 from stridelake.sources.streams import read_file_stream, replay_in_order
 from stridelake.streaming import alerts, bursts, dedup, feed, lake, mirror, notifications, refresh
-from stridelake.streaming.runner import UNTIL_DRAINED, start_stream
+from stridelake.streaming.runner import UNTIL_DRAINED, WITHOUT_PAUSE, start_stream
 from tests.support import (
     CallLog,
     arrow_table,
@@ -27,6 +26,7 @@ from tests.support import (
     at,
     change,
     failing_writes,
+    forget_last_commit,
     frame,
     labels,
     messages,
@@ -40,8 +40,6 @@ from tests.support import (
 IMAGE = {"id": 1, "id_employee": 7, "id_sport": 4, "start_date": micros("2025-01-05 08:00")}
 IMAGE["end_date"] = micros("2025-01-05 10:00")
 
-WITHOUT_PAUSE = {"processingTime": "0 seconds"}
-
 
 class Inbox:
     """A folder into which a test drops files for a stream."""
@@ -82,13 +80,6 @@ def ordered_log(shuffled_log):
     return sorted(shuffled_log, key=itemgetter(*ARRIVAL_ORDER))
 
 
-def forget_last_commit(checkpoint):
-    """Leave the checkpoint as a crash just after the sink would, so that the last batch is replayed."""
-    last = max(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda path: int(path.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
 def run_roughly(inbox, records, start, checkpoint, stops=()):
     """Feed the records in three runs. The second stops at each table of ``stops`` and is then replayed whole."""
     for number, part in enumerate(batched(records, len(records) // 3 + 1)):
@@ -173,6 +164,29 @@ def test_notifier_sees_employees_hired_while_it_runs(spark, inbox, store, checkp
     assert call["message"] == "Bravo Ana Roy! Vous avez fait 2 heures de Tennis le dimanche 5 janvier 2025"
 
 
+def test_a_backlog_is_recorded_in_portions(spark, inbox, store, checkpoint, tmp_path, monkeypatch):
+    calls, send, portions = CallLog(tmp_path / "posts.jsonl"), notifications.send_messages, count()
+
+    def fail_second_portion(*arguments):
+        if next(portions) == 1:
+            raise OSError("stopped on purpose")
+        return send(*arguments)
+
+    def run():
+        employees = frame(spark, EMPLOYEES, [{"id_employee": 7, "first_name": "Ana", "last_name": "Roy"}])
+        inputs = inbox.stream, lambda: employees, lambda: labels(spark, {4: "Tennis"}), calls.service(str)
+        notifications.notify(*inputs, store, checkpoint, UNTIL_DRAINED).awaitTermination()
+
+    monkeypatch.setattr(notifications, "POSTS_PER_COMMIT", 10)
+    monkeypatch.setattr(notifications, "send_messages", fail_second_portion)
+    inbox.drop(messages([change("c", IMAGE)] * 20))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run()
+    assert 0 < store.read("deliveries").count() < 20
+    run()
+    assert sorted(call["log_offset"] for call in calls.read()) == list(range(20))
+
+
 def test_mirror(data, shuffled_log, inbox, store, checkpoint):
     def start():
         return mirror.stream_mirror(inbox.stream, store, checkpoint, UNTIL_DRAINED)
@@ -226,13 +240,13 @@ def test_alerts(data, ordered_log, inbox, store, checkpoint):
     assert_same_rows(alerts.alert_table(store).read(), stated_result(data.folder, "stream_threshold_alerts"))
 
 
-def test_employee_bursts(data, ordered_log, inbox, store, checkpoint):
+def test_employee_bursts_from_a_shuffled_log(data, shuffled_log, inbox, store, checkpoint):
     def start():
         return bursts.stream_employee_bursts(inbox.stream, store, checkpoint, UNTIL_DRAINED)
 
-    run_roughly(inbox, ordered_log, start, checkpoint)
+    run_roughly(inbox, shuffled_log, start, checkpoint)
     expected = stated_result(data.folder, "stream_employee_idle")
-    assert_same_rows(bursts.all_bursts(store, checkpoint), expected)
+    assert_same_rows(store.read("employee_bursts"), expected)
     assert 0 < bursts.finished_bursts(store).count() < expected.num_rows
 
 
@@ -240,7 +254,7 @@ def test_open_burst_continues_after_a_restart_exactly_a_minute_later(inbox, stor
     for second in (0, 60):
         inbox.drop(messages([change("c", IMAGE)], first_offset=second))
         bursts.stream_employee_bursts(inbox.stream, store, checkpoint, UNTIL_DRAINED).awaitTermination()
-    assert rows(bursts.all_bursts(store, checkpoint)) == [(7, at("2025-01-01 00:00"), at("2025-01-01 00:02"), 2)]
+    assert rows(bursts.burst_table(store).read()) == [(7, at("2025-01-01 00:00"), at("2025-01-01 00:02"), 2)]
 
 
 def test_feed_ingest(spark, data, tmp_path, checkpoint):

@@ -3,10 +3,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stridelake.folders import Folder
 from stridelake.schemas import ACTIVITIES, OPERATIONAL_TABLES
-from stridelake.scratch import materialize, scratch_path, scratch_scope
+from stridelake.scratch import keeps_only_result, materialize, scratch_path, scratch_scope
+from stridelake.sinks.objects import ObjectStore
+from stridelake.sinks.ranged import Layout
 from stridelake.sinks.store import ConstraintError, append_rows, ensure_tables, publish_tables
-from stridelake.sinks.upserts import KeyedTable, PartitionedTable
+from stridelake.sinks.tables import ConcurrentWriteError
 from tests.support import at, files_under, frame, labels, rows, values
 
 PAIRS = {"key": "bigint", "value": "bigint"}
@@ -93,27 +96,112 @@ def test_replacement_goes_ahead_when_the_catalog_has_lost_the_name(spark, store)
     assert values(store.table("numbers").replace(spark.range(2)), "id") == [0, 1]
 
 
-def test_keyed_table_keeps_the_latest_row_through_folding(spark, store):
-    table = KeyedTable(spark, store.path("pairs"), PAIRS, ["key"], max_loads=2)
+def test_a_replacement_fails_rather_than_lose_an_append(spark, store):
+    table = store.table("numbers")
+    table.append(spark.range(3))
+    remaining = table.read().where("id > 0")
+    store.table("numbers").append(spark.range(7, 8), "meanwhile")
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(remaining)
+    assert values(table.replace(table.read().where("id > 0")), "id") == [1, 2, 7]
+
+
+def test_folding_keeps_every_row_and_rewrites_none_twice(spark, store):
+    table = store.table("numbers")
+    table.replace(spark.range(1))
+    (name,) = publish_tables(store, ["numbers"])
+    for start in (1, 4):
+        settled = set(table.read().inputFiles()) - {path for path in table.read().inputFiles() if "load=n" in path}
+        for number in range(start, start + 3):
+            table.append(spark.range(number, number + 1), f"n{number}")
+        table.fold([load for load in table.loads() if load != f"n{number}"])
+        assert settled < set(spark.table(name).inputFiles())
+    table.append(spark.range(1, 2), "n1")
+    assert values(table.read(), "id") == values(spark.table(name), "id") == list(range(7))
+    assert spark.table(name).columns == table.read().columns == ["id"]
+    assert not any(folder in path for folder in table.superseded() for path in table.read().inputFiles())
+
+
+def test_keyed_table_keeps_the_latest_row_through_folding_for_every_reader(spark, store):
+    table = store.ranged("pairs", Layout(PAIRS, "key div 10", ["key"], max_loads=2))
+    table.publish("pairs")
     expected = {}
-    for step in range(5):
+    for step in range(6):
         update = {None: -step, step % 2: -step, 10 + step: None}
-        table.upsert(pairs(spark, update), f"step-{step}")
+        table.append(pairs(spark, update), f"step-{step}")
         expected |= update
-    table.upsert(pairs(spark, {None: 99}), "step-0")
-    assert dict(rows(table.read())) == expected and table.read().count() == len(expected)
-    assert rows(table.lookup(pairs(spark, {None: 0, 1: 0, 77: 0}))) == [(None, -4), (1, -3)]
+    table.append(pairs(spark, {None: 99}), "step-0")
+    for current in (table.read(), store.read("pairs"), spark.table("pairs")):
+        assert dict(rows(current)) == expected and current.count() == len(expected)
+    assert rows(table.lookup(pairs(spark, {None: 0, 1: 0, 77: 0}))) == [(None, -5), (1, -5)]
 
 
-def test_partitioned_table_replaces_only_the_partitions_written(spark, store):
-    table = PartitionedTable(spark, store.path("pairs"), PAIRS, "key")
-    table.replace_partitions(pairs(spark, {1: 10, 2: 20}))
+def test_a_small_batch_reads_and_rewrites_no_more_as_the_table_grows(spark, store):
+    table, batch = store.ranged("pairs", Layout(PAIRS, "key div 100", ["key"], max_loads=3)), pairs(spark, {5: 1})
+    for step in range(5):
+        table.append(spark.range(step * 1000, step * 1000 + 1000).selectExpr("id AS key", "0L AS value"))
+        elsewhere = {path for path in table.read().inputFiles() if "/part=0/" not in path}
+        table.append(batch)
+        opened = table.lookup(batch).inputFiles()
+        assert len(opened) <= 3 and spark.read.parquet(*opened).count() <= 102
+        assert elsewhere < set(table.read().inputFiles())
+    assert table.read().count() == 5000
+
+
+def test_a_write_that_stops_between_two_ranges_is_finished_as_it_was_committed(spark, store, monkeypatch):
+    table, move = store.ranged("pairs", Layout(PAIRS, "key", ["key"])), Folder.move_to
+
+    def stop_at_second_range(folder, target):
+        if "/part=2/" in str(target):
+            raise OSError("stopped on purpose")
+        move(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(Folder, "move_to", stop_at_second_range)
+        table.append(pairs(spark, {1: 10, 2: 20}), "batch")
+    table.append(pairs(spark, {1: 11, 2: 21}), "batch")
+    assert rows(table.read()) == [(1, 10), (2, 20)]
+
+
+def test_only_the_ranges_written_are_replaced_for_every_reader(spark, store):
+    table = store.ranged("pairs", Layout(PAIRS, "key", column="key"))
+    table.replace_ranges(pairs(spark, {1: 10, 2: 20, 4: 40}))
+    (name,) = publish_tables(store, ["pairs"], "ranged")
     untouched = {path for path in table.read().inputFiles() if "/key=1/" in path}
-    table.replace_partitions(pairs(spark, {2: 21, 3: 30}))
-    assert rows(table.read()) == [(1, 10), (2, 21), (3, 30)]
+    table.replace_ranges(pairs(spark, {2: 21, 3: 30}), emptied=["4"])
+    assert rows(table.read()) == rows(store.read("pairs")) == rows(spark.table(name)) == [(1, 10), (2, 21), (3, 30)]
     assert untouched < set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize("file_format", ["orc", "parquet"])
+def test_object_table_commits_without_renaming_a_folder(spark, tmp_path, monkeypatch, file_format):
+    monkeypatch.delattr(Folder, "move_to")
+    table = ObjectStore(spark, str(tmp_path), file_format).table("numbers")
+    table.append(spark.range(2), "batch")
+    table.publish("on_objects")
+    table.append(spark.range(5), "batch")
+    table.append(spark.range(7, 8))
+    for write in (table.append, table.replace):
+        with pytest.raises(Exception, match="boom"):
+            write(spark.range(100).selectExpr("if(id < 99, id, raise_error('boom')) AS id"))
+    assert values(table.read(), "id") == values(spark.table("on_objects"), "id") == [0, 1, 7]
+    table.replace(pairs(spark, {1: 2}))
+    assert rows(spark.table("on_objects")) == [(1, 2)] and len(table.superseded()) == 2
+    assert all(path.endswith(file_format) for path in spark.table("on_objects").inputFiles())
+
+
+def test_a_step_keeps_only_its_result(spark):
+    steps = []
+
+    @keeps_only_result
+    def doubled(numbers):
+        steps.append(materialize(numbers))
+        return steps[0].selectExpr("2 * id AS id")
+
+    assert values(doubled(spark.range(3)), "id") == [0, 2, 4]
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = scratch_path(spark, "lasting")
     with scratch_scope():
