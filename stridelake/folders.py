@@ -71,8 +71,11 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._files.create(self._path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a place that must still be free."""

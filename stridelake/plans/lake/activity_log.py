@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.times import day_of, epoch_micros, from_epoch_micros
-from stridelake.operators.lookups import with_label
+from stridelake.operators.lookups import with_label, without_known
 from stridelake.schemas import Schema
+from stridelake.scratch import materialize
 from stridelake.sinks.base import FOLDED_LOAD
 from stridelake.sinks.ranged import Layout, RangedTable
 from stridelake.sinks.store import Store
@@ -66,7 +67,8 @@ def compact(store: Store) -> DataFrame:
         month = F.substring(day_of(from_epoch_micros("start_date")).cast("string"), 1, len("yyyy-MM"))
         appended = lake.read_loads(gained)
         has_value = F.greatest(*(F.col(column).isNotNull() for column in appended.columns))
-        new = appended.where(has_value).withColumn("start_month", month)
-        monthly.replace_ranges(monthly.read_near(new).unionByName(new, allowMissingColumns=True).distinct())
+        rows = monthly.read_ranges([]).unionByName(appended.where(has_value).withColumn("start_month", month), True)
+        new = materialize(without_known(rows.distinct(), monthly.read_near(rows), rows.columns))
+        monthly.replace_ranges(monthly.read_near(new).union(new))
         lake.fold(gained)
     return monthly.read()

@@ -1,6 +1,6 @@
 """Tables cut into ranges of ids or time, so that a batch costs what its own ranges hold, however large the table.
 
-The layout is ``<table>/<column>=<range>/version=<n>/load=<name>/``. A write is committed by one rename into
+The layout is ``<table>/<column>=<range>/version=<n>/load=<name>/``. A named write is committed by one rename into
 ``_loads`` and then dealt out to its ranges, which a repeat of that write finishes after a stop. A range that has
 gathered many loads is folded into a new version on its own. This asks for one writer at a time.
 """
@@ -62,7 +62,7 @@ class RangedTable(StoredTable):
         return cls(spark, path, Layout(**json.loads(stored.read_text()))) if stored.exists() else None
 
     def exists(self) -> bool:
-        return (self.folder / _COMMITS).exists()
+        return (self.folder / _LAYOUT).exists()
 
     def ranges(self) -> list[str]:
         return [name.partition("=")[2] for name in self.folder.names(f"{self.layout.column}=")]
@@ -98,17 +98,20 @@ class RangedTable(StoredTable):
 
     def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Add ``rows``, which hold each key at most once, and return those that this call made visible."""
-        load = load_name(load)
-        if not (self.folder / f"{_COMMITS}/{load}").exists():
-            with WorkFolder(self.folder, "_staging") as staging:
+        name = load_name(load)
+        with WorkFolder(self.folder, "_staging") as staging:
+            # Nobody can repeat a load that has no name, so it leaves no mark.
+            committed = self.folder / f"{_COMMITS}/{name}" if load else staging / name
+            if not committed.exists():
                 self._fold(self._stage(rows, staging / "rows"))
-                (staging / "rows").move_to(self.folder / f"{_COMMITS}/{load}")
-        return self._scan(self._deal_out(load)).select(*self.layout.schema)
+                (staging / "rows").move_to(committed)
+            return self._scan(self._deal_out(committed, name)).select(*self.layout.schema)
 
     def recover(self, load: str) -> bool:
         """Finish a load that was committed before a stop, and tell whether there is one of that name."""
-        self._deal_out(load)
-        return (self.folder / f"{_COMMITS}/{load}").exists()
+        committed = self.folder / f"{_COMMITS}/{load}"
+        self._deal_out(committed, load)
+        return committed.exists()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace every range, each of them all at once."""
@@ -130,7 +133,6 @@ class RangedTable(StoredTable):
                     (staging / f"rows/{part}").move_to(version / f"{LOAD}={BASE_LOAD}")
                 number = int(versions.get(name, "0").rpartition("=")[2]) + 1
                 version.move_to(self.folder / f"{part}/{VERSION}{number:08d}")
-        (self.folder / _COMMITS).create()
         self._move_views()
 
     def _versions(self, ranges: Iterable[str]) -> dict[str, str]:
@@ -171,8 +173,7 @@ class RangedTable(StoredTable):
         if full:
             self.replace_ranges(self._current(self._scan(full), full), map(_range_of, full))
 
-    def _deal_out(self, load: str) -> dict[str, list[str]]:
-        committed = self.folder / f"{_COMMITS}/{load}"
+    def _deal_out(self, committed: Folder, load: str) -> dict[str, list[str]]:
         parts = committed.names(f"{self.layout.column}=")
         loads, dealt = self._loads(map(_range_of, parts)), {}
         versions = {version.partition("/")[0]: version for version in loads}

@@ -5,10 +5,13 @@ becomes a new load (an append) or a new version (a replacement, or a fold of sma
 file system that renames folders atomically. One job may append while another replaces or folds.
 """
 
+import io
 from collections.abc import Sequence
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stridelake.folders import Folder, WorkFolder
@@ -202,6 +205,8 @@ def _stage_rows(rows: DataFrame, folder: Folder, load: str, partition_by: Sequen
 
 
 def _stage_columns(rows: DataFrame, folder: Folder, load: str, partition_by: Sequence[str]) -> None:
-    """Write a file without rows, which makes the columns known to every reader."""
+    """Write a file without rows, which makes the columns known to every reader and takes no Spark job."""
     null_partition = "".join(f"/{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
-    rows.drop(*partition_by).limit(0).write.parquet(f"{folder}/{LOAD}={load}{null_partition}")
+    footer = io.BytesIO()
+    pq.ParquetWriter(footer, to_arrow_schema(rows.drop(*partition_by).schema.toNullable())).close()
+    (folder / f"{LOAD}={load}{null_partition}/columns.parquet").write_bytes(footer.getvalue())

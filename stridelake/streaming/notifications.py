@@ -59,11 +59,9 @@ def compose_posts(images: DataFrame, employees: DataFrame, sports: DataFrame, zo
     }
     times = {"day": day_of(from_epoch_micros("start_date", zone)), "hours": whole_hours("start_date", "end_date")}
     message = F.when(F.col("reject").isNull(), activity_message("first_name", "last_name", "hours", "sport", "day"))
-    return (
-        with_names(images.withColumns(times), employees, sports)
-        .withColumn("reject", first_that_holds(rejects))
-        .select(*images.drop("distance", "start_date", "end_date", "comment").columns, "reject", message.alias("message"))
-    )
+    kept = images.drop("distance", "start_date", "end_date", "comment").columns
+    judged = with_names(images.withColumns(times), employees, sports).withColumn("reject", first_that_holds(rejects))
+    return judged.select(*kept, "reject", message.alias("message"))
 
 
 def deliver(
