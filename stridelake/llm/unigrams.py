@@ -33,7 +33,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, *carried: Column | str)
     counts = materialize(counted.groupBy("key").agg(F.sum("count").alias("count")))
     vocabulary, total = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     unknown = math.log10(SMOOTHING / (total + SMOOTHING * (vocabulary + 1)))
-    gains = counts.withColumn("weight", F.log10(F.col("count") / SMOOTHING + 1))
+    gains = counts.withColumns({"weight": F.log10(F.col("count") / SMOOTHING + 1), "frequency": F.col("count")})
     tokens = F.col("n_words") + 1
     scores = {
         "n_tokens": tokens,

@@ -6,6 +6,7 @@ filter holds back n-grams that the table cannot have. Neither changes a sum.
 """
 
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ type KeysOf = Callable[[Words], tuple[np.ndarray, np.ndarray]]
 # The session setting for the most n-grams that are broadcast, at 16 bytes each.
 HEAD_SIZE = "spark.stridelake.llm.broadcastNgrams"
 _DEFAULT_HEAD_SIZE = "1000000"
+_LEVELS_PER_DOUBLING = 4
 
 # The filter sets three bits in one of at most this many 64-bit words, which the bits above those three choose.
 _FILTER_WORDS = 1 << 20
@@ -33,12 +35,13 @@ _WORD_SHIFT = 18
 _UNIT = 2.0**-32
 
 
-def _head(table: DataFrame) -> tuple[int, int]:
-    """The least ``count`` down to which all n-grams fit the broadcast, and the number of the others."""
+def _head(table: DataFrame) -> tuple[Column, int]:
+    """A condition for as many of the most frequent n-grams as fit the broadcast, and the number of the others."""
     limit = int(table.sparkSession.conf.get(HEAD_SIZE, _DEFAULT_HEAD_SIZE))
-    by_bits = dict(table.groupBy(F.length(F.bin("count"))).agg(F.count("*")).collect())
-    least = next(bits for bits in range(1, 65) if sum(n for more, n in by_bits.items() if more >= bits) <= limit)
-    return 1 << least - 1, sum(n for bits, n in by_bits.items() if bits < least)
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("frequency"))
+    levels = sorted(table.groupBy(level).count().collect(), reverse=True)
+    left_out = [own for own, total in zip(levels, accumulate(size for _, size in levels)) if total > limit]
+    return level > left_out[0][0] if left_out else F.lit(True), sum(size for _, size in left_out)
 
 
 def _bloom_filter(table: DataFrame, size: int) -> np.ndarray:
@@ -57,15 +60,14 @@ def _may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 @keeps_only_result
 def sum_weights(docs: DataFrame, table: DataFrame, keys_of: KeysOf, *carried: Column | str) -> DataFrame:
-    """Look up the n-grams of every ``text`` in a materialized table of ``key``, ``weight`` and ``count``.
+    """Look up the n-grams of every ``text`` in a materialized table of ``key``, ``weight`` and ``frequency``.
 
-    Returns the ``carried`` columns, ``n_words``, ``n_found`` (occurrences of n-grams that the table has) and
-    ``weight`` (their sum).
+    The last is any positive guess of how often an n-gram will be met. Returns the ``carried`` columns, ``n_words``,
+    ``n_found`` (occurrences of n-grams that the table has) and ``weight`` (their sum).
     """
-    least_count, tail_size = _head(table)
-    whole = table.select("key", "count", F.round(F.col("weight") / _UNIT).cast("bigint").alias("units"))
-    head = whole.where(F.col("count") >= least_count).drop("count").toArrow()
-    tail = whole.where(F.col("count") < least_count)
+    in_head, tail_size = _head(table)
+    entry = "key", F.round(F.col("weight") / _UNIT).cast("bigint").alias("units")
+    head, tail = table.where(in_head).select(*entry).toArrow(), table.where(~in_head).select(*entry)
     summaries = docs.sparkSession.sparkContext.broadcast(
         (pd.Index(head["key"].to_numpy()), np.append(head["units"].to_numpy(), 0), _bloom_filter(tail, tail_size))
     )
