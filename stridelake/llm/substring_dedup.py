@@ -63,7 +63,7 @@ def _hash_spans(texts: list[bytes], requests: pa.ListArray) -> dict:
 def _with_hashes(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """Give each span the ``hashes`` of its windows of ``width`` words."""
     request = F.struct("node", "start", "end", "width")
-    wanted = requests.groupBy(*KEY).agg(F.collect_list(request).alias("request"))
+    wanted = requests.groupBy(*KEY).agg(F.collect_set(request).alias("request"))
     found = docs.select(*document_key(), "text").join(wanted, KEY).dropDuplicates(KEY)
     hashes = per_text(_hash_spans, "hashes array<array<bigint>>", "text", F.col("request"))["hashes"]
     answered = found.select(*KEY, "request", hashes.alias("hashes"))
