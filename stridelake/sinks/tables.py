@@ -76,9 +76,12 @@ class Table(StoredTable):
     def read_with_loads(self) -> DataFrame:
         """The current rows, with the name of the ``load`` that holds each."""
         self._last_read = self._state()
+        return self._current_rows()
+
+    def _current_rows(self) -> DataFrame:
         paths = [f"{self.folder}/{name}" for name in self.current_folders()]
         schema = self.schema and StructType([*self.schema]).add(LOAD, "string")
-        if schema and not self._last_read[0]:
+        if schema and not self.exists():
             return no_rows(self.spark, schema)
         if len(paths) == 1:
             return self._scan(paths, schema)
@@ -99,7 +102,7 @@ class Table(StoredTable):
 
     def append(self, rows: DataFrame, load: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows``, all or none, and return them as stored. A named load is only ever added once."""
-        load, self._last_read = load_name(load), None
+        load = load_name(load)
         if not self.has_load(load):
             self._write_load(rows, load, partition_by)
         places = self._places_of(load)
@@ -163,11 +166,10 @@ class Table(StoredTable):
     def _write_load(self, rows: DataFrame, load: str, partition_by: Sequence[str]) -> None:
         with WorkFolder(self.folder, "_staging") as staging:
             if not _stage_rows(rows, staging / "rows", load, partition_by):
-                if self.exists() and (self.schema or set(rows.columns) <= set(self.read().columns)):
+                if self.exists() and (self.schema or set(rows.columns) <= set(self._current_rows().columns)):
                     return
                 _stage_columns(rows, staging / "rows", load, partition_by)
-            version, self._last_read = self.version(), None
-            if version:
+            if version := self.version():
                 (staging / f"rows/{LOAD}={load}").move_to(self.folder / f"{_version_name(version)}/{LOAD}={load}")
                 self._carry_over(version, [load])
             else:

@@ -1,7 +1,8 @@
 """Carrying the activities that the feed brings on to the lake and the chat.
 
 The appends of the feed to the activity table are themselves the stream, so whatever stores them, the daily load or
-the streaming one, need not know who follows.
+the streaming one, need not know who follows. A folded or replaced append is still found among the superseded
+folders, so these must not expire before they have been followed.
 """
 
 from pyspark.sql import DataFrame

@@ -96,11 +96,12 @@ def test_replacement_goes_ahead_when_the_catalog_has_lost_the_name(spark, store)
     assert values(store.table("numbers").replace(spark.range(2)), "id") == [0, 1]
 
 
-def test_a_replacement_fails_rather_than_lose_an_append(spark, store):
+@pytest.mark.parametrize("by_another_job", [True, False])
+def test_a_replacement_fails_rather_than_lose_an_append(spark, store, by_another_job):
     table = store.table("numbers")
     table.append(spark.range(3))
     remaining = table.read().where("id > 0")
-    store.table("numbers").append(spark.range(7, 8), "meanwhile")
+    (store.table("numbers") if by_another_job else table).append(spark.range(7, 8), "meanwhile")
     with pytest.raises(ConcurrentWriteError):
         table.replace(remaining)
     assert values(table.replace(table.read().where("id > 0")), "id") == [1, 2, 7]
