@@ -6,7 +6,7 @@ packed side by side. Against one pool for all, that costs about one partly fille
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,38 +14,31 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stridelake.llm.batches import per_text
-from stridelake.llm.tokenization import encode_whole
+from stridelake.llm.tokenization import TextEncoder
 from stridelake.scratch import materialize
 
-type Encoder = Callable[[Tokenizer, list[bytes]], Iterable[np.ndarray]]
-
 _PIECES = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
-
-# Larger chunks repeat more of their words, which an encoder may exploit.
-_CHUNK_BYTES = 16 << 20
+_ID_BYTES = 4
 
 
-def _cut(tokenizer: Broadcast, encode: Encoder, capacity: int, end_id: int, texts: list[bytes]) -> dict:
-    def pieces(ids: np.ndarray) -> list[tuple]:
-        parts = np.split(np.append(ids, end_id).astype("<u4"), range(capacity, len(ids) + 1, capacity))
-        return [(piece, piece * capacity, len(part), part.tobytes()) for piece, part in enumerate(parts)]
+def _cut(encoder: Broadcast, capacity: int, end_id: int, texts: list[bytes]) -> dict:
+    def pieces(ids: bytes) -> list[tuple]:
+        parts = (ids[start : start + capacity * _ID_BYTES] for start in range(0, len(ids), capacity * _ID_BYTES))
+        return [(piece, piece * capacity, len(part) // _ID_BYTES, part) for piece, part in enumerate(parts)]
 
-    return {"pieces": [pieces(ids) for ids in encode(tokenizer.value, texts)]}
+    return {"pieces": [pieces(ids + end_id.to_bytes(_ID_BYTES, "little")) for ids in encoder.value.encode(texts)]}
 
 
-def cut_pieces(
-    docs: DataFrame, tokenizer: Tokenizer, capacity: int = 2048, end_id: int = 0, encode: Encoder = encode_whole
-) -> DataFrame:
+def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode each ``text``, add ``end_id``, and cut only what is longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from zero), ``start``, ``length`` and the ``ids`` as little-endian unsigned 32-bit
     numbers. An empty text is one piece that holds the end id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    cut = per_text(partial(_cut, shared, encode, capacity, end_id), _PIECES, "text", chunk_bytes=_CHUNK_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    cut = per_text(partial(_cut, shared, capacity, end_id), _PIECES, "text")
     return docs.select("doc_id", F.inline(cut["pieces"]))
 
 

@@ -13,7 +13,7 @@ from stridelake.llm.packing import cut_pieces, pack_pieces
 from stridelake.llm.quality_rules import apply_quality_rules
 from stridelake.llm.simhash import simhash_groups
 from stridelake.llm.substring_dedup import cut_repeats
-from stridelake.llm.tokenization import encode_by_word, tokenizer_path
+from stridelake.llm.tokenization import WordEncoder, tokenizer_path
 from stridelake.llm.unigrams import unigram_scores
 from stridelake.operators.documents import spread
 from stridelake.scratch import materialize
@@ -102,7 +102,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` goes in sequences of 2048 tokens, with a checksum in place of its ids."""
     tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json", tokenizer_dir))
-    pieces = cut_pieces(docs, tokenizer, encode=encode_by_word)
+    pieces = cut_pieces(docs, WordEncoder(tokenizer))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

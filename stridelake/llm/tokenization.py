@@ -3,18 +3,13 @@
 import base64
 import os
 import re
-from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from stridelake.llm.arrays import bounds_of, expand
-
 # How the byte-level vocabularies of the GPT-2 family split a text into pre-tokens.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s+"""
 
@@ -44,23 +39,39 @@ def count_tokens(encoding: Encoding, text: str) -> int:
     return sum(len(encoding.encode_ordinary(piece)) for piece in _BEFORE_LAST_SPACE.split(text))
 
 
-def encode_whole(tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[np.ndarray]:
-    """The ids of each text, under any tokenizer."""
-    for text in texts:
-        yield np.array(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, np.uint32)
-
-
-def encode_by_word(tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[np.ndarray]:
-    """The same ids from one encoding per distinct word, for tokenizers that split at white space and drop it."""
-    split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-    words = split.values.view(pa.binary()).dictionary_encode()
-    ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for group in batched(words.dictionary.to_pylist(), _WORDS_PER_CALL):
-        decoded = [word.decode(errors="replace") for word in group]
-        encoded = tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.uint32))
-        sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(group)))
-    ids, sizes = np.concatenate(ids), np.concatenate(sizes)
-    starts = bounds_of(sizes)
-    for own in np.split(words.indices.to_numpy(), split.offsets.to_numpy()[1:-1]):
-        yield ids[expand(starts[own], sizes[own])[1]]
+class TextEncoder:
+    """Gives the ids of texts under any tokenizer, as little-endian unsigned 32-bit numbers."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        return [self._ids(text).tobytes() for text in texts]
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoded.ids, "<u4")
+
+
+class WordEncoder(TextEncoder):
+    """Gives the same ids several times faster, for tokenizers that split at white space and drop it.
+
+    Only new words reach the tokenizer. Beyond ``max_words`` the later half is forgotten, as frequent words come early.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, max_words: int = 600_000):
+        super().__init__(Tokenizer.from_str(tokenizer.to_str()))
+        # No word holds a line feed, so as a token of its own it shows where each word's ids end.
+        self._tokenizer.add_special_tokens(["\n"])
+        self._max_words = max_words
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        if len(self._known) > self._max_words:
+            self._known = dict(islice(self._known.items(), self._max_words // 2))
+        split = [text.split() for text in texts]
+        for new in batched(set().union(*split).difference(self._known), _WORDS_PER_CALL):
+            ids = self._ids(b"\n".join([*new, b""]))
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))).tolist()
+            self._known.update((word, data[last + 4 : end]) for word, last, end in zip(new, [-4, *ends], ends))
+        return [b"".join(map(self._known.__getitem__, words)) for words in split]

@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stridelake.llm.packing import assemble_sequences, best_two_fit, cut_pieces, pack_pieces
-from stridelake.llm.tokenization import encode_by_word, encode_whole, tokenizer_path
+from stridelake.llm.tokenization import TextEncoder, WordEncoder, tokenizer_path
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
+TRICKY_CHARACTERS = "aS's Σİ\u0301\u00a0\x1c\x85\n\t\v1.<|>"
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -57,17 +59,22 @@ def test_bins_match_a_search_over_all_pairs(lengths):
     assert [[lengths[item] for item in items] for items in bins] == list(plain_best_two_fit(lengths, 30))
 
 
+@pytest.fixture(scope="module")
+def forgetful_encoder(tokenizer):
+    return WordEncoder(tokenizer, max_words=20)
+
+
 @settings(deadline=None)
-@given(st.lists(st.text(st.sampled_from("aS's Σİ\u0301\u00a0\x1c\x85\n\t\v1.<|>") | st.characters(codec="utf-8")), min_size=1))
-def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, texts):
+@given(st.lists(st.text(st.sampled_from(TRICKY_CHARACTERS) | st.characters(codec="utf-8"))))
+def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, forgetful_encoder, texts):
     texts = [text.encode() for text in texts]
-    assert list(map(list, encode_by_word(tokenizer, texts))) == list(map(list, encode_whole(tokenizer, texts)))
+    assert forgetful_encoder.encode(texts) == TextEncoder(tokenizer).encode(texts)
 
 
-@pytest.mark.parametrize("encode", [encode_whole, encode_by_word])
-def test_sequences_give_every_document_back(spark, tokenizer, encode):
+@pytest.mark.parametrize("encoder", [TextEncoder, WordEncoder])
+def test_sequences_give_every_document_back(spark, tokenizer, encoder):
     rows = [*((n, prose(n, n)) for n in range(80)), (90, "a " * 127), (91, "a " * 128), *odd_rows()]
-    packed = pack_pieces(cut_pieces(documents(spark, rows, clashing=True), tokenizer, 128, encode=encode), 128, 400)
+    packed = pack_pieces(cut_pieces(documents(spark, rows, clashing=True), encoder(tokenizer), 128), 128, 400)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
     pieces = packed.collect()
     assert_gapless(pieces, 128)
