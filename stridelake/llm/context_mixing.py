@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 
-from stridelake.llm.arrays import GOLDEN, bounds_of, expand, mix
+from stridelake.llm.arrays import GOLDEN, bounds_of, group_sums, mix
 from stridelake.llm.batches import as_bytes, chunks, per_text
 from stridelake.llm.words import octets
 
@@ -50,20 +50,23 @@ class _Stream:
     def __init__(self, texts: list[bytes], slot_bits: int):
         coded = [b" ".join([*text.lower().split(), _END]) for text in texts]
         sizes = np.array([len(text) for text in coded])
-        owners, positions = expand(bounds_of(sizes + 8)[:-1], sizes)
-        history = octets(b"".join(b" " * 8 + text for text in coded))[positions]
+        owners = np.repeat(np.arange(len(coded), dtype=np.int32), sizes)
+        history = np.concatenate([octets(b" " * 8 + text)[:-1] for text in coded])
         data = np.frombuffer(b"".join(coded), np.uint8)
         predicted, state = self._matches(data, history, owners)
         match = (history >> 56) | (predicted.astype(np.uint64) << 8) | (state.astype(np.uint64) << 16)
         contexts = history >> 48, history >> 32, self._word_so_far(data, history), match
 
-        high, low = data >> 4, data & 15
-        salts = _HALF_BYTE_SALTS[high]
-        self.cells = np.empty((len(PREDICTORS), 2 * len(data)), np.int32)
+        salts, halves = _HALF_BYTE_SALTS.take(data >> 4), np.stack([data >> 4, data & 15], axis=1).ravel()
+        self.cells = np.empty((len(PREDICTORS), 2 * len(data)), np.uint32)
         for cells, context in zip(self.cells, contexts):
             hashed = context * GOLDEN
-            cells[0::2] = (hashed >> 64 - slot_bits).astype(np.int32) << 4 | high
-            cells[1::2] = (hashed + salts >> 64 - slot_bits).astype(np.int32) << 4 | low
+            cells[0::2] = hashed.view(np.uint32)[1::2]
+            hashed += salts
+            cells[1::2] = hashed.view(np.uint32)[1::2]
+            cells >>= 32 - slot_bits
+            cells <<= 4
+            cells |= halves
         self.gates = np.repeat(2 * state, 2)
         self.gates[1::2] += 1
         self.bounds = 2 * bounds_of(sizes)
@@ -152,25 +155,29 @@ def _code_lengths(predictors: Broadcast, texts: list[bytes]) -> dict:
     """Code all texts side by side, one block of each per step."""
     odds = predictors.value
     stream = _Stream(texts, (odds.shape[1] >> 5).bit_length())
-    sizes = np.diff(stream.bounds)
+    sizes, packed = np.diff(stream.bounds), np.stack([table.take(cells) for table, cells in zip(odds, stream.cells)])
     mixers = [_Learner(np.tile(first.repeat(2), len(texts)), _MIXER_RATE) for first in _FIRST_WEIGHTS.T]
     refiner = _Learner(np.ones(len(texts) * _CONFIDENCE_LEVELS), _REFINER_RATE)
     nats, done, block = np.zeros(len(texts)), 0, _BLOCK_SIZES[0]
     while len(going := np.flatnonzero(sizes > done)):
-        lane, positions = expand(stream.bounds[going] + done, np.minimum(sizes[going] - done, block))
-        text = going[lane]
-        gates = text * _GATES + stream.gates[positions]
-        packed = (table.take(cells.take(positions)) for table, cells in zip(odds, stream.cells))
-        inputs = [np.multiply(own.view(np.int8).reshape(-1, 4).T, np.float32(1 / 8), order="C") for own in packed]
-        mixed = sum(own * mixer.values.take(gates) for own, mixer in zip(inputs, mixers))
-        levels = text * _CONFIDENCE_LEVELS + np.minimum(np.abs(mixed), _CONFIDENCE_LEVELS - 1).astype(np.int8)
-        against = np.exp(-np.clip(mixed * refiner.values.take(levels), -30, 30))
-        nats += np.bincount(text, np.log((1 + against).prod(axis=0, dtype=np.float64)), len(texts))
-
-        error = against / (1 + against)
+        lengths = np.minimum(sizes[going] - done, block)
+        starts = stream.bounds[going] + done
+        blocks = list(map(slice, starts.tolist(), (starts + lengths).tolist()))
+        text = np.repeat(going, lengths)
+        gates = text * _GATES + np.concatenate([stream.gates[own] for own in blocks])
+        eighths = np.concatenate([packed[:, own] for own in blocks], axis=1).view(np.int8)
+        inputs = eighths.reshape(len(PREDICTORS), -1, 4).transpose(0, 2, 1).astype(np.float32, order="C")
+        mixed = np.einsum("pbn,pn->bn", inputs, np.stack([(mixer.values / 8).take(gates) for mixer in mixers]))
+        levels = np.abs(mixed).clip(0, _CONFIDENCE_LEVELS - 1).astype(np.int32).astype(np.int64)
+        levels += text * _CONFIDENCE_LEVELS
+        against = np.exp((mixed * (-refiner.values).take(levels)).clip(-30, 30))
+        inverse_chances = 1 + against
+        nats[going] += group_sums(np.log(inverse_chances).sum(axis=0), bounds_of(lengths), np.float64)
+
+        error = against / inverse_chances
         refiner.learn(levels, error * mixed)
-        for own, mixer in zip(inputs, mixers):
-            mixer.learn(gates, (error * own).sum(axis=0))
+        for mixer, gradients in zip(mixers, np.einsum("pbn,bn->pn", inputs, error / 8)):
+            mixer.learn(gates, gradients)
         done, block = done + block, min(2 * block, _BLOCK_SIZES[1])
     return {"log10_probability": -nats / math.log(10), "bits_per_byte": nats / math.log(2) / (sizes / 2)}
 
