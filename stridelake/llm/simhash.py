@@ -5,6 +5,7 @@ fingerprints by every choice of such blocks brings all links together. Nothing i
 fingerprint itself.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -32,24 +33,38 @@ _LANES_BELOW = np.array([(1 << lane) - 1 for lane in range(_LANES + 1)], np.uint
 # This many comparisons of a fingerprint with a block are under way at a time.
 _COMPARISONS = 1 << 14
 
+# Comparing a fingerprint with a bucket of this size is taken to cost as much as shuffling one more copy of it.
+_MEMBERS_PER_COPY = 1000
+
 
 @dataclass(frozen=True)
 class SimHash:
     """The first two settings define the links; the others only divide the work.
 
-    The bits are cut into ``radius + key_blocks`` blocks, of which ``key_blocks`` make a bucket's key. More of them
-    give smaller buckets and more copies: 15 with keys of 21 bits by default, 35 with 27 bits at three.
+    The bits are cut into blocks, of which all but ``radius`` make a bucket's key. More of them give smaller buckets
+    and more copies: 15 with keys of 21 bits at two blocks to a key, 35 with 27 bits at three, 70 with 32 at four.
     """
 
     shingle_words: int = 4
     radius: int = 4
-    key_blocks: int = 2
+    min_key_blocks: int = 2
     slice_size: int = 4096
 
-    def key_masks(self) -> list[int]:
-        blocks = self.radius + self.key_blocks
+    def key_blocks(self, prints: int) -> int:
+        """The cheapest blocks to a key for this many fingerprints. With fixed keys, the work would be quadratic."""
+
+        def cost(key_blocks: int) -> float:
+            blocks = self.radius + key_blocks
+            bucket = prints / 2 ** (64 * key_blocks / blocks)
+            return math.comb(blocks, key_blocks) * (1 + bucket / _MEMBERS_PER_COPY)
+
+        return min(range(self.min_key_blocks, self.min_key_blocks + 64), key=cost)
+
+    def key_masks(self, prints: int) -> list[int]:
+        key_blocks = self.key_blocks(prints)
+        blocks = self.radius + key_blocks
         masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-        keys = [sum(chosen) for chosen in combinations(masks, self.key_blocks)]
+        keys = [sum(chosen) for chosen in combinations(masks, key_blocks)]
         return np.array(keys, np.uint64).view(np.int64).tolist()
 
 
@@ -128,7 +143,7 @@ def close_pairs(radius: int, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterat
 
 def fingerprint_components(prints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """For distinct fingerprints in ``node``, give all but the least of each component that least as ``parent``."""
-    masks = settings.key_masks()
+    masks = settings.key_masks(prints.count())
     buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks))
     members = prints.select(F.explode(buckets).alias("bucket"), "node", F.lit(True).alias("probe"))
     links = link_within_tiles(into_tiles(members, settings.slice_size), partial(close_pairs, settings.radius))

@@ -47,7 +47,7 @@ def test_bit_sliced_comparison_finds_exactly_the_close_pairs_of_each_tile(radius
     ]
 
 
-@pytest.mark.parametrize("settings", [SimHash(), SimHash(key_blocks=1, slice_size=2)])
+@pytest.mark.parametrize("settings", [SimHash(), SimHash(min_key_blocks=1, slice_size=2), SimHash(min_key_blocks=4)])
 def test_no_link_is_lost_however_buckets_are_cut(spark, settings):
     prints = wandering_prints(1, 12, 30)
     groups = components(prints, lambda left, right: distance(left, right) <= 4)
@@ -55,6 +55,13 @@ def test_no_link_is_lost_however_buckets_are_cut(spark, settings):
     assert bag(found) == bag((node, min(group)) for group in groups for node in group if node != min(group))
 
 
+@pytest.mark.parametrize(("prints", "copies"), [(0, 15), (10**9, 15), (10**10, 35), (10**12, 70)])
+def test_keys_grow_with_the_corpus_so_that_buckets_stay_small(prints, copies):
+    masks = SimHash().key_masks(prints)
+    assert len(masks) == copies
+    assert np.mean([prints / 2 ** distance(mask, 0) for mask in masks]) < 500
+
+
 def test_a_hot_bucket_is_cut_into_bounded_tiles(spark):
     members = spark.range(2000).select(F.lit(7).cast("bigint").alias("bucket"), F.col("id").alias("node"))
     tiles = into_tiles(members.withColumn("probe", F.lit(True)), 100).groupBy("tile").count()
