@@ -8,7 +8,7 @@ follows anything else, and no pre-token of a byte-level vocabulary reaches or lo
 
 import re
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 import pyarrow as pa
@@ -19,10 +19,12 @@ from tiktoken import Encoding
 
 from stridelake.llm.batches import per_text
 from stridelake.llm.tokenization import count_tokens
-from stridelake.operators.lookups import join_skewed
+from stridelake.operators.ordering import rank_within
+from stridelake.scratch import keeps_only_result, materialize
 
 _CUT = re.compile(r"(?<=\S)[ \t\r\n]")
 _TREES = "char_tree array<int>, token_tree array<int>"
+_EDIT = ("edit_no", "start", "length", "replacement")
 
 
 def _tree(leaves: list[int]) -> list[int]:
@@ -138,12 +140,34 @@ def edit_in_place(index: DataFrame, edits: Column, counter: TokenCounter) -> Dat
     return _with_total(index.withColumns({name: edited[name] for name in changed}))
 
 
-def apply_edit_log(index: DataFrame, log: DataFrame, counter: TokenCounter) -> DataFrame:
+@keeps_only_result
+def edit_portions(log: DataFrame, edits_per_turn: int) -> DataFrame:
+    """Each ``doc_id``'s ``edits`` in order, as arrays of bounded size whose ``turn`` counts from zero."""
+    ranked = rank_within(log.dropna(subset="doc_id").select("doc_id", *_EDIT), ["doc_id"], _EDIT, "place")
+    turn = F.floor((F.col("place") - 1) / edits_per_turn).alias("turn")
+    return ranked.groupBy("doc_id", turn).agg(F.array_sort(F.collect_list(F.struct(*_EDIT))).alias("edits"))
+
+
+@keeps_only_result
+def apply_edit_log(index: DataFrame, log: DataFrame, counter: TokenCounter, edits_per_turn: int = 100_000) -> DataFrame:
     """:func:`edit_in_place` for a table of edits with ``doc_id``, taken in order of ``edit_no`` and then of content.
 
-    Edits for a null or unknown id are ignored, and a repeated edit is applied each time.
+    Edits for a null or unknown id are ignored, and a repeated edit is applied each time. No row ever holds more than
+    ``edits_per_turn`` edits: a document that has more takes further turns, which the other documents sit out.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("edit_no", "start", "length", "replacement")))
-    edits = log.dropna(subset="doc_id").groupBy("doc_id").agg(ordered.alias("edits"))
-    joined = join_skewed(index.select("doc_id", "text", "char_tree", "token_tree"), edits, ["doc_id"], "left")
-    return edit_in_place(joined, F.col("edits"), counter).drop("edits")
+    portions = edit_portions(log, edits_per_turn)
+
+    def edits_of(turn: int) -> DataFrame:
+        return portions.where(F.col("turn") == turn).drop("turn")
+
+    def edited(rows: DataFrame) -> DataFrame:
+        after = edit_in_place(rows.withColumnRenamed("reencoded_chars", "so_far"), F.col("edits"), counter)
+        return after.withColumn("reencoded_chars", F.col("so_far") + F.col("reencoded_chars")).drop("edits", "so_far")
+
+    unedited = index.select("doc_id", "text", "char_tree", "token_tree", F.lit(0).alias("reencoded_chars"))
+    going, finished = edited(unedited.join(edits_of(0), "doc_id", "left")), []
+    for turn in range(1, portions.agg(F.zeroifnull(F.max("turn"))).first()[0] + 1):
+        going = materialize(going)
+        finished.append(going.join(edits_of(turn), "doc_id", "left_anti"))
+        going = edited(going.drop("n_tokens").join(edits_of(turn), "doc_id"))
+    return reduce(DataFrame.unionByName, [*finished, going])

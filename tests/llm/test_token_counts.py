@@ -3,7 +3,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from stridelake.llm.token_counts import TokenCounter, apply_edit_log, index_tokens
+from stridelake.llm.token_counts import TokenCounter, apply_edit_log, edit_portions, index_tokens
 from stridelake.llm.tokenization import load_ranks, tokenizer_path
 from stridelake.scratch import materialize
 from tests.llm.corpus import bag, documents, odd_rows, prose
@@ -60,6 +60,21 @@ def test_an_edit_costs_its_surroundings_only(spark, encoding):
     assert 0 < costs[1] < 600 and costs[2] == 0
 
 
+@pytest.mark.usefixtures("fine_grained")
+def test_a_document_with_most_of_the_edits_takes_them_in_bounded_turns(spark, encoding):
+    counter, texts = TokenCounter.of(spark, encoding), {doc_id: prose(doc_id, 200) for doc_id in range(4)}
+    index = index_tokens(documents(spark, texts.items()), counter)
+    edits = [(0, n // 2, n // 2 * 7, 2, f"<{n // 2}>") for n in range(100)] + [(1, n, n, 0, "é") for n in range(36)]
+    edits.append((2, 0, 5, 5, ""))
+    for doc_id, _, start, length, replacement in edits:
+        texts[doc_id] = texts[doc_id][:start] + replacement + texts[doc_id][start + length :]
+    log = spark.createDataFrame(edits[::-1], LOG)
+    assert sorted(len(row.edits) for row in edit_portions(log, 35).collect()) == [1, 1, 30, 35, 35, 35]
+    in_turns = apply_edit_log(index, log, counter, edits_per_turn=35)
+    assert dict(in_turns.select("doc_id", "text").collect()) == texts
+    assert bag(in_turns) == bag(apply_edit_log(index, log, counter))
+
+
 def test_odd_edits_and_empty_tables(spark, encoding):
     counter = TokenCounter.of(spark, encoding)
     index = index_tokens(documents(spark, [(1, "a b"), (2, None), (3, "gone"), (None, "stays")]), counter)
