@@ -22,20 +22,23 @@ from stridelake.llm.arrays import GOLDEN, bounds_of, group_sums, mix
 from stridelake.llm.batches import as_bytes, chunks, per_text
 from stridelake.llm.words import octets
 
-PREDICTORS = ("two bytes", "four bytes", "word so far", "earlier match")
+PREDICTORS = ("three bytes of the word", "four bytes", "word so far", "earlier match, or else place in the word")
 
 # No UTF-8 text holds this byte.
 _END = b"\xff"
 
 _CHUNK_BYTES = 1 << 18
 _SLOTS_PER_STRIPE = 1 << 10
-_PSEUDO_COUNT = 0.4
+_PSEUDO_COUNT = 0.1
+
+# From this many bytes on, a word tells its own language. Places in a word are told apart up to the second number.
+_TELLING_BYTES, _LAST_PLACE = 4, 20
 
 # What is added to a context's hash for the low half of a byte, by its high half.
 _HALF_BYTE_SALTS = mix(np.arange(1, 17, dtype=np.uint64))
 
 # The weights that a document starts with, by the state of the match: none, new, or right the last time too.
-_FIRST_WEIGHTS = np.array([[0.25, 0.3, 0.45, 0.0], [0.15, 0.3, 0.35, 0.25], [0.05, 0.2, 0.25, 0.6]], np.float32)
+_FIRST_WEIGHTS = np.array([[0.3, 0.2, 0.2, 0.35], [0.25, 0.25, 0.3, 0.25], [0.1, 0.15, 0.2, 0.6]], np.float32)
 _GATES = 2 * len(_FIRST_WEIGHTS)
 _CONFIDENCE_LEVELS = 8
 _MIXER_RATE, _REFINER_RATE = 0.04, 0.02
@@ -54,8 +57,8 @@ class _Stream:
         history = np.concatenate([octets(b" " * 8 + text)[:-1] for text in coded])
         data = np.frombuffer(b"".join(coded), np.uint8)
         predicted, state = self._matches(data, history, owners)
-        match = (history >> 56) | (predicted.astype(np.uint64) << 8) | (state.astype(np.uint64) << 16)
-        contexts = history >> 48, history >> 32, self._word_so_far(data, history), match
+        self.bounds = 2 * bounds_of(sizes)
+        contexts = self._contexts(history, self.bounds[:-1] // 2, predicted, state)
 
         salts, halves = _HALF_BYTE_SALTS.take(data >> 4), np.stack([data >> 4, data & 15], axis=1).ravel()
         self.cells = np.empty((len(PREDICTORS), 2 * len(data)), np.uint32)
@@ -69,14 +72,31 @@ class _Stream:
             cells |= halves
         self.gates = np.repeat(2 * state, 2)
         self.gates[1::2] += 1
-        self.bounds = 2 * bounds_of(sizes)
 
     @staticmethod
-    def _word_so_far(data: np.ndarray, history: np.ndarray) -> np.ndarray:
-        """The history as far back as the last space, or all eight bytes of it."""
-        index = np.arange(len(data), dtype=np.int32)
-        length = index - np.maximum.accumulate(index * (history >> 56 == ord(" ")))
-        return history >> (56 - 8 * np.minimum(length, 7)).astype(np.uint8)
+    def _contexts(history: np.ndarray, starts: np.ndarray, predicted: np.ndarray, state: np.ndarray) -> tuple:
+        """The context of every byte for each of the ``PREDICTORS``.
+
+        A few bytes do not show which language they are in, so short contexts also hold the last byte beyond ASCII
+        that the same text has had: a hint at its script and accents that needs no label.
+        """
+        index, last = np.arange(len(history), dtype=np.int32), history.view(np.uint8)[7::8].copy()
+        place = np.minimum(index - np.maximum.accumulate(index * (last == ord(" "))), _LAST_PLACE).astype(np.uint8)
+        accents = index * (last > 127)
+        accents[starts] = starts
+        accent = last.take(np.maximum.accumulate(accents))
+
+        def word_ending(size: int, *marks: np.ndarray) -> np.ndarray:
+            """At most ``size`` bytes, as far back as the last space, below one byte for each of the ``marks``."""
+            context = history >> (56 - 8 * np.minimum(place, size - 1))
+            for byte, mark in enumerate(marks, size):
+                context.view(np.uint8)[byte::8] = mark
+            return context
+
+        unmatched = state == 0
+        match = word_ending(2, accent * unmatched, place * unmatched, predicted, state)
+        match.view(np.uint8)[0::8] *= unmatched
+        return word_ending(3, accent), history >> 32, word_ending(7, accent * (place < _TELLING_BYTES)), match
 
     @staticmethod
     def _matches(data: np.ndarray, history: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -56,6 +57,20 @@ def test_the_mixer_learns_within_a_document(spark, predictors):
     assert found[3].bits_per_byte < found[2].bits_per_byte < 0.9 * found[1].bits_per_byte
 
 
+def test_the_probabilities_of_different_texts_add_up_to_at_most_one(spark):
+    texts = [" ".join(words) for size in range(5) for words in product(["a", "é", "abababab"], repeat=size)]
+    trained = train_predictors(documents(spark, enumerate(texts * 20)), slot_bits=14)
+    scores = coded(documents(spark, enumerate(texts)), trained).values()
+    assert 0.3 < sum(10**score.log10_probability for score in scores) <= 1
+
+
+def test_an_accent_makes_the_later_words_of_its_language_likelier(spark):
+    shared = "and then some more words"
+    trained = train_predictors(documents(spark, enumerate([f"é {shared} oui", f"ü {shared} ja"] * 50)), slot_bits=14)
+    found = coded(documents(spark, [(1, f"é {shared} oui"), (2, f"ü {shared} oui")]), trained)
+    assert found[1].log10_probability > found[2].log10_probability + 1
+
+
 def test_a_score_depends_on_no_other_document(spark, predictors):
     rows = list(enumerate(row[1] for row in [*TRAINING[:5], *odd_rows()]))
     docs = documents(spark, rows, clashing=True)

@@ -84,6 +84,7 @@ def test_language_model_scores(spark, sample_dir, rows):
     assert all(row.held_out == (fold(row.doc_id, 5) == 1) for row in found)
     assert_scores(found, plain_unigram_scores(rows, [row for row in rows if fold(row[0], 5) != 1]))
     assert np.median([row.bits_per_byte for row in found if row.held_out]) < 2.5
+    assert sum(row.score - row.base_score for row in found if row.held_out) > 0
 
 
 def test_benchmark_overlap(spark, sample_dir, rows):
