@@ -5,9 +5,12 @@ under its threshold, and otherwise shuffles and splits the partitions of hot key
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stridelake.functions.times import wall_clock
 from stridelake.scratch import materialize
@@ -16,6 +19,9 @@ from stridelake.scratch import materialize
 BROADCAST_KEYS = "spark.stridelake.broadcastKeys"
 _DEFAULT_BROADCAST_KEYS = "1000000"
 
+# A filter is made of at most this many ranges. Beyond that, the narrowest gaps between them are let through.
+_MAX_RANGES = 32
+
 
 def with_label(rows: DataFrame, labels: DataFrame, id_column: str, name: str, how: str = "left") -> DataFrame:
     """Add, as ``name``, the name that a label table gives to ``id_column``."""
@@ -46,7 +52,7 @@ def without_known(rows: DataFrame, known: DataFrame, columns: Sequence[str]) ->
 def narrow_to_batch(table: DataFrame, batch: DataFrame, keys: Sequence[str], span: str) -> DataFrame:
     """Drop, without a shuffle, rows of a large table whose ``keys`` a materialized batch does not hold.
 
-    Files outside the batch's range of the key column ``span`` are skipped. If the batch is small enough,
+    Rows must be :func:`within_span` of the batch in the key column ``span``. If the batch is small enough,
     its keys, which must be of fixed width, are also broadcast to filter the rest. So the result holds every
     matching row, but may hold others too.
     """
@@ -68,13 +74,27 @@ def within_span(batch: DataFrame, column: str) -> Column:
     """A filter that passes every value of an integer or timestamp column that ``batch`` holds.
 
     Put on a large stored table, it lets the scan skip the files whose statistics lie outside that span.
+    Timestamps get one range per month that the batch holds, so a late row does not open all the time since.
     """
     return _size_and_span(batch, column)[1]
 
 
 def _size_and_span(batch: DataFrame, column: str) -> tuple[int, Column]:
-    value = F.col(column)
-    size, present, least, greatest = batch.agg(F.count("*"), F.count(value), F.min(value), F.max(value)).first()
-    literal = F.lit if isinstance(least, int) else wall_clock
-    inside = value.between(literal(least), literal(greatest)) if present else F.lit(False)
-    return size, (inside | value.isNull() if present < size else inside)
+    value, is_integer = F.col(column), isinstance(batch.schema[column].dataType, IntegralType)
+    periods, literal = ([], F.lit) if is_integer else ([F.year(value), F.month(value)], wall_clock)
+    totals = {"size": F.count("*"), "present": F.count(value), "least": F.min(value), "greatest": F.max(value)}
+    found = batch.groupBy(*periods).agg(*(total.alias(name) for name, total in totals.items())).collect()
+    ranges = _few_ranges(sorted((row.least, row.greatest) for row in found if row.present))
+    passed = [value.between(literal(least), literal(greatest)) for least, greatest in ranges]
+    if any(row.present < row.size for row in found):
+        passed.append(value.isNull())
+    return sum(row.size for row in found), reduce(Column.__or__, passed, F.lit(False))
+
+
+def _few_ranges(ranges: list[tuple]) -> list[tuple]:
+    """Cover sorted, disjoint ranges by at most ``_MAX_RANGES``."""
+    if len(ranges) <= _MAX_RANGES:
+        return ranges
+    gaps = [(before[1], after[0]) for before, after in pairwise(ranges)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    return list(batched([ranges[0][0], *chain.from_iterable(sorted(widest)), ranges[-1][1]], 2))

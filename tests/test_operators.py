@@ -167,3 +167,13 @@ def test_span_of_a_batch(spark, batch, passed):
     table = integers(spark, "value", [(value,) for value in (None, 1, 2, 3, 4, 5)])
     span = within_span(integers(spark, "value", [(value,) for value in batch]), "value")
     assert values(table.where(span), "value") == passed
+
+
+@pytest.mark.parametrize(("months", "let_through"), [(2, 0), (33, 30)])
+def test_a_late_row_does_not_open_the_time_since(spark, months, let_through):
+    def table(days):
+        return frame(spark, {"start": "timestamp_ntz"}, ({"start": at("2020-01-01") + timedelta(day)} for day in days))
+
+    batch = table([*range(0, 31 * (months - 1), 31), 1500, 1501])
+    passed = values(table(range(1600)).where(within_span(batch, "start")), "start")
+    assert set(passed) >= set(values(batch, "start")) and len(passed) == months + 1 + let_through
