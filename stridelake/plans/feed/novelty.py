@@ -36,20 +36,23 @@ def only_new_activities(elements: DataFrame, existing: DataFrame, mode: Mode = "
     """
     if mode not in get_args(Mode):
         raise ValueError(f"mode is 'first_row' or 'row', not {mode!r}")
-    known = stored_keys(existing, elements, NATURAL_KEY, span="start_date")
     if mode == "row":
+        known = stored_keys(existing, elements, NATURAL_KEY, span="start_date")
         return first_per_key(elements, NATURAL_KEY, FEED_ORDER).join(known, NATURAL_KEY, "left_anti")
-    return elements.join(_responses_with_new_first_row(elements, known), "request_id", "left_semi")
+    return elements.join(_responses_with_new_first_row(elements, existing), "request_id", "left_semi")
 
 
-def _responses_with_new_first_row(elements: DataFrame, known: DataFrame) -> DataFrame:
+def _responses_with_new_first_row(elements: DataFrame, existing: DataFrame) -> DataFrame:
     # Of the responses that open with one activity only the earliest has a chance: whether it is stored
-    # or skipped, that activity is known afterwards.
+    # or skipped, that activity is known afterwards. Stored rows share that shuffle, which spares a join.
+    openings = first_per_response(elements).select(*NATURAL_KEY, "request_id")
+    known = narrow_to_batch(existing.select(*NATURAL_KEY), openings, NATURAL_KEY, span="start_date")
     candidates = materialize(
-        first_per_response(elements)
+        openings.unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
         .groupBy(*NATURAL_KEY)
-        .agg(F.min("request_id").alias("item"))
-        .join(known, NATURAL_KEY, "left_anti")
+        .agg(F.min("request_id").alias("item"), F.count("known").alias("known"))
+        .where(F.col("known") == 0)
+        .drop("known")
     )
     # A candidate yields to an earlier one that holds its first activity further down, provided that one
     # is stored itself. Candidates open with distinct activities, so an element meets at most one.

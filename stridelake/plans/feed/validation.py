@@ -3,6 +3,8 @@
 Nothing else is checked: not the order of the dates, the distance, or who was asked for.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from stridelake.operators.quality import expect_in_set, validate_groups
 from stridelake.policy import Policy
 from stridelake.schemas import ACTIVITY_VALUES, FEED_RESPONSES
 from stridelake.scratch import materialize
+from stridelake.session import meanwhile
 from stridelake.sinks.ranged import Layout, RangedTable
 from stridelake.sinks.store import Store
 from stridelake.sources.feed import unpack_responses
@@ -29,6 +32,10 @@ def quarantine_table(store: Store) -> RangedTable:
     return store.ranged("quarantined_responses", Layout(columns, "date(fetched_at)"))
 
 
+def _quarantine(responses: DataFrame, refused: DataFrame, store: Store) -> None:
+    quarantine_table(store).append_missing(responses.join(refused, "request_id"), _RESPONSE_KEY)
+
+
 def readable_elements(responses: DataFrame, store: Store) -> DataFrame:
     """Keep the failed and unreadable responses aside as they came, and return the elements of the rest."""
     unpacked = materialize(unpack_responses(responses))
@@ -75,7 +82,7 @@ def sort_responses(
     refused = judged.where(F.col("verdict") != "accepted").select(
         "request_id", names_that_hold(rules).alias("failed_rules")
     )
-    quarantine_table(store).append_missing(responses.join(refused, "request_id"), _RESPONSE_KEY)
+    _quarantine(responses, refused, store)
     accepted = responses.join(refused, "request_id", "left_anti")
     store.table("accepted_responses", FEED_RESPONSES).append_missing(accepted, _RESPONSE_KEY)
     return judged
@@ -87,5 +94,5 @@ def valid_elements(
     """Quarantine the invalid responses, once, and return the elements of the valid ones."""
     flagged = materialize(flag_faults(responses, employees, sports, policy))
     elements, refused = validate_groups(flagged, "request_id", RESPONSE_FAULTS + ELEMENT_FAULTS)
-    quarantine_table(store).append_missing(responses.join(refused, "request_id"), _RESPONSE_KEY)
-    return materialize(elements)
+    with meanwhile(store.spark, partial(_quarantine, responses, refused, store)):
+        return materialize(elements)

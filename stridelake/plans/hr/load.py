@@ -14,6 +14,7 @@ from stridelake.plans.hr.sheets import broken_rules, scan_workbooks, split_workb
 from stridelake.policy import DEFAULT_POLICY, Policy
 from stridelake.schemas import EMPLOYEES, HR_SHEET, LABEL_TABLES
 from stridelake.scratch import materialize
+from stridelake.session import meanwhile
 from stridelake.sinks.store import Store, append_rows, ensure_tables
 
 
@@ -33,9 +34,9 @@ def load_hr(typed_sheet: DataFrame, sport_sheet: DataFrame, store: Store) -> Dat
     refused_files = materialize(candidates.where(has_reasons).select("source_file").distinct())
     reasons = F.when(has_reasons, F.col("reasons")).otherwise(F.lit(["file_refused"])).alias("reasons")
     refused = candidates.join(refused_files, "source_file", "left_semi").select(*HR_SHEET, "unread", reasons)
-    store.table("refused_hr_rows").append_missing(refused, [*HR_SHEET, "reasons"])
-
-    append_rows(store, "employees", candidates.where(~F.col("stored")).join(refused_files, "source_file", "left_anti"))
+    accepted = candidates.where(~F.col("stored")).join(refused_files, "source_file", "left_anti")
+    with meanwhile(store.spark, lambda: store.table("refused_hr_rows").append_missing(refused, [*HR_SHEET, "reasons"])):
+        append_rows(store, "employees", accepted)
     return store.read("employees")
 
 

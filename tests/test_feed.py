@@ -69,6 +69,12 @@ def test_known_activities_and_a_retry_after_a_stop(ingest, store, mode, expected
     assert quarantine_table(store).read().count() == 1
 
 
+def test_nothing_is_appended_if_the_quarantine_cannot_be_written(ingest, store):
+    with failing_writes("quarantined_responses"):
+        ingest([[activity(1)], []])
+    assert values(store.read("activities"), "id") == [100]
+
+
 @pytest.mark.usefixtures("fine_grained")
 def test_responses_take_effect_one_after_another(ingest):
     random = Random(3)
