@@ -1,26 +1,30 @@
 """A language model that scores text by how well it compresses: logistic mixing of bit predictors (Mahoney, 2005).
 
 A text is coded bit by bit, as its words with A to Z folded and one space behind each, and an end mark. Each
-predictor hashes one kind of context to a slot that holds the odds of the bits of the next half byte, counted over all
-training texts. Their log odds are added with weights that a gate selects, and a last stage corrects the confidence of
-the sum. Weights and corrections learn online, from what the same document has held so far, and start afresh for the
-next; so a score is a true log probability and does not depend on how the corpus is partitioned.
+predictor gives the odds of the bits of the next byte after one kind of context, counted over all training texts for
+each context on its own (:mod:`context_odds`). Their log odds are added with weights that a gate selects, and a last
+stage corrects the confidence of the sum. Weights and corrections learn online, from what the same document has held so
+far, and start afresh for the next; so a score is a true log probability and does not depend on how the corpus is
+partitioned.
 
 Log odds are kept in favour of the bit that does come, which leaves no need to unpack the bits.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stridelake.llm.arrays import GOLDEN, bounds_of, group_sums, mix
+from stridelake.llm.arrays import GOLDEN, bounds_of, group_sums, list_column, mix
 from stridelake.llm.batches import as_bytes, chunks, per_text
+from stridelake.llm.context_odds import ContextOdds, count_odds
 from stridelake.llm.words import octets
+from stridelake.scratch import keeps_only_result
 
 PREDICTORS = ("three bytes of the word", "four bytes", "word so far", "earlier match, or else place in the word")
 
@@ -28,14 +32,12 @@ PREDICTORS = ("three bytes of the word", "four bytes", "word so far", "earlier m
 _END = b"\xff"
 
 _CHUNK_BYTES = 1 << 18
-_SLOTS_PER_STRIPE = 1 << 10
-_PSEUDO_COUNT = 0.1
 
 # From this many bytes on, a word tells its own language. Places in a word are told apart up to the second number.
 _TELLING_BYTES, _LAST_PLACE = 4, 20
 
-# What is added to a context's hash for the low half of a byte, by its high half.
-_HALF_BYTE_SALTS = mix(np.arange(1, 17, dtype=np.uint64))
+# What is added to a context's hash, by its predictor.
+_SALTS = mix(np.arange(1, len(PREDICTORS) + 1, dtype=np.uint64))
 
 # The weights that a document starts with, by the state of the match: none, new, or right the last time too.
 _FIRST_WEIGHTS = np.array([[0.3, 0.2, 0.2, 0.35], [0.25, 0.25, 0.3, 0.25], [0.1, 0.15, 0.2, 0.6]], np.float32)
@@ -48,9 +50,9 @@ _BLOCK_SIZES = 256, 4096
 
 
 class _Stream:
-    """The half bytes of some texts, each with its cell in every predictor's table and its gate."""
+    """The bytes of some texts, each with a key for every predictor. ``bounds`` and ``gates`` go by half bytes."""
 
-    def __init__(self, texts: list[bytes], slot_bits: int):
+    def __init__(self, texts: list[bytes]):
         coded = [b" ".join([*text.lower().split(), _END]) for text in texts]
         sizes = np.array([len(text) for text in coded])
         owners = np.repeat(np.arange(len(coded), dtype=np.int32), sizes)
@@ -60,16 +62,11 @@ class _Stream:
         self.bounds = 2 * bounds_of(sizes)
         contexts = self._contexts(history, self.bounds[:-1] // 2, predicted, state)
 
-        salts, halves = _HALF_BYTE_SALTS.take(data >> 4), np.stack([data >> 4, data & 15], axis=1).ravel()
-        self.cells = np.empty((len(PREDICTORS), 2 * len(data)), np.uint32)
-        for cells, context in zip(self.cells, contexts):
-            hashed = context * GOLDEN
-            cells[0::2] = hashed.view(np.uint32)[1::2]
-            hashed += salts
-            cells[1::2] = hashed.view(np.uint32)[1::2]
-            cells >>= 32 - slot_bits
-            cells <<= 4
-            cells |= halves
+        self.owners, self.keys = owners, np.empty((len(PREDICTORS), len(data)), np.uint64)
+        for keys, context, salt in zip(self.keys, contexts, _SALTS):
+            np.multiply(context, GOLDEN, out=keys)
+            keys += salt
+            keys.view(np.uint8)[0::8] = data
         self.gates = np.repeat(2 * state, 2)
         self.gates[1::2] += 1
 
@@ -112,51 +109,18 @@ class _Stream:
         return predicted, state
 
 
-def _count_cells(slot_bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All counts of one task, as the filled cells of each stripe of the tables."""
-    counts = np.zeros((len(PREDICTORS), 16 << slot_bits), np.int64)
-    for batch in batches:
-        for rows in chunks(batch["text"], _CHUNK_BYTES):
-            for table, cells in zip(counts, _Stream(batch["text"][rows].to_pylist(), slot_bits).cells):
-                np.add.at(table, cells, 1)
-    for number, stripe in enumerate(counts.reshape(-1, 16 * _SLOTS_PER_STRIPE)):
-        cells = np.flatnonzero(stripe)
-        yield pa.record_batch({"stripe": [number], "cells": [cells.astype(np.int16)], "counts": [stripe[cells]]})
+def _keys(texts: pa.Array) -> Iterator[np.ndarray]:
+    return (_Stream(texts[rows].to_pylist()).keys for rows in chunks(texts, _CHUNK_BYTES))
 
 
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell, the log odds of its half byte's four bits, each given those before, packed in one number."""
-    prefixes = [counts.reshape(-1, 1 << bits, 16 >> bits).sum(axis=2).repeat(16 >> bits, axis=1) for bits in range(5)]
-    odds = [(own + _PSEUDO_COUNT) / (both - own + _PSEUDO_COUNT) for both, own in zip(prefixes, prefixes[1:])]
-    eighths = np.round(8 * np.log(np.stack(odds, axis=2)))
-    return np.clip(eighths, -127, 127).astype(np.int8).view(np.int32).ravel()
+def train_predictors(docs: DataFrame, slot_bits: int = 20) -> ContextOdds:
+    """Count every context of every ``text``. After a context that none has, each bit has even odds.
 
-
-def _sum_stripe(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(16 * _SLOTS_PER_STRIPE, np.int64)
-    for batch in batches:
-        np.add.at(counts, batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
-    yield pa.record_batch({"stripe": [key[0].as_py()], "odds": [_log_odds(counts).tobytes()]})
-
-
-def train_predictors(docs: DataFrame, slot_bits: int = 17) -> Broadcast:
-    """Count over every ``text``. The result has ``2 ** slot_bits`` slots of 64 bytes per predictor: 32 MB by default.
-
-    Without any text, each bit has even odds.
+    ``slot_bits`` changes no score. It bounds the broadcast, at 80 bytes a slot: 80 MB by default.
     """
     if not 10 <= slot_bits <= 22:
         raise ValueError("slot_bits must be from 10 to 22")
-    stripes = (
-        docs.select(as_bytes("text").alias("text"))
-        .mapInArrow(partial(_count_cells, slot_bits), "stripe bigint, cells array<smallint>, counts array<bigint>")
-        .groupBy("stripe")
-        .applyInArrow(_sum_stripe, "stripe bigint, odds binary")
-        .toArrow()
-    )
-    odds = np.zeros((len(PREDICTORS), 16 << slot_bits), np.int32)
-    for number, stripe in zip(stripes["stripe"].to_pylist(), stripes["odds"]):
-        odds.reshape(-1, 16 * _SLOTS_PER_STRIPE)[number] = np.frombuffer(stripe.as_buffer(), np.int32)
-    return docs.sparkSession.sparkContext.broadcast(odds)
+    return count_odds(docs, _keys, slot_bits)
 
 
 class _Learner:
@@ -171,11 +135,10 @@ class _Learner:
         self.values += self._rate * total / np.sqrt(self._squares)
 
 
-def _code_lengths(predictors: Broadcast, texts: list[bytes]) -> dict:
+def _code_lengths(frequent: Broadcast, texts: list[bytes], rare: pa.ListArray) -> dict:
     """Code all texts side by side, one block of each per step."""
-    odds = predictors.value
-    stream = _Stream(texts, (odds.shape[1] >> 5).bit_length())
-    sizes, packed = np.diff(stream.bounds), np.stack([table.take(cells) for table, cells in zip(odds, stream.cells)])
+    stream = _Stream(texts)
+    sizes, packed = np.diff(stream.bounds), frequent.value.odds(stream.keys, rare.flatten()).view(np.int32)
     mixers = [_Learner(np.tile(first.repeat(2), len(texts)), _MIXER_RATE) for first in _FIRST_WEIGHTS.T]
     refiner = _Learner(np.ones(len(texts) * _CONFIDENCE_LEVELS), _REFINER_RATE)
     nats, done, block = np.zeros(len(texts)), 0, _BLOCK_SIZES[0]
@@ -202,7 +165,31 @@ def _code_lengths(predictors: Broadcast, texts: list[bytes]) -> dict:
     return {"log10_probability": -nats / math.log(10), "bits_per_byte": nats / math.log(2) / (sizes / 2)}
 
 
-def code_length(text: Column | str, predictors: Broadcast) -> Column:
-    """A struct of a text's ``log10_probability`` and ``bits_per_byte``. An empty text is just the end mark."""
-    ddl = "log10_probability double, bits_per_byte double"
-    return per_text(partial(_code_lengths, predictors), ddl, text, chunk_bytes=_CHUNK_BYTES)
+def _absent_contexts(frequent: Broadcast, texts: list[bytes]) -> dict:
+    stream = _Stream(texts)
+    places = [frequent.value.find(keys)[1] for keys in stream.keys]
+    contexts = np.concatenate([keys[own] >> 8 for keys, own in zip(stream.keys, places)]).view(np.int64)
+    owners = stream.owners[np.concatenate(places)]
+    order = np.argsort(owners, kind="stable")
+    return {"contexts": list_column(owners[order], len(texts), contexts[order])}
+
+
+@keeps_only_result
+def _rare_entries(rows: DataFrame, predictors: ContextOdds) -> DataFrame:
+    """For each ``text_hash``, the entries of the ``rare`` contexts that its text has."""
+    kernel = partial(_absent_contexts, predictors.frequent)
+    absent = per_text(kernel, "contexts array<bigint>", "row.text", chunk_bytes=_CHUNK_BYTES)["contexts"]
+    asked = rows.select("text_hash", F.explode(F.array_distinct(absent)).alias("context"))
+    return asked.join(predictors.rare, "context").groupBy("text_hash").agg(F.collect_set("entries").alias("rare"))
+
+
+def with_code_length(docs: DataFrame, predictors: ContextOdds) -> DataFrame:
+    """Add ``coded``: the ``log10_probability`` and ``bits_per_byte`` of ``text``. An empty one is just the end mark."""
+    rows = docs.select(F.xxhash64(as_bytes("text")).alias("text_hash"), F.struct("*").alias("row"))
+    if predictors.rare.isEmpty():
+        rows = rows.withColumn("rare", F.array().cast("array<binary>"))
+    else:
+        rows = rows.join(_rare_entries(rows, predictors), "text_hash", "left")
+    kernel, ddl = partial(_code_lengths, predictors.frequent), "log10_probability double, bits_per_byte double"
+    coded = per_text(kernel, ddl, "row.text", F.col("rare"), chunk_bytes=_CHUNK_BYTES)
+    return rows.select("row.*", coded.alias("coded"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stridelake.llm.context_mixing import code_length, train_predictors
+from stridelake.llm.context_mixing import train_predictors, with_code_length
 from stridelake.llm.decontamination import find_contamination
 from stridelake.llm.html_extraction import extract_main_text, label_by_markup, train_extractor
 from stridelake.llm.kneser_ney import classify_by_perplexity, train_ngram_model, trusted_sample
@@ -65,8 +65,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing and by unigrams, both learned from four fifths of them."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(5, 1)
     training = docs.where(~held_out)
-    coded = code_length("text", train_predictors(training))
-    return unigram_scores(docs, training, "doc_id", held_out.alias("held_out"), coded.alias("coded")).select(
+    coded = with_code_length(docs.select("doc_id", "text"), train_predictors(training))
+    return unigram_scores(coded, training, "doc_id", held_out.alias("held_out"), "coded").select(
         "doc_id",
         "held_out",
         "n_tokens",

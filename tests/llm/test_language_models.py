@@ -2,13 +2,14 @@ import math
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 
-from stridelake.llm.context_mixing import code_length, train_predictors
+from stridelake.llm.context_mixing import _Stream, train_predictors, with_code_length
 from stridelake.llm.unigrams import unigram_scores
 from stridelake.llm.weights import HEAD_SIZE
 from stridelake.session import session_settings
-from tests.llm.corpus import documents, odd_rows, plain_words, prose
+from tests.llm.corpus import bag, documents, odd_rows, plain_words, prose
 
 TRAINING = [(number, prose(number, 400)) for number in range(60)]
 
@@ -33,7 +34,7 @@ def predictors(spark):
 
 
 def coded(docs, predictors):
-    return dict(docs.select("doc_id", code_length("text", predictors)).collect())
+    return dict(with_code_length(docs, predictors).select("doc_id", "coded").collect())
 
 
 @pytest.mark.parametrize("head_size", ["1000000", "20"])
@@ -78,7 +79,41 @@ def test_a_score_depends_on_no_other_document(spark, predictors):
     assert together == {doc_id: pytest.approx(score) for doc_id, score in apart.items()}
     assert all(-math.inf < score.log10_probability < 0 for score in together.values())
     again = train_predictors(documents(spark, TRAINING).coalesce(1), slot_bits=14)
-    assert (again.value == predictors.value).all()
+    assert bag(again.table) == bag(predictors.table)
+
+
+def test_unrelated_contexts_lend_a_text_no_odds(spark):
+    # The texts share no letter, so they have only the contexts in common that hold none, and those equally often.
+    docs, found = documents(spark, [(1, prose("apart", 200, "ab cd ef gh".split()))]), []
+    for digits in ("0123456789", "9876543210"):
+        training = [(number, prose(number, 400, digits)) for number in range(20)]
+        found.append(coded(docs, train_predictors(documents(spark, training), slot_bits=10))[1])
+    assert found[0] == pytest.approx(found[1])
+
+
+def test_the_size_of_the_broadcast_changes_no_score(spark):
+    training = documents(spark, TRAINING)
+    docs = documents(spark, enumerate(row[1] for row in [*TRAINING[:5], *odd_rows()]), clashing=True)
+    small, large = (train_predictors(training, slot_bits=bits) for bits in (10, 18))
+    assert coded(docs, small) == {doc_id: pytest.approx(score) for doc_id, score in coded(docs, large).items()}
+    assert large.rare.isEmpty() and not small.rare.isEmpty()
+
+
+def test_odds_match_plain_counts_of_each_context(spark):
+    def prefixes(key):
+        return [(bit, key >> (7 - bit)) for bit in range(8)]
+
+    trained = train_predictors(documents(spark, TRAINING[:10]), slot_bits=10)
+    seen = _Stream([text.encode() for _, text in TRAINING[:10]]).keys.ravel().tolist()
+    counts = Counter(prefix for key in seen for prefix in prefixes(key))
+    keys = _Stream([prose("mixed", 300, "ka lo mi ner tu shy vé ox".split()).encode()]).keys
+    expected = [
+        round(8 * math.log((counts[bit, prefix] + 0.1) / (counts[bit, prefix ^ 1] + 0.1)))
+        for key in keys.ravel().tolist()
+        for bit, prefix in prefixes(key)
+    ]
+    found = trained.frequent.value.odds(keys, trained.rare.toArrow()["entries"].combine_chunks())
+    assert found.view(np.int8).ravel().tolist() == expected
 
 
 def test_without_training_a_byte_costs_eight_bits(spark):
