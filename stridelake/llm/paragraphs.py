@@ -52,11 +52,17 @@ class Banding:
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}")
 
 
-def sketch_paragraphs(words: Words, min_words: int, banding: Banding) -> pa.ListArray:
-    """For each text, its lines of at least ``min_words``: a hash of the words, their span, and a bucket per band."""
+def long_lines(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the lines of at least ``min_words``."""
     lines = words.line_bounds()
-    long = np.flatnonzero(np.diff(lines) >= max(min_words, banding.shingle_words))
-    starts, ends = lines[long], lines[long + 1]
+    long = np.flatnonzero(np.diff(lines) >= min_words)
+    return lines[long], lines[long + 1]
+
+
+def sketch_spans(words: Words, starts: np.ndarray, ends: np.ndarray, banding: Banding) -> pa.ListArray:
+    """For each text, its spans that hold a shingle: a hash of the words, their span, and a bucket per band."""
+    long = ends - starts >= banding.shingle_words
+    starts, ends = starts[long], ends[long]
     sizes = ends - starts - banding.shingle_words + 1
     shingles, bounds = window_hashes(words.hashes, banding.shingle_words)[expand(starts, sizes)[1]], bounds_of(sizes)
     bands, rows = banding.tune()
@@ -102,7 +108,7 @@ def _overlaps(shingles: np.ndarray, sizes: np.ndarray, probes: np.ndarray) -> np
     return overlaps
 
 
-def _similar(threshold: float, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def similar_sets(threshold: float, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     shingles, offsets = rows["shingles"].values.to_numpy(), rows["shingles"].offsets.to_numpy()
     is_probe, all_sizes = rows["probe"].to_numpy(zero_copy_only=False), np.diff(offsets)
     for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -115,7 +121,7 @@ def _similar(threshold: float, rows: pa.RecordBatch, bounds: np.ndarray) -> Iter
 @keeps_only_result
 def _verified_links(members: DataFrame, shingles: DataFrame, banding: Banding) -> DataFrame:
     tiles = into_tiles(materialize(members), banding.slice_size)
-    return link_within_tiles(tiles.join(shingles, "node"), partial(_similar, banding.threshold))
+    return link_within_tiles(tiles.join(shingles, "node"), partial(similar_sets, banding.threshold))
 
 
 @keeps_only_result

@@ -46,7 +46,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the paragraphs and passages of fifty words or more that an earlier one has."""
+    """Every document without the paragraphs from twenty words and passages from fifty on that an earlier one has."""
     return cut_repeats(read_documents(spark, data_dir))
 
 

@@ -1,9 +1,9 @@
 """Cutting out of each document the long stretches that a document with a lesser id has too.
 
 Paragraphs that are equal or nearly equal are found by MinHash banding (:mod:`paragraphs`), and each cluster stays in
-its first document only. A passage pasted into the middle of a paragraph leaves the paragraphs dissimilar, so an exact
-check for verbatim windows (:mod:`passages`) follows. The corpus is read three times: to sketch it, to hash the few
-stretches that need a closer look, and to cut.
+its first document only. Runs of short lines are banded too (:mod:`line_runs`). A passage pasted into the middle of a
+paragraph leaves the paragraphs dissimilar, so an exact check for verbatim windows (:mod:`passages`) follows. The corpus
+is read three times: to sketch it, to hash the few stretches that need a closer look, and to cut.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from stridelake.llm.arrays import covered, expand, list_column, window_hashes
 from stridelake.llm.batches import per_text
 from stridelake.llm.identity import KEY, document_key, keyed
-from stridelake.llm.paragraphs import SKETCHES, Banding, collisions, paragraph_components, sketch_paragraphs
+from stridelake.llm.line_runs import echoing_nodes, run_collisions, short_line_runs
+from stridelake.llm.paragraphs import SKETCHES, Banding, collisions, long_lines, paragraph_components, sketch_spans
 from stridelake.llm.passages import RUNS, anchored_runs, recurring_runs, repeated_windows
 from stridelake.llm.words import Words
 from stridelake.operators.lookups import join_skewed
@@ -28,16 +29,22 @@ _SPAN = [*KEY, "start", "end"]
 
 @dataclass(frozen=True)
 class Repeats:
-    """Paragraphs and passages count from ``min_words`` on; shorter ones, such as stock phrases, are left alone."""
+    """Passages and runs of lines count from ``min_words`` on, and single paragraphs from ``min_paragraph_words``.
+
+    Shorter ones, such as stock phrases, are left alone.
+    """
 
     min_words: int = 50
     banding: Banding = Banding()
+    min_paragraph_words: int = 20
 
 
 def _sketch(settings: Repeats, texts: list[bytes]) -> dict:
     words = Words(texts)
+    paragraphs = long_lines(words, min(settings.min_paragraph_words, settings.min_words))
     return {
-        "paragraphs": sketch_paragraphs(words, settings.min_words, settings.banding),
+        "paragraphs": sketch_spans(words, *paragraphs, settings.banding),
+        "line_runs": sketch_spans(words, *short_line_runs(words, settings.min_words), settings.banding),
         "runs": anchored_runs(words, settings.min_words),
     }
 
@@ -81,21 +88,25 @@ def _later_paragraphs(paragraphs: DataFrame, components: DataFrame) -> DataFrame
 def repeated_spans(docs: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
     """What to cut: a document's key, the words from ``start`` up to ``end``, and the ``reason``.
 
-    That is ``paragraph`` or ``passage``, and spans may overlap. A paragraph is a line. Words lie between ASCII white
-    space, with A to Z folded, and sequences of them are told apart by 64-bit hashes. Repeats within a document stay,
-    and so do those between rows that share an id; rows without an id count as one last document.
+    That is ``paragraph``, ``lines`` or ``passage``, and spans may overlap. A paragraph is a line. Words lie between
+    ASCII white space, with A to Z folded, and sequences of them are told apart by 64-bit hashes. Repeats within a
+    document stay, and so do those between rows that share an id; rows without an id count as one last document.
     """
-    sketch = per_text(partial(_sketch, settings), f"paragraphs {SKETCHES}, runs {RUNS}", "text")
+    sketch = per_text(partial(_sketch, settings), f"paragraphs {SKETCHES}, line_runs {SKETCHES}, runs {RUNS}", "text")
     sketches = materialize(docs.select(*document_key(), sketch.alias("sketch")).select(*KEY, "sketch.*"))
     paragraphs = sketches.select(*KEY, F.inline("paragraphs"))
+    line_runs = sketches.select(*KEY, F.inline("line_runs"))
+    lines = line_runs.withColumn("is_run", F.lit(True)).union(paragraphs.withColumn("is_run", F.lit(False)))
+    colliding_lines = run_collisions(lines)
     example = F.min(F.struct(*_SPAN, "buckets")).alias("example")
     distinct = paragraphs.groupBy("node").agg(example, F.count("*").alias("copies"))
     distinct = materialize(distinct.select("node", "copies", "example.*"))
     colliding = collisions(distinct)
     runs = recurring_runs(sketches.select(*KEY, F.inline("runs")))
 
-    candidates = distinct.join(colliding.select("node").distinct(), "node").select("node", *_SPAN)
-    requests = candidates.withColumn("width", F.lit(settings.banding.shingle_words)).unionByName(
+    wanted = colliding.select("node").union(colliding_lines.select("node")).distinct()
+    candidates = join_skewed(lines, wanted, ["node"]).groupBy("node").agg(F.min(F.struct(*_SPAN)).alias("example"))
+    requests = candidates.select("node", "example.*", F.lit(settings.banding.shingle_words).alias("width")).unionByName(
         runs.where(~F.col("is_copy")).withColumn("width", F.lit(settings.min_words)), allowMissingColumns=True
     )
     hashed = materialize(_with_hashes(requests, docs))
@@ -104,7 +115,12 @@ def repeated_spans(docs: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
     similar = _later_paragraphs(paragraphs, paragraph_components(colliding, shingles, settings.banding))
     windows = repeated_windows(hashed.where(F.col("node").isNull()), settings.min_words)
     verbatim = runs.where("is_copy").select(*_SPAN).unionByName(windows)
-    return similar.select(*_SPAN, F.lit("paragraph").alias("reason")).union(verbatim.select(*_SPAN, F.lit("passage")))
+    echoes = line_runs.join(echoing_nodes(colliding_lines, shingles, settings.banding), "node")
+    return (
+        similar.select(*_SPAN, F.lit("paragraph").alias("reason"))
+        .union(echoes.select(*_SPAN, F.lit("lines")))
+        .union(verbatim.select(*_SPAN, F.lit("passage")))
+    )
 
 
 def _cut(texts: list[bytes], spans: pa.ListArray) -> dict:

@@ -45,6 +45,10 @@ def into_tiles(members: DataFrame, slice_size: int) -> DataFrame:
     return sized.select(F.explode(tiles).alias("tile"), "node", "probe")
 
 
+def _by_tile(tiled: DataFrame) -> DataFrame:
+    return tiled.repartition("tile").sortWithinPartitions("tile", "node")
+
+
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -80,4 +84,17 @@ def link_within_tiles(tiled: DataFrame, matcher: Matcher) -> DataFrame:
             linked = nodes[roots] != nodes
             yield pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
 
-    return tiled.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(link, "node bigint, parent bigint")
+    return _by_tile(tiled).mapInArrow(link, "node bigint, parent bigint")
+
+
+def later_within_tiles(tiled: DataFrame, matcher: Matcher) -> DataFrame:
+    """Each ``node`` that itself matches one of a lesser ``rank``, at most once per row of ``tiled``."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            ranks, later = rows["rank"].to_numpy(), np.zeros(len(rows), bool)
+            for left, right in _gathered(matcher(rows, run_bounds(rows["tile"].to_numpy()))):
+                later[np.where(ranks[left] > ranks[right], left, right)[ranks[left] != ranks[right]]] = True
+            yield pa.record_batch({"node": rows["node"].to_numpy()[later]})
+
+    return _by_tile(tiled).mapInArrow(find, "node bigint")

@@ -1,24 +1,42 @@
 import random
+from itertools import accumulate, combinations, groupby
 
 import pytest
 
+from stridelake.llm.line_runs import echoing_nodes
 from stridelake.llm.paragraphs import Banding, paragraph_components
 from stridelake.llm.substring_dedup import Repeats, cut_repeats, drop_repeats, repeated_spans
 from tests.llm.corpus import altered, bag, components, documents, odd_rows, plain_words, prose, windows
 
 
+def plain_line_runs(text):
+    """Each stretch of lines under fifty words, and its shortest runs of fifty words from and up to each line."""
+    start = 0
+    for short, sizes in groupby(filter(None, map(len, map(plain_words, text.split("\n")))), lambda size: size < 50):
+        edges = list(accumulate(sizes, initial=start))
+        for (left, first), (right, end) in combinations(enumerate(edges), 2):
+            shortest = edges[right - 1] - first < 50 or end - edges[left + 1] < 50
+            if short and end - first >= 50 and (shortest or (first, end) == (start, edges[-1])):
+                yield range(first, end), set(windows(plain_words(text)[first:end], 5))
+        start = edges[-1]
+
+
 def plain_removals(rows):
     """For each id, the words in later near copies of paragraphs, and those in windows that a lesser id has."""
     paragraphs, first_with = [], {}
     for doc_id, text in sorted(rows):
         start = 0
         for words in map(plain_words, text.split("\n")):
-            if len(words) >= 50:
+            if len(words) >= 20:
                 paragraphs.append((doc_id, range(start, start + len(words)), set(windows(words, 5))))
             start += len(words)
         for window in windows(plain_words(text), 50):
             first_with.setdefault(window, doc_id)
-    removed = {(doc_id, reason): set() for doc_id, _ in rows for reason in ("paragraph", "passage")}
+    removed = {(doc_id, reason): set() for doc_id, _ in rows for reason in ("paragraph", "lines", "passage")}
+    runs = [(doc_id, *run) for doc_id, text in rows for run in plain_line_runs(text)]
+    for doc_id, span, own in runs:
+        if any(rank < doc_id and 5 * len(own & other) >= 4 * len(own | other) for rank, _, other in paragraphs + runs):
+            removed[doc_id, "lines"].update(span)
     for group in components(paragraphs, lambda left, right: 5 * len(left[2] & right[2]) >= 4 * len(left[2] | right[2])):
         for doc_id, span, _ in group:
             if doc_id > min(member[0] for member in group):
@@ -44,6 +62,11 @@ def patchwork():
     return [(doc_id, "\n".join(line((doc_id, n)) for n in range(draw.randint(1, 4)))) for doc_id in range(90)]
 
 
+def wrapped(text, width):
+    words = text.split()
+    return "\n".join(" ".join(words[start : start + width]) for start in range(0, len(words), width))
+
+
 @pytest.mark.parametrize("slice_size", [512, 3])
 def test_spans_match_a_comparison_of_all_pairs(spark, slice_size):
     rows = patchwork()
@@ -55,6 +78,32 @@ def test_spans_match_a_comparison_of_all_pairs(spark, slice_size):
     assert any(expected[doc_id, "paragraph"] - expected[doc_id, "passage"] for doc_id, _ in rows)
 
 
+def test_near_copies_in_short_lines_are_cut(spark):
+    paragraph, stock, passage, listing = prose("short", 30), prose("stock", 14), prose("verse", 60), prose("list", 300)
+    rows_and_losses = [
+        (f"{paragraph}\n{prose(1, 60)}\n{stock}", 0),
+        (f"{stock}\n{prose(2, 60)}\n{altered(paragraph, 29)}", 30),
+        (passage, 0),
+        (wrapped(altered(passage, 30), 10), 60),
+        (wrapped(altered(passage, 30, mark="another"), 7), 60),
+        (f"{prose(3, 19)}\n{wrapped(altered(passage, 30, mark='third'), 10)}\n{prose(4, 19)}", 60),
+        (wrapped(" ".join(listing.split()[:50]), 2), 0),
+        # Each run of this list is close to the next, but only those at its start are close to an earlier document.
+        (wrapped(listing, 2), 54),
+    ]
+    texts, losses = zip(*rows_and_losses)
+    found = cut_repeats(documents(spark, enumerate(texts)))
+    assert bag(found.select("doc_id", "n_removed_words")) == bag(enumerate(losses))
+
+
+def test_runs_that_match_one_another_but_not_the_hub_are_found(spark):
+    sets = [(1, range(100)), (2, range(30, 130)), (3, range(31, 131)), (4, range(1, 101)), (5, range(500, 600))]
+    shingles = spark.createDataFrame([(node, list(own)) for node, own in sets], "node bigint, shingles array<bigint>")
+    columns = "bucket bigint, node bigint, rank bigint, hub bigint, later_run boolean"
+    colliding = spark.createDataFrame([(7, node, node, 1, node > 1) for node, _ in sets], columns)
+    assert bag(echoing_nodes(colliding, shingles, Banding())) == [(3,), (4,)]
+
+
 def test_members_that_match_one_another_but_not_the_hub_are_linked(spark):
     sets = [(1, range(100)), (2, range(30, 130)), (3, range(31, 131)), (4, range(1, 101)), (5, range(500, 600))]
     shingles = spark.createDataFrame([(node, list(own)) for node, own in sets], "node bigint, shingles array<bigint>")
