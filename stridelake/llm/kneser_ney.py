@@ -1,8 +1,12 @@
 """A quality classifier: perplexity under an n-gram model of trusted text, cut at a quantile of each language.
 
-The model is interpolated modified Kneser-Ney (Chen and Goodman, 1998). It is stored so that the log probability of
-a text is a plain sum over its n-grams: a seen n-gram weighs what it gains over backing off, plus the cost of backing
-off from it as a context, and an unseen one weighs nothing. Scoring is then one sharded join for all orders.
+The model is interpolated modified Kneser-Ney (Chen and Goodman, 1998). It is written so that the log probability of
+a text is a plain sum over its n-grams: a seen n-gram weighs what it gains over backing off, a seen context the cost of
+backing off from it, and an unseen one weighs nothing.
+
+A table of all weights would be several times the size of the trusted text. So only those of words and of n-grams with
+crowded contexts are stored; the others are worked out from the text, stripe by stripe, while scoring
+(:mod:`ngram_counts`). Where an n-gram is weighed changes no score.
 """
 
 import math
@@ -13,66 +17,61 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.arrays import bounds_of, expand, window_hashes
-from stridelake.llm.batches import from_texts
-from stridelake.llm.weights import sum_weights
-from stridelake.llm.words import Words
+from stridelake.llm.ngram_counts import Discounts, count_ngrams, key_columns, sum_own_weights, text_hash
+from stridelake.llm.ngram_stripes import EMPTY_CONTEXT, Stripes, key_of, ngrams, plan_stripes
+from stridelake.llm.weights import may_be_among, sum_weights
+from stridelake.llm.words import BEGIN, Words
 from stridelake.scratch import keeps_only_result, materialize
+from stridelake.session import session_settings
 
 # The discounts for counts of one, two and more, where the text is too small to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _ENTRY = ("key", "weight", "frequency")
 
-# The key of the empty context, whose weight is the log probability of an unknown word.
-_EMPTY_CONTEXT = 0
-
 # Perplexities are ranked in this many steps per power of ten, which bounds the histogram of a language.
 _STEPS = 1000
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``weights`` has ``key``, ``weight`` and ``frequency`` per n-gram. Every token adds ``unknown`` as well."""
+    """``weights`` has ``key``, ``weight`` and ``frequency`` per shared n-gram; the others follow from ``texts``.
+
+    Every token adds ``unknown``, the log probability of an unknown word, as well.
+    """
 
     order: int
     weights: DataFrame
     unknown: float
-
-
-def _ngram_keys(order: int, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For the start of each text and each of its tokens, a row with the n-grams that end there, shortest first."""
-    tokens, bounds = words.tokens(padding=order)
-    last = expand(bounds[:-1] + order - 1, words.counts + 2)[1]
-    keys = np.stack([window_hashes(tokens, n)[last - n + 1] for n in range(1, order + 1)], axis=1)
-    return keys, bounds_of(words.counts + 2)
-
-
-def _scored_keys(order: int, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    keys, bounds = _ngram_keys(order, words)
-    return keys.ravel(), bounds * order
-
-
-def _occurrences(order: int, texts: list[bytes]) -> dict:
-    keys, bounds = _ngram_keys(order, Words(texts))
-    keys, tokens = keys.view(np.int64), expand(bounds[:-1] + 1, np.diff(bounds) - 1)[1]
-    grams = {f"gram_{n}": keys[tokens, n - 1] for n in range(1, order + 1)}
-    contexts = {f"context_{n}": keys[tokens - 1, n - 2] for n in range(2, order + 1)}
-    return grams | contexts
-
-
-def _levels(order: int) -> list[str]:
-    return [f"gram_{n}" for n in range(1, order + 1)] + [f"context_{n}" for n in range(2, order + 1)]
-
-
-def _adjusted_counts(trusted: DataFrame, order: int) -> list[DataFrame]:
-    """The n-grams of each order, from one up. Below the top, ``adjusted`` counts the words that precede one."""
-    ddl = ", ".join(f"{name} bigint" for name in _levels(order))
-    rows = from_texts(trusted, partial(_occurrences, order), ddl).withColumn("count", F.lit(1))
+    texts: DataFrame
+    stripes: Stripes
+    discounts: Discounts
+
+
+def _shared_keys(stripes: Stripes, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the shared n-grams of some texts and, inverted, of their contexts; and the bounds of the texts."""
+    grams, bounds = ngrams(words, stripes.order)
+    depths = stripes.place(grams)[1] * (grams[0] != BEGIN)
+    places = [np.flatnonzero(depths > 0)]
+    keys = [grams[0].take(places[0])]
+    for n in range(2, stripes.order + 1):
+        own = np.flatnonzero(depths >= n)
+        places += [own, own]
+        keys += [key_of(grams[:n, own]), ~key_of(grams[1:n, own])]
+    places = np.concatenate(places)
+    order = np.argsort(places, kind="stable")
+    return np.concatenate(keys).take(order), np.searchsorted(places, bounds, sorter=order)
+
+
+def _adjusted_counts(shares: DataFrame, order: int) -> list[DataFrame]:
+    """The shared n-grams of each order, from one up. Below the top, ``adjusted`` counts the words that precede one."""
+    sums = [F.sum(name).alias(name) for name in ("adjusted", "count")] + [F.collect_list("stripe").alias("stripes")]
     tables = []
     for n in range(order, 0, -1):
-        rows = materialize(rows.groupBy(*_levels(n)).agg(F.count("*").alias("adjusted"), F.sum("count").alias("count")))
-        tables.insert(0, rows)
+        rows = shares.where(F.col("n") == n).select(*key_columns(n), "adjusted", "count", "stripe")
+        if tables:
+            rows = rows.union(tables[0].select(*key_columns(n), F.lit(1), "count", F.lit(None)))
+        tables.insert(0, materialize(rows.repartition(f"gram_{n}").groupBy(*key_columns(n)).agg(*sums)))
     return tables
 
 
@@ -85,27 +84,32 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _discount(counts: DataFrame) -> Column:
-    seen = counts.agg(*(F.count_if(F.col("adjusted") == times) for times in range(1, 5))).first()
-    once, twice, more = estimate_discounts(*seen)
-    return F.when(F.col("adjusted") == 1, once).when(F.col("adjusted") == 2, twice).otherwise(more)
+def _discounts(shared: DataFrame, n: int, others: dict[tuple[int, int], int]) -> tuple[float, float, float]:
+    seen = shared.agg(*(F.count_if(F.col("adjusted") == times) + others.get((n, times), 0) for times in range(1, 5)))
+    return estimate_discounts(*seen.first())
+
+
+def _with_discount(counts: DataFrame, discounts: tuple[float, float, float]) -> DataFrame:
+    once, twice, more = discounts
+    discount = F.when(F.col("adjusted") == 1, once).when(F.col("adjusted") == 2, twice).otherwise(more)
+    return counts.withColumn("discount", discount)
 
 
 def _interpolate(grams: DataFrame, n: int, total: Column, backed_off: Column) -> DataFrame:
     probability = (F.col("adjusted") - F.col("discount")) / total + backed_off
     # Of n-grams that were seen once, those that backing off predicts well will come again the most.
     frequency = F.col("count") - 1 + total * backed_off
-    entries = grams.select(f"gram_{n}", F.log10(probability / backed_off), frequency, probability)
-    return materialize(entries.toDF(*_ENTRY, "probability"))
+    entries = grams.select(f"gram_{n}", F.log10(probability / backed_off), frequency, probability, "stripes")
+    return entries.toDF(*_ENTRY, "probability", "stripes")
 
 
-@keeps_only_result
-def _weights(trusted: DataFrame, order: int) -> DataFrame:
-    unigrams, *longer = (table.withColumn("discount", _discount(table)) for table in _adjusted_counts(trusted, order))
+def _weights(counts: list[DataFrame], discounts: Discounts) -> DataFrame:
+    unigrams, *longer = map(_with_discount, counts, discounts)
     vocabulary, total, freed = unigrams.agg(F.count("*"), F.sum("adjusted"), F.sum("discount")).first()
     unknown = freed / total / (vocabulary + 1) if vocabulary else 1.0
     shorter = _interpolate(unigrams, 1, F.lit(total), F.lit(unknown))
-    parts = [shorter, trusted.sparkSession.range(1).select(*map(F.lit, (_EMPTY_CONTEXT, math.log10(unknown), 1.0)))]
+    empty = unigrams.sparkSession.range(1).select(*map(F.lit, (EMPTY_CONTEXT, math.log10(unknown), 1.0)))
+    parts = [shorter, empty.toDF(*_ENTRY)]
     for n, grams in enumerate(longer, start=2):
         contexts = materialize(
             grams.groupBy(f"context_{n}").agg(
@@ -115,18 +119,24 @@ def _weights(trusted: DataFrame, order: int) -> DataFrame:
             )
         )
         suffixes = shorter.select(F.col("key").alias(f"gram_{n - 1}"), "probability")
-        joined = grams.join(contexts, f"context_{n}").join(suffixes, f"gram_{n - 1}")
-        shorter = _interpolate(joined, n, F.col("total"), F.col("backoff") * F.col("probability"))
-        parts += [shorter, contexts.select(f"context_{n}", F.log10("backoff"), F.col("uses") - 1 + unknown)]
-    stacked = reduce(DataFrame.union, (part.drop("probability") for part in parts))
-    return stacked.groupBy("key").agg(F.sum("weight").alias("weight"), F.max("frequency").alias("frequency"))
+        joined = grams.join(F.broadcast(contexts), f"context_{n}").join(suffixes, f"gram_{n - 1}")
+        shorter = materialize(_interpolate(joined, n, F.col("total"), F.col("backoff") * F.col("probability")))
+        backoffs = contexts.select(F.bitwise_not(f"context_{n}"), F.log10("backoff"), F.col("uses") - 1 + unknown)
+        parts += [shorter, backoffs.toDF(*_ENTRY)]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 5000) -> DataFrame:
-    """The documents of at most ``max_documents`` ids, chosen by hash, that are labelled good and not toxic."""
-    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id").distinct()
-    chosen = materialize(good.orderBy(F.xxhash64("doc_id")).limit(max_documents))
-    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+def trusted_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every document that is labelled good and not toxic, however many there are."""
+    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+    # Ids are hashed in the type that both tables' ids fit. The filter only spares the join the other texts.
+    key = F.xxhash64(F.col("doc_id").cast(good.union(docs.select("doc_id")).schema[0].dataType))
+    return docs.where(may_be_among(key, good.select(key.alias("key")))).join(good, "doc_id", "left_semi")
+
+
+@keeps_only_result
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    return docs.select("text").dropna().distinct()
 
 
 def train_ngram_model(trusted: DataFrame, order: int = 3) -> NgramModel:
@@ -135,16 +145,30 @@ def train_ngram_model(trusted: DataFrame, order: int = 3) -> NgramModel:
     Tokens are the words between ASCII white space, with A to Z folded, and one end mark. N-grams are told apart by
     64-bit hashes. Without any trusted text, every document has perplexity one.
     """
-    weights = _weights(trusted.select("text").dropna().distinct(), order)
-    return NgramModel(order, weights, weights.where(F.col("key") == _EMPTY_CONTEXT).first()["weight"])
+    with session_settings(trusted.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        texts = _distinct_texts(trusted)
+    stripes, discounts = plan_stripes(texts, order), []
+
+    @keeps_only_result
+    def estimate(texts: DataFrame) -> DataFrame:
+        shares, others = count_ngrams(texts, stripes)
+        counts = _adjusted_counts(shares, order)
+        discounts.extend(_discounts(table, n, others) for n, table in enumerate(counts, start=1))
+        return _weights(counts, discounts)
 
+    weights = estimate(texts)
+    unknown = weights.where(F.col("key") == EMPTY_CONTEXT).first()["weight"]
+    return NgramModel(order, weights, unknown, texts, stripes, discounts)
 
+
+@keeps_only_result
 def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
     """``doc_id``, ``lang``, ``n_tokens``, ``log10_probability`` and ``perplexity``. An empty text is one end mark."""
-    sums = sum_weights(docs, model.weights, partial(_scored_keys, model.order), "doc_id", "lang")
+    own = sum_own_weights(docs, model.texts, model.stripes, model.discounts, model.weights).toDF("text_hash", "own")
+    shared = sum_weights(docs, model.weights, partial(_shared_keys, model.stripes), "doc_id", "lang", text_hash())
     tokens = F.col("n_words") + 1
-    log_probability = F.col("weight") + tokens * model.unknown
-    return sums.select(
+    log_probability = F.col("weight") + F.zeroifnull("own") + tokens * model.unknown
+    return shared.join(own, "text_hash", "left").select(
         "doc_id",
         "lang",
         tokens.alias("n_tokens"),

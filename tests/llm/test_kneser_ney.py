@@ -11,6 +11,7 @@ from stridelake.llm.kneser_ney import (
     train_ngram_model,
     trusted_sample,
 )
+from stridelake.llm.ngram_stripes import PASS_SIZE
 from stridelake.llm.weights import HEAD_SIZE
 from stridelake.session import session_settings
 from tests.llm.corpus import bag, documents, odd_rows, plain_words, prose, windows
@@ -73,6 +74,18 @@ def test_scores_match_the_recursion_whatever_share_is_joined(spark, model, head_
     assert scores == [(doc_id, pytest.approx(score)) for doc_id, score in expected]
 
 
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_scores_match_the_recursion_in_several_passes_with_crowded_contexts_and_copies(spark, order):
+    texts = [*TRUSTED, *(f"{'ka ' * 30}{prose(number, 20)}" for number in range(10))]
+    rows = list(enumerate([*texts[::7], *[prose("new", 200, ["ka", "lo", "mi"])] * 5, "ka " * 9, None])) * 2
+    with session_settings(spark, {PASS_SIZE: "15000"}):
+        trained = train_ngram_model(documents(spark, enumerate(texts)), order)
+        assert len(trained.stripes.passes(trained.texts)) > 1 and len(trained.stripes.crowded) >= order - 1
+        found = perplexities(documents(spark, rows), trained).select("doc_id", "log10_probability").collect()
+    plain = PlainModel(texts, order)
+    assert sorted(found) == [(number, pytest.approx(plain.score(text))) for number, text in sorted(rows)]
+
+
 def test_each_language_is_cut_at_its_own_quantile(spark, model):
     styles = {"near": ["ka", "lo", "mi"], "far": ["ka", "lo", "mi", "zu"], None: ["ka", "zu"]}
     texts = [(prose((lang, n), 300, style), lang) for lang, style in styles.items() for n in range(9)]
@@ -90,6 +103,15 @@ def test_only_good_harmless_documents_are_trusted(spark):
     assert bag(trusted_sample(documents(spark, enumerate(TRUSTED)), labels).select("doc_id")) == [(0,), (4,)]
 
 
+def test_the_model_counts_every_trusted_document(spark):
+    rows = [(number, f"ka w{number} lo w{number % 7}") for number in range(6000)]
+    labels = spark.createDataFrame([(number, 1, 0) for number, _ in rows], "doc_id bigint, quality int, toxic int")
+    trained = train_ngram_model(trusted_sample(documents(spark, rows), labels))
+    found = dict(perplexities(documents(spark, rows[::200]), trained).select("doc_id", "log10_probability").collect())
+    plain = PlainModel([text for _, text in rows], 3)
+    assert found == {number: pytest.approx(plain.score(text)) for number, text in rows[::200]}
+
+
 def test_empty_tables(spark, model):
     nothing = documents(spark, [])
     assert classify_by_perplexity(nothing, model).isEmpty()
