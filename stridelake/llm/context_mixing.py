@@ -13,17 +13,19 @@ Log odds are kept in favour of the bit that does come, which leaves no need to u
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.arrays import GOLDEN, bounds_of, group_sums, list_column, mix
+from stridelake.llm.arrays import GOLDEN, bounds_of, expand, list_column, mix, run_bounds, slabs
 from stridelake.llm.batches import as_bytes, chunks, per_text
 from stridelake.llm.context_odds import ContextOdds, count_odds
-from stridelake.llm.words import octets
+from stridelake.llm.words import WHITESPACE, octets
 from stridelake.scratch import keeps_only_result
 
 PREDICTORS = ("three bytes of the word", "four bytes", "word so far", "earlier match, or else place in the word")
@@ -31,8 +33,13 @@ PREDICTORS = ("three bytes of the word", "four bytes", "word so far", "earlier m
 # No UTF-8 text holds this byte.
 _END = b"\xff"
 
+_FOLDED = bytes.maketrans(WHITESPACE, b" " * len(WHITESPACE)).lower()
+
 _CHUNK_BYTES = 1 << 18
 
+# Keys are made for this many bytes, and bits are mixed for this many tiles, at a time: what a core's cache holds.
+_SLAB_BYTES, _SLAB_TILES = 1 << 16, 128
+
 # From this many bytes on, a word tells its own language. Places in a word are told apart up to the second number.
 _TELLING_BYTES, _LAST_PLACE = 4, 20
 
@@ -45,30 +52,40 @@ _GATES = 2 * len(_FIRST_WEIGHTS)
 _CONFIDENCE_LEVELS = 8
 _MIXER_RATE, _REFINER_RATE = 0.04, 0.02
 
-# Learning follows blocks of half bytes, which double from the first size to the second.
-_BLOCK_SIZES = 256, 4096
+# Learning follows blocks of bytes, which double from the first size to the second.
+_BLOCK_SIZES = 128, 2048
+
+# By the number of bytes in a tile: which bits of either half of it are in use.
+_TILE_BYTES = 32
+_BITS_IN_USE = np.tri(_TILE_BYTES + 1, _TILE_BYTES, -1, np.float32).repeat(4, axis=1)
+
+
+def _coded(text: bytes) -> bytes:
+    return b" ".join([*filter(None, map(bytes.strip, text.translate(_FOLDED).split(b"  "))), _END])
 
 
 class _Stream:
-    """The bytes of some texts, each with a key for every predictor. ``bounds`` and ``gates`` go by half bytes."""
+    """The bytes of some texts, each with the state of its match and a key for every predictor."""
 
     def __init__(self, texts: list[bytes]):
-        coded = [b" ".join([*text.lower().split(), _END]) for text in texts]
-        sizes = np.array([len(text) for text in coded])
-        owners = np.repeat(np.arange(len(coded), dtype=np.int32), sizes)
+        coded = list(map(_coded, texts))
+        self.sizes = np.array([len(text) for text in coded])
+        self.bounds = bounds_of(self.sizes)
+        self.keys = np.empty((len(PREDICTORS), self.bounds[-1]), np.uint64)
+        self.states = np.empty(self.bounds[-1], np.uint8)
+        for rows in slabs(self.sizes, _SLAB_BYTES):
+            self._fill(coded[rows], self.bounds[rows.start : rows.stop + 1])
+
+    def _fill(self, coded: list[bytes], bounds: np.ndarray) -> None:
+        own = slice(bounds[0], bounds[-1])
+        owners = np.repeat(np.arange(len(coded), dtype=np.int32), np.diff(bounds))
         history = np.concatenate([octets(b" " * 8 + text)[:-1] for text in coded])
         data = np.frombuffer(b"".join(coded), np.uint8)
-        predicted, state = self._matches(data, history, owners)
-        self.bounds = 2 * bounds_of(sizes)
-        contexts = self._contexts(history, self.bounds[:-1] // 2, predicted, state)
-
-        self.owners, self.keys = owners, np.empty((len(PREDICTORS), len(data)), np.uint64)
+        predicted, self.states[own] = self._matches(data, history, owners)
+        contexts = self._contexts(history, bounds[:-1] - bounds[0], predicted, self.states[own])
         for keys, context, salt in zip(self.keys, contexts, _SALTS):
-            np.multiply(context, GOLDEN, out=keys)
-            keys += salt
-            keys.view(np.uint8)[0::8] = data
-        self.gates = np.repeat(2 * state, 2)
-        self.gates[1::2] += 1
+            context *= GOLDEN
+            np.add(context, salt, out=keys[own]).view(np.uint8)[0::8] = data
 
     @staticmethod
     def _contexts(history: np.ndarray, starts: np.ndarray, predicted: np.ndarray, state: np.ndarray) -> tuple:
@@ -79,9 +96,10 @@ class _Stream:
         """
         index, last = np.arange(len(history), dtype=np.int32), history.view(np.uint8)[7::8].copy()
         place = np.minimum(index - np.maximum.accumulate(index * (last == ord(" "))), _LAST_PLACE).astype(np.uint8)
-        accents = index * (last > 127)
-        accents[starts] = starts
-        accent = last.take(np.maximum.accumulate(accents))
+        changes = last > 127
+        changes[starts] = True
+        accents = np.flatnonzero(changes)
+        accent = last.take(accents).repeat(np.diff(accents, append=len(last)))
 
         def word_ending(size: int, *marks: np.ndarray) -> np.ndarray:
             """At most ``size`` bytes, as far back as the last space, below one byte for each of the ``marks``."""
@@ -98,13 +116,16 @@ class _Stream:
     @staticmethod
     def _matches(data: np.ndarray, history: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The byte that followed the same history last time in the same text, and the state of that match."""
-        index_bits = len(data).bit_length()
-        keys = np.sort((history * GOLDEN) >> index_bits << index_bits | np.arange(len(data), dtype=np.uint64))
-        twins = np.flatnonzero((keys[1:] ^ keys[:-1]) >> index_bits == 0)
-        before, now = ((keys[at] & (1 << index_bits) - 1).view(np.int64) for at in (twins, twins + 1))
-        same = np.flatnonzero(owners[before] == owners[now])
+        index_mask, keys = np.uint64((1 << len(data).bit_length()) - 1), history * GOLDEN
+        keys &= ~index_mask
+        keys |= np.arange(len(data), dtype=np.uint64)
+        keys.sort()
+        twins = np.flatnonzero(keys[1:] ^ keys[:-1] <= index_mask)
+        before, now = ((own.take(twins) & index_mask).view(np.int64) for own in (keys, keys[1:]))
+        same = np.flatnonzero(owners.take(before) == owners.take(now))
+        before, now = before.take(same), now.take(same)
         predicted, state = np.zeros((2, len(data)), np.uint8)
-        predicted[now[same]], state[now[same]] = data[before[same]], 1
+        predicted[now], state[now] = data.take(before), 1
         state[1:] += state[1:] & state[:-1] & (predicted == data)[:-1]
         return predicted, state
 
@@ -116,7 +137,7 @@ def _keys(texts: pa.Array) -> Iterator[np.ndarray]:
 def train_predictors(docs: DataFrame, slot_bits: int = 20) -> ContextOdds:
     """Count every context of every ``text``. After a context that none has, each bit has even odds.
 
-    ``slot_bits`` changes no score. It bounds the broadcast, at 80 bytes a slot: 80 MB by default.
+    ``slot_bits`` changes no score. It bounds the broadcast, at 88 bytes a slot: 88 MB by default.
     """
     if not 10 <= slot_bits <= 22:
         raise ValueError("slot_bits must be from 10 to 22")
@@ -127,49 +148,89 @@ class _Learner:
     """Values that follow their gradients in steps that shrink with the evidence (AdaGrad)."""
 
     def __init__(self, first: np.ndarray, rate: float):
-        self.values, self._rate, self._squares = first.astype(np.float32), rate, np.full(len(first), 4.0)
+        self.values, self._rate = first.astype(np.float32), rate
+        self._total, self._squares = np.zeros(len(first)), np.full(len(first), 4.0)
+
+    def note(self, chosen: np.ndarray, gradients: np.ndarray) -> None:
+        self._total += np.bincount(chosen.ravel(), gradients.ravel(), len(self.values))
 
-    def learn(self, chosen: np.ndarray, gradients: np.ndarray) -> None:
-        total = np.bincount(chosen.ravel(), gradients.ravel(), len(self.values))
-        self._squares += total * total
-        self.values += self._rate * total / np.sqrt(self._squares)
+    def learn(self) -> None:
+        self._squares += self._total * self._total
+        self.values += self._rate * self._total / np.sqrt(self._squares)
+        self._total[:] = 0
+
+
+class _Tiles:
+    """The bytes of a stream in tiles that each lie in one block of one text and have one state, so one set of weights.
+
+    ``places`` has a row for each tile, of which the first ``sizes`` count. ``steps`` bounds the tiles of the texts'
+    first blocks, then those of their second, and so on.
+    """
+
+    def __init__(self, stream: _Stream):
+        edges, longest = [0], stream.sizes.max()
+        while edges[-1] < longest:
+            edges.append(edges[-1] + min(edges[-1] + _BLOCK_SIZES[0], _BLOCK_SIZES[1]))
+        texts, steps = expand(0, np.searchsorted(edges, stream.sizes))
+        blocks = np.append(stream.bounds[texts] + np.take(edges, steps), stream.bounds[-1])
+        by_state = [np.flatnonzero(stream.states == state) for state in range(len(_FIRST_WEIGHTS))]
+        runs = bounds_of(np.concatenate([np.diff(np.searchsorted(places, blocks)) for places in by_state]))
+        run, rank = expand(0, -(-np.diff(runs) // _TILE_BYTES))
+        order = np.argsort(steps[run % len(steps)], kind="stable")
+        run, starts = run[order], (runs[run] + _TILE_BYTES * rank)[order]
+        self.states, block = np.divmod(run, len(steps))
+        self.texts, self.steps = texts[block], run_bounds(steps[block]).tolist()
+        self.sizes = np.minimum(runs[run + 1] - starts, _TILE_BYTES)
+        places = np.concatenate([*by_state, np.zeros(_TILE_BYTES, np.int64)])
+        self.places = sliding_window_view(places, _TILE_BYTES)[starts]
+
+
+def _nats(stream: _Stream, odds: np.ndarray) -> np.ndarray:
+    """Code all texts side by side, one block of each per step. A row of bits is one half of each byte of a tile."""
+    tiles, size = _Tiles(stream), len(stream.sizes)
+    mixer = _Learner(np.tile(_FIRST_WEIGHTS.T.repeat(2, axis=1), size).ravel(), _MIXER_RATE)
+    refiner = _Learner(np.ones(size * _CONFIDENCE_LEVELS), _REFINER_RATE)
+    texts, filled = tiles.texts.repeat(2), tiles.sizes.repeat(2)
+    gates = ((tiles.texts * _GATES + 2 * tiles.states)[:, None] + (0, 1)).ravel()
+    gates = gates + np.arange(len(PREDICTORS))[:, None] * size * _GATES
+    first_levels, nats = (texts * _CONFIDENCE_LEVELS).astype(np.int32)[:, None], np.empty(len(texts))
+    for first, end in pairwise(tiles.steps):
+        weights, corrections = mixer.values / 8, -refiner.values
+        for start, stop in pairwise([*range(first, end, _SLAB_TILES), end]):
+            rows = slice(2 * start, 2 * stop)
+            halves = odds.take(tiles.places[start:stop], axis=1, mode="wrap")[..., None].view(np.int32)
+            eighths = np.ascontiguousarray(halves.swapaxes(2, 3)).view(np.int8)
+            inputs = eighths.reshape(len(PREDICTORS), -1, 4 * _TILE_BYTES).astype(np.float32)
+            mixed = np.einsum("prb,pr->rb", inputs, weights.take(gates[:, rows]))
+            levels = np.abs(mixed).clip(0, _CONFIDENCE_LEVELS - 1).astype(np.int32)
+            levels += first_levels[rows]
+            levels = levels.astype(np.int64)
+            against = np.exp((mixed * corrections.take(levels, mode="wrap")).clip(-30, 30))
+            against *= _BITS_IN_USE.take(filled[rows], axis=0)
+            inverse_chances = 1 + against
+            nats[rows] = np.einsum("rb->r", np.log(inverse_chances).astype(np.float64))
+
+            error = np.divide(against, inverse_chances, out=against)
+            mixer.note(gates[:, rows], np.vecdot(inputs, error) / 8)
+            refiner.note(levels, np.multiply(error, mixed, out=mixed))
+        mixer.learn()
+        refiner.learn()
+    return np.bincount(texts, nats, size)
 
 
 def _code_lengths(frequent: Broadcast, texts: list[bytes], rare: pa.ListArray) -> dict:
-    """Code all texts side by side, one block of each per step."""
-    stream = _Stream(texts)
-    sizes, packed = np.diff(stream.bounds), frequent.value.odds(stream.keys, rare.flatten()).view(np.int32)
-    mixers = [_Learner(np.tile(first.repeat(2), len(texts)), _MIXER_RATE) for first in _FIRST_WEIGHTS.T]
-    refiner = _Learner(np.ones(len(texts) * _CONFIDENCE_LEVELS), _REFINER_RATE)
-    nats, done, block = np.zeros(len(texts)), 0, _BLOCK_SIZES[0]
-    while len(going := np.flatnonzero(sizes > done)):
-        lengths = np.minimum(sizes[going] - done, block)
-        starts = stream.bounds[going] + done
-        blocks = list(map(slice, starts.tolist(), (starts + lengths).tolist()))
-        text = np.repeat(going, lengths)
-        gates = text * _GATES + np.concatenate([stream.gates[own] for own in blocks])
-        eighths = np.concatenate([packed[:, own] for own in blocks], axis=1).view(np.int8)
-        inputs = eighths.reshape(len(PREDICTORS), -1, 4).transpose(0, 2, 1).astype(np.float32, order="C")
-        mixed = np.einsum("pbn,pn->bn", inputs, np.stack([(mixer.values / 8).take(gates) for mixer in mixers]))
-        levels = np.abs(mixed).clip(0, _CONFIDENCE_LEVELS - 1).astype(np.int32).astype(np.int64)
-        levels += text * _CONFIDENCE_LEVELS
-        against = np.exp((mixed * (-refiner.values).take(levels)).clip(-30, 30))
-        inverse_chances = 1 + against
-        nats[going] += group_sums(np.log(inverse_chances).sum(axis=0), bounds_of(lengths), np.float64)
-
-        error = against / inverse_chances
-        refiner.learn(levels, error * mixed)
-        for mixer, gradients in zip(mixers, np.einsum("pbn,bn->pn", inputs, error / 8)):
-            mixer.learn(gates, gradients)
-        done, block = done + block, min(2 * block, _BLOCK_SIZES[1])
-    return {"log10_probability": -nats / math.log(10), "bits_per_byte": nats / math.log(2) / (sizes / 2)}
+    numbers = {}
+    copies = [numbers.setdefault(text, len(numbers)) for text in texts]
+    stream = _Stream(list(numbers))
+    nats = _nats(stream, frequent.value.odds(stream.keys, rare.flatten()))[copies]
+    return {"log10_probability": -nats / math.log(10), "bits_per_byte": nats / math.log(2) / stream.sizes[copies]}
 
 
 def _absent_contexts(frequent: Broadcast, texts: list[bytes]) -> dict:
     stream = _Stream(texts)
-    places = [frequent.value.find(keys)[1] for keys in stream.keys]
-    contexts = np.concatenate([keys[own] >> 8 for keys, own in zip(stream.keys, places)]).view(np.int64)
-    owners = stream.owners[np.concatenate(places)]
+    places = frequent.value.absent(stream.keys.ravel())
+    contexts = (stream.keys.take(places) >> 8).view(np.int64)
+    owners = np.searchsorted(stream.bounds, places % stream.bounds[-1], "right") - 1
     order = np.argsort(owners, kind="stable")
     return {"contexts": list_column(owners[order], len(texts), contexts[order])}
 
@@ -186,10 +247,12 @@ def _rare_entries(rows: DataFrame, predictors: ContextOdds) -> DataFrame:
 def with_code_length(docs: DataFrame, predictors: ContextOdds) -> DataFrame:
     """Add ``coded``: the ``log10_probability`` and ``bits_per_byte`` of ``text``. An empty one is just the end mark."""
     rows = docs.select(F.xxhash64(as_bytes("text")).alias("text_hash"), F.struct("*").alias("row"))
+    # Either way copies of a text end up side by side, where they are coded once.
     if predictors.rare.isEmpty():
+        rows = rows.hint("rebalance", "text_hash").sortWithinPartitions("text_hash")
         rows = rows.withColumn("rare", F.array().cast("array<binary>"))
     else:
-        rows = rows.join(_rare_entries(rows, predictors), "text_hash", "left")
+        rows = rows.join(_rare_entries(rows, predictors).hint("merge"), "text_hash", "left")
     kernel, ddl = partial(_code_lengths, predictors.frequent), "log10_probability double, bits_per_byte double"
     coded = per_text(kernel, ddl, "row.text", F.col("rare"), chunk_bytes=_CHUNK_BYTES)
     return rows.select("row.*", coded.alias("coded"))

@@ -9,6 +9,7 @@ that is joined. Where a context is kept changes none of its odds.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -36,6 +37,12 @@ _ENTRY_BYTES = 16
 _KEYS_HELD = 1 << 21
 _LEAST_STRIPES, _STRIPES_PER_PARTITION = 256, 4
 
+# Keys are sorted and counted this many at a time, and looked up as many at a time as a core's cache holds.
+_KEYS_SORTED, _SLAB_KEYS = 1 << 22, 1 << 14
+
+# Rare contexts mark their leading bits in a table of bytes, which is longer than that of the slots by this many bits.
+_MARK_BITS = 3
+
 # Contexts of about equal frequency are split into lots by their hash, so that the broadcast can be nearly filled.
 _LEVELS_PER_DOUBLING, _LOTS_PER_LEVEL = 4, 256
 
@@ -65,9 +72,27 @@ def _summed(tallies: Iterable[Tally], enough: float = np.inf) -> Iterator[Tally]
         yield _merged(held)
 
 
+def _tally(held: list[np.ndarray]) -> Tally:
+    keys = np.concatenate(held, axis=None)
+    held.clear()
+    keys.sort()
+    bounds = run_bounds(keys)
+    return keys.take(bounds[:-1]), np.diff(bounds)
+
+
+def _tallies(parts: Iterable[np.ndarray]) -> Iterator[Tally]:
+    held = []
+    for keys in parts:
+        held.append(keys)
+        if sum(own.size for own in held) >= _KEYS_SORTED:
+            yield _tally(held)
+    if held:
+        yield _tally(held)
+
+
 def _count_keys(keys_of: KeysOf, stripes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All counts of one task, cut into stripes that each hold whole contexts."""
-    tallies = (np.unique(keys, return_counts=True) for batch in batches for keys in keys_of(batch["text"]))
+    tallies = _tallies(keys for batch in batches for keys in keys_of(batch["text"]))
     for keys, counts in _summed(tallies, _KEYS_HELD):
         stripe = ((keys >> 32) * stripes >> 32).view(np.int64)
         bounds = run_bounds(stripe).tolist()
@@ -130,11 +155,14 @@ def _unpacked(entries: pa.Array) -> np.ndarray:
 
 
 class _Entries:
-    """All entries of some contexts, in the order of their keys."""
+    """All entries of some distinct contexts, in the order of their keys."""
 
-    def __init__(self, entries: np.ndarray):
-        order = np.argsort(entries[:, 0])
-        self.keys, self.odds = entries[order, 0], entries[order, 1]
+    def __init__(self, parts: list[np.ndarray]):
+        self.keys = np.concatenate([np.empty(0, np.uint64), *(entries[:, 0] for entries in parts)])
+        self.keys.sort()
+        self.odds = np.empty_like(self.keys)
+        for entries in parts:
+            self.odds[np.searchsorted(self.keys, entries[:, 0])] = entries[:, 1]
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The odds of ``keys``, and the places of those whose context is not here. They get even odds."""
@@ -154,39 +182,58 @@ class _Entries:
         return odds, unseen[difference >= 256]
 
 
+def _slabs(keys: np.ndarray) -> Iterator[slice]:
+    return (slice(start, start + _SLAB_KEYS) for start in range(0, len(keys), _SLAB_KEYS))
+
+
 class FrequentContexts:
-    """The contexts that are broadcast. Slots that each hold one likely entry spare most keys a search."""
-
-    def __init__(self, contexts: pa.Table, slot_bits: int):
-        packed = contexts["entries"].combine_chunks()
-        entries, self._shift = _unpacked(packed), 64 - slot_bits
-        self._entries = _Entries(entries)
-        expected = contexts["frequency"].to_numpy().astype(np.float32).repeat(contexts["size"].to_numpy())
-        for eighths in entries.view(np.int8)[:, 8:].T:
-            expected /= 1 + np.exp(eighths / np.float32(-8))
-        slots, best = self._slots_of(entries[:, 0]), np.zeros(1 << slot_bits, np.float32)
-        np.maximum.at(best, slots, expected)
-        chosen = expected == best[slots]
-        self._slots = np.zeros((1 << slot_bits, 2), np.uint64)
-        self._slots[slots[chosen]] = entries[chosen]
+    """The contexts that are broadcast. Slots that each hold one likely entry spare most keys a search.
+
+    ``marks`` says, by the leading bits of a key, whether any rare context starts with them.
+    """
+
+    def __init__(self, contexts: pa.Table, marks: np.ndarray, slot_bits: int):
+        batches, self._shift = contexts.to_batches(), 64 - slot_bits
+        parts = [_unpacked(batch["entries"]) for batch in batches]
+        self._entries, self._marks = _Entries(parts), marks
+        self._slots, best = np.zeros((1 << slot_bits, 2), np.uint64), np.zeros(1 << slot_bits, np.float32)
+        for batch, entries in zip(batches, parts):
+            expected = batch["frequency"].to_numpy().astype(np.float32).repeat(batch["size"].to_numpy())
+            for eighths in entries.view(np.int8)[:, 8:].T:
+                expected /= 1 + np.exp(eighths / np.float32(-8))
+            slots = self._slots_of(entries[:, 0])
+            np.maximum.at(best, slots, expected)
+            chosen = expected == best[slots]
+            self._slots[slots[chosen]] = entries[chosen]
+
+    def __setstate__(self, state: dict) -> None:
+        # NumPy asks for huge pages, which speed up scattered reads, only for arrays that it allocates itself.
+        self.__dict__ = deepcopy(state)
 
     def _slots_of(self, keys: np.ndarray) -> np.ndarray:
         return (keys * GOLDEN >> self._shift).view(np.int64)
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The odds of ``keys``, and the places of those whose context is not here. They get even odds."""
-        held = self._slots.take(self._slots_of(keys), axis=0)
-        odds, others = held[:, 1], np.flatnonzero(held[:, 0] != keys)
+        odds, missed = np.empty_like(keys), np.empty(len(keys), bool)
+        for own in _slabs(keys):
+            held = self._slots.take(self._slots_of(keys[own]), axis=0, mode="wrap")
+            odds[own], missed[own] = held[:, 1], held[:, 0] != keys[own]
+        others = np.flatnonzero(missed)
         odds[others], absent = self._entries.find(keys.take(others))
         return odds, others[absent]
 
+    def absent(self, keys: np.ndarray) -> np.ndarray:
+        """The places of those ``keys`` whose context is not here and may be a rare one."""
+        leading = ((keys[own] >> self._shift - _MARK_BITS).view(np.int64) for own in _slabs(keys))
+        marked = np.flatnonzero(np.concatenate([self._marks.take(bits, mode="wrap") for bits in leading]))
+        return marked[self._find(keys.take(marked))[1]]
+
     def odds(self, keys: np.ndarray, rare: pa.Array) -> np.ndarray:
         """The odds of rows of ``keys``, given the ``entries`` of the rare contexts among them."""
-        joined, found = _Entries(_unpacked(rare)), np.empty_like(keys)
-        for own, odds in zip(keys, found):
-            odds[:], absent = self.find(own)
-            odds[absent] = joined.find(own[absent])[0]
-        return found
+        odds, absent = self._find(keys.ravel())
+        odds[absent] = _Entries([_unpacked(rare.unique())]).find(keys.take(absent))[0]
+        return odds.reshape(keys.shape)
 
 
 @dataclass(frozen=True)
@@ -206,10 +253,20 @@ def _most_frequent(table: DataFrame, limit: int) -> Column:
     return level > left_out[0] if left_out else F.lit(True)
 
 
+def _marks(contexts: DataFrame, bits: int) -> np.ndarray:
+    """For each number of so many bits, whether a ``context`` starts with it."""
+    leading = contexts.select(F.shiftright("context", 56 - bits).alias("mark"))
+    masks = F.bit_or(F.expr("shiftleft(1L, int(mark & 63))")).alias("mask")
+    filled, words = leading.groupBy(F.shiftright("mark", 6)).agg(masks).toArrow(), np.zeros(1 << bits - 6, "<i8")
+    words[filled[0].to_numpy()] = filled["mask"].to_numpy()
+    return np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
+
+
 def count_odds(docs: DataFrame, keys_of: KeysOf, slot_bits: int) -> ContextOdds:
     """Count the keys of every ``text``. The broadcast has ``2 ** slot_bits`` slots and up to four entries for each."""
     table = _count_contexts(docs, keys_of).withColumn("size", (F.length("entries") / _ENTRY_BYTES).cast("smallint"))
     is_frequent = _most_frequent(table, 4 << slot_bits)
-    frequent = FrequentContexts(table.where(is_frequent).drop("context").toArrow(), slot_bits)
     rare = table.where(~is_frequent).select("context", "entries")
+    marks = _marks(rare, slot_bits + _MARK_BITS)
+    frequent = FrequentContexts(table.where(is_frequent).drop("context").toArrow(), marks, slot_bits)
     return ContextOdds(table, docs.sparkSession.sparkContext.broadcast(frequent), rare)

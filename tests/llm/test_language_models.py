@@ -3,8 +3,10 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from stridelake.llm import context_mixing
 from stridelake.llm.context_mixing import _Stream, train_predictors, with_code_length
 from stridelake.llm.unigrams import unigram_scores
 from stridelake.llm.weights import HEAD_SIZE
@@ -116,6 +118,51 @@ def test_odds_match_plain_counts_of_each_context(spark):
     assert found.view(np.int8).ravel().tolist() == expected
 
 
+def plain_mixing(odds, states):
+    """Code one text bit by bit, and learn after each block."""
+    values = np.append(context_mixing._FIRST_WEIGHTS.repeat(2, axis=0), np.ones(8))
+    gradients, squares, nats, block, end = np.zeros(32), np.full(32, 4.0), 0, 128, 128
+    for place, (eighths, state) in enumerate(zip(odds[..., None].view(np.int8).transpose(1, 2, 0), states), start=1):
+        for bit, inputs in enumerate(eighths.astype(np.float32) / 8):
+            gate = 8 * state + 4 * (bit // 4) + np.arange(4)
+            mixed = float(sum(values[gate].astype(np.float32) * inputs))
+            level = 24 + min(int(abs(mixed)), 7)
+            chance = 1 / (1 + math.exp(-mixed * values[level]))
+            nats -= math.log(chance)
+            gradients[gate] += (1 - chance) * inputs
+            gradients[level] += (1 - chance) * mixed
+        if place == end:
+            squares += gradients**2
+            values += np.repeat([0.04, 0.02], [24, 8]) * gradients / np.sqrt(squares)
+            gradients[:], block = 0, min(2 * block, 2048)
+            end += block
+    return -nats / math.log(10)
+
+
+def test_scores_match_mixing_bit_by_bit(spark, predictors):
+    texts = ["", "k" * 126, "k" * 127, prose("long", 1200), f"{prose('again', 30)} " * 6]
+    found = coded(documents(spark, enumerate(texts)), predictors)
+    rare = predictors.rare.toArrow()["entries"].combine_chunks()
+    for number, text in enumerate(texts):
+        stream = _Stream([text.encode()])
+        expected = plain_mixing(predictors.frequent.value.odds(stream.keys, rare), stream.states)
+        assert found[number].log10_probability == pytest.approx(expected)
+
+
+def test_copies_of_a_text_are_coded_once(predictors, monkeypatch):
+    texts, streamed = [b"ka lo", b"mi", b"ka lo", b"ka lo"], []
+    monkeypatch.setattr(context_mixing, "_Stream", lambda own: streamed.extend(own) or _Stream(own))
+    found = context_mixing._code_lengths(predictors.frequent, texts, pa.array([[]] * 4, pa.list_(pa.binary())))
+    first, other, *copies = found["log10_probability"]
+    assert streamed == texts[:2] and copies == [first, first] and other != first
+
+
+def test_the_join_is_asked_for_no_context_that_cannot_be_rare(spark):
+    trained = train_predictors(documents(spark, TRAINING[:2]), slot_bits=14)
+    asked = context_mixing._absent_contexts(trained.frequent, [b"quite unheard of"])["contexts"]
+    assert trained.rare.isEmpty() and asked.to_pylist() == [[]]
+
+
 def test_without_training_a_byte_costs_eight_bits(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, None), (2, " Two\n words ")])
     found = coded(docs, train_predictors(nothing, slot_bits=10))
