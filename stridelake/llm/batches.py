@@ -39,6 +39,12 @@ def as_batch(columns: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps its Python workers, and idle ones would sit on their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(kernel: Kernel, ddl: str, text: Column | str, *more: Column, chunk_bytes: int = CHUNK_BYTES) -> Column:
     """A struct column from a kernel that gives one value per text. It gets the ``more`` columns as Arrow arrays."""
     schema = arrow_schema(ddl)
@@ -49,7 +55,9 @@ def per_text(kernel: Kernel, ddl: str, text: Column | str, *more: Column, chunk_
         results = (
             kernel(texts[rows].to_pylist(), *(other[rows] for other in others)) for rows in chunks(texts, chunk_bytes)
         )
-        return pa.concat_arrays([as_batch(result, schema).to_struct_array() for result in results])
+        column = pa.concat_arrays([as_batch(result, schema).to_struct_array() for result in results])
+        release_memory()
+        return column
 
     return over_texts(as_bytes(text), *more)
 

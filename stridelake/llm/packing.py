@@ -7,15 +7,14 @@ packed side by side. Against one pool for all, that costs about one partly fille
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.batches import per_text
+from stridelake.llm.batches import CHUNK_BYTES, arrow_schema, as_batch, as_bytes, chunks, release_memory
 from stridelake.llm.tokenization import TextEncoder
 from stridelake.scratch import materialize
 
@@ -23,12 +22,12 @@ _PIECES = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: b
 _ID_BYTES = 4
 
 
-def _cut(encoder: Broadcast, capacity: int, end_id: int, texts: list[bytes]) -> dict:
+def _cut(encoder: TextEncoder, capacity: int, end_id: int, texts: list[bytes]) -> dict:
     def pieces(ids: bytes) -> list[tuple]:
         parts = (ids[start : start + capacity * _ID_BYTES] for start in range(0, len(ids), capacity * _ID_BYTES))
         return [(piece, piece * capacity, len(part) // _ID_BYTES, part) for piece, part in enumerate(parts)]
 
-    return {"pieces": [pieces(ids + end_id.to_bytes(_ID_BYTES, "little")) for ids in encoder.value.encode(texts)]}
+    return {"pieces": [pieces(ids + end_id.to_bytes(_ID_BYTES, "little")) for ids in encoder.encode(texts)]}
 
 
 def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -37,9 +36,21 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = 2048, end_
     Returns ``doc_id``, ``piece`` (from zero), ``start``, ``length`` and the ``ids`` as little-endian unsigned 32-bit
     numbers. An empty text is one piece that holds the end id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    cut = per_text(partial(_cut, shared, capacity, end_id), _PIECES, "text")
-    return docs.select("doc_id", F.inline(cut["pieces"]))
+    # A broadcast value outlives the task in its worker, so each task unpickles an encoder of its own to fill and drop.
+    pickled, schema = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(encoder)), arrow_schema(_PIECES)
+
+    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = cloudpickle.loads(pickled.value)
+        for texts in batches:
+            for rows in chunks(texts, CHUNK_BYTES):
+                yield as_batch(_cut(own, capacity, end_id, texts[rows].to_pylist()), schema).to_struct_array()
+
+    @F.arrow_udf(_PIECES)
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from by_chunk(batches)
+        release_memory()
+
+    return docs.select("doc_id", F.inline(cut(as_bytes("text"))["pieces"]))
 
 
 class _Unpacked:

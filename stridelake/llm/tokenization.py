@@ -3,10 +3,12 @@
 import base64
 import os
 import re
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
@@ -19,6 +21,7 @@ _BEFORE_LAST_SPACE = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x
 _LONG_TEXT = 100_000
 
 _WORDS_PER_CALL = 256
+_BYTES = pa.large_binary()
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -64,14 +67,30 @@ class WordEncoder(TextEncoder):
         # No word holds a line feed, so as a token of its own it shows where each word's ids end.
         self._tokenizer.add_special_tokens(["\n"])
         self._max_words = max_words
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._tokenized(pa.array([], _BYTES))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, _BYTES).view(pa.large_string()))
+        words = split.values.view(_BYTES).dictionary_encode()
+        ids = pa.ListArray.from_arrays(split.offsets, self._look_up(words.dictionary).take(words.indices))
+        return pc.binary_join(ids, pa.scalar(b"", _BYTES)).to_pylist()
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > self._max_words:
-            self._known = dict(islice(self._known.items(), self._max_words // 2))
-        split = [text.split() for text in texts]
-        for new in batched(set().union(*split).difference(self._known), _WORDS_PER_CALL):
-            ids = self._ids(b"\n".join([*new, b""]))
-            data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))).tolist()
-            self._known.update((word, data[last + 4 : end]) for word, last, end in zip(new, [-4, *ends], ends))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            self._known = self._known[: self._max_words // 2]
+        met = self._known.filter(pc.is_in(self._known["word"], distinct))
+        places = pc.index_in(distinct, met["word"]).fill_null(-1).to_numpy().copy()
+        new = self._tokenized(distinct.filter(places < 0))
+        places[places < 0] = len(met) + np.arange(len(new))
+        if len(new):
+            self._known = pa.concat_tables([self._known, new])
+        return pa.concat_tables([met, new])["ids"].combine_chunks().take(places)
+
+    def _tokenized(self, words: pa.Array) -> pa.Table:
+        """Each ``word`` with its ``ids``, in columns that take a fraction of the memory of Python objects."""
+        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = np.concatenate([np.empty(0, "<u4"), *(self._ids(b"\n".join([*own, b""])) for own in calls)])
+        breaks = ids == self._tokenizer.token_to_id("\n")
+        bounds = ids.itemsize * np.append(0, np.flatnonzero(breaks) - np.arange(len(words)))
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids[~breaks])]
+        return pa.table({"word": words, "ids": pa.Array.from_buffers(_BYTES, len(words), buffers)})

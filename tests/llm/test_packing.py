@@ -1,8 +1,10 @@
 import math
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,6 +73,35 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, forgetful_e
     assert forgetful_encoder.encode(texts) == TextEncoder(tokenizer).encode(texts)
 
 
+def test_a_remembered_word_takes_little_more_than_its_bytes_and_ids(tokenizer):
+    encoder, text = WordEncoder(tokenizer), b" ".join(b"w%d" % number for number in range(20_000))
+    encoder.encode([b"first"])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        content = len(text) + len(encoder.encode([text])[0])
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 2 * content
+
+
+class CountingEncoder(TextEncoder):
+    """Gives a text one id: the number of texts that this encoder has met."""
+
+    met = 0
+
+    def _ids(self, text):
+        self.met += 1
+        return np.array([self.met], "<u4")
+
+
+def test_no_worker_keeps_what_its_encoder_gathered_in_an_earlier_task(spark):
+    docs = spark.range(0, 100, 1, 100).selectExpr("id AS doc_id", "string(id) AS text")
+    pieces = cut_pieces(docs, CountingEncoder(None)).collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in pieces] == [[1, 0]] * 100
+
+
 @pytest.mark.parametrize("encoder", [TextEncoder, WordEncoder])
 def test_sequences_give_every_document_back(spark, tokenizer, encoder):
     rows = [*((n, prose(n, n)) for n in range(80)), (90, "a " * 127), (91, "a " * 128), *odd_rows()]
