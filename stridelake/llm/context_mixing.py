@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,12 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import GOLDEN, bounds_of, expand, list_column, mix, run_bounds, slabs
 from stridelake.llm.batches import as_bytes, chunks, per_text
-from stridelake.llm.context_odds import ContextOdds, count_odds
+from stridelake.llm.context_odds import ContextOdds, Tally, count_odds, merged, tally_of, weighted_tally
 from stridelake.llm.words import WHITESPACE, octets
 from stridelake.scratch import keeps_only_result
 
 PREDICTORS = ("three bytes of the word", "four bytes", "word so far", "earlier match, or else place in the word")
+_THREE_BYTES, _FOUR_BYTES, _WORD = range(3)
 
 # No UTF-8 text holds this byte.
 _END = b"\xff"
@@ -37,6 +39,9 @@ _FOLDED = bytes.maketrans(WHITESPACE, b" " * len(WHITESPACE)).lower()
 
 _CHUNK_BYTES = 1 << 18
 
+# Training sorts the situations of this many bytes at a time, and turns them into keys once it holds so many.
+_SORTED_BYTES, _SITUATIONS_HELD = 1 << 21, 1 << 21
+
 # Keys are made for this many bytes, and bits are mixed for this many tiles, at a time: what a core's cache holds.
 _SLAB_BYTES, _SLAB_TILES = 1 << 16, 128
 
@@ -64,74 +69,129 @@ def _coded(text: bytes) -> bytes:
     return b" ".join([*filter(None, map(bytes.strip, text.translate(_FOLDED).split(b"  "))), _END])
 
 
-class _Stream:
-    """The bytes of some texts, each with the state of its match and a key for every predictor."""
+def _matches(data: np.ndarray, history: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte that followed the same history last time in the same text, and the state of that match."""
+    index_mask, keys = np.uint64((1 << len(data).bit_length()) - 1), history * GOLDEN
+    keys &= ~index_mask
+    keys |= np.arange(len(data), dtype=np.uint64)
+    # A radix sort on the leading bits leaves so little out of order that a merging sort is done in about one pass.
+    leading = (keys >> 48).astype(np.uint16)
+    for start, end in pairwise(bounds.tolist()):
+        own = keys[start:end]
+        own[:] = own.take(leading[start:end].argsort(kind="stable"))
+        own.sort(kind="stable")
+    alike = keys[1:] ^ keys[:-1] <= index_mask
+    alike[bounds[1:-1] - 1] = False
+    twins = np.flatnonzero(alike)
+    before, now = ((own.take(twins) & index_mask).view(np.int64) for own in (keys, keys[1:]))
+    predicted, state = np.zeros((2, len(data)), np.uint8)
+    predicted[now], state[now] = data.take(before), 1
+    state[1:] += state[1:] & state[:-1] & (predicted == data)[:-1]
+    return predicted, state
+
+
+class _Bytes(NamedTuple):
+    """Bytes of ``data``, each with all that the predictors see before it. The ``history`` is the last eight bytes.
+
+    A few bytes do not show which language they are in, so short contexts also hold the ``accent``, the last byte
+    beyond ASCII that the same text has had: a hint at its script and accents that needs no label.
+    """
 
-    def __init__(self, texts: list[bytes]):
-        coded = list(map(_coded, texts))
-        self.sizes = np.array([len(text) for text in coded])
-        self.bounds = bounds_of(self.sizes)
-        self.keys = np.empty((len(PREDICTORS), self.bounds[-1]), np.uint64)
-        self.states = np.empty(self.bounds[-1], np.uint8)
-        for rows in slabs(self.sizes, _SLAB_BYTES):
-            self._fill(coded[rows], self.bounds[rows.start : rows.stop + 1])
+    data: np.ndarray
+    history: np.ndarray
+    accent: np.ndarray
+    place: np.ndarray
+    predicted: np.ndarray
+    state: np.ndarray
 
-    def _fill(self, coded: list[bytes], bounds: np.ndarray) -> None:
-        own = slice(bounds[0], bounds[-1])
-        owners = np.repeat(np.arange(len(coded), dtype=np.int32), np.diff(bounds))
+    @classmethod
+    def of_texts(cls, coded: list[bytes]) -> Self:
+        data, bounds = np.frombuffer(b"".join(coded), np.uint8), bounds_of([len(text) for text in coded])
         history = np.concatenate([octets(b" " * 8 + text)[:-1] for text in coded])
-        data = np.frombuffer(b"".join(coded), np.uint8)
-        predicted, self.states[own] = self._matches(data, history, owners)
-        contexts = self._contexts(history, bounds[:-1] - bounds[0], predicted, self.states[own])
-        for keys, context, salt in zip(self.keys, contexts, _SALTS):
-            context *= GOLDEN
-            np.add(context, salt, out=keys[own]).view(np.uint8)[0::8] = data
-
-    @staticmethod
-    def _contexts(history: np.ndarray, starts: np.ndarray, predicted: np.ndarray, state: np.ndarray) -> tuple:
-        """The context of every byte for each of the ``PREDICTORS``.
-
-        A few bytes do not show which language they are in, so short contexts also hold the last byte beyond ASCII
-        that the same text has had: a hint at its script and accents that needs no label.
-        """
         index, last = np.arange(len(history), dtype=np.int32), history.view(np.uint8)[7::8].copy()
         place = np.minimum(index - np.maximum.accumulate(index * (last == ord(" "))), _LAST_PLACE).astype(np.uint8)
         changes = last > 127
-        changes[starts] = True
+        changes[bounds[:-1]] = True
         accents = np.flatnonzero(changes)
         accent = last.take(accents).repeat(np.diff(accents, append=len(last)))
-
-        def word_ending(size: int, *marks: np.ndarray) -> np.ndarray:
-            """At most ``size`` bytes, as far back as the last space, below one byte for each of the ``marks``."""
-            context = history >> (56 - 8 * np.minimum(place, size - 1))
-            for byte, mark in enumerate(marks, size):
-                context.view(np.uint8)[byte::8] = mark
-            return context
-
-        unmatched = state == 0
-        match = word_ending(2, accent * unmatched, place * unmatched, predicted, state)
+        return cls(data, history, accent, place, *_matches(data, history, bounds))
+
+    @classmethod
+    def of_situations(cls, situations: np.ndarray) -> Self:
+        data, accent, predicted, both = (situations.view(np.uint8)[byte::8].copy() for byte in range(4))
+        return cls(data, situations, accent, both >> 2, predicted, both & 3)
+
+    def situations(self) -> np.ndarray:
+        """All but the older half of the history, in one number. That settles every key but those of long words."""
+        situations = self.history.copy()
+        for byte, values in enumerate((self.data, self.accent, self.predicted, self.place << 2 | self.state)):
+            situations.view(np.uint8)[byte::8] = values
+        return situations
+
+    def keys(self, predictor: int, out: np.ndarray | None = None) -> np.ndarray:
+        context = self._context(predictor)
+        context *= GOLDEN
+        keys = np.add(context, _SALTS[predictor], out=out)
+        keys.view(np.uint8)[0::8] = self.data
+        return keys
+
+    def _context(self, predictor: int) -> np.ndarray:
+        if predictor == _THREE_BYTES:
+            return self._word_ending(3, self.accent)
+        if predictor == _FOUR_BYTES:
+            return self.history >> 32
+        if predictor == _WORD:
+            return self._word_ending(7, self.accent * (self.place < _TELLING_BYTES))
+        unmatched = self.state == 0
+        match = self._word_ending(2, self.accent * unmatched, self.place * unmatched, self.predicted, self.state)
         match.view(np.uint8)[0::8] *= unmatched
-        return word_ending(3, accent), history >> 32, word_ending(7, accent * (place < _TELLING_BYTES)), match
+        return match
+
+    def _word_ending(self, size: int, *marks: np.ndarray) -> np.ndarray:
+        """At most ``size`` bytes, as far back as the last space, below one byte for each of the ``marks``."""
+        context = self.history >> (56 - 8 * np.minimum(self.place, np.full_like(self.place, size - 1)))
+        for byte, mark in enumerate(marks, size):
+            context.view(np.uint8)[byte::8] = mark
+        return context
 
-    @staticmethod
-    def _matches(data: np.ndarray, history: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The byte that followed the same history last time in the same text, and the state of that match."""
-        index_mask, keys = np.uint64((1 << len(data).bit_length()) - 1), history * GOLDEN
-        keys &= ~index_mask
-        keys |= np.arange(len(data), dtype=np.uint64)
-        keys.sort()
-        twins = np.flatnonzero(keys[1:] ^ keys[:-1] <= index_mask)
-        before, now = ((own.take(twins) & index_mask).view(np.int64) for own in (keys, keys[1:]))
-        same = np.flatnonzero(owners.take(before) == owners.take(now))
-        before, now = before.take(same), now.take(same)
-        predicted, state = np.zeros((2, len(data)), np.uint8)
-        predicted[now], state[now] = data.take(before), 1
-        state[1:] += state[1:] & state[:-1] & (predicted == data)[:-1]
-        return predicted, state
 
+class _Stream:
+    """The bytes of some texts, each with the state of its match and a key for every predictor."""
 
-def _keys(texts: pa.Array) -> Iterator[np.ndarray]:
-    return (_Stream(texts[rows].to_pylist()).keys for rows in chunks(texts, _CHUNK_BYTES))
+    def __init__(self, texts: list[bytes]):
+        coded = list(map(_coded, texts))
+        self.sizes = np.array([len(text) for text in coded])
+        self.bounds = bounds_of(self.sizes)
+        self.keys = np.empty((len(PREDICTORS), self.bounds[-1]), np.uint64)
+        self.states = np.empty(self.bounds[-1], np.uint8)
+        for rows in slabs(self.sizes, _SLAB_BYTES):
+            own, slab = slice(self.bounds[rows.start], self.bounds[rows.stop]), _Bytes.of_texts(coded[rows])
+            self.states[own] = slab.state
+            for predictor, keys in enumerate(self.keys):
+                slab.keys(predictor, out=keys[own])
+
+
+def _key_tallies(situations: np.ndarray, counts: np.ndarray) -> Iterator[Tally]:
+    distinct = _Bytes.of_situations(situations)
+    for predictor in range(len(PREDICTORS)):
+        settled = distinct.place < _TELLING_BYTES if predictor == _WORD else slice(None)
+        yield weighted_tally(distinct.keys(predictor)[settled], counts[settled])
+
+
+def _tallies(texts: pa.Array) -> Iterator[Tally]:
+    """Count situations, and make keys of the distinct ones only. The keys of long words are counted beside them."""
+    held = []
+    for rows in chunks(texts, _SORTED_BYTES):
+        situations, long_words = [], []
+        for own in chunks(texts[rows], _SLAB_BYTES):
+            slab = _Bytes.of_texts(list(map(_coded, texts[rows][own].to_pylist())))
+            situations.append(slab.situations())
+            long_words.append(slab.keys(_WORD).take(np.flatnonzero(slab.place >= _TELLING_BYTES)))
+        yield tally_of(long_words)
+        held.append(tally_of(situations))
+        if rows.stop == len(texts) or sum(len(counts) for _, counts in held) >= _SITUATIONS_HELD:
+            tally, held = merged(held), []
+            yield from _key_tallies(*tally)
 
 
 def train_predictors(docs: DataFrame, slot_bits: int = 20) -> ContextOdds:
@@ -141,7 +201,7 @@ def train_predictors(docs: DataFrame, slot_bits: int = 20) -> ContextOdds:
     """
     if not 10 <= slot_bits <= 22:
         raise ValueError("slot_bits must be from 10 to 22")
-    return count_odds(docs, _keys, slot_bits)
+    return count_odds(docs, _tallies, slot_bits)
 
 
 class _Learner:

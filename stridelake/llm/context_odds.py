@@ -21,15 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import GOLDEN, bounds_of, run_bounds
-from stridelake.llm.batches import as_bytes
+from stridelake.llm.batches import as_bytes, release_memory
 from stridelake.scratch import keeps_only_result
 
-# Gives the keys of all bytes of some texts, a bounded number at a time.
-type KeysOf = Callable[[pa.Array], Iterable[np.ndarray]]
-
 # Distinct keys in order, and how often each was met.
 type Tally = tuple[np.ndarray, np.ndarray]
 
+# Counts the keys of all bytes of some texts, a bounded number at a time.
+type TalliesOf = Callable[[pa.Array], Iterable[Tally]]
+
 _PSEUDO_COUNT = 0.1
 _ENTRY_BYTES = 16
 
@@ -37,8 +37,8 @@ _ENTRY_BYTES = 16
 _KEYS_HELD = 1 << 21
 _LEAST_STRIPES, _STRIPES_PER_PARTITION = 256, 4
 
-# Keys are sorted and counted this many at a time, and looked up as many at a time as a core's cache holds.
-_KEYS_SORTED, _SLAB_KEYS = 1 << 22, 1 << 14
+# Keys are looked up as many at a time as a core's cache holds.
+_SLAB_KEYS = 1 << 14
 
 # Rare contexts mark their leading bits in a table of bytes, which is longer than that of the slots by this many bits.
 _MARK_BITS = 3
@@ -50,7 +50,7 @@ _LEVELS_PER_DOUBLING, _LOTS_PER_LEVEL = 4, 256
 _AGREEING_BITS = np.array([8 - difference.bit_length() for difference in range(256)], np.int8)
 
 
-def _merged(tallies: list[Tally]) -> Tally:
+def merged(tallies: list[Tally]) -> Tally:
     keys, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(keys, kind="stable")
     keys, counts = keys.take(order), counts.take(order)
@@ -65,14 +65,14 @@ def _summed(tallies: Iterable[Tally], enough: float = np.inf) -> Iterator[Tally]
         held.append(tally)
         fresh += len(tally[0])
         if fresh >= _KEYS_HELD:
-            held, fresh = [_merged(held)], 0
+            held, fresh = [merged(held)], 0
             if len(held[0][0]) >= enough:
                 yield held.pop()
     if held:
-        yield _merged(held)
+        yield merged(held)
 
 
-def _tally(held: list[np.ndarray]) -> Tally:
+def tally_of(held: list[np.ndarray]) -> Tally:
     keys = np.concatenate(held, axis=None)
     held.clear()
     keys.sort()
@@ -80,19 +80,14 @@ def _tally(held: list[np.ndarray]) -> Tally:
     return keys.take(bounds[:-1]), np.diff(bounds)
 
 
-def _tallies(parts: Iterable[np.ndarray]) -> Iterator[Tally]:
-    held = []
-    for keys in parts:
-        held.append(keys)
-        if sum(own.size for own in held) >= _KEYS_SORTED:
-            yield _tally(held)
-    if held:
-        yield _tally(held)
+def weighted_tally(keys: np.ndarray, counts: np.ndarray) -> Tally:
+    grouped = pa.table({"key": keys, "count": counts}).group_by("key", use_threads=False).aggregate([("count", "sum")])
+    return merged([(grouped["key"].to_numpy(), grouped["count_sum"].to_numpy())])
 
 
-def _count_keys(keys_of: KeysOf, stripes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_keys(tallies_of: TalliesOf, stripes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All counts of one task, cut into stripes that each hold whole contexts."""
-    tallies = _tallies(keys for batch in batches for keys in keys_of(batch["text"]))
+    tallies = (tally for batch in batches for tally in tallies_of(batch["text"]))
     for keys, counts in _summed(tallies, _KEYS_HELD):
         stripe = ((keys >> 32) * stripes >> 32).view(np.int64)
         bounds = run_bounds(stripe).tolist()
@@ -133,9 +128,9 @@ def _sum_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @keeps_only_result
-def _count_contexts(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
+def _count_contexts(docs: DataFrame, tallies_of: TalliesOf) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = partial(_count_keys, keys_of, max(_LEAST_STRIPES, _STRIPES_PER_PARTITION * partitions))
+    count = partial(_count_keys, tallies_of, max(_LEAST_STRIPES, _STRIPES_PER_PARTITION * partitions))
     return (
         docs.select(as_bytes("text").alias("text"))
         .mapInArrow(count, "stripe bigint, keys array<bigint>, counts array<bigint>")
@@ -262,11 +257,12 @@ def _marks(contexts: DataFrame, bits: int) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
 
 
-def count_odds(docs: DataFrame, keys_of: KeysOf, slot_bits: int) -> ContextOdds:
+def count_odds(docs: DataFrame, tallies_of: TalliesOf, slot_bits: int) -> ContextOdds:
     """Count the keys of every ``text``. The broadcast has ``2 ** slot_bits`` slots and up to four entries for each."""
-    table = _count_contexts(docs, keys_of).withColumn("size", (F.length("entries") / _ENTRY_BYTES).cast("smallint"))
+    table = _count_contexts(docs, tallies_of).withColumn("size", (F.length("entries") / _ENTRY_BYTES).cast("smallint"))
     is_frequent = _most_frequent(table, 4 << slot_bits)
     rare = table.where(~is_frequent).select("context", "entries")
     marks = _marks(rare, slot_bits + _MARK_BITS)
     frequent = FrequentContexts(table.where(is_frequent).drop("context").toArrow(), marks, slot_bits)
+    release_memory()
     return ContextOdds(table, docs.sparkSession.sparkContext.broadcast(frequent), rare)

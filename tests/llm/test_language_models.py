@@ -118,6 +118,40 @@ def test_odds_match_plain_counts_of_each_context(spark):
     assert found.view(np.int8).ravel().tolist() == expected
 
 
+def tallied(texts):
+    found = Counter()
+    for keys, counts in context_mixing._tallies(pa.array(texts)):
+        found.update(dict(zip(keys.tolist(), counts.tolist())))
+    return found
+
+
+@pytest.mark.parametrize("held", [1, 1 << 21])
+def test_counting_situations_gives_the_counts_of_all_keys(monkeypatch, held):
+    texts = [text.encode() for text in ["", "a", "é" + "k" * 40, "ü abcd abcde " * 9, *dict(TRAINING[:9]).values()]]
+    monkeypatch.setattr(context_mixing, "_SORTED_BYTES", 5000)
+    monkeypatch.setattr(context_mixing, "_SITUATIONS_HELD", held)
+    for own in (texts, texts[:1]):
+        assert tallied(own) == Counter(_Stream(own).keys.ravel().tolist())
+
+
+def test_training_sorts_fewer_than_half_as_many_numbers_as_it_counts_keys(monkeypatch):
+    sizes, tally_of = [], context_mixing.tally_of
+    monkeypatch.setattr(context_mixing, "tally_of", lambda held: sizes.extend(map(len, held)) or tally_of(held))
+    counted = tallied([text.encode() for _, text in TRAINING]).total()
+    assert 0 < sum(sizes) < counted / 2
+
+
+def test_a_match_is_the_latest_equal_history_of_the_same_text():
+    texts = ["", "", "k" * 30, prose("long", 20_000), *[prose("twice", 50)] * 2]
+    texts, expected = [context_mixing._coded(text.encode()) for text in texts], []
+    for text in texts:
+        padded, followers = b" " * 8 + text, {}
+        for place, byte in enumerate(text):
+            expected.append(followers.get(padded[place : place + 8], 0))
+            followers[padded[place : place + 8]] = byte
+    assert context_mixing._Bytes.of_texts(texts).predicted.tolist() == expected
+
+
 def plain_mixing(odds, states):
     """Code one text bit by bit, and learn after each block."""
     values = np.append(context_mixing._FIRST_WEIGHTS.repeat(2, axis=0), np.ones(8))
