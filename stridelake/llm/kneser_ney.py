@@ -17,9 +17,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.ngram_counts import Discounts, count_ngrams, key_columns, sum_own_weights, text_hash
+from stridelake.llm.batches import as_bytes
+from stridelake.llm.ngram_counts import Discounts, count_ngrams, sum_own_weights
 from stridelake.llm.ngram_stripes import EMPTY_CONTEXT, Stripes, key_of, ngrams, plan_stripes
 from stridelake.llm.weights import may_be_among, sum_weights
+from stridelake.llm.word_codes import encode_texts
 from stridelake.llm.words import BEGIN, Words
 from stridelake.scratch import keeps_only_result, materialize
 from stridelake.session import session_settings
@@ -37,7 +39,7 @@ _STEPS = 1000
 class NgramModel:
     """``weights`` has ``key``, ``weight`` and ``frequency`` per shared n-gram; the others follow from ``texts``.
 
-    Every token adds ``unknown``, the log probability of an unknown word, as well.
+    Those are held as :mod:`word_codes`. Every token adds ``unknown``, the log probability of an unknown word, as well.
     """
 
     order: int
@@ -50,7 +52,8 @@ class NgramModel:
 
 def _shared_keys(stripes: Stripes, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the shared n-grams of some texts and, inverted, of their contexts; and the bounds of the texts."""
-    grams, bounds = ngrams(words, stripes.order)
+    tokens, bounds = words.tokens(padding=stripes.order - 1)
+    grams = ngrams(tokens, stripes.order)
     depths = stripes.place(grams)[1] * (grams[0] != BEGIN)
     places = [np.flatnonzero(depths > 0)]
     keys = [grams[0].take(places[0])]
@@ -63,18 +66,6 @@ def _shared_keys(stripes: Stripes, words: Words) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(keys).take(order), np.searchsorted(places, bounds, sorter=order)
 
 
-def _adjusted_counts(shares: DataFrame, order: int) -> list[DataFrame]:
-    """The shared n-grams of each order, from one up. Below the top, ``adjusted`` counts the words that precede one."""
-    sums = [F.sum(name).alias(name) for name in ("adjusted", "count")] + [F.collect_list("stripe").alias("stripes")]
-    tables = []
-    for n in range(order, 0, -1):
-        rows = shares.where(F.col("n") == n).select(*key_columns(n), "adjusted", "count", "stripe")
-        if tables:
-            rows = rows.union(tables[0].select(*key_columns(n), F.lit(1), "count", F.lit(None)))
-        tables.insert(0, materialize(rows.repartition(f"gram_{n}").groupBy(*key_columns(n)).agg(*sums)))
-    return tables
-
-
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     """The three discounts, from the numbers of n-grams that were seen once to four times."""
     if not (n1 and n2 and n3 and n4):
@@ -145,30 +136,49 @@ def train_ngram_model(trusted: DataFrame, order: int = 3) -> NgramModel:
     Tokens are the words between ASCII white space, with A to Z folded, and one end mark. N-grams are told apart by
     64-bit hashes. Without any trusted text, every document has perplexity one.
     """
-    with session_settings(trusted.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-        texts = _distinct_texts(trusted)
-    stripes, discounts = plan_stripes(texts, order), []
+    stripes, discounts = None, []
+
+    @keeps_only_result
+    def encode(trusted: DataFrame) -> DataFrame:
+        nonlocal stripes
+        with session_settings(trusted.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+            distinct = _distinct_texts(trusted)
+        stripes = plan_stripes(distinct, order)
+        return encode_texts(distinct, stripes.vocabulary, order - 1)
 
     @keeps_only_result
     def estimate(texts: DataFrame) -> DataFrame:
-        shares, others = count_ngrams(texts, stripes)
-        counts = _adjusted_counts(shares, order)
+        counts, others = count_ngrams(texts, stripes)
         discounts.extend(_discounts(table, n, others) for n, table in enumerate(counts, start=1))
         return _weights(counts, discounts)
 
+    texts = encode(trusted)
     weights = estimate(texts)
     unknown = weights.where(F.col("key") == EMPTY_CONTEXT).first()["weight"]
     return NgramModel(order, weights, unknown, texts, stripes, discounts)
 
 
+def _row_hash() -> Column:
+    """Equal for rows that must score the same. The id keeps the copies of a text from meeting in one task."""
+    return F.xxhash64(as_bytes("text"), "doc_id").alias("row_hash")
+
+
+@keeps_only_result
+def _stripe_weights(docs: DataFrame, model: NgramModel) -> DataFrame:
+    """For each :func:`_row_hash`, the weight of its n-grams that stripes ``own``, if there are any."""
+    coded = materialize(encode_texts(docs, model.stripes.vocabulary, model.order - 1, _row_hash()))
+    own = sum_own_weights(coded, model.texts, model.stripes, model.discounts, model.weights)
+    return coded.join(own, "owner").groupBy("row_hash").agg(F.first("weight").alias("own"))
+
+
 @keeps_only_result
 def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
     """``doc_id``, ``lang``, ``n_tokens``, ``log10_probability`` and ``perplexity``. An empty text is one end mark."""
-    own = sum_own_weights(docs, model.texts, model.stripes, model.discounts, model.weights).toDF("text_hash", "own")
-    shared = sum_weights(docs, model.weights, partial(_shared_keys, model.stripes), "doc_id", "lang", text_hash())
+    own = _stripe_weights(docs, model)
+    shared = sum_weights(docs, model.weights, partial(_shared_keys, model.stripes), "doc_id", "lang", _row_hash())
     tokens = F.col("n_words") + 1
     log_probability = F.col("weight") + F.zeroifnull("own") + tokens * model.unknown
-    return shared.join(own, "text_hash", "left").select(
+    return shared.join(own, "row_hash", "left").select(
         "doc_id",
         "lang",
         tokens.alias("n_tokens"),

@@ -5,7 +5,7 @@ Their shortest endings are shared with other stripes: it reports its share of th
 probabilities.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -14,22 +14,24 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.arrays import group_sums, run_bounds
-from stridelake.llm.batches import CHUNK_BYTES, as_bytes, chunks
-from stridelake.llm.ngram_stripes import Dealt, Parcels, Stripes, deal, key_of, ngrams, per_stripe
+from stridelake.llm.arrays import group_sums, list_column, run_bounds
+from stridelake.llm.ngram_stripes import Dealt, Parcels, Stripes, by_stripe, deal, gather, key_of, ngrams, per_stripe
 from stridelake.llm.weights import UNIT
-from stridelake.llm.words import BEGIN, Words
+from stridelake.llm.word_codes import BEGIN_CODE, Block, blocks
 from stridelake.scratch import materialize
 
 # For each order from one up, the discounts for counts of one, two and more.
 type Discounts = Sequence[tuple[float, float, float]]
 
-# The kinds of parcels: n-grams with their counts, shared keys with their probabilities, n-grams with their texts.
+# The kinds of parcels: n-grams with their counts, shared keys with their probabilities, n-grams with their owners.
 _COUNTED, _SHARED, _ASKED = range(3)
 
+# The origin of a share that comes from a longer shared n-gram, and not from a stripe.
+_NO_STRIPE = -1
+
 
 class _Level(NamedTuple):
     """Distinct n-grams of one order. Below the top, ``adjusted`` counts the words that precede one."""
@@ -45,10 +47,6 @@ def key_columns(order: int) -> dict[str, slice]:
     return grams | {f"context_{n}": slice(1, n) for n in range(2, order + 1)}
 
 
-def text_hash() -> Column:
-    return F.xxhash64(as_bytes("text")).alias("text_hash")
-
-
 def _numbered(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each n-gram among the distinct ones, and one place of each of those."""
     numbers, keys = pd.factorize(key_of(grams))
@@ -57,24 +55,34 @@ def _numbered(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, places
 
 
-def _ngrams_within(stripes: Stripes, portion: range, texts: pa.Array, deepest: int) -> tuple[np.ndarray, ...]:
-    """The stripes and the n-grams that texts have in a portion up to some depth, and how many each text has."""
-    grams, bounds = ngrams(Words(texts.to_pylist()), stripes.order)
-    stripe, depths = stripes.place(grams)
-    own = np.flatnonzero((stripe >= portion.start) & (stripe < portion.stop) & (depths <= deepest))
-    own = own[grams[0].take(own) != BEGIN]
-    return stripe.take(own), np.stack([words.take(own) for words in grams]), np.diff(np.searchsorted(own, bounds))
+def _ngrams_within(
+    stripes: Stripes, portion: range, batches: Iterable[pa.RecordBatch], deepest: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Block by block, the stripes, the codes and the owners of the n-grams in a portion up to some depth."""
+    homes, offsets = stripes.homes(), np.arange(stripes.order)[::-1, None]
+    for owners, bounds, codes in blocks(batches):
+        ranks = ngrams(codes.small, stripes.order)
+        stripe = homes.take(ranks[1 % stripes.order], mode="clip")
+        unsettled = np.flatnonzero(stripe == stripes.count)
+        placed, depths = stripes.place(stripes.vocabulary.hashes(codes.at(unsettled + offsets)))
+        stripe[unsettled] = np.where(depths <= deepest, placed, stripes.count)
+        own = np.flatnonzero((stripe >= portion.start) & (stripe < portion.stop) & (ranks[0] != BEGIN_CODE))
+        yield stripe.take(own), codes.at(own + offsets), owners.repeat(np.diff(np.searchsorted(own, bounds)))
+
+
+def _blocks_for(texts: DataFrame, stripes: Stripes, portion: range) -> DataFrame:
+    """The blocks of encoded texts. The smaller the portion, the more of them it takes to fill a task's parcels."""
+    rows, cores = texts.select(*Block._fields), texts.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(rows.rdd.getNumPartitions() * len(portion) // stripes.count, cores))
 
 
 def _counted(texts: DataFrame, stripes: Stripes, portion: range) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Dealt]:
-        for batch in batches:
-            for rows in chunks(batch["text"], CHUNK_BYTES):
-                stripe, grams, _ = _ngrams_within(stripes, portion, batch["text"][rows], stripes.order)
-                numbers, places = _numbered(grams)
-                yield stripe.take(places), np.vstack([grams.take(places, axis=1), np.bincount(numbers).view(np.uint64)])
+        for stripe, grams, _ in _ngrams_within(stripes, portion, batches, stripes.order):
+            numbers, places = _numbered(grams)
+            yield stripe.take(places), np.vstack([grams.take(places, axis=1), np.bincount(numbers).view(np.uint64)])
 
-    return deal(texts.select(as_bytes("text").alias("text")), count, _COUNTED)
+    return deal(_blocks_for(texts, stripes, portion), count, _COUNTED)
 
 
 def _shared(table: DataFrame, portion: range) -> DataFrame:
@@ -89,23 +97,15 @@ def _shared(table: DataFrame, portion: range) -> DataFrame:
 
 def _asked(docs: DataFrame, stripes: Stripes, portion: range) -> DataFrame:
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[Dealt]:
-        # No parcel has a text twice, so a run of one hash in it is one text.
-        seen = np.empty(0, np.uint64)
-        for batch in batches:
-            hashes = batch["text_hash"].to_numpy().view(np.uint64)
-            fresh = ~pd.Index(np.append(seen, hashes)).duplicated()[len(seen) :]
-            hashes, texts = hashes[fresh], batch["text"].filter(fresh)
-            seen = np.append(seen, hashes)
-            for rows in chunks(texts, CHUNK_BYTES):
-                stripe, grams, sizes = _ngrams_within(stripes, portion, texts[rows], stripes.order - 1)
-                yield stripe, np.vstack([grams, hashes[rows].repeat(sizes)])
+        for stripe, grams, owners in _ngrams_within(stripes, portion, batches, stripes.order - 1):
+            yield stripe, np.vstack([grams, owners])
 
-    return deal(docs.select(text_hash(), as_bytes("text").alias("text")), ask, _ASKED)
+    return deal(_blocks_for(docs, stripes, portion), ask, _ASKED, rising=True)
 
 
 def _levels(stripes: Stripes, counted: np.ndarray) -> Iterator[tuple[_Level, _Level]]:
     """The own and the shared n-grams of a stripe for each order, from the top down."""
-    grams, adjusted, counts = counted[:-1], counted[-1], counted[-1]
+    grams, adjusted, counts = stripes.vocabulary.hashes(counted[:-1]), counted[-1], counted[-1]
     depths = stripes.place(grams)[1]
     for n in range(stripes.order, 0, -1):
         numbers, places = _numbered(grams[:n])
@@ -116,38 +116,107 @@ def _levels(stripes: Stripes, counted: np.ndarray) -> Iterator[tuple[_Level, _Le
         grams, adjusted, counts, depths = own.grams, np.ones_like(own.counts), own.counts, depths[depths < n]
 
 
-def _count_stripe(stripes: Stripes, stripe: int, parcels: Parcels) -> Iterator[dict]:
-    def rows(n: int, owner: pa.Array, adjusted: np.ndarray, counts: np.ndarray) -> dict:
-        keys = dict.fromkeys(key_columns(stripes.order), pa.nulls(len(counts), pa.int64()))
-        return keys | {"n": np.full(len(counts), n), "stripe": owner, "adjusted": adjusted, "count": counts}
+def _shares(
+    stripes: Stripes, n: int, origin: int, adjusted: np.ndarray, counts: np.ndarray, keys: Sequence[np.ndarray]
+) -> Dealt:
+    """Shares of the counts of n-grams with these :func:`key_columns`, dealt by n-gram into the stripes of order ``n``.
+
+    Each order has ``stripes.count`` stripes of its own. Those of order zero take the tallies of own n-grams, whose one
+    key is their order.
+    """
+    shares = np.zeros((3 + len(key_columns(stripes.order)), len(counts)), np.int64)
+    for row, values in enumerate((origin, adjusted, counts, *keys)):
+        shares[row] = values
+    stripe = stripes.stripe_of(keys[n - 1].view(np.uint64)) if n else origin
+    return np.full(len(counts), n * stripes.count) + stripe, shares.view(np.uint64)
+
+
+def _count_stripes(stripes: Stripes, batches: Iterable[pa.RecordBatch]) -> Iterator[Dealt]:
+    for stripe, parcels in by_stripe(batches):
+        for own, shared in _levels(stripes, np.hstack([values for _, values in parcels])):
+            n, times = len(own.grams), np.arange(1, 5)
+            keys = [key_of(shared.grams[words]) for words in key_columns(n).values()]
+            yield _shares(stripes, n, stripe, shared.adjusted, shared.counts, keys)
+            tallies = (own.adjusted == times[:, None]).sum(axis=1)
+            yield _shares(stripes, 0, stripe, times, tallies, [np.full(len(times), n)])
+
+
+def _tallies(parcels: Parcels) -> Iterator[dict]:
+    for _, shares in parcels:
+        yield dict(zip(("adjusted", "count", "n"), shares[1:].view(np.int64)))
 
-    for own, shared in _levels(stripes, np.hstack([values for _, values in parcels])):
-        n, times = len(own.grams), np.arange(1, 5)
-        keys = {name: key_of(shared.grams[words]).view(np.int64) for name, words in key_columns(n).items()}
-        yield rows(n, pa.repeat(stripe, len(shared.counts)), shared.adjusted, shared.counts) | keys
-        yield rows(n, pa.nulls(len(times), pa.int64()), times, (own.adjusted == times[:, None]).sum(axis=1))
 
+def _endings(longer: DataFrame, stripes: Stripes, n: int) -> DataFrame:
+    """The shares that the shared n-grams of one order more have in the counts of their endings."""
 
-def count_ngrams(texts: DataFrame, stripes: Stripes) -> tuple[DataFrame, dict[tuple[int, int], int]]:
-    """Count the n-grams of every ``text``.
+    def share(batches: Iterable[pa.RecordBatch]) -> Iterator[Dealt]:
+        for batch in batches:
+            counts, *keys = (column.to_numpy() for column in batch.columns)
+            yield _shares(stripes, n, _NO_STRIPE, np.ones_like(counts), counts, keys)
+
+    return deal(longer.select("count", *key_columns(n)), share, _COUNTED)
+
+
+def _add_shares(n: int, parcels: Parcels) -> Iterator[dict]:
+    origins, adjusted, counts, *keys = np.hstack([values for _, values in parcels]).view(np.int64)
+    numbers, places = _numbered(keys[n - 1][None])
+    listed = np.flatnonzero(origins != _NO_STRIPE)
+    listed = listed.take(np.argsort(numbers.take(listed)))
+    yield {name: key.take(places) for name, key in zip(key_columns(n), keys)} | {
+        "adjusted": np.bincount(numbers, adjusted).astype(np.int64),
+        "count": np.bincount(numbers, counts).astype(np.int64),
+        "stripes": list_column(numbers.take(listed), len(places), origins.take(listed)),
+    }
 
-    Returns each ``stripe``'s part of the ``adjusted`` and the plain ``count`` of the shared ones, with their order
-    ``n`` and their :func:`key_columns`; and how many others there are, by order and adjusted count from one to four.
+
+def count_ngrams(texts: DataFrame, stripes: Stripes) -> tuple[list[DataFrame], dict[tuple[int, int], int]]:
+    """Count the n-grams of all encoded ``texts``.
+
+    Returns the shared ones of each order from one up, with their :func:`key_columns`, their ``adjusted`` and plain
+    ``count`` and the ``stripes`` that have them; and how many others there are, by order and adjusted count from one
+    to four.
     """
-    ddl = ", ".join(f"{name} bigint" for name in ("n", "stripe", "adjusted", "count", *key_columns(stripes.order)))
     parts = (
-        materialize(per_stripe(_counted(texts, stripes, portion), partial(_count_stripe, stripes), ddl))
+        materialize(deal(gather(_counted(texts, stripes, portion)), partial(_count_stripes, stripes), _COUNTED))
         for portion in stripes.passes(texts)
     )
-    rows, settled = reduce(DataFrame.union, parts), F.col("stripe").isNull()
-    others = rows.where(settled).groupBy("n", "adjusted").sum("count").collect()
-    return rows.where(~settled), {(n, times): size for n, times, size in others}
+    shares, order, tables = reduce(DataFrame.union, parts), F.floor(F.col("stripe") / stripes.count), []
+    for n in range(stripes.order, 0, -1):
+        parcels = shares.where(order == n)
+        if tables:
+            parcels = parcels.union(_endings(tables[0], stripes, n))
+        ddl = ", ".join(f"{name} bigint" for name in (*key_columns(n), "adjusted", "count"))
+        tables.insert(0, materialize(per_stripe(parcels, partial(_add_shares, n), f"{ddl}, stripes array<bigint>")))
+    tallies = per_stripe(shares.where(order == 0), _tallies, "n bigint, adjusted bigint, count bigint")
+    others = tallies.groupBy("n", "adjusted").sum("count").collect()
+    return tables, {(n, times): size for n, times, size in others}
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the values of hashes, and zero for those that are not among the distinct ``keys``.
+
+    Most hashes are told apart by their low bits alone, which is faster than asking an index for each.
+    """
+    mask, numbers = (1 << (4 * len(keys)).bit_length()) - 1, np.arange(len(keys), dtype=np.int32)
+    slots, by_low_bits = (keys & mask).view(np.int64), np.full(mask + 1, -1, np.int32)
+    by_low_bits[slots] = numbers
+    displaced = np.flatnonzero(by_low_bits.take(slots) != numbers)
+    index, displaced = pd.Index(keys.take(displaced)), np.append(displaced, -1)
+    keys, values = np.pad(keys, (0, 1)), np.pad(values, (0, 1))
+
+    def values_of(hashes: np.ndarray) -> np.ndarray:
+        places = by_low_bits.take((hashes & mask).view(np.int64)).astype(np.int64)
+        unsure = np.flatnonzero((places >= 0) & (keys.take(places) != hashes))
+        places[unsure] = displaced.take(index.get_indexer(hashes.take(unsure)))
+        return values.take(places)
+
+    return values_of
 
 
 def _own_weights(
     stripes: Stripes, discounts: Discounts, counted: np.ndarray, shared: np.ndarray
-) -> Iterator[tuple[slice, pd.Index, np.ndarray]]:
-    """Tables of weights: which words of an n-gram to look up, the keys, and their units followed by a zero."""
+) -> Iterator[tuple[slice, Callable[[np.ndarray], np.ndarray]]]:
+    """Tables of weights: which words of an n-gram to look up, and a function from their keys to their units."""
     keys, probabilities = shared[0], shared[1].view(np.float64)
     for (grams, adjusted, _), _ in reversed(list(_levels(stripes, counted))[:-1]):
         n, own_keys = len(grams), key_of(grams)
@@ -155,15 +224,15 @@ def _own_weights(
         numbers, contexts = pd.factorize(key_of(grams[1:]))
         totals = np.bincount(numbers, adjusted)
         backoffs = np.bincount(numbers, discount) / totals
-        backed_off = backoffs[numbers] * probabilities[pd.Index(keys).get_indexer(key_of(grams[:-1]))]
+        backed_off = backoffs[numbers] * _look_up(keys, probabilities)(key_of(grams[:-1]))
         probability = (adjusted - discount) / totals[numbers] + backed_off
         gains = probability / backed_off
         for words, index, factors in ((slice(1, n), contexts, backoffs), (slice(n), own_keys, gains)):
-            yield words, pd.Index(index), np.append(np.round(np.log10(factors) / UNIT).astype(np.int64), 0)
+            yield words, _look_up(index, np.round(np.log10(factors) / UNIT).astype(np.int64))
         keys, probabilities = np.append(keys, own_keys), np.append(probabilities, probability)
 
 
-def _score_stripe(stripes: Stripes, discounts: Discounts, stripe: int, parcels: Parcels) -> Iterator[dict]:
+def _score_stripe(stripes: Stripes, discounts: Discounts, parcels: Parcels) -> Iterator[dict]:
     held = []
     for kind, own in groupby(parcels, itemgetter(0)):
         if kind != _ASKED:
@@ -171,27 +240,28 @@ def _score_stripe(stripes: Stripes, discounts: Discounts, stripe: int, parcels:
         elif held:
             tables = list(_own_weights(stripes, discounts, *held))
             for _, asked in own:
-                found = sum(units.take(keys.get_indexer(key_of(asked[words]))) for words, keys, units in tables)
+                grams = stripes.vocabulary.hashes(asked[:-1])
+                found = sum(units_of(key_of(grams[words])) for words, units_of in tables)
                 bounds = run_bounds(asked[-1])
-                texts = asked[-1, bounds[:-1]].view(np.int64)
-                yield {"text_hash": texts, "stripe": np.full(len(texts), stripe), "units": group_sums(found, bounds)}
+                yield {"owner": asked[-1, bounds[:-1]].view(np.int64), "units": group_sums(found, bounds)}
 
 
 def sum_own_weights(
     docs: DataFrame, texts: DataFrame, stripes: Stripes, discounts: Discounts, shared: DataFrame
 ) -> DataFrame:
-    """For each :func:`text_hash` of ``docs``, the ``weight`` of its n-grams that stripes own, if there are any.
+    """For each ``owner`` of the encoded ``docs``, the ``weight`` of its n-grams that stripes own, if there are any.
 
-    They are counted in ``texts``. ``shared`` has the ``key``, ``probability`` and ``stripes`` of the shared ones.
+    They are counted in the encoded ``texts``. ``shared`` has the ``key``, ``probability`` and ``stripes`` of the
+    shared ones.
     """
     kernel, parts = partial(_score_stripe, stripes, discounts), []
-    for portion in stripes.passes(docs.select("text").union(texts)):
+    for portion in stripes.passes(docs.select("n_bytes").union(texts.select("n_bytes"))):
         parcels = _counted(texts, stripes, portion), _shared(shared, portion), _asked(docs, stripes, portion)
-        answers = per_stripe(reduce(DataFrame.union, parcels), kernel, "text_hash bigint, stripe bigint, units bigint")
-        # Copies of a text get the same answer from a stripe, which counts once.
-        parts.append(materialize(_total_units(answers.repartition("text_hash").distinct())))
-    return _total_units(reduce(DataFrame.union, parts)).select("text_hash", (F.col("units") * UNIT).alias("weight"))
+        answers = per_stripe(reduce(DataFrame.union, parcels), kernel, "owner bigint, units bigint")
+        # A task seldom has two answers for one text, so adding up before the shuffle would not pay.
+        parts.append(materialize(_total_units(answers.repartition("owner"))))
+    return _total_units(reduce(DataFrame.union, parts)).select("owner", (F.col("units") * UNIT).alias("weight"))
 
 
 def _total_units(answers: DataFrame) -> DataFrame:
-    return answers.groupBy("text_hash").agg(F.sum("units").alias("units"))
+    return answers.groupBy("owner").agg(F.sum("units").alias("units"))

@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from stridelake.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
@@ -86,6 +87,24 @@ def test_scores_match_the_recursion_in_several_passes_with_crowded_contexts_and_
     assert sorted(found) == [(number, pytest.approx(plain.score(text))) for number, text in sorted(rows)]
 
 
+def test_more_passes_do_not_read_the_texts_more_often(spark, model):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        reads.add(1)
+        return text
+
+    def scores_and_reads(pass_size):
+        reads.value = 0
+        docs = documents(spark, enumerate(TRUSTED)).withColumn("text", noted.asNondeterministic()("text"))
+        with session_settings(spark, {PASS_SIZE: str(pass_size)}):
+            return bag(perplexities(docs, model)), reads.value
+
+    size = sum(map(len, TRUSTED))
+    assert scores_and_reads(size) == scores_and_reads(10 * size)
+
+
 def test_each_language_is_cut_at_its_own_quantile(spark, model):
     styles = {"near": ["ka", "lo", "mi"], "far": ["ka", "lo", "mi", "zu"], None: ["ka", "zu"]}
     texts = [(prose((lang, n), 300, style), lang) for lang, style in styles.items() for n in range(9)]
