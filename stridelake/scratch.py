activity_notifications: cut a backlog into portions once

Symptom: The cost of posting a backlog grew with the square of its size.
Evidence: Every portion of 100,000 posts scanned the whole batch twice, so 0.53 million messages read 7.7 million rows and 5.3 million messages read 556 million.
Fix: The pending posts are shuffled once, by table range and key, into files of their own per portion; this replaces the shuffle before each append. Batches of one portion are handled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1062 -> 592 s, shuffle 1.02 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 17.82 -> 1.19 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 302 -> 136 MB; at 6 GB of input CPU 11007 -> 2152 s, shuffle 23.74 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 626.02 -> 7.02 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 981 -> 610 s, shuffle 1.01 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 17.68 -> 1.19 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 136 MB.

@@ -1,20 +1,26 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import math
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from itertools import groupby
 from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.folders import Folder, WorkFolder
+from stridelake.functions import ColumnOrName
 from stridelake.session import session_settings
 
 # Spark otherwise keeps the shuffle files of a finished query until its plan happens to be garbage collected.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A portion gets a file per core, but no more than about this many, or a large cluster would make them tiny.
+_FILES_PER_PORTION = 16
+
 _scope: ContextVar[list[WorkFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -63,6 +69,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, "step"))
 
 
+def in_portions(rows: DataFrame, order: Sequence[ColumnOrName], count: int, size: int) -> Iterator[DataFrame]:
+    """Compute ``rows`` once and cut them along ``order`` into up to ``count`` portions of about ``size`` rows.
+
+    Rows that are equal in ``order`` stay together. Each portion has files of its own, so reading it costs only
+    what it holds, and several tasks share it.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_path(spark, "portions")) / "rows"
+    file_rows = math.ceil(size / min(spark.sparkContext.defaultParallelism, _FILES_PER_PORTION))
+    rows.repartitionByRange(count, *order).write.option("maxRecordsPerFile", file_rows).parquet(str(folder))
+    # A file's name starts with the number of the partition that wrote it.
+    for _, names in groupby(folder.names("part-"), key=lambda name: name.split("-")[1]):
+        yield spark.read.schema(rows.schema).parquet(*(f"{folder}/{name}" for name in names))
+
+
 def keeps_only_result[**P](
     step: Callable[Concatenate[DataFrame, P], DataFrame],
 ) -> Callable[Concatenate[DataFrame, P], DataFrame]:

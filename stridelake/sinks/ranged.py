@@ -96,14 +96,17 @@ class RangedTable(StoredTable):
         same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
         return self._current(self._scan(loads).join(probe, same_key, "left_semi"), loads)
 
-    def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
-        """Add ``rows``, which hold each key at most once, and return those that this call made visible."""
+    def append(self, rows: DataFrame, load: str | None = None, *, rebalance: bool = True) -> DataFrame:
+        """Add ``rows``, which hold each key at most once, and return those that this call made visible.
+
+        Rows that have already been brought together by range need no ``rebalance``: each task writes what it holds.
+        """
         name = load_name(load)
         with WorkFolder(self.folder, "_staging") as staging:
             # Nobody can repeat a load that has no name, so it leaves no mark.
             committed = self.folder / f"{_COMMITS}/{name}" if load else staging / name
             if not committed.exists():
-                self._fold(self._stage(rows, staging / "rows"))
+                self._fold(self._stage(rows, staging / "rows", rebalance))
                 (staging / "rows").move_to(committed)
             return self._scan(self._deal_out(committed, name)).select(*self.layout.schema)
 
@@ -159,11 +162,13 @@ class RangedTable(StoredTable):
             rows = last_per_key(rows.select(*layout.schema, LOAD), layout.keys, [*layout.order, LOAD])
         return rows.where(layout.live).select(*layout.schema)
 
-    def _stage(self, rows: DataFrame, folder: Folder) -> list[str]:
-        """Write one folder per range, with as few files as its size allows, and return the ranges."""
+    def _stage(self, rows: DataFrame, folder: Folder, rebalance: bool = True) -> list[str]:
+        """Write one folder per range, if rebalanced with as few files as its size allows, and return the ranges."""
         layout, described = self.layout, self.folder / _LAYOUT
         placed = rows.select(*layout.schema).withColumn(layout.column, F.expr(layout.ranges))
-        placed.hint("rebalance", layout.column).write.partitionBy(layout.column).parquet(str(folder))
+        if rebalance:
+            placed = placed.hint("rebalance", layout.column)
+        placed.write.partitionBy(layout.column).parquet(str(folder))
         if not described.exists() or described.read_text() != json.dumps(asdict(layout)):
             described.write_text(json.dumps(asdict(layout)))
         return [name.partition("=")[2] for name in folder.names(f"{layout.column}=")]

@@ -13,7 +13,7 @@ from stridelake.functions.flags import first_that_holds
 from stridelake.functions.french import activity_message
 from stridelake.functions.times import day_of, from_epoch_micros, whole_hours
 from stridelake.policy import ZONE
-from stridelake.scratch import materialize
+from stridelake.scratch import in_portions, materialize
 from stridelake.sinks.chat import send_messages
 from stridelake.sinks.ranged import Layout, RangedTable, id_range
 from stridelake.sinks.store import Store
@@ -77,12 +77,17 @@ def deliver(
     done = next(number for number in count() if not deliveries.recover(f"{load}-{number}"))
     posts = materialize(posts)
     pending = posts.join(deliveries.read_near(posts), list(key), "left_anti")
-    portions = math.ceil(posts.count() / POSTS_PER_COMMIT)
-    for number in range(portions):
-        portion = pending.where(F.pmod(F.xxhash64(*key), F.lit(portions)) == number)
+    commits = math.ceil(posts.count() / POSTS_PER_COMMIT)
+    if not commits:
+        return
+    # In this order a portion falls into few ranges of the table, and the copies of a key are recorded together.
+    backlog, order = commits > 1, [F.expr(deliveries.layout.ranges), *key]
+    portions = in_portions(pending, order, commits, POSTS_PER_COMMIT) if backlog else [pending]
+    for number, portion in enumerate(portions, done):
         attempted = send_messages(portion.where(F.col("reject").isNull()), key, sender, channel, username)
         rejected = portion.where(F.col("reject").isNotNull()).withColumn("outcome", F.col("reject"))
-        outcomes = deliveries.append(attempted.unionByName(rejected, True), f"{load}-{done + number}")
+        handled = attempted.unionByName(rejected.coalesce(1) if backlog else rejected, True)
+        outcomes = deliveries.append(handled, f"{load}-{number}", rebalance=not backlog)
         if not outcomes.where(F.col("outcome") == "refused").isEmpty():
             logger.warning("the chat service refused some posts; see %s", deliveries.folder)
 
