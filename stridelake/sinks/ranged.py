notification_outcomes: stop refolding deliveries within a backlog

Symptom: The shuffle for recording a backlog's outcomes grew faster than the backlog: 15.7 times for ten times the messages.
Evidence: Every fifteen portions the delivery table folded a range, shuffling again all that the same batch had written to it. For 5.3 million messages two folds moved 80 and 155 MB.
Fix: The ranges of a backlog are folded once before it starts, and not between its portions. Small batches fold as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 982 -> 636 s, shuffle 1.05 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 17.76 -> 1.21 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 336 -> 136 MB; at 6 GB of input CPU 9972 -> 1776 s, shuffle 24.46 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 626.10 -> 7.14 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 1004 -> 539 s, shuffle 1.04 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 17.71 -> 1.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 136 MB.

@@ -96,20 +96,29 @@ class RangedTable(StoredTable):
         same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
         return self._current(self._scan(loads).join(probe, same_key, "left_semi"), loads)
 
-    def append(self, rows: DataFrame, load: str | None = None, *, rebalance: bool = True) -> DataFrame:
+    def append(self, rows: DataFrame, load: str | None = None, *, bulk: bool = False) -> DataFrame:
         """Add ``rows``, which hold each key at most once, and return those that this call made visible.
 
-        Rows that have already been brought together by range need no ``rebalance``: each task writes what it holds.
+        A ``bulk`` load is one of a series of large ones that have already been brought together by range. Each task
+        writes what it holds, and nothing is folded, which would rewrite the series again and again as it grows.
+        Call :meth:`fold_near` once before it instead.
         """
         name = load_name(load)
         with WorkFolder(self.folder, "_staging") as staging:
             # Nobody can repeat a load that has no name, so it leaves no mark.
             committed = self.folder / f"{_COMMITS}/{name}" if load else staging / name
             if not committed.exists():
-                self._fold(self._stage(rows, staging / "rows", rebalance))
+                written = self._stage(rows, staging / "rows", rebalance=not bulk)
+                if not bulk:
+                    self._fold(written)
                 (staging / "rows").move_to(committed)
             return self._scan(self._deal_out(committed, name)).select(*self.layout.schema)
 
+    def fold_near(self, batch: DataFrame) -> None:
+        """Fold those of the ranges that ``batch`` falls into which have gathered too many loads."""
+        if self.exists():
+            self._fold(self.ranges_of(batch))
+
     def recover(self, load: str) -> bool:
         """Finish a load that was committed before a stop, and tell whether there is one of that name."""
         committed = self.folder / f"{_COMMITS}/{load}"

@@ -76,18 +76,21 @@ def deliver(
     """Send the composed posts whose ``key`` has no recorded outcome yet, and record theirs."""
     done = next(number for number in count() if not deliveries.recover(f"{load}-{number}"))
     posts = materialize(posts)
-    pending = posts.join(deliveries.read_near(posts), list(key), "left_anti")
     commits = math.ceil(posts.count() / POSTS_PER_COMMIT)
     if not commits:
         return
+    backlog = commits > 1
+    if backlog:
+        deliveries.fold_near(posts)
+    pending = posts.join(deliveries.read_near(posts), list(key), "left_anti")
     # In this order a portion falls into few ranges of the table, and the copies of a key are recorded together.
-    backlog, order = commits > 1, [F.expr(deliveries.layout.ranges), *key]
+    order = [F.expr(deliveries.layout.ranges), *key]
     portions = in_portions(pending, order, commits, POSTS_PER_COMMIT) if backlog else [pending]
     for number, portion in enumerate(portions, done):
         attempted = send_messages(portion.where(F.col("reject").isNull()), key, sender, channel, username)
         rejected = portion.where(F.col("reject").isNotNull()).withColumn("outcome", F.col("reject"))
         handled = attempted.unionByName(rejected.coalesce(1) if backlog else rejected, True)
-        outcomes = deliveries.append(handled, f"{load}-{number}", rebalance=not backlog)
+        outcomes = deliveries.append(handled, f"{load}-{number}", bulk=backlog)
         if not outcomes.where(F.col("outcome") == "refused").isEmpty():
             logger.warning("the chat service refused some posts; see %s", deliveries.folder)
 

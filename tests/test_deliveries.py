@@ -1,5 +1,6 @@
 """A backlog of posts costs in proportion to its size, and is recorded as a small batch would be."""
 
+from dataclasses import replace
 from itertools import count
 from operator import itemgetter
 
@@ -64,6 +65,17 @@ def test_a_portion_is_not_scattered_over_all_ranges(deliver, deliveries):
     assert len(deliveries.folder.matching("part=*/version=*/load=*")) < 8
 
 
+@pytest.mark.parametrize("later", [1, 20], ids=["small batch", "backlog"])
+def test_a_backlog_is_folded_once_by_the_next_batch(deliver, deliveries, later):
+    deliveries.layout = replace(deliveries.layout, max_loads=2)
+    offsets = [None, None, 0, *range(40)]
+    deliver(map(post, offsets))
+    assert deliveries.superseded() == []
+    deliver(map(post, range(39, 40 + later)), "later")
+    assert len(deliveries.superseded()) == 1
+    assert values(deliveries.read(), "log_offset") == [*offsets, *range(40, 40 + later)]
+
+
 def test_a_backlog_keeps_copies_null_keys_rejects_and_refusals(deliver, deliveries):
     deliver([], "empty")
     assert not deliveries.exists()
