feed_conflicts: keep filtering stored activities when the feed is large

Symptom: Once the feed held over a million elements, its cost jumped: ten times the rows took 52 times the shuffle and 18 times the CPU.
Evidence: Above the broadcast limit no keys filtered the stored activities, and a few late elements opened every month. For 2.8 million elements, 16.4 million stored rows were sorted and shuffled to find 0.44 million counterparts.
Fix: A batch over the limit now broadcasts the keys of its sparse months, which together stay within the same limit. Only its crowded months pass unfiltered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 495 -> 282 s, shuffle 1.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.01 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 302 -> 203 MB; at 6 GB of input CPU 1391 -> 1019 s, shuffle 8.67 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 6.01 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 470 -> 371 MB; with hot keys, at 1 GB of input CPU 408 -> 382 s, shuffle 1.26 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.00 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 203 MB.

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import batched, chain, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -53,13 +53,21 @@ def narrow_to_batch(table: DataFrame, batch: DataFrame, keys: Sequence[str], spa
     """Drop, without a shuffle, rows of a large table whose ``keys`` a materialized batch does not hold.
 
     Rows must be :func:`within_span` of the batch in the key column ``span``. If the batch is small enough,
-    its keys, which must be of fixed width, are also broadcast to filter the rest. So the result holds every
-    matching row, but may hold others too.
+    its keys, which must be of fixed width, are also broadcast to filter the rest. A larger batch still filters
+    the months in which it keeps within an equal share of that limit, so that a few late rows do not let all of
+    history through. So the result holds every matching row, but may hold others too.
     """
-    size, inside = _size_and_span(batch, span)
-    if size > int(batch.sparkSession.conf.get(BROADCAST_KEYS, _DEFAULT_BROADCAST_KEYS)):
-        return table.where(inside)
-    return table.where(inside).join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    limit, periods = int(batch.sparkSession.conf.get(BROADCAST_KEYS, _DEFAULT_BROADCAST_KEYS)), _periods(batch, span)
+    inside = table.where(_within(periods, span))
+    if sum(period.size for period in periods) <= limit:
+        return inside.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    crowded = [period for period in periods if period.size * len(periods) > limit]
+    if crowded == periods:
+        return inside
+    unchecked = reduce(Column.__or__, (F.col(key).isNull() for key in keys), _within(crowded, span))
+    wanted = batch.where(~unchecked).select(*keys).distinct().withColumn("_wanted", F.lit(True))
+    marked = inside.join(F.broadcast(wanted), list(keys), "left")
+    return marked.where(unchecked | F.col("_wanted")).select(table.columns)
 
 
 def stored_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str], span: str) -> DataFrame:
@@ -76,19 +84,24 @@ def within_span(batch: DataFrame, column: str) -> Column:
     Put on a large stored table, it lets the scan skip the files whose statistics lie outside that span.
     Timestamps get one range per month that the batch holds, so a late row does not open all the time since.
     """
-    return _size_and_span(batch, column)[1]
+    return _within(_periods(batch, column), column)
 
 
-def _size_and_span(batch: DataFrame, column: str) -> tuple[int, Column]:
+def _periods(batch: DataFrame, column: str) -> list[Row]:
+    """The size and the bounds of a batch in each month that it holds. Integers make one period."""
     value, is_integer = F.col(column), isinstance(batch.schema[column].dataType, IntegralType)
-    periods, literal = ([], F.lit) if is_integer else ([F.year(value), F.month(value)], wall_clock)
+    period = [] if is_integer else [F.year(value), F.month(value)]
     totals = {"size": F.count("*"), "present": F.count(value), "least": F.min(value), "greatest": F.max(value)}
-    found = batch.groupBy(*periods).agg(*(total.alias(name) for name, total in totals.items())).collect()
-    ranges = _few_ranges(sorted((row.least, row.greatest) for row in found if row.present))
+    return batch.groupBy(*period).agg(*(total.alias(name) for name, total in totals.items())).collect()
+
+
+def _within(periods: Sequence[Row], column: str) -> Column:
+    value, literal = F.col(column), F.lit if any(isinstance(row.least, int) for row in periods) else wall_clock
+    ranges = _few_ranges(sorted((row.least, row.greatest) for row in periods if row.present))
     passed = [value.between(literal(least), literal(greatest)) for least, greatest in ranges]
-    if any(row.present < row.size for row in found):
+    if any(row.present < row.size for row in periods):
         passed.append(value.isNull())
-    return sum(row.size for row in found), reduce(Column.__or__, passed, F.lit(False))
+    return reduce(Column.__or__, passed, F.lit(False))
 
 
 def _few_ranges(ranges: list[tuple]) -> list[tuple]:

@@ -2,7 +2,7 @@
 
 import statistics
 from datetime import timedelta
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from random import Random
 
 import pytest
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from stridelake.operators import dimensions, intervals, ordering, quality
 from stridelake.operators.components import linked_groups
-from stridelake.operators.lookups import within_span
+from stridelake.operators.lookups import BROADCAST_KEYS, narrow_to_batch, within_span
 from stridelake.operators.medians import lower_medians
 from stridelake.operators.precedence import overruled
+from stridelake.session import session_settings
 from tests.support import at, frame, rows, values
 
 pytestmark = pytest.mark.usefixtures("fine_grained")
@@ -177,3 +178,30 @@ def test_a_late_row_does_not_open_the_time_since(spark, months, let_through):
     batch = table([*range(0, 31 * (months - 1), 31), 1500, 1501])
     passed = values(table(range(1600)).where(within_span(batch, "start")), "start")
     assert set(passed) >= set(values(batch, "start")) and len(passed) == months + 1 + let_through
+
+
+@pytest.mark.parametrize(("limit", "unfiltered"), [(12, []), (4, range(400, 410)), (3, [*range(9), *range(400, 410)])])
+def test_a_large_batch_still_filters_the_months_that_fit_the_limit(spark, limit, unfiltered):
+    def table(pairs):
+        records = ({"key": key, "start": at("2020-01-01") + timedelta(day)} for key, day in pairs)
+        return frame(spark, {"start": "timestamp_ntz", "key": "bigint"}, records)
+
+    batch, stored = [(1, day) for day in (0, 8, *range(400, 410))], product((1, 2), range(500))
+    with session_settings(spark, {BROADCAST_KEYS: str(limit)}):
+        narrowed = narrow_to_batch(table(stored), table(batch), ["key", "start"], "start")
+    assert rows(narrowed, "start", "key") == rows(table({*batch, *product((1, 2), unfiltered)}))
+
+
+@pytest.mark.parametrize("months", [2, 70])
+def test_narrowing_to_a_large_batch_keeps_repeats_and_null_keys(spark, months):
+    def table(pairs):
+        records = ({"key": key, "start": start} for key, start in pairs)
+        return frame(spark, {"key": "bigint", "start": "timestamp_ntz"}, records)
+
+    starts = [at(f"{2020 + month // 12}-{month % 12 + 1:02d}-15") for month in range(months)]
+    odd = [(1, starts[1]), (None, starts[1]), (1, None)]
+    batch = table([*product(range(9), starts[::2]), *product([1], starts[1::2]), *odd])
+    with session_settings(spark, {BROADCAST_KEYS: str(3 * (months + 1))}):
+        assert rows(narrow_to_batch(batch, batch, ["key", "start"], "start")) == rows(batch)
+        assert rows(narrow_to_batch(table([]), batch, ["key", "start"], "start")) == []
+        assert rows(narrow_to_batch(batch, table([]), ["key", "start"], "start")) == []
